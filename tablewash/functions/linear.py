@@ -1,0 +1,24 @@
+"""Linear algebra on the small matrices that Spark aggregates produce."""
+
+from __future__ import annotations
+
+import numpy as np
+
+# A variance below this share of its scale is rounding error, not spread.
+SINGULAR_BELOW = 1e-11
+
+
+def invert_covariance(covariance: np.ndarray, mean_squares: np.ndarray | float = 0.0) -> np.ndarray | None:
+    """The inverse of a covariance matrix; None if a column is constant or follows from the others.
+
+    The test runs on correlations, so it does not depend on units. If the variances were found by
+    subtracting from mean squares, pass those: they tell how much rounding error to expect.
+    """
+    variances = np.diag(covariance)
+    if not np.isfinite(covariance).all() or (variances <= SINGULAR_BELOW * mean_squares).any():
+        return None
+    scales = np.outer(np.sqrt(variances), np.sqrt(variances))
+    correlation = covariance / scales
+    if (np.linalg.eigvalsh(correlation) < SINGULAR_BELOW).any():
+        return None
+    return np.linalg.inv(correlation) / scales
