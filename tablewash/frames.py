@@ -7,7 +7,7 @@ columns ``column_name`` and ``value``. One small plan then serves a table of any
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,12 +16,20 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from tablewash.functions.scalar import nan_to_null, to_text
 
+# Building a Column takes dozens of calls into the JVM. Columns are immutable, so common ones are reused.
+CACHED_EXPRESSIONS = 4096
+
 
 def quoted(name: str) -> str:
     """Quote a column name, so that dots and backticks in it are ordinary characters."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def _text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@lru_cache(maxsize=CACHED_EXPRESSIONS)
 def col(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))
@@ -47,12 +55,17 @@ def text_columns(df: DataFrame) -> list[str]:
 def present(df: DataFrame, name: str) -> Column:
     """A column in its own type, with NaN read as null."""
     kind = df.schema[name].dataType
-    return nan_to_null(col(name)).cast(kind) if isinstance(kind, (FloatType, DoubleType)) else col(name)
+    return _without_nan(name, kind.simpleString()) if isinstance(kind, (FloatType, DoubleType)) else col(name)
+
+
+@lru_cache(maxsize=CACHED_EXPRESSIONS)
+def _without_nan(name: str, kind: str) -> Column:
+    return nan_to_null(col(name)).cast(kind)
 
 
-def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, which Spark reads without starting a Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(struct.names)})
     return spark.createDataFrame(table, struct)
 
@@ -68,12 +81,15 @@ def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Da
     if not columns:
         nothing = F.lit(None).cast("string")
         return df.select(*cols(keep), nothing.alias("column_name"), nothing.alias("value")).where(F.lit(False))
-    return df.unpivot(cols(keep), cols(columns), "column_name", "value")
+    # Unlike with ``unpivot``, the generated code stays small and can be followed by any expression.
+    values = F.expr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (_position, value)")
+    names = F.expr(f"array({', '.join(map(_text_literal, columns))})[_position] AS column_name")
+    return df.select(*cols(keep), values).select(*cols(keep), names, "value")
 
 
 def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The cells of numeric columns as doubles, with NaN read as null."""
-    return cells(df, columns, keep).withColumn("value", nan_to_null(F.col("value")))
+    return cells(df, columns, keep).withColumn("value", _without_nan("value", "double"))
 
 
 def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,11 +24,6 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return total(condition.cast("int") for condition in conditions).cast("long")
 
 
-def weighted_sum(values: Sequence[Column], weights: Iterable[float]) -> Column:
-    """The dot product of columns and constants. Terms of weight zero are left out."""
-    return total(value * float(weight) for value, weight in zip(values, weights, strict=True) if weight)
-
-
 def row_text(cells: Iterable[Column]) -> Column:
     """Encode cells as one text that no other list of cells shares.
 

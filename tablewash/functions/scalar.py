@@ -6,6 +6,7 @@ None of them fails on bad input, also under ANSI mode: what cannot be read becom
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column
@@ -61,13 +62,26 @@ def to_nullable_int(cell: Column) -> Column:
     return cell.try_cast("long")
 
 
+def is_token(cell: Column, tokens: Collection[str]) -> Column:
+    """Whether a cell equals one of the tokens exactly."""
+    return cell.isin(*_literals(*tokens)) if tokens else F.lit(False)
+
+
+@lru_cache
+def _literals(*values: str) -> list[Column]:
+    return [F.lit(value) for value in values]
+
+
+def keep_if(cell: Column, condition: Column) -> Column:
+    """The cell where a condition on it holds, else null."""
+    # Naming the cell a second time makes Spark compute it once, in a method of its own. Inlined
+    # instead, a wide projection outgrows the method size that the JVM compiles.
+    return F.when(cell.isNotNull() & condition, cell)
+
+
 def null_tokens(cell: Column, tokens: Collection[str]) -> Column:
     """Null the cell if it equals one of the tokens exactly."""
-    if not tokens:
-        return cell
-    # Naming the cell twice in the condition makes Spark compute it once, in a method of its own.
-    # Inlined instead, a wide projection outgrows the method size that the JVM compiles.
-    return F.when(cell.isNotNull() & ~cell.isin(*tokens), cell)
+    return keep_if(cell, ~is_token(cell, tokens)) if tokens else cell
 
 
 def null_token(cell: Column, token: str) -> Column:

@@ -25,7 +25,7 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the weight classes by describing every clean measure within each."""
     forms = stored_clean_forms(spark, data_dir, WEIGHT_CLASS, *SURVEY.measures)
-    return describe.describe_numeric(forms, SURVEY.measures, by=[WEIGHT_CLASS])
+    return describe.describe_groups(forms, SURVEY.measures, by=[WEIGHT_CLASS])
 
 
 def class_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,15 +35,17 @@ def _read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parse_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_deliveries(spread(_read_deliveries(spark, data_dir).select("file_id", "content")), FORM_COLUMNS)
+    deliveries = spread(_read_deliveries(spark, data_dir), "file_id")
+    return parse_deliveries(deliveries.select("file_id", "content"), FORM_COLUMNS)
 
 
 def _lay_out(spark: SparkSession, data_dir: str) -> str:
     """Write every delivery to a scratch folder. Paths repeat, so files are named by their id."""
     deliveries = _read_deliveries(spark, data_dir)
     subfolder = F.pmod(F.xxhash64("file_id"), F.lit(deliveries.count() // FILES_PER_FOLDER + 1))
+    named = spread(deliveries, "file_id").withColumn("path", F.format_string("%d/%d.csv", subfolder, "file_id"))
     folder = scratch_path(spark, "deliveries")
-    files.write_files(spread(deliveries).withColumn("path", F.format_string("%d/%d.csv", subfolder, "file_id")), folder)
+    files.write_files(named, folder)
     return folder
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import require_columns
+from tablewash.frames import cols, require_columns
 from tablewash.operators import stages
 from tablewash.parallel import spread
 from tablewash.plans.cleaning import Cleaning
@@ -55,14 +57,17 @@ def before(column: str, day: str) -> Column:
 
 def read_forms(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The raw forms, or some of their columns. Fails at once if one is absent."""
-    forms = read_table(spark, data_dir, "survey_raw")
-    require_columns(forms, columns)
-    return forms.select(*columns) if columns else forms
+    return _select(read_table(spark, data_dir, "survey_raw"), columns)
 
 
 def forms_to_parse(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``read_forms`` for work that types many cells, which is worth all cores even on a small table."""
-    return spread(read_forms(spark, data_dir, *columns))
+    return _select(spread(read_forms(spark, data_dir), ROW_ID), columns)
+
+
+def _select(forms: DataFrame, columns: Sequence[str]) -> DataFrame:
+    require_columns(forms, columns)
+    return forms.select(*cols(columns)) if columns else forms
 
 
 def masked_forms(spark: SparkSession, data_dir: str, spec: CleaningSpec, *keep: str) -> DataFrame:

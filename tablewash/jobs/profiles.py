@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import text_columns, union_all
+from tablewash.frames import text_columns, union_all, with_every_column
 from tablewash.jobs.inputs import (
     ANSWERS,
     FORM_COLUMNS,
@@ -84,7 +84,7 @@ def summarize_clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_wide_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all 120 columns of the food questionnaire, typed and masked but not filled."""
-    return describe.profile_raw_table(spread(read_table(spark, data_dir, "survey_wide")), QUESTIONNAIRE)
+    return describe.profile_raw_table(spread(read_table(spark, data_dir, "survey_wide"), ROW_ID), QUESTIONNAIRE)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +114,9 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, output_dir: str |
     forms = forms.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
     folder = output_folder(spark, output_dir, "approx_distinct_counts")
     stored = write_table(sketches.distinct_sketches(forms, FORM_COLUMNS, ["month"]), f"{folder}/monthly_sketches")
-    period = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
-    return sketches.estimate_distinct(stored.withColumn("period", period), ["period"])
+    monthly = sketches.estimate_distinct(stored.withColumn("period", F.date_format("month", "yyyy-MM")), ["period"])
+    overall = with_every_column(sketches.estimate_distinct(stored), FORM_COLUMNS, zero=["n", "n_distinct"])
+    return monthly.unionByName(overall.withColumn("period", F.lit("all")))
 
 
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def suggest_cleaning_spec(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir, "suggest_cleaning_spec")
 
     def suggest(name: str) -> DataFrame:
-        table = spread(read_table(spark, data_dir, name))
+        table = spread(read_table(spark, data_dir, name), ROW_ID)
         spec = inference.suggest_spec(table, text_columns(table))
         write_json(spark, f"{folder}/{name}.json", asdict(spec))
         return inference.describe_spec(spark, spec).select(F.lit(name).alias("table_name"), "*")

@@ -1,4 +1,8 @@
-"""Splitting rows into groups with similar measures, by k-means."""
+"""Splitting rows into groups with similar measures, by k-means.
+
+The many passes and restarts of k-means run on a summary: the rows merged into the cells of a fine grid,
+whose number levels off as the table grows. The best centres are then refined on all rows.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +10,24 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewash.frames import aggregate_columns, col, cols, literal_frame, quoted
-from tablewash.functions.rowwise import total
+from tablewash.functions.formulas import double, squared_distance
 from tablewash.parallel import concurrently
+from tablewash.sources.scratch import materialize
 
+# The side of a grid cell, in standard deviations.
+GRID_STEP = 0.25
 # k-means stops at a local optimum, so it starts several times and the best run is kept.
-RESTARTS = 4
+RESTARTS = 6
 MAX_ITERATIONS = 20
 # A run ends when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.02
 # The split is final when no more than this share of rows is nearer to another segment's mean.
-MISPLACED_SHARE = 0.01
+MISPLACED_SHARE = 0.015
 
 Point = Sequence[float]
 
@@ -32,69 +40,78 @@ def find_segments(df: DataFrame, columns: Sequence[str], id_column: str, k: int)
     mean; and each segment's ``n_rows`` and column means in the original units. The table is read often.
     """
     scales = aggregate_columns(df, columns, mean=F.avg, std=F.stddev_samp).collect()
-    scores = (F.zeroifnull((col(name) - mean) / std) if std else F.lit(0.0) for name, mean, std in scales)
-    points = df.select(col(id_column), *cols(columns), F.array(*scores).alias("_point"))
+    axes = [f"_axis_{i}" for i in range(len(columns))]
+    scores = (
+        f"coalesce(({quoted(name)} - {double(mean)}) / {double(std)}, 0D) AS {axis}" if std else f"0D AS {axis}"
+        for axis, (name, mean, std) in zip(axes, scales)
+    )
+    points = df.selectExpr(*map(quoted, (id_column, *columns)), *scores)
+
+    def summarize(centres: Sequence[Point]) -> list[Row]:
+        members = points.groupBy(F.expr(f"{_nearest(axes, centres)} AS centre"))
+        return members.agg(
+            F.count("*").alias("n"),
+            F.min(col(id_column)).alias("first"),
+            F.array(*map(F.avg, axes)).alias("centroid"),
+            F.array(*map(F.avg, cols(columns))).alias("means"),
+        ).collect()
 
-    centres = _best_centres(points, k) if any(scale.std for scale in scales) else [[0.0] * len(columns)]
+    centres = _starting_centres(points, axes, k) if any(scale.std for scale in scales) else [[0.0] * len(axes)]
     while True:
-        centres, segments = _without_empty_segments(points, centres, columns, id_column, k)
-        means = [segment.centroid for segment in segments]
-        if len(segments) < 2 or _misplaced_share(points, centres, means) <= MISPLACED_SHARE:
+        segments = sorted(summarize(centres))
+        centres = [centres[segment.centre] for segment in segments] or centres
+        means = [segment.centroid for segment in segments] or centres
+        if 0 < len(segments) < k and (outsider := _farthest_point(points, axes, centres)):
+            centres.append(outsider)
+        elif len(segments) > 1 and _misplaced_share(points, axes, centres, means) > MISPLACED_SHARE:
+            centres = means
+        else:
             break
-        centres = means
 
     firsts = sorted(segment.first for segment in segments)
     numbers = [firsts.index(segment.first) + 1 for segment in segments]
-    own = _nearest(centres)
+    own = F.expr(_nearest(axes, centres))
     members = points.select(
         col(id_column),
-        F.lit(numbers).cast("array<long>")[own].alias("segment"),
-        _squared_distances(means or centres)[own].alias("squared_distance"),
+        F.get(F.lit(numbers).cast("array<long>"), own).alias("segment"),
+        F.expr(_squared_distances(axes, means))[own].alias("squared_distance"),
     )
-    summary = [(number, segment.n, *segment.means) for number, segment in zip(numbers, segments)]
+    summary = sorted((number, segment.n, *segment.means) for number, segment in zip(numbers, segments))
     schema = ", ".join(["segment long", "n_rows long", *(f"{quoted(name)} double" for name in columns)])
-    return members, literal_frame(df.sparkSession, sorted(summary), schema)
+    return members, literal_frame(df.sparkSession, summary, schema)
 
 
-def _best_centres(points: DataFrame, k: int) -> list[Point]:
-    learner = KMeans(featuresCol="_point", k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    runs = (partial(learner.copy().setSeed(seed).fit, points.select("_point")) for seed in range(RESTARTS))
-    best = min(concurrently(points.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+def _starting_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[Point]:
+    cells = points.groupBy(*(F.expr(f"floor({axis} / {double(GRID_STEP)})") for axis in axes))
+    summary = cells.agg(F.array(*map(F.avg, axes)).alias("features"), F.count("*").alias("weight"))
+    summary = materialize(summary.select("features", "weight"), "grid-cells")
+    summary = summary.withColumn("features", array_to_vector(F.col("features")))
 
+    def run(seed: int) -> tuple[float, list[Point]]:
+        # The default solver fails when there are fewer distinct points than segments.
+        learner = KMeans(k=k, weightCol="weight", solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed)
+        model = learner.fit(summary)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-def _squared_distances(centres: Sequence[Point]) -> Column:
-    axes = [F.col("_point")[i] for i in range(len(centres[0]))]
-    return F.array(*(total((x - c) * (x - c) for x, c in zip(axes, centre)) for centre in centres))
+    return min(concurrently(points.sparkSession, *(partial(run, seed) for seed in range(RESTARTS))))[1]
 
 
-def _nearest(centres: Sequence[Point]) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _squared_distances(axes: Sequence[str], centres: Sequence[Point]) -> str:
+    return f"array({', '.join(squared_distance(axes, centre) for centre in centres)})"
 
 
-def _misplaced_share(points: DataFrame, centres: Sequence[Point], means: Sequence[Point]) -> float:
-    to_means = _squared_distances(means)
-    return points.agg(F.avg((F.array_min(to_means) < to_means[_nearest(centres)]).cast("int"))).first()[0]
+def _nearest(axes: Sequence[str], centres: Sequence[Point]) -> str:
+    distances = _squared_distances(axes, centres)
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
-def _without_empty_segments(
-    points: DataFrame, centres: Sequence[Point], columns: Sequence[str], id_column: str, k: int
-) -> tuple[list[Point], list[Row]]:
-    """Drop centres that attract no row, and add the farthest points until there are ``k`` or none is left."""
-    while True:
-        summary = points.groupBy(_nearest(centres).alias("centre")).agg(
-            F.count("*").alias("n"),
-            F.min(col(id_column)).alias("first"),
-            F.array(*(F.avg(F.col("_point")[i]) for i in range(len(columns)))).alias("centroid"),
-            F.array(*map(F.avg, cols(columns))).alias("means"),
-        )
-        segments = sorted(summary.collect())
-        centres = [centres[segment.centre] for segment in segments] or list(centres)
-        if not segments or len(segments) == k:
-            return centres, segments
-        distance = F.array_min(_squared_distances(centres))
-        gap, farthest = points.agg(F.max(F.struct(distance, "_point"))).first()[0]
-        if gap == 0:
-            return centres, segments
-        centres.append(farthest)
+def _misplaced_share(points: DataFrame, axes: Sequence[str], centres: Sequence[Point], means: Sequence[Point]) -> float:
+    to_means = _squared_distances(axes, means)
+    return points.selectExpr(f"avg(int(array_min({to_means}) < {to_means}[{_nearest(axes, centres)}]))").first()[0]
+
+
+def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> Point | None:
+    """The point farthest from every centre; None if all points are centres."""
+    gap = f"array_min({_squared_distances(axes, centres)})"
+    distance, *point = points.selectExpr(f"max(struct({gap}, {', '.join(axes)}))").first()[0]
+    return point if distance > 0 else None

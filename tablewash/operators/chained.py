@@ -7,15 +7,17 @@ those small matrices are solved locally. Rows without a gap never change, so the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import cells, col, cols
+from tablewash.frames import cells, cols, quoted
+from tablewash.functions.formulas import double, weighted_sum
 from tablewash.functions.linear import invert_covariance
-from tablewash.functions.rowwise import count_true, weighted_sum
-from tablewash.operators.impute import fill_missing, fit_medians
+from tablewash.operators.impute import fill_missing
+from tablewash.operators.quantiles import fit_medians
 from tablewash.parallel import concurrently
 from tablewash.sources.scratch import materialize
 from tablewash.spec import CleaningSpec
@@ -33,56 +35,52 @@ def impute_chained(masked: DataFrame, spec: CleaningSpec, id_column: str, iterat
     """
     medians = fit_medians(masked, spec.measures)
     names = [name for name in spec.measures if medians[name] is not None]
-    is_gap = {name: F.col(f"_gap_{i}") for i, name in enumerate(spec.measures)}
-    gap_flags = (col(name).isNull().alias(f"_gap_{i}") for i, name in enumerate(spec.measures))
-    table = fill_missing(masked.select(col(id_column), *cols(spec.measures), *gap_flags), medians)
-    has_gap = count_true(is_gap.values()) > 0
+    is_gap = {name: f"_gap_{i}" for i, name in enumerate(spec.measures)}
+    flags = (f"{quoted(name)} IS NULL AS {flag}" for name, flag in is_gap.items())
+    table = fill_missing(masked.selectExpr(*map(quoted, (id_column, *spec.measures)), *flags), medians)
+    has_gap = " OR ".join(is_gap.values())
 
     # Products are taken around the medians, where they lose few digits when they are centred.
-    centred = [col(name) - medians[name] for name in names]
-    cross_products = _CrossProducts(centred, [is_gap[name] for name in names])
+    centred = [f"({quoted(name)} - {double(medians[name])})" for name in names]
+    cross_products = partial(_cross_products, measures=centred, gaps=[is_gap[name] for name in names])
     settled, changing = concurrently(
         masked.sparkSession,
-        lambda: cross_products.of(table.where(~has_gap)),
+        lambda: cross_products(table.where(f"NOT ({has_gap})")),
         lambda: materialize(table.where(has_gap), "rows-with-gaps"),
     )
     for _ in range(iterations):
         updates = {}
-        for target, (name, products) in enumerate(zip(names, settled + cross_products.of(changing))):
+        for target, (name, products) in enumerate(zip(names, settled + cross_products(changing))):
             if (fit := _least_squares(products, target)) is not None:
                 intercept, weights = fit
-                low, high = spec.range_of(name)
-                prediction = weighted_sum(centred, weights) + (intercept + medians[name])
-                limited = F.least(F.greatest(prediction, F.lit(low)), F.lit(high))
-                updates[name] = F.when(is_gap[name], limited).otherwise(col(name))
+                low, high = map(double, spec.range_of(name))
+                prediction = weighted_sum(centred, weights, intercept + medians[name])
+                updates[name] = F.expr(f"if({is_gap[name]}, least(greatest({prediction}, {low}), {high}), {quoted(name)})")
         changing = changing.withColumns(updates)
 
-    outcomes = {name: F.when(is_gap[name], F.struct(col(name).alias("imputed"))) for name in spec.measures}
-    gaps = cells(changing.withColumns(outcomes), spec.measures, [id_column]).where(F.col("value").isNotNull())
+    outcomes = {name: F.expr(f"if({flag}, struct({quoted(name)} AS imputed), NULL)") for name, flag in is_gap.items()}
+    gaps = cells(changing.withColumns(outcomes), spec.measures, [id_column]).where("value IS NOT NULL")
     return gaps.withColumn("value", F.col("value.imputed"))
 
 
-class _CrossProducts:
-    """For each measure, the sums of products of (1, measures...) over the rows where it was observed."""
-
-    def __init__(self, measures: Sequence[Column], gaps: Sequence[Column]) -> None:
-        terms = [F.lit(1.0), *measures]
-        self._size = len(terms)
-        self._pairs = np.triu_indices(self._size)
-        self._gaps = gaps
-        self._sums = [F.sum(terms[i] * terms[j]).alias(f"s_{i}_{j}") for i, j in zip(*self._pairs)]
-        self._totals = [F.sum(f"s_{i}_{j}") for i, j in zip(*self._pairs)]
-
-    def of(self, rows: DataFrame) -> np.ndarray:
-        """One symmetric matrix per measure. Rows are summed once, by their pattern of gaps."""
-        matrices = np.zeros((len(self._gaps), self._size, self._size))
-        if not self._gaps:
-            return matrices
-        patterns = rows.groupBy(*self._gaps).agg(*self._sums)
-        observed = patterns.select("*", F.posexplode(F.array(*self._gaps)).alias("target", "is_gap")).where("not is_gap")
-        for target, *sums in observed.groupBy("target").agg(*self._totals).collect():
-            matrices[target][self._pairs] = matrices[target].T[self._pairs] = sums
+def _cross_products(rows: DataFrame, measures: Sequence[str], gaps: Sequence[str]) -> np.ndarray:
+    """For each measure, the sums of products of (1, measures...) over the rows where it was observed.
+
+    Each row is summed once, under its pattern of gaps; the patterns are then added up per measure.
+    """
+    terms = ["1D", *measures]
+    matrices = np.zeros((len(measures), len(terms), len(terms)))
+    if not measures:
         return matrices
+    pairs = np.triu_indices(len(terms))
+    sums = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*pairs))
+    patterns = rows.groupBy(*cols(gaps)).agg(F.expr(f"array({sums}) AS sums"))
+    observed = patterns.selectExpr("sums", f"posexplode(array({', '.join(gaps)})) AS (target, is_gap)").where("NOT is_gap")
+    totals = observed.selectExpr("target", "posexplode(sums) AS (pair, part)").groupBy("target", "pair").sum("part")
+    for target, pair, total in totals.collect():
+        i, j = pairs[0][pair], pairs[1][pair]
+        matrices[target, i, j] = matrices[target, j, i] = total
+    return matrices
 
 
 def _least_squares(products: np.ndarray, target: int) -> tuple[float, np.ndarray] | None:

@@ -23,7 +23,8 @@ def cells_by_type(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     for name in columns:
         alike[df.schema[name].dataType].append(name)
     for names in alike.values() or [[]]:
-        yield cells(df.withColumns({name: present(df, name) for name in names}), names, keep)
+        values = cells(df, names, keep)
+        yield values.withColumn("value", present(values, "value"))
 
 
 def value_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -36,18 +37,18 @@ def summarize_labels(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Of equally frequent values the smallest is the top one.
     """
-    value, count = F.col("value"), F.col("n")
-    summary = (
+    commonest = "min(struct(-n AS rarity, value)) FILTER (WHERE value IS NOT NULL)"
+    return (
         value_counts(cells, by)
         .groupBy(*cols(by), "column_name")
         .agg(
-            F.sum(F.when(value.isNotNull(), count).otherwise(0)).alias("n"),
-            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("n_null"),
-            F.count(value).alias("n_unique"),
-            F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value))).alias("_best"),
+            F.expr("sum(if(value IS NULL, 0, n)) AS n"),
+            F.expr("sum(if(value IS NULL, n, 0)) AS n_null"),
+            F.expr("count(value) AS n_unique"),
+            F.expr(f"string({commonest}.value) AS top"),
+            F.expr(f"-{commonest}.rarity AS freq"),
         )
     )
-    return summary.withColumns({"top": to_text(F.col("_best.value")), "freq": -F.col("_best.rarity")}).drop("_best")
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from tablewash.functions.rowwise import count_true
 from tablewash.operators.columns import parse_numbers
 from tablewash.operators.frequencies import cells_by_type, summarize_labels
 from tablewash.operators.lookup import lookup_join
-from tablewash.operators.quantiles import MEDIAN, exact_quantiles
+from tablewash.operators.quantiles import MEDIAN, fit_medians, group_quantiles
 from tablewash.parallel import concurrently
 from tablewash.sources.scratch import materialize
 from tablewash.spec import CATEGORY, MEASURE, CleaningSpec
@@ -45,11 +45,6 @@ def fill_missing(df: DataFrame, values: Mapping[str, Any], count_as: str | None
     return df.withColumns(filled)
 
 
-def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each numeric column's exact median."""
-    return dict.fromkeys(columns) | dict(exact_quantiles(number_cells(df, columns), MEDIAN).collect())
-
-
 def fit_approx_medians(
     df: DataFrame, columns: Sequence[str], accuracy: int = MEDIAN_ACCURACY
 ) -> dict[str, float | None]:
@@ -130,7 +125,7 @@ def impute_by_group(masked: DataFrame, spec: CleaningSpec, by: str) -> DataFrame
         return F.max(F.when(F.col("column_name") == name, statistic)).cast(masked.schema[name].dataType)
 
     def fit_groups() -> DataFrame:
-        medians = exact_quantiles(number_cells(grouped, spec.measures, [by]), MEDIAN, [by])
+        medians = group_quantiles(number_cells(grouped, spec.measures, [by]), MEDIAN, [by])
         statistics = union_all([medians, _top_values(grouped, spec.labels, [by])])
         fills = (group_fill(name, role).alias(f"_fill_{name}") for name, role in spec.roles.items())
         return materialize(statistics.groupBy(col(by)).agg(*fills), "group-fills")

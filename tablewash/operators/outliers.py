@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Mapping, Sequence
 
@@ -10,12 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewash.frames import col, cols, literal_frame, number_cells
+from tablewash.frames import col, cols, literal_frame, number_cells, quoted
+from tablewash.functions.formulas import double, weighted_sum
 from tablewash.functions.linear import invert_covariance
-from tablewash.functions.rowwise import total, weighted_sum
-from tablewash.operators.columns import parse_numbers
 from tablewash.operators.lookup import lookup_join
-from tablewash.operators.quantiles import exact_quantiles
+from tablewash.operators.quantiles import group_quantiles
 from tablewash.sources.scratch import materialize
 
 # Fences lie this many interquartile ranges beyond the quartiles.
@@ -34,7 +32,7 @@ def fence_outliers(
 ) -> DataFrame:
     """The cells beyond their group's fences: id, ``column_name``, ``value``, ``side``, ``p25`` and ``p75``."""
     values = number_cells(df, columns, [id_column, *by]).where(F.col("value").isNotNull())
-    quartiles = materialize(exact_quantiles(values, {"p25": 0.25, "p75": 0.75}, by), "quartiles")
+    quartiles = materialize(group_quantiles(values, {"p25": 0.25, "p75": 0.75}, by), "quartiles")
     value, p25, p75 = F.col("value"), F.col("p25"), F.col("p75")
     reach = (p75 - p25) * width
     side = F.when(p25 - reach - value > FENCE_TOLERANCE, "below").when(value - (p75 + reach) > FENCE_TOLERANCE, "above")
@@ -47,13 +45,12 @@ def mahalanobis_outliers(df: DataFrame, columns: Sequence[str], id_column: str,
 
     There are none if the covariance matrix has no inverse.
     """
-    numbers = parse_numbers(df.select(col(id_column), *cols(columns)), columns)
-    complete = numbers.where(total(value.isNull().cast("int") for value in cols(columns)) == 0)
-    values, pairs = cols(columns), np.triu_indices(len(columns))
-    n, means, covariances = complete.agg(
-        F.count("*"),
-        F.array(*map(F.avg, values)),
-        F.array(*(F.covar_samp(values[i], values[j]) for i, j in zip(*pairs))),
+    complete = df.select(*cols((id_column, *columns))).dropna(subset=[quoted(name) for name in columns])
+    values, pairs = [quoted(name) for name in columns], np.triu_indices(len(columns))
+    n, means, covariances = complete.selectExpr(
+        "count(*)",
+        f"array({', '.join(f'avg(double({value}))' for value in values)})",
+        f"array({', '.join(f'covar_samp({values[i]}, {values[j]})' for i, j in zip(*pairs))})",
     ).first()
 
     inverse = None
@@ -62,12 +59,11 @@ def mahalanobis_outliers(df: DataFrame, columns: Sequence[str], id_column: str,
         covariance[pairs] = covariance.T[pairs] = covariances
         inverse = invert_covariance(covariance)
     if inverse is None:
-        distance = F.lit(None).cast("double")
+        distance = "double(NULL)"
     else:
-        centred = [value - mean for value, mean in zip(values, means)]
-        whitened = (weighted_sum(centred, weights) for weights in np.linalg.cholesky(inverse).T)
-        distance = total(F.pow(coordinate, 2) for coordinate in whitened)
-    scored = complete.select(col(id_column), distance.alias("squared_distance"))
+        centred = [f"({value} - {double(mean)})" for value, mean in zip(values, means)]
+        distance = " + ".join(f"pow({weighted_sum(centred, axis)}, 2)" for axis in np.linalg.cholesky(inverse).T)
+    scored = complete.selectExpr(quoted(id_column), f"{distance} AS squared_distance")
     return scored.where(F.col("squared_distance") > threshold)
 
 
@@ -104,20 +100,18 @@ def _trimmed(moments: Row, deviations: float) -> tuple[float, float] | None:
 
 def _interval_moments(df: DataFrame, intervals: Mapping[str, tuple[float, float]]) -> dict[str, Row]:
     """The count, extremes, mean and standard deviation of each column's values inside its interval."""
-    inside = df.select(*(F.when(col(name).between(*bounds), col(name)).alias(name) for name, bounds in intervals.items()))
-    value = F.col("value")
-    overflows = F.max(F.abs(value)) > math.sqrt(1 / _SHRINK)
-
-    def safely(statistic):
-        return F.when(overflows, statistic(value * _SHRINK) / _SHRINK).otherwise(statistic(value))
-
-    moments = F.struct(
-        F.count(value).alias("n"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-        safely(F.avg).alias("mean"),
-        safely(F.stddev_samp).alias("std"),
+    inside = (
+        f"if({quoted(name)} >= {double(low)} AND {quoted(name)} <= {double(high)}, {quoted(name)}, NULL) AS {quoted(name)}"
+        for name, (low, high) in intervals.items()
     )
-    nothing = Row(n=0, low=None, high=None, mean=None, std=None)
-    found = number_cells(inside, list(intervals)).groupBy("column_name").agg(moments)
-    return dict.fromkeys(intervals, nothing) | dict(found.collect())
+
+    def without_overflow(statistic: str) -> str:
+        shrunk = f"{statistic}(value * {double(_SHRINK)}) / {double(_SHRINK)}"
+        return f"if(greatest(-min(value), max(value)) > {double(_SHRINK**-0.5)}, {shrunk}, {statistic}(value))"
+
+    moments = F.expr(
+        "struct(count(value) AS n, min(value) AS low, max(value) AS high, "
+        f"{without_overflow('avg')} AS mean, {without_overflow('stddev_samp')} AS std)"
+    )
+    found = number_cells(df.selectExpr(*inside), list(intervals)).groupBy("column_name").agg(moments)
+    return dict.fromkeys(intervals, Row(n=0, low=None, high=None, mean=None, std=None)) | dict(found.collect())

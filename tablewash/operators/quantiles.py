@@ -5,16 +5,21 @@ found by narrowing instead. A first pass counts the values in logarithmic bucket
 that holds the rank; each later pass splits only that bucket into equal bins. A search ends when its
 bin holds a single distinct value, or the rank is the bin's first or last. Only bucket counts are
 shuffled, and two passes are the rule.
+
+Quantile q lies at zero-based position q(n-1) of the sorted non-null values, interpolated linearly.
+The cells are read at once, and more than once, so they must not change between reads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import cols, number_cells, with_every_column
+from tablewash.frames import cols, literal_frame, number_cells, quoted
+from tablewash.functions.formulas import double
 from tablewash.operators.lookup import lookup_join
 from tablewash.sources.scratch import materialize
 
@@ -26,82 +31,101 @@ LOG_BUCKETS = 1024
 # Bins into which each later pass splits a bucket.
 BINS = 65_536
 
-# The natural logarithm of every positive double is greater than this.
-_LEAST_LOG = -746
+
+def column_quantiles(cells: DataFrame, probabilities: Collection[float]) -> dict[str, list[float]]:
+    """Exact quantiles of the doubles in ``value``, for each ``column_name`` that has any.
+
+    There are at most two searches per column and quantile, so they are kept in memory between passes.
+    """
+    keys = ["column_name"]
+    values = cells.select(*keys, "value").where("value IS NOT NULL")
+    start = _start_searches(values, keys, probabilities)
+    searches = {(search.column_name, search["_rank"]): search for search in start.collect()}
+    while pending := [search for search in searches.values() if search["_found"] is None]:
+        # Comparing doubles is much cheaper than probing the join, and rules out nearly every cell.
+        intervals = {f"value BETWEEN {double(search['_low'])} AND {double(search['_high'])}" for search in pending}
+        near = values.where(" OR ".join(sorted(intervals)))
+        joined = near.join(F.broadcast(literal_frame(cells.sparkSession, pending, start.schema)), keys)
+        searches |= {(search.column_name, search["_rank"]): search for search in _narrow(joined, keys).collect()}
+
+    def interpolate(name: str, position: float) -> float:
+        below, above = (searches[name, nearest(position)]["_found"] for nearest in (math.floor, math.ceil))
+        return below if below == above else below * (1 - position % 1) + above * (position % 1)
+
+    totals = {search.column_name: search["_total"] for search in searches.values()}
+    return {name: [interpolate(name, (n - 1) * q) for q in probabilities] for name, n in totals.items()}
 
 
-def exact_quantiles(cells: DataFrame, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """Exact quantiles of the doubles in ``value``, per ``by`` and ``column_name``.
+def group_quantiles(cells: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    """Exact quantiles of the doubles in ``value``, per ``by`` and ``column_name``, for any number of groups.
 
-    Quantile q lies at zero-based position q(n-1) of the sorted non-null values, interpolated linearly.
     The result has one column per entry of ``probabilities``, and no row for a group without values.
-    The cells are read at once, and more than once, so they must not change between reads.
     """
-    if invalid := [q for q in probabilities.values() if not 0 <= q <= 1]:
-        raise ValueError(f"probabilities must lie between 0 and 1: {invalid}")
     keys = [*by, "column_name"]
-    values = cells.select(*cols(keys), "value").where(F.col("value").isNotNull())
-    positions = {name: (F.col("_total") - 1) * float(q) for name, q in probabilities.items()}
+    values = cells.select(*cols(keys), "value").where("value IS NOT NULL")
+    searches = found = materialize(_start_searches(values, keys, probabilities.values()), "quantile-searches")
+    while not (pending := searches.where("_found IS NULL")).isEmpty():
+        searches = materialize(_narrow(lookup_join(values, pending, keys, "inner"), keys), "quantile-searches")
+        found = found.unionByName(searches)
 
-    low, high, offset = F.col("_low"), F.col("_high"), F.col("_offset")
-    is_found = (low == high) | (offset == 0) | (offset == F.col("_n") - 1)
-    searches = _pin(_start_searches(values, keys, list(positions.values())), by)
-    found = searches.where(is_found)
-    while not (pending := searches.where(~is_found)).isEmpty():
-        joined = lookup_join(values, pending, keys, "inner") if by else values.join(F.broadcast(pending), keys)
-        searches = _pin(_narrow_searches(joined, keys), by)
-        found = found.unionByName(searches.where(is_found))
+    def interpolate(q: float) -> Column:
+        position = _position(q)
+        below, above = (f"max(_found) FILTER (WHERE _rank = {nearest}({position}))" for nearest in ("floor", "ceil"))
+        fraction = f"max({position} % 1)"
+        return F.expr(f"if({below} = {above}, {below}, {below} * (1 - {fraction}) + {above} * {fraction})")
 
-    ranked = found.withColumn("value", F.when(offset == 0, low).otherwise(high))
-    return ranked.groupBy(*cols(keys)).agg(*(_interpolate(at).alias(name) for name, at in positions.items()))
+    return found.groupBy(*cols(keys)).agg(*(interpolate(q).alias(name) for name, q in probabilities.items()))
+
+
+def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Each numeric column's exact median, ignoring null and NaN; None if it has no value."""
+    found = column_quantiles(number_cells(df, columns), [0.5])
+    return {name: found[name][0] if name in found else None for name in columns}
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each numeric column's exact ``median``, ignoring null and NaN; null if it has no value."""
-    return with_every_column(exact_quantiles(number_cells(df, columns), MEDIAN), columns)
+    """``fit_medians`` as a report with the columns ``column_name`` and ``median``."""
+    return literal_frame(df.sparkSession, list(fit_medians(df, columns).items()), "column_name string, median double")
 
 
-def _pin(searches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Compute the searches now. Without groups they are two per column and quantile, so stay in memory."""
-    if by:
-        return materialize(searches, "quantile-searches")
-    return searches.sparkSession.createDataFrame(searches.toArrow(), searches.schema)
+def _position(q: float) -> str:
+    if not 0 <= q <= 1:
+        raise ValueError(f"a probability must lie between 0 and 1, not {q}")
+    return f"((_total - 1) * {double(q)})"
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     """Count and bound each bucket, with the count of values in earlier buckets and in all of them."""
-    counts = values.groupBy(*cols(keys), bucket.alias("_bucket")).agg(
-        F.count("*").alias("_n"), F.min("value").alias("_low"), F.max("value").alias("_high")
+    counts = values.groupBy(*cols(keys), F.expr(f"{bucket} AS _bucket")).agg(
+        F.expr("count(*) AS _n"), F.expr("min(value) AS _low"), F.expr("max(value) AS _high")
+    )
+    from_start = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING"
+    return counts.selectExpr(
+        "*",
+        f"sum(_n) OVER ({from_start} AND CURRENT ROW) - _n AS _before",
+        f"sum(_n) OVER ({from_start} AND UNBOUNDED FOLLOWING) AS _all",
     )
-    ordered = Window.partitionBy(*cols(keys)).orderBy("_bucket")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns({"_before": F.sum("_n").over(so_far) - F.col("_n"), "_all": F.sum("_n").over(whole)})
 
 
 def _descend(histogram: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
-    """Keep the bucket that holds position ``target``, and make the position relative to that bucket."""
-    offset = F.col(target) - F.col("_before")
-    holding = histogram.where((offset >= 0) & (offset < F.col("_n")))
-    return holding.select(*cols(keys), "_total", "_rank", offset.alias("_offset"), "_n", "_low", "_high")
+    """Keep the bucket that holds position ``target``, with the position inside it and the value, if known."""
+    offset = f"({target} - _before)"
+    return histogram.where(f"{offset} >= 0 AND {offset} < _n").selectExpr(
+        *map(quoted, (*keys, "_total", "_rank", "_low", "_high")),
+        f"{offset} AS _offset",
+        f"CASE WHEN {offset} = 0 OR _low = _high THEN _low WHEN {offset} = _n - 1 THEN _high END AS _found",
+    )
 
 
-def _start_searches(values: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
-    magnitude = F.rint((F.log(F.abs("value")) - _LEAST_LOG) * LOG_BUCKETS)
-    histogram = _histogram(values, keys, F.zeroifnull(F.signum("value") * magnitude))
-    ranks = F.array_distinct(F.array(*(nearest(at) for at in positions for nearest in (F.floor, F.ceil))))
-    return _descend(histogram.withColumnRenamed("_all", "_total").withColumn("_rank", F.explode(ranks)), keys, "_rank")
+def _start_searches(values: DataFrame, keys: Sequence[str], probabilities: Collection[float]) -> DataFrame:
+    # The logarithm of a positive double exceeds -746, so buckets sort like their values on both sides of zero.
+    bucket = f"coalesce(signum(value) * rint((ln(abs(value)) + 746) * {LOG_BUCKETS}), 0)"
+    histogram = _histogram(values, keys, bucket).withColumnRenamed("_all", "_total")
+    ranks = ", ".join(f"floor({position}), ceil({position})" for position in map(_position, probabilities))
+    return _descend(histogram.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank"), keys, "_rank")
 
 
-def _narrow_searches(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
-    value, low, high = F.col("value"), F.col("_low"), F.col("_high")
-    inside = joined.where(value.between(low, high))
-    bins = _histogram(inside, [*keys, "_total", "_rank", "_offset"], F.floor((value - low) / (high - low) * BINS))
+def _narrow(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
+    inside = joined.where("value >= _low AND value <= _high")
+    bins = _histogram(inside, [*keys, "_total", "_rank", "_offset"], f"floor((value - _low) / (_high - _low) * {BINS})")
     return _descend(bins, keys, "_offset")
-
-
-def _interpolate(position: Column) -> Column:
-    below = F.max(F.when(F.col("_rank") == F.floor(position), F.col("value")))
-    above = F.max(F.when(F.col("_rank") == F.ceil(position), F.col("value")))
-    fraction = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)

@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablewash.frames import cells, col, cols, require_columns, text_columns, union_all
+from tablewash.frames import CACHED_EXPRESSIONS, cells, col, cols, require_columns, text_columns, union_all
 from tablewash.functions.scalar import (
     NUMBER_PATTERN,
+    is_token,
+    keep_if,
     keep_in_range,
     map_values,
     nan_to_null,
@@ -45,8 +47,8 @@ def _spell_numbers(tokens: Iterable[str]) -> list[str]:
 def typed_cell(text: Column, role: str, spec: CleaningSpec) -> Column:
     """Type raw text by a role.
 
-    Measures and flags are compared only with the tokens that would otherwise be read as a value,
-    such as '-99'; all other tokens fail to parse anyway.
+    A cell is compared only with the tokens that would otherwise be read as a value of its role, such
+    as '-99' for a measure. All others end as null anyway.
     """
     if role == MEASURE:
         number = to_numeric(null_tokens(text, _spell_numbers(spec.reader_tokens)))
@@ -56,7 +58,9 @@ def typed_cell(text: Column, role: str, spec: CleaningSpec) -> Column:
         spellings = {word: code for word, code in spec.flag_values.items() if word not in spec.sentinels}
         tokens = [token for token in spec.reader_tokens if token.strip().lower() in spellings]
         return to_nullable_int(map_values(normalized(null_tokens(text, tokens)), spellings))
-    return null_tokens(normalized(null_tokens(text, spec.reader_tokens)), spec.sentinels)
+    word = normalized(text)
+    tokens = [token for token in spec.reader_tokens if token.strip().lower() not in spec.sentinels]
+    return keep_if(word, ~is_token(word, spec.sentinels) & ~is_token(text, tokens))
 
 
 def _staged_cell(cell: Column, is_numeric: bool, name: str, spec: CleaningSpec, stage: str) -> Column:
@@ -69,9 +73,8 @@ def _staged_cell(cell: Column, is_numeric: bool, name: str, spec: CleaningSpec,
     return keep_in_range(number, *(spec.range_of(name) if stage == MASKED else UNBOUNDED))
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=CACHED_EXPRESSIONS)
 def _staged_column(is_numeric: bool, name: str, spec: CleaningSpec, stage: str) -> Column:
-    """Cached because building an expression takes hundreds of calls into the JVM."""
     return _staged_cell(col(name), is_numeric, name, spec, stage)
 
 

@@ -27,10 +27,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a file scan that would leave most cores idle during costly work on its rows.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Repartition by a unique key a file scan that would leave most cores idle during costly work.
 
     A table of any real size has more splits than there are cores, and is returned unchanged.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -10,15 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import cells, col, cols, literal_frame, number_cells, union_all, with_every_column
+from tablewash.frames import cells, col, cols, literal_frame, union_all
 from tablewash.operators import stages
 from tablewash.operators.columns import mask_out_of_range, null_na_tokens
 from tablewash.operators.impute import fill_missing, fill_table
 from tablewash.operators.lookup import lookup_join
-from tablewash.operators.quantiles import MEDIAN
 from tablewash.parallel import concurrently
 from tablewash.plans.cleaning import Cleaning, CleaningModel
-from tablewash.profiling.describe import summarize_numbers
+from tablewash.profiling.describe import describe_numeric
 from tablewash.profiling.missing import lost_cells
 from tablewash.profiling.overview import SAMPLE_VALUES, column_info, earliest_values, first_seen_values
 from tablewash.sources.scratch import materialize
@@ -137,15 +136,18 @@ def repair_log(raw: DataFrame, model: CleaningModel, id_column: str) -> DataFram
 def imputation_shift(raw: DataFrame, spec: CleaningSpec, id_column: str) -> DataFrame:
     """Each measure's ``n``, ``mean``, ``std`` and exact ``median`` when 'masked', 'filled' and 'clean'."""
     run = _start(raw, spec, id_column)
-    clean = materialize(run.clean().select(*cols(spec.measures)), "clean-measures")
-    tables = {"masked": run.masked, "filled": run.filled, "clean": clean}
+    filled = run.filled
 
     def summary(table: DataFrame) -> DataFrame:
-        numbers = summarize_numbers(number_cells(table, spec.measures), probabilities=MEDIAN)
-        return with_every_column(numbers, spec.measures, zero=["n"]).select("column_name", "n", "mean", "std", "median")
+        return describe_numeric(table, spec.measures).selectExpr("column_name", "n", "mean", "std", "p50 AS median")
 
-    summaries = concurrently(raw.sparkSession, *(lambda table=table: summary(table) for table in tables.values()))
-    return _by_stage(dict(zip(tables, summaries)))
+    summaries = concurrently(
+        raw.sparkSession,
+        lambda: summary(run.masked),
+        lambda: summary(filled),
+        lambda: summary(materialize(run.clean().select(*cols(spec.measures)), "clean-measures")),
+    )
+    return _by_stage(dict(zip(("masked", "filled", "clean"), summaries)))
 
 
 def compare_with_truth(raw: DataFrame, truth: DataFrame, model: CleaningModel, id_column: str) -> DataFrame:

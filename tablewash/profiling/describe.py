@@ -1,48 +1,50 @@
-"""Summary statistics per column. Quartiles, distinct counts and top values are all exact."""
+"""Summary statistics per column. Quartiles, distinct counts and top values are all exact.
+
+Infinities count as missing here, as they would make the mean and the deviation meaningless.
+"""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.frames import cols, literal_frame, number_cells, text_cells, union_all, with_every_column
+from tablewash.functions.scalar import keep_in_range
 from tablewash.operators.columns import as_categorical
 from tablewash.operators.frequencies import cells_by_type, summarize_labels
 from tablewash.operators.lookup import null_safe_join
-from tablewash.operators.quantiles import QUARTILES, exact_quantiles
+from tablewash.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
 from tablewash.operators.stages import masked_cells
-from tablewash.sources.scratch import materialize
+from tablewash.parallel import concurrently
 from tablewash.spec import CATEGORY, FLAG, MEASURE, CleaningSpec
 
-_NUMBER_STATISTICS = ("mean", "std", "min", "p25", "p50", "p75", "max")
-
+_NUMBER_STATISTICS = ("mean", "std", "min", *QUARTILES, "max")
+_SUMMARY_TYPES = {
+    "column_name": "string",
+    "role": "string",
+    "n": "long",
+    "n_null": "long",
+    **dict.fromkeys(_NUMBER_STATISTICS, "double"),
+    "n_unique": "long",
+    "top": "string",
+    "freq": "long",
+}
 
-def summarize_numbers(
-    cells: DataFrame, by: Sequence[str] = (), probabilities: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """Per ``by`` and ``column_name``: ``n``, ``n_null``, ``mean``, ``std``, ``min``, ``max`` and quantiles.
 
-    Infinities count as missing, as they would make the mean and deviation meaningless.
-    """
-    finite = cells.withColumn("value", F.when(F.abs("value") < float("inf"), F.col("value")))
-    moments = finite.groupBy(*cols(by), "column_name").agg(
-        F.count("value").alias("n"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    return null_safe_join(moments, exact_quantiles(finite, probabilities, by), [*by, "column_name"], "left")
+def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column: count ``n``, mean, sample standard deviation, extremes and quartiles."""
+    summary = _describe_cells(number_cells(df, columns), None, dict.fromkeys(columns, MEASURE))
+    return summary.select("column_name", "n", *_NUMBER_STATISTICS)
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of numeric columns."""
-    summary = summarize_numbers(number_cells(df, columns, by), by)
-    complete = summary if by else with_every_column(summary, columns, zero=["n"])
-    return complete.select(*cols(by), "column_name", "n", *_NUMBER_STATISTICS)
+def describe_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``describe_numeric`` within each group. Groups may be of any size and number; null is one of them."""
+    values = _finite(number_cells(df, columns, by))
+    summary = null_safe_join(_moments(values, by), group_quantiles(values, QUARTILES, by), [*by, "column_name"], "left")
+    return summary.select(*cols(by), "column_name", "n", *_NUMBER_STATISTICS)
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,27 +60,47 @@ def describe_binary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_table(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     """One row per declared column of a typed table, with its ``role`` and the statistics of that role."""
-    return _describe_cells(number_cells(df, spec.measures), text_cells(df, spec.labels), spec)
+    return _describe_cells(number_cells(df, spec.measures), text_cells(df, spec.labels), spec.roles)
 
 
 def profile_raw_table(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     """``describe_table`` of the masked table, by a plan that stays small for hundreds of columns."""
     spec.check(raw)
-    numbers = materialize(masked_cells(raw, spec, MEASURE), "measure-cells")
     labels = masked_cells(raw, spec, FLAG).unionByName(masked_cells(raw, spec, CATEGORY))
-    return _describe_cells(numbers, labels, spec)
-
-
-def _describe_cells(numbers: DataFrame, labels: DataFrame, spec: CleaningSpec) -> DataFrame:
-    summary = union_all([summarize_numbers(numbers), summarize_labels(labels)])
-    roles = literal_frame(numbers.sparkSession, list(spec.roles.items()), "column_name string, role string")
-    return roles.join(F.broadcast(summary), "column_name", "left").select(
-        "column_name",
-        "role",
-        F.zeroifnull("n").alias("n"),
-        F.zeroifnull("n_null").alias("n_null"),
-        *_NUMBER_STATISTICS,
-        F.when(F.col("role") != MEASURE, F.zeroifnull("n_unique")).alias("n_unique"),
-        "top",
-        "freq",
+    return _describe_cells(masked_cells(raw, spec, MEASURE), labels, spec.roles)
+
+
+def _finite(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("value", keep_in_range(F.col("value"), -sys.float_info.max, sys.float_info.max))
+
+
+def _moments(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return cells.groupBy(*cols(by), "column_name").agg(
+        F.count("value").alias("n"),
+        F.expr("count_if(value IS NULL)").alias("n_null"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+
+
+def _describe_cells(numbers: DataFrame, labels: DataFrame | None, roles: Mapping[str, str]) -> DataFrame:
+    """Run the three aggregates side by side, and put their one row per column together."""
+    numbers = _finite(numbers)
+    quartiles, moments, tops = concurrently(
+        numbers.sparkSession,
+        lambda: column_quantiles(numbers, QUARTILES.values()),
+        lambda: _moments(numbers).collect(),
+        lambda: [] if labels is None else summarize_labels(labels).collect(),
     )
+    summaries = {
+        name: {"column_name": name, "role": role, "n": 0, "n_null": 0, "n_unique": None if role == MEASURE else 0}
+        for name, role in roles.items()
+    }
+    for row in (*moments, *tops):
+        summaries[row.column_name] |= row.asDict()
+    for name, values in quartiles.items():
+        summaries[name] |= zip(QUARTILES, values)
+    rows = [[summary.get(field) for field in _SUMMARY_TYPES] for summary in summaries.values()]
+    return literal_frame(numbers.sparkSession, rows, ", ".join(map(" ".join, _SUMMARY_TYPES.items())))

@@ -64,10 +64,10 @@ def infer_column_roles(
 def suggest_spec(raw: DataFrame, columns: Sequence[str]) -> CleaningSpec:
     """Propose a declaration for the text ``columns`` of a raw table, for a person to review.
 
-    * Placeholders are the words without digits that turn up in most columns of numbers or flags, where
+    * Placeholders are the words without digits that turn up in several columns of numbers or flags, where
       no word can be meant.
     * Roles follow ``infer_column_roles`` once those are set aside and all known spellings of yes and no
-      count. Empty and mixed columns are dropped.
+      count. Empty and mixed columns are dropped, as are those that hold one number over and over.
     * A measure's range spans its values that are not far beyond its 5th and 95th percentiles.
     """
     text = null_tokens(F.col("value"), READER_TOKENS)
@@ -89,6 +89,8 @@ def suggest_spec(raw: DataFrame, columns: Sequence[str]) -> CleaningSpec:
     ranges, spellings = concurrently(
         raw.sparkSession, lambda: _ranges(cells, having(MEASURE)), lambda: _flag_spellings(words, having(FLAG))
     )
+    ranges = {name: (low, high) for name, (low, high) in ranges.items() if low < high}
+    roles |= {name: EMPTY for name in having(MEASURE) if name not in ranges}
     return CleaningSpec(
         measures=having(MEASURE),
         flags=having(FLAG),
@@ -148,7 +150,7 @@ def _placeholders(words: DataFrame, roles: dict[str, str], n_rows: int) -> list[
         .groupBy("word")
         .agg(F.sum("n").alias("n"), F.count_if(column.isin(strict)).alias("n_strict"), F.some(is_answer).alias("is_answer"))
     )
-    widespread = usage.where((2 * F.col("n_strict") > len(strict)) & ~F.col("is_answer"))
+    widespread = usage.where((F.col("n_strict") > 1) & ~F.col("is_answer"))
     return [row.word for row in widespread.orderBy(F.desc("n"), "word").take(SUGGESTED_TOKENS)]
 
 

@@ -48,7 +48,7 @@ def out_of_range_cells(raw: DataFrame, spec: CleaningSpec, keep: Sequence[str] =
     """One row per number outside its valid range, with the ``side`` it falls on and the ``bound`` it breaks."""
     ranges = [(name, low, high) for name, (low, high) in spec.ranges.items()]
     ranges = literal_frame(raw.sparkSession, ranges, "column_name string, _low double, _high double")
-    outside = cell_states(raw, spec.only(spec.ranges or spec.columns), keep).where("is_readable and not is_valid")
+    outside = cell_states(raw, spec.only(spec.measures), keep).where("is_readable and not is_valid")
     is_below = to_numeric(F.col("raw_value")) < F.col("_low")
     return outside.join(F.broadcast(ranges), "column_name").select(
         *cols(keep),

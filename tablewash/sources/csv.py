@@ -11,10 +11,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from tablewash.functions.scalar import to_text
 from tablewash.functions.tokens import READER_TOKENS
-from tablewash.operators.columns import null_na_tokens
+from tablewash.operators.columns import null_na_tokens, transform_columns
 from tablewash.sources.filesystem import literal_glob
 from tablewash.sources.tables import check_replaceable
 
@@ -23,6 +24,8 @@ ROWS_PER_FILE = 2_000_000
 
 # Quotes are doubled rather than escaped with a backslash, and padding belongs to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left unset, this is the NUL character, which the reader would then drop next to a quote.
+_READ_DIALECT = _DIALECT | {"charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(
@@ -39,7 +42,7 @@ def read_csv(
     ``order_as`` adds a unique column that sorts like the files' names and lines.
     """
     strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
-    table = spark.read.options(**(_DIALECT | strict | options)).csv(path)
+    table = spark.read.options(**(_READ_DIALECT | strict | options)).csv(path)
     if order_as:
         within_split = F.monotonically_increasing_id().alias("row")
         table = table.withColumn(order_as, F.struct("_metadata.file_path", "_metadata.file_block_start", within_split))
@@ -50,14 +53,19 @@ def write_csv(df: DataFrame, folder: str) -> None:
     """Write a folder of UTF-8 CSV files, each with a header, in place of earlier CSV output.
 
     Null is an empty field and the empty text is ``""``, so ``read_written_csv`` restores every cell.
+    Only a table of one column has its nulls written as ``""`` too, since a blank line is no record.
     """
     check_replaceable(df.sparkSession, folder, "csv")
+    if len(df.columns) == 1:
+        df = transform_columns(df, df.columns, lambda cell: F.coalesce(to_text(cell), F.lit("")))
     df.write.mode("overwrite").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote, exactly: no token counts as missing."""
-    # Spark gives an empty field the null token and then nulls whatever equals that token. With the
-    # default, the empty text would be lost; a fresh random token equals no cell.
-    exact = {"nullValue": uuid.uuid4().hex, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **exact).csv(literal_glob(folder))
+    exact = {"multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
+    if any(isinstance(field.dataType, StringType) for field in schema):
+        # Spark gives an empty field the null token and then nulls whatever equals that token. With
+        # the default, the empty text would be lost; a fresh random token equals no cell.
+        exact["nullValue"] = uuid.uuid4().hex
+    return spark.read.schema(schema).options(**_READ_DIALECT, **exact).csv(literal_glob(folder))

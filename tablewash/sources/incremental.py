@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.sources.commits import CommitLog
-from tablewash.sources.filesystem import literal_glob
+from tablewash.sources.tables import parquet_writer, read_parquet
 
 
 class IncrementalTable:
@@ -72,10 +72,10 @@ class IncrementalTable:
 
     def _commit(self, number: int, rows: DataFrame, kept_parts: list[str], is_folded: bool, notes: Any = None) -> None:
         location = self._log.new_location(number)
-        rows.write.parquet(self._log.resolve(location))
+        parquet_writer(rows).save(self._log.resolve(location))
         record = {"parts": [*kept_parts, location], "is_folded": is_folded, "notes": notes}
         self._log.publish(number, record | {"schema": rows.schema.jsonValue()})
 
     def _read_parts(self, record: dict[str, Any]) -> DataFrame:
-        paths = [literal_glob(self._log.resolve(part)) for part in record["parts"]]
-        return self._log.spark.read.schema(StructType.fromJson(record["schema"])).parquet(*paths)
+        schema = StructType.fromJson(record["schema"])
+        return read_parquet(self._log.spark, schema, *map(self._log.resolve, record["parts"]))

@@ -11,7 +11,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.sources.filesystem import literal_glob, make_temporary_folder
+from tablewash.sources.filesystem import make_temporary_folder
+from tablewash.sources.tables import parquet_writer, read_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,5 +45,5 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a table once, store it as Parquet in scratch space, and return the stored copy."""
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(literal_glob(path))
+    parquet_writer(df).save(path)
+    return read_parquet(df.sparkSession, df.schema, path)

@@ -52,8 +52,6 @@ class CleaningSpec:
         object.__setattr__(self, "ranges", ranges)
         object.__setattr__(self, "flag_values", dict(self.flag_values))
 
-        if not self.columns:
-            raise ValueError("no column has a role")
         if repeated := [name for name, n in Counter((*self.columns, *self.drop)).items() if n > 1]:
             raise ValueError(f"columns declared more than once: {repeated}")
         if stray := [name for name in ranges if name not in self.measures]:

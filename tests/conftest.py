@@ -9,6 +9,7 @@ import pytest
 
 from tablewash.operators import lookup
 from tablewash.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,11 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory, small_data) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(), like=small_data)
+
+
 @pytest.fixture
 def no_broadcast(monkeypatch):
     """Make every lookup take the way meant for tables that are too large to broadcast."""

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tablewash.frames import literal_frame
+from tablewash.sources.commits import CommitLog
 
 
 def frame(spark, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -49,3 +52,33 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
         is_equal = len(got) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(got, wanted))
         assert is_equal, f"got {got}\nexpected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stopping_before_commit(number: int, store: str = "") -> Iterator[None]:
+    """Crash at the worst moment: when the data of a store's record is written, but the record is not."""
+    publish = CommitLog.publish
+
+    def publish_or_stop(log: CommitLog, record_number: int, record: dict) -> None:
+        if record_number == number and log.folder.endswith(store):
+            raise Stopped
+        publish(log, record_number, record)
+
+    with mock.patch.object(CommitLog, "publish", publish_or_stop):
+        yield
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
