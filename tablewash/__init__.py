@@ -29,6 +29,7 @@ from tablewash.profiling.inference import suggest_spec
 from tablewash.profiling.overview import column_info, distinct_values, head, null_counts, sample_values, shape
 from tablewash.sources.csv import read_csv, write_csv
 from tablewash.sources.files import file_manifest
+from tablewash.sources.scratch import release_scratch
 from tablewash.sources.versions import VersionStore, table_fingerprint
 from tablewash.spec import CleaningSpec
 
@@ -70,6 +71,7 @@ __all__ = [
     "null_sentinels",
     "parse_numbers",
     "read_csv",
+    "release_scratch",
     "sample_values",
     "select_role",
     "shape",

@@ -6,7 +6,7 @@ columns ``column_name`` and ``value``. One small plan then serves a table of any
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import lru_cache, reduce
 
 import pyarrow as pa
@@ -70,6 +70,12 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
     return spark.createDataFrame(table, struct)
 
 
+def range_table(spark: SparkSession, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """Valid ranges as one row per ``column_name``, with ``low`` and ``high``, to join with cells."""
+    rows = [(name, float(low), float(high)) for name, (low, high) in ranges.items()]
+    return literal_frame(spark, rows, "column_name string, low double, high double")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.jobs.inputs import ROW_ID, SURVEY, WEIGHT_CLASS, masked_forms, stored_clean_forms, survey_cleaning
+from tablewash.jobs.inputs import (
+    ROW_ID,
+    SURVEY,
+    WEIGHT_CLASS,
+    masked_forms,
+    month_of,
+    stored_clean_forms,
+    survey_cleaning,
+)
 from tablewash.profiling import describe, distributions, relations
 from tablewash.sources.scratch import materialize
 
@@ -42,5 +50,5 @@ def category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each month's answers and missing rates stray from the whole survey."""
     dated = masked_forms(spark, data_dir, SURVEY, "answered_at").where(F.col("answered_at").isNotNull())
-    by_month = dated.withColumn("month_start", F.trunc(F.col("answered_at").cast("date"), "month")).drop("answered_at")
+    by_month = dated.withColumn("month_start", month_of("answered_at")).drop("answered_at")
     return distributions.drift(materialize(by_month, "forms-by-month"), SURVEY, "month_start")

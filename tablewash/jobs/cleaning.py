@@ -9,7 +9,6 @@ from tablewash.jobs.inputs import (
     FORM_COLUMNS,
     ROW_ID,
     SURVEY,
-    forms_to_parse,
     masked_forms,
     output_folder,
     read_forms,
@@ -37,7 +36,7 @@ def clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes the answers as CSV to ``clean``, and the fill values and row counts to ``report.json``.
     """
     folder = output_folder(spark, output_dir, "clean_survey")
-    forms = forms_to_parse(spark, data_dir, ROW_ID, *FORM_COLUMNS)
+    forms = read_forms(spark, data_dir, ROW_ID, *FORM_COLUMNS)
     table, report = clean_to_csv(forms, SURVEY, f"{folder}/clean", ROW_ID)
     write_json(spark, f"{folder}/report.json", report)
     return table
@@ -51,7 +50,7 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_forms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside mostly blank forms, so that imputation invents no respondents, and clean the rest."""
     folder = output_folder(spark, output_dir, "quarantine_bad_forms")
-    return clean_with_quarantine(forms_to_parse(spark, data_dir), SURVEY, ROW_ID, folder)
+    return clean_with_quarantine(read_forms(spark, data_dir), SURVEY, ROW_ID, folder)
 
 
 def null_reader_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

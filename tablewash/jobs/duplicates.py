@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.jobs.inputs import ANSWERS, ROW_ID, SURVEY, forms_to_parse, masked_forms, read_forms, stored_masked_forms
+from tablewash.jobs.inputs import ANSWERS, ROW_ID, SURVEY, masked_forms, read_forms, stored_masked_forms
 from tablewash.operators import dedup, near_duplicates
 from tablewash.plans import audit
 
@@ -21,12 +21,12 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the duplicates after each stage of cleaning, to see which step makes forms equal."""
-    return audit.stage_duplicates(forms_to_parse(spark, data_dir), SURVEY, ROW_ID)
+    return audit.stage_duplicates(read_forms(spark, data_dir), SURVEY, ROW_ID)
 
 
 def trace_removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each form that cleaning removes to the form kept for it, and to the step that made them equal."""
-    traced = audit.trace_removed_rows(forms_to_parse(spark, data_dir), SURVEY, ROW_ID)
+    traced = audit.trace_removed_rows(read_forms(spark, data_dir), SURVEY, ROW_ID)
     return traced.withColumnRenamed("kept_id", "kept_row_id")
 
 

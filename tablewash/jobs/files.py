@@ -8,14 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.jobs.inputs import ANSWERS, FORM_COLUMNS, ROW_ID, SURVEY, before, forms_to_parse, output_folder
+from tablewash.jobs.inputs import ANSWERS, FORM_COLUMNS, ROW_ID, SURVEY, before, output_folder, read_forms
 from tablewash.operators.lookup import lookup_join
 from tablewash.parallel import spread
 from tablewash.plans.cleaning import CleaningModel
 from tablewash.plans.folders import clean_folder
-from tablewash.sources import files, pointers
+from tablewash.sources import deliveries, files, pointers
 from tablewash.sources.csv import read_written_csv, write_csv
-from tablewash.sources.deliveries import accepted_records, parse_deliveries, rejected_records, validation_report
 from tablewash.sources.scratch import materialize, scratch_path
 from tablewash.sources.tables import read_table, write_table
 
@@ -27,23 +26,23 @@ FILES_PER_FOLDER = 5_000
 
 def as_deliveries(survey_files: DataFrame) -> DataFrame:
     """The table or stream of delivered files under the column names that the library expects."""
-    return survey_files.select("file_id", F.col("file_path").alias("path"), "delivered_at", F.col("csv_text").alias("content"))
+    return survey_files.selectExpr("file_id", "file_path AS path", "delivered_at", "csv_text AS content")
 
 
-def _read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_deliveries(read_table(spark, data_dir, "survey_files"))
 
 
 def _parse_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries = spread(_read_deliveries(spark, data_dir), "file_id")
-    return parse_deliveries(deliveries.select("file_id", "content"), FORM_COLUMNS)
+    delivered = spread(_delivered(spark, data_dir), "file_id")
+    return deliveries.parse_deliveries(delivered.select("file_id", "content"), FORM_COLUMNS)
 
 
 def _lay_out(spark: SparkSession, data_dir: str) -> str:
     """Write every delivery to a scratch folder. Paths repeat, so files are named by their id."""
-    deliveries = _read_deliveries(spark, data_dir)
-    subfolder = F.pmod(F.xxhash64("file_id"), F.lit(deliveries.count() // FILES_PER_FOLDER + 1))
-    named = spread(deliveries, "file_id").withColumn("path", F.format_string("%d/%d.csv", subfolder, "file_id"))
+    delivered = _delivered(spark, data_dir)
+    subfolder = F.pmod(F.xxhash64("file_id"), F.lit(delivered.count() // FILES_PER_FOLDER + 1))
+    named = spread(delivered, "file_id").withColumn("path", F.format_string("%d/%d.csv", subfolder, "file_id"))
     folder = scratch_path(spark, "deliveries")
     files.write_files(named, folder)
     return folder
@@ -56,21 +55,20 @@ def _by_file_id(laid_out: DataFrame) -> DataFrame:
 
 def read_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read a folder of deliveries into one table of text, and write what is rejected to ``quarantine``."""
-    delivered = _by_file_id(files.read_files(spark, _lay_out(spark, data_dir)))
-    parsed = materialize(parse_deliveries(delivered, FORM_COLUMNS), "parsed-files")
+    parsed = _by_file_id(deliveries.read_deliveries(spark, _lay_out(spark, data_dir), FORM_COLUMNS))
     folder = output_folder(spark, output_dir, "read_survey_csv")
-    write_table(rejected_records(parsed, ["file_id"]), f"{folder}/quarantine")
-    return accepted_records(parsed)
+    write_table(deliveries.rejected_records(parsed, ["file_id"]), f"{folder}/quarantine")
+    return deliveries.accepted_records(parsed, ["file_id", "record_no"])
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivery's header and record widths, and say how much of it can be loaded."""
-    return validation_report(_parse_deliveries(spark, data_dir), ["file_id"])
+    return deliveries.validation_report(_parse_deliveries(spark, data_dir), ["file_id"])
 
 
 def write_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw survey as CSV to ``survey`` without losing anything, and return the files read back."""
-    forms = forms_to_parse(spark, data_dir, ROW_ID, *FORM_COLUMNS)
+    forms = read_forms(spark, data_dir, ROW_ID, *FORM_COLUMNS)
     folder = f"{output_folder(spark, output_dir, 'write_survey_csv')}/survey"
     write_csv(forms, folder)
     return read_written_csv(spark, folder, forms.schema)
@@ -84,28 +82,31 @@ def clean_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
 def clean_with_stored_fills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit fill values on the survey, save them to ``cleaning.json``, and clean the deliveries from that file."""
     path = f"{output_folder(spark, output_dir, 'clean_with_stored_fills')}/cleaning.json"
-    CleaningModel.fit(forms_to_parse(spark, data_dir, *ANSWERS), SURVEY).save(spark, path)
-    records = accepted_records(_parse_deliveries(spark, data_dir)).select("file_id", "record_no", *ANSWERS)
-    return CleaningModel.load(spark, path).apply(records)
+    CleaningModel.fit(read_forms(spark, data_dir, *ANSWERS), SURVEY).save(spark, path)
+    records = deliveries.accepted_records(_parse_deliveries(spark, data_dir), ["file_id", "record_no"])
+    return CleaningModel.load(spark, path).apply(records.drop(*SURVEY.drop))
 
 
 def file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure every delivered file on disk, point out identical ones, and write the table ``manifest``."""
-    measured = materialize(_by_file_id(files.file_manifest(spark, _lay_out(spark, data_dir))), "measured-files")
-    firsts = measured.groupBy("md5", "size").agg(F.min("file_id").alias("first_file_id"))
-    paths = _read_deliveries(spark, data_dir).select("file_id", "path")
-    manifest = paths.join(lookup_join(measured, firsts, ["md5", "size"]), "file_id", "left")
+    measured = _by_file_id(files.file_manifest(spark, _lay_out(spark, data_dir)))
+    # Different texts with the same MD5 are known, so sameness goes by SHA-256.
+    contents = _delivered(spark, data_dir).select("file_id", "path", F.sha2("content", 256).alias("sha256"))
+    contents = materialize(contents, "file-contents")
+    firsts = contents.groupBy("sha256").agg(F.min("file_id").alias("first_file_id"))
+    manifest = lookup_join(contents, firsts, ["sha256"]).join(measured, "file_id", "left")
+    manifest = manifest.select("file_id", "path", "size", "md5", "hash", "first_file_id")
     return write_table(manifest, f"{output_folder(spark, output_dir, 'file_manifest')}/manifest")
 
 
 def verify_version_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the current files against their version records, to find changed, missing and untracked ones."""
-    return pointers.verify_pointers(read_table(spark, data_dir, "version_pointers"), _read_deliveries(spark, data_dir))
+    return pointers.verify_pointers(read_table(spark, data_dir, "version_pointers"), _delivered(spark, data_dir))
 
 
 def restore_pinned_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild in ``files`` the input folder of an earlier day. The table ``index`` says where each file went."""
     pinned = read_table(spark, data_dir, "version_pointers").where(before("committed_at", PINNED_BEFORE))
     folder = output_folder(spark, output_dir, "restore_pinned_files")
-    restored = pointers.restore_files(pinned, _read_deliveries(spark, data_dir), f"{folder}/files")
+    restored = pointers.restore_files(pinned, _delivered(spark, data_dir), f"{folder}/files")
     return write_table(restored, f"{folder}/index").drop("stored_as")

@@ -12,7 +12,6 @@ from tablewash.jobs.inputs import (
     ROW_ID,
     SURVEY,
     WEIGHT_CLASS,
-    forms_to_parse,
     masked_forms,
     output_folder,
     read_forms,
@@ -70,18 +69,17 @@ def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how filling gaps and removing duplicates change each measure's centre and spread."""
-    return audit.imputation_shift(forms_to_parse(spark, data_dir), SURVEY, ROW_ID)
+    return audit.imputation_shift(read_forms(spark, data_dir), SURVEY, ROW_ID)
 
 
 def cell_repair_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write an audit trail of every replaced cell to the table ``repair_log``, and return it."""
-    forms = forms_to_parse(spark, data_dir, ROW_ID, *ANSWERS)
+    forms = read_forms(spark, data_dir, ROW_ID, *ANSWERS)
     log = audit.repair_log(forms, CleaningModel.fit(forms, SURVEY), ROW_ID)
     return write_table(log, f"{output_folder(spark, output_dir, 'cell_repair_log')}/repair_log")
 
 
 def compare_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score kept and imputed answers against the second interviews."""
-    model = CleaningModel.fit(forms_to_parse(spark, data_dir, *ANSWERS), SURVEY)
     interviews = read_table(spark, data_dir, "survey_target")
-    return audit.compare_with_truth(read_forms(spark, data_dir), interviews, model, ROW_ID)
+    return audit.compare_with_truth(read_forms(spark, data_dir), interviews, SURVEY, ROW_ID)

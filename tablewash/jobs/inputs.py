@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.frames import cols, require_columns
 from tablewash.operators import stages
-from tablewash.parallel import spread
 from tablewash.plans.cleaning import Cleaning
 from tablewash.sources.scratch import materialize, new_folder
 from tablewash.sources.tables import read_table
@@ -55,24 +52,21 @@ def before(column: str, day: str) -> Column:
     return F.col(column) < F.lit(day).cast("timestamp_ntz")
 
 
-def read_forms(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The raw forms, or some of their columns. Fails at once if one is absent."""
-    return _select(read_table(spark, data_dir, "survey_raw"), columns)
-
+def month_of(column: str) -> Column:
+    """The first day of a zoneless timestamp's month."""
+    return F.trunc(F.col(column).cast("date"), "month")
 
-def forms_to_parse(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``read_forms`` for work that types many cells, which is worth all cores even on a small table."""
-    return _select(spread(read_forms(spark, data_dir), ROW_ID), columns)
 
-
-def _select(forms: DataFrame, columns: Sequence[str]) -> DataFrame:
+def read_forms(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The raw forms, or some of their columns. Fails at once if one is absent."""
+    forms = read_table(spark, data_dir, "survey_raw")
     require_columns(forms, columns)
     return forms.select(*cols(columns)) if columns else forms
 
 
 def masked_forms(spark: SparkSession, data_dir: str, spec: CleaningSpec, *keep: str) -> DataFrame:
     """The ``keep`` columns and the declared answers of every form, typed and masked."""
-    return stages.masked(forms_to_parse(spark, data_dir, *keep, *spec.columns), spec)
+    return stages.masked(read_forms(spark, data_dir, *keep, *spec.columns), spec)
 
 
 def stored_masked_forms(spark: SparkSession, data_dir: str, spec: CleaningSpec, *keep: str) -> DataFrame:

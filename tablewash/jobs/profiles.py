@@ -15,15 +15,15 @@ from tablewash.jobs.inputs import (
     MEASURES,
     ROW_ID,
     SURVEY,
-    forms_to_parse,
     masked_forms,
+    month_of,
     output_folder,
     read_forms,
     stored_clean_forms,
 )
 from tablewash.operators import frequencies
 from tablewash.operators.columns import null_na_tokens
-from tablewash.parallel import concurrently, spread
+from tablewash.parallel import concurrently
 from tablewash.plans import audit
 from tablewash.profiling import describe, inference, overview, sketches
 from tablewash.sources.filesystem import write_json
@@ -69,7 +69,7 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the survey's size, column types and missing counts at each stage of cleaning."""
-    return audit.stage_column_info(forms_to_parse(spark, data_dir), SURVEY, ROW_ID)
+    return audit.stage_column_info(read_forms(spark, data_dir), SURVEY, ROW_ID)
 
 
 def stage_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def summarize_clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_wide_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all 120 columns of the food questionnaire, typed and masked but not filled."""
-    return describe.profile_raw_table(spread(read_table(spark, data_dir, "survey_wide"), ROW_ID), QUESTIONNAIRE)
+    return describe.profile_raw_table(read_table(spark, data_dir, "survey_wide"), QUESTIONNAIRE)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each raw column's distinct values per month, and overall from the stored ``monthly_sketches``."""
     forms = _loaded_forms(spark, data_dir, "received_at", *FORM_COLUMNS)
-    forms = forms.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
+    forms = forms.withColumn("month", month_of("received_at"))
     folder = output_folder(spark, output_dir, "approx_distinct_counts")
     stored = write_table(sketches.distinct_sketches(forms, FORM_COLUMNS, ["month"]), f"{folder}/monthly_sketches")
     monthly = sketches.estimate_distinct(stored.withColumn("period", F.date_format("month", "yyyy-MM")), ["period"])
@@ -126,7 +126,7 @@ def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from the values whether each raw column holds numbers, flags, categories or a mixture."""
-    return inference.infer_column_roles(forms_to_parse(spark, data_dir, *FORM_COLUMNS), FORM_COLUMNS)
+    return inference.infer_column_roles(read_forms(spark, data_dir, *FORM_COLUMNS), FORM_COLUMNS)
 
 
 def suggest_cleaning_spec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -137,7 +137,7 @@ def suggest_cleaning_spec(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir, "suggest_cleaning_spec")
 
     def suggest(name: str) -> DataFrame:
-        table = spread(read_table(spark, data_dir, name), ROW_ID)
+        table = read_table(spark, data_dir, name)
         spec = inference.suggest_spec(table, text_columns(table))
         write_json(spark, f"{folder}/{name}.json", asdict(spec))
         return inference.describe_spec(spark, spec).select(F.lit(name).alias("table_name"), "*")

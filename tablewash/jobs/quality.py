@@ -11,8 +11,8 @@ from tablewash.jobs.inputs import (
     ROW_ID,
     SURVEY,
     WEIGHT_CLASS,
-    forms_to_parse,
     masked_forms,
+    month_of,
     read_forms,
     stored_masked_forms,
 )
@@ -33,7 +33,7 @@ def missing_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each answer's lost cells down into skipped questions, placeholders, impossible values and junk."""
-    return missing.missing_reasons(forms_to_parse(spark, data_dir, *ANSWERS), SURVEY)
+    return missing.missing_reasons(read_forms(spark, data_dir, *ANSWERS), SURVEY)
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,23 @@ def out_of_range_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def junk_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the texts that defeat number and yes/no parsing, so that token lists can be extended."""
-    return missing.junk_tokens(forms_to_parse(spark, data_dir), SURVEY)
+    return missing.junk_tokens(read_forms(spark, data_dir), SURVEY)
 
 
 def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the completeness of the forms per site, per district and overall."""
-    return sites.site_quality(forms_to_parse(spark, data_dir), read_table(spark, data_dir, "survey_sites"), SURVEY)
+    return sites.site_quality(read_forms(spark, data_dir), read_table(spark, data_dir, "survey_sites"), SURVEY)
+
+
+def unasked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the questions that a site never asks, whose gaps should not be mistaken for skipped answers."""
+    return sites.unasked_questions(read_forms(spark, data_dir), SURVEY, "site_id")
+
+
+def unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months in which a site sent a measure in the wrong unit, and the factor that mends it."""
+    forms = read_forms(spark, data_dir).withColumn("month_start", month_of("answered_at"))
+    return sites.unit_errors(forms, MEASURES, ["site_id", "month_start"])
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +92,5 @@ def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_valid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a plausible range for each measure from the data, to compare with the declared ones."""
-    numbers = stages.typed(forms_to_parse(spark, data_dir, *SURVEY.measures), MEASURES)
+    numbers = stages.typed(read_forms(spark, data_dir, *SURVEY.measures), MEASURES)
     return outliers.learn_ranges(materialize(numbers, "typed-measures"), SURVEY.measures)

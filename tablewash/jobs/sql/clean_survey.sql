@@ -8,7 +8,8 @@ SELECT
     any_value(number) FILTER (column_name = 'ch2o') AS ch2o,
     any_value(number) FILTER (column_name = 'faf') AS faf,
     any_value(number) FILTER (column_name = 'tue') AS tue,
-    any_value(number) FILTER (column_name = 'family_history_with_overweight')::BIGINT AS family_history_with_overweight,
+    any_value(number) FILTER (column_name = 'family_history_with_overweight')::BIGINT
+        AS family_history_with_overweight,
     any_value(number) FILTER (column_name = 'favc')::BIGINT AS favc,
     any_value(number) FILTER (column_name = 'smoke')::BIGINT AS smoke,
     any_value(number) FILTER (column_name = 'scc')::BIGINT AS scc,

@@ -8,7 +8,9 @@ true_words AS (
         row_id, column_name,
         lower(regexp_replace(text, '^[\p{Z}\t-\r\x1c-\x1f\x85]+|[\p{Z}\t-\r\x1c-\x1f\x85]+$', '', 'g')) AS truth
     FROM survey_target UNPIVOT (
-        text FOR column_name IN (family_history_with_overweight, favc, smoke, scc, gender, caec, calc, mtrans, nobeyesdad)
+        text FOR column_name IN (
+            family_history_with_overweight, favc, smoke, scc, gender, caec, calc, mtrans, nobeyesdad
+        )
     )
     WHERE truth NOT IN ('nan', '?', 'error', 'invalid', 'n/a', 'null') AND text NOT IN (
         '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',

@@ -1,10 +1,13 @@
-WITH dated AS (SELECT *, date_trunc('month', answered_at)::DATE AS month_start FROM cells WHERE answered_at IS NOT NULL),
+WITH dated AS (
+    SELECT *, date_trunc('month', answered_at)::DATE AS month_start FROM cells WHERE answered_at IS NOT NULL
+),
 months AS (
     SELECT month_start, column_name, role, count(*) FILTER (NOT is_missing) AS n, avg(is_missing::INT) AS missing_share
     FROM dated GROUP BY ALL
 ),
 monthly AS (
-    SELECT month_start, column_name, (number, label) AS value, count(*) AS own FROM dated WHERE NOT is_missing GROUP BY ALL
+    SELECT month_start, column_name, (number, label) AS value, count(*) AS own
+    FROM dated WHERE NOT is_missing GROUP BY ALL
 ),
 overall AS (
     SELECT column_name, value, sum(own) / sum(sum(own)) OVER (PARTITION BY column_name) AS share

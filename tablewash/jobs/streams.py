@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.jobs.files import as_deliveries
-from tablewash.jobs.inputs import ANSWERS, HISTORY_ENDS, SURVEY, before, forms_to_parse, output_folder
+from tablewash.jobs.inputs import ANSWERS, HISTORY_ENDS, SURVEY, before, output_folder, read_forms
 from tablewash.plans.cleaning import CleaningModel
 from tablewash.sources.filesystem import exists
 from tablewash.sources.tables import table_path
@@ -28,7 +28,7 @@ def stream_clean_forms(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir, "stream_clean_forms")
     path = f"{folder}/cleaning.json"
     if not exists(spark, f"{folder}/checkpoint"):
-        history = forms_to_parse(spark, data_dir).where(before("received_at", HISTORY_ENDS))
+        history = read_forms(spark, data_dir).where(before("received_at", HISTORY_ENDS))
         CleaningModel.fit(history, SURVEY).save(spark, path)
     return clean_stream(_stream_forms(spark, data_dir, folder, "row_id long"), CleaningModel.load(spark, path), folder)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import literal_frame, union_all
+from tablewash.frames import literal_frame
 from tablewash.jobs.inputs import (
     ANSWERS,
     FORM_COLUMNS,
@@ -13,7 +15,6 @@ from tablewash.jobs.inputs import (
     ROW_ID,
     SURVEY,
     before,
-    forms_to_parse,
     output_folder,
     read_forms,
 )
@@ -35,20 +36,19 @@ def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_clean_version(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the clean history, then the whole clean survey twice: an unchanged rerun adds no version."""
     store = versions.VersionStore(spark, f"{output_folder(spark, output_dir, 'publish_clean_version')}/versions")
-    forms = forms_to_parse(spark, data_dir)
+    forms = read_forms(spark, data_dir)
     inputs = [forms.where(before("received_at", HISTORY_ENDS)), forms, forms]
 
-    def cleaning(raw: DataFrame):
-        return lambda: materialize(clean(raw.select(*FORM_COLUMNS), SURVEY), "clean-forms")
+    def cleaned(raw: DataFrame) -> DataFrame:
+        return materialize(clean(raw.select(*FORM_COLUMNS), SURVEY), "clean-forms")
 
-    published = [store.publish(table) for table in concurrently(spark, *map(cleaning, inputs))]
-    runs = [(run, done.version, done.is_new, done.fingerprint) for run, done in enumerate(published, start=1)]
-    runs = literal_frame(spark, runs, "run long, version long, is_new boolean, fingerprint string")
-    sizes = union_all(
-        store.read(version).agg(F.lit(version).alias("version"), F.count("*").alias("n_rows"))
-        for version in {done.version for done in published}
-    )
-    return runs.join(sizes, "version").select("run", "version", "is_new", "n_rows", "fingerprint")
+    published = [store.publish(table) for table in concurrently(spark, *(partial(cleaned, raw) for raw in inputs))]
+    n_rows = {version: store.read(version).count() for version in {done.version for done in published}}
+    runs = [
+        (run, done.version, done.is_new, n_rows[done.version], done.fingerprint)
+        for run, done in enumerate(published, start=1)
+    ]
+    return literal_frame(spark, runs, "run long, version long, is_new boolean, n_rows long, fingerprint string")
 
 
 def _split_by_arrival(revisions: DataFrame) -> list[DataFrame]:
@@ -72,7 +72,7 @@ def refresh_clean_survey(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the clean survey, bring it up to date with the revisions, and write ``fill_changes.json``."""
     folder = output_folder(spark, output_dir, "refresh_clean_survey")
     store = CleanStore(spark, f"{folder}/survey", SURVEY, ROW_ID)
-    store.build(forms_to_parse(spark, data_dir, ROW_ID, *ANSWERS))
+    store.build(read_forms(spark, data_dir, ROW_ID, *ANSWERS))
     write_json(spark, f"{folder}/fill_changes.json", store.refresh(read_table(spark, data_dir, "survey_revisions")))
     return store.read()
 

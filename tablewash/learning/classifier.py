@@ -21,7 +21,7 @@ from tablewash.frames import col, cols, literal_frame, text_cells, top_per_group
 from tablewash.operators.frequencies import value_counts
 from tablewash.parallel import concurrently
 from tablewash.plans.cleaning import Cleaning, CleaningModel
-from tablewash.sources.filesystem import read_json, write_json
+from tablewash.sources.commits import CommitLog
 from tablewash.sources.scratch import materialize
 
 # A category is encoded by its rank in frequency; values beyond this rank, and unseen ones, share a code.
@@ -87,20 +87,25 @@ class ClassModel:
         return scored.select(*cols(clean.columns), predicted.alias("predicted"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the tree, its encoding and the fill values to a new folder."""
+        """Write the tree, its encoding and the fill values. The model last saved whole in a folder is loaded."""
+        log = CommitLog(spark, folder)
+        number = max(log.numbers(), default=0) + 1
+        location = log.new_location(number)
+        self.cleaning.save(spark, log.resolve(f"{location}/cleaning.json"))
         if self.tree is not None:
-            self.tree.save(f"{folder}/tree")
-        self.cleaning.save(spark, f"{folder}/cleaning.json")
-        document = {"task": asdict(self.task), "vocabularies": self.vocabularies, "has_tree": self.tree is not None}
-        write_json(spark, f"{folder}/model.json", document)
+            self.tree.save(log.resolve(f"{location}/tree"))
+        encoding = {"task": asdict(self.task), "vocabularies": self.vocabularies}
+        log.publish(number, encoding | {"location": location, "has_tree": self.tree is not None})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClassModel:
         """Read what ``save`` wrote."""
-        document = read_json(spark, f"{folder}/model.json")
-        tree = DecisionTreeClassificationModel.load(f"{folder}/tree") if document["has_tree"] else None
-        cleaning = CleaningModel.load(spark, f"{folder}/cleaning.json")
-        return cls(cleaning, ClassTask(**document["task"]), document["vocabularies"], tree)
+        log = CommitLog(spark, folder)
+        record = log.latest()
+        path = log.resolve(record["location"])
+        tree = DecisionTreeClassificationModel.load(f"{path}/tree") if record["has_tree"] else None
+        cleaning = CleaningModel.load(spark, f"{path}/cleaning.json")
+        return cls(cleaning, ClassTask(**record["task"]), record["vocabularies"], tree)
 
     @classmethod
     def _untrained(cls, training: DataFrame, cleaning: CleaningModel, task: ClassTask) -> ClassModel:
@@ -114,7 +119,8 @@ class ClassModel:
 
     def _features(self) -> Column:
         spec = self.cleaning.spec
-        codes = (F.array_position(F.lit(known).cast("array<string>"), col(name)) for name, known in self.vocabularies.items())
+        known = {name: F.lit(list(values)).cast("array<string>") for name, values in self.vocabularies.items()}
+        codes = (F.array_position(values, col(name)) for name, values in known.items())
         predictors = [*cols(spec.measures), *cols(spec.flags), *codes, *map(F.expr, self.task.derived)]
         return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in predictors)))
 

@@ -39,7 +39,9 @@ def find_segments(df: DataFrame, columns: Sequence[str], id_column: str, k: int)
     1 by their least id. Returns each row's id, ``segment`` and ``squared_distance`` to the segment's
     mean; and each segment's ``n_rows`` and column means in the original units. The table is read often.
     """
-    scales = aggregate_columns(df, columns, mean=F.avg, std=F.stddev_samp).collect()
+    scales = aggregate_columns(
+        df, columns, mean=F.avg, std=lambda cell: F.when(F.min(cell) < F.max(cell), F.stddev_samp(cell))
+    ).collect()
     axes = [f"_axis_{i}" for i in range(len(columns))]
     scores = (
         f"coalesce(({quoted(name)} - {double(mean)}) / {double(std)}, 0D) AS {axis}" if std else f"0D AS {axis}"

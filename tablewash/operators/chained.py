@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from math import comb
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewash.frames import cells, cols, quoted
 from tablewash.functions.formulas import double, weighted_sum
-from tablewash.functions.linear import invert_covariance
+from tablewash.operators.covariance import Moments, centred, cross_product_sums
 from tablewash.operators.impute import fill_missing
 from tablewash.operators.quantiles import fit_medians
 from tablewash.parallel import concurrently
@@ -33,29 +34,26 @@ def impute_chained(masked: DataFrame, spec: CleaningSpec, id_column: str, iterat
     regressions of an iteration see the previous one's table, so column order does not matter. A measure
     without any value takes no part, and one whose regression has no unique solution keeps its values.
     """
-    medians = fit_medians(masked, spec.measures)
-    names = [name for name in spec.measures if medians[name] is not None]
+    medians = {name: median for name, median in fit_medians(masked, spec.measures).items() if median is not None}
     is_gap = {name: f"_gap_{i}" for i, name in enumerate(spec.measures)}
     flags = (f"{quoted(name)} IS NULL AS {flag}" for name, flag in is_gap.items())
     table = fill_missing(masked.selectExpr(*map(quoted, (id_column, *spec.measures)), *flags), medians)
     has_gap = " OR ".join(is_gap.values())
 
-    # Products are taken around the medians, where they lose few digits when they are centred.
-    centred = [f"({quoted(name)} - {double(medians[name])})" for name in names]
-    cross_products = partial(_cross_products, measures=centred, gaps=[is_gap[name] for name in names])
-    settled, changing = concurrently(
-        masked.sparkSession,
-        lambda: cross_products(table.where(f"NOT ({has_gap})")),
-        lambda: materialize(table.where(has_gap), "rows-with-gaps"),
-    )
+    values = centred(medians)
+    observed_sums = partial(_observed_sums, values=values, gaps=[is_gap[name] for name in medians])
+    settled, changing = observed_sums(table.where(f"NOT ({has_gap})")), table.where(has_gap)
     for _ in range(iterations):
+        moving, changing = concurrently(
+            masked.sparkSession, partial(observed_sums, changing), partial(materialize, changing, "rows-with-gaps")
+        )
         updates = {}
-        for target, (name, products) in enumerate(zip(names, settled + cross_products(changing))):
-            if (fit := _least_squares(products, target)) is not None:
+        for target, (name, sums) in enumerate(zip(medians, settled + moving)):
+            if (fit := _least_squares(Moments.from_sums(sums, len(values)), target)) is not None:
                 intercept, weights = fit
                 low, high = map(double, spec.range_of(name))
-                prediction = weighted_sum(centred, weights, intercept + medians[name])
-                updates[name] = F.expr(f"if({is_gap[name]}, least(greatest({prediction}, {low}), {high}), {quoted(name)})")
+                limited = f"least(greatest({weighted_sum(values, weights, intercept + medians[name])}, {low}), {high})"
+                updates[name] = F.expr(f"if({is_gap[name]}, {limited}, {quoted(name)})")
         changing = changing.withColumns(updates)
 
     outcomes = {name: F.expr(f"if({flag}, struct({quoted(name)} AS imputed), NULL)") for name, flag in is_gap.items()}
@@ -63,36 +61,25 @@ def impute_chained(masked: DataFrame, spec: CleaningSpec, id_column: str, iterat
     return gaps.withColumn("value", F.col("value.imputed"))
 
 
-def _cross_products(rows: DataFrame, measures: Sequence[str], gaps: Sequence[str]) -> np.ndarray:
-    """For each measure, the sums of products of (1, measures...) over the rows where it was observed.
+def _observed_sums(rows: DataFrame, values: Sequence[str], gaps: Sequence[str]) -> np.ndarray:
+    """For each measure, the ``cross_product_sums`` of all of them over the rows where it was observed.
 
     Each row is summed once, under its pattern of gaps; the patterns are then added up per measure.
     """
-    terms = ["1D", *measures]
-    matrices = np.zeros((len(measures), len(terms), len(terms)))
-    if not measures:
-        return matrices
-    pairs = np.triu_indices(len(terms))
-    sums = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*pairs))
-    patterns = rows.groupBy(*cols(gaps)).agg(F.expr(f"array({sums}) AS sums"))
-    observed = patterns.selectExpr("sums", f"posexplode(array({', '.join(gaps)})) AS (target, is_gap)").where("NOT is_gap")
-    totals = observed.selectExpr("target", "posexplode(sums) AS (pair, part)").groupBy("target", "pair").sum("part")
-    for target, pair, total in totals.collect():
-        i, j = pairs[0][pair], pairs[1][pair]
-        matrices[target, i, j] = matrices[target, j, i] = total
-    return matrices
-
-
-def _least_squares(products: np.ndarray, target: int) -> tuple[float, np.ndarray] | None:
-    """The intercept and weights that predict one measure from the others; None if they are not unique."""
-    n = products[0, 0]
-    others = np.delete(np.arange(len(products) - 1), target)
-    if n <= others.size:
+    totals = np.zeros((len(values), comb(len(values) + 2, 2)))
+    if values:
+        patterns = rows.groupBy(*cols(gaps)).agg(F.expr(f"{cross_product_sums(values)} AS sums"))
+        targets = patterns.selectExpr("sums", f"posexplode(array({', '.join(gaps)})) AS (target, is_gap)")
+        parts = targets.where("NOT is_gap").selectExpr("target", "posexplode(sums) AS (pair, part)")
+        for target, pair, total in parts.groupBy("target", "pair").sum("part").collect():
+            totals[target, pair] = total
+    return totals
+
+
+def _least_squares(moments: Moments, target: int) -> tuple[float, np.ndarray] | None:
+    """The intercept and weights that predict one value from the others; None if they are not unique."""
+    others = [i for i in range(len(moments.means)) if i != target]
+    if (inverse := moments.inverse(others)) is None:
         return None
-    means, squares = products[0, 1:] / n, products[1:, 1:] / n
-    covariance = squares - np.outer(means, means)
-    inverse = invert_covariance(covariance[np.ix_(others, others)], np.diag(squares)[others])
-    if inverse is None:
-        return None
-    weights = np.insert(inverse @ covariance[others, target], target, 0.0)
-    return float(means[target] - weights @ means), weights
+    weights = np.insert(inverse @ moments.covariance[others, target], target, 0.0)
+    return float(moments.means[target] - weights @ moments.means), weights

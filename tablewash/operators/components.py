@@ -66,7 +66,7 @@ def _block_contraction(block_links: int) -> Callable[[Iterator[pa.RecordBatch]],
             a, b = root[a[apart]], root[b[apart]]
         return root
 
-    def contract(block: pa.Table) -> pa.RecordBatch:
+    def local_components(block: pa.Table) -> pa.RecordBatch:
         def both_ends(first: str, second: str) -> np.ndarray:
             return np.concatenate([block[first].to_numpy(), block[second].to_numpy()])
 
@@ -76,14 +76,14 @@ def _block_contraction(block_links: int) -> Callable[[Iterator[pa.RecordBatch]],
         nodes, locality = nodes[by_rank], both_ends("locality", "locality")[first_seen[by_rank]]
         return pa.record_batch({"locality": locality, "node": nodes, "root": nodes[label(a, b, nodes.size)]})
 
-    def contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
             while held.num_rows >= block_links:
-                yield contract(held.slice(0, block_links))
+                yield local_components(held.slice(0, block_links))
                 held = held.slice(block_links)
         if held is not None and held.num_rows:
-            yield contract(held)
+            yield local_components(held)
 
-    return contract_blocks
+    return per_block

@@ -6,8 +6,6 @@ before the shuffle and a row that recurs a billion times costs no more than any
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -3,19 +3,18 @@
 The space of valid values is cut into ever finer grid cells. At each level a row keeps only the cells
 whose bounding box could still hold its nearest donor. It meets the donors of a cell once they are few,
 and descends into the cell otherwise. Dense regions thus get fine cells and empty ones cost nothing,
-and no row is compared with more than a bounded number of things per cell.
+and a row is compared with only a bounded number of boxes or donors per cell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.frames import col, require_columns, union_all
-from tablewash.functions.rowwise import total
 from tablewash.functions.scalar import keep_in_range
 from tablewash.operators.lookup import lookup_join
 from tablewash.sources.scratch import materialize
@@ -23,13 +22,31 @@ from tablewash.sources.scratch import materialize
 # Donors this much farther than the nearest one count as equally near.
 TIE_TOLERANCE = 1e-9
 # A cell with more distinct donors than this is cut further.
-CELL_DONORS = 64
-# Each level cuts a cell into about this many.
-CELL_PARTS = 64
-# Cells per axis at which doubles can no longer be told apart.
-FINEST_GRID = 2**52
-# A grid stops pruning well when there are many axes.
-MAX_AXES = 8
+CELL_DONORS = 128
+# Each level halves a cell this many times, shared out over the axes. A grid prunes badly with more axes.
+HALVINGS = 6
+# After this many halvings of an axis, doubles can no longer be told apart.
+FINEST_HALVING = 52
+
+
+class _Grid:
+    """Expressions for points in the unit cube, and for the ever finer cells that hold them."""
+
+    def __init__(self, n_axes: int) -> None:
+        self.axes = [f"x{i}" for i in range(n_axes)]
+        self.cell = [f"cell_{axis}" for axis in self.axes]
+        self.halvings = HALVINGS // n_axes
+        self.to_box = self._length(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in self.axes)
+        self.to_donor = self._length(f"({axis} - donor_{axis})" for axis in self.axes)
+
+    def cell_at(self, level: int | str, prefix: str = "cell") -> list[Column]:
+        """The coordinates of a point's cell at a level, which is a number or a column's name."""
+        size = f"shiftleft(1L, {self.halvings} * {level})"
+        return [F.expr(f"least(floor({axis} * {size}), {size} - 1) AS {prefix}_{axis}") for axis in self.axes]
+
+    @staticmethod
+    def _length(gaps: Iterable[str]) -> Column:
+        return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})")
 
 
 def nearest_donors(df: DataFrame, id_column: str, target: str, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
@@ -40,69 +57,67 @@ def nearest_donors(df: DataFrame, id_column: str, target: str, ranges: Mapping[s
     nulls and is no donor. ``id_column`` must be unique, and the table is read more than once.
     """
     require_columns(df, (id_column, target, *ranges))
-    if not 0 < len(ranges) <= MAX_AXES:
-        raise ValueError(f"the distance needs between 1 and {MAX_AXES} columns")
-    axes = [f"x{i}" for i in range(len(ranges))]
+    if not 0 < len(ranges) <= HALVINGS:
+        raise ValueError(f"the distance needs between 1 and {HALVINGS} columns")
+    grid = _Grid(len(ranges))
     scaled = [
         ((keep_in_range(col(name), low, high) - low) / (high - low)).alias(axis)
-        for axis, (name, (low, high)) in zip(axes, ranges.items())
+        for axis, (name, (low, high)) in zip(grid.axes, ranges.items())
     ]
     rows = df.select(col(id_column).alias("id"), col(target).alias("target"), *scaled)
-    needy = rows.where(F.col("target").isNull()).drop("target")
-
-    donors = rows.dropna().groupBy(*axes).agg(F.min("id").alias("donor_id"))
-    nearest = _nearest(needy.select(*axes).dropna().distinct(), materialize(donors, "donors"), axes)
-    targets = rows.where(F.col("target").isNotNull()).select(F.col("id").alias("donor_id"), "target")
-    served = materialize(lookup_join(needy, materialize(nearest, "nearest-donors"), axes), "served-rows")
-    wanted = targets.join(served.select("donor_id").distinct(), "donor_id", "left_semi")
-    filled = lookup_join(served, materialize(wanted, "donated-values"), ["donor_id"])
-    return filled.select(F.col("id").alias(id_column), "distance", "donor_id", F.col("target").alias(target))
-
+    needy, complete = rows.where("target IS NULL").drop("target"), rows.dropna()
 
-def _length(gaps: Sequence[Column]) -> Column:
-    return F.sqrt(total(gap * gap for gap in gaps))
+    # Equal points are searched once, and of equal donors only the first can ever be chosen.
+    donors = materialize(complete.groupBy(*grid.axes).agg(F.min("id").alias("id")), "donors")
+    leaves = _candidate_leaves(needy.select(*grid.axes).dropna().distinct(), donors, grid)
+    nearest = _nearest_in_leaves(leaves, donors, complete.select("id", "target"), grid)
+    served = lookup_join(needy, materialize(nearest, "nearest-donors"), grid.axes)
+    return served.select(F.col("id").alias(id_column), "distance", "donor_id", F.col("target").alias(target))
 
 
-def _nearest(points: DataFrame, donors: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """The ``distance`` and ``donor_id`` of each distinct point's nearest donor, in the unit cube."""
-    cell_keys, part_keys = [f"cell_{axis}" for axis in axes], [f"part_{axis}" for axis in axes]
-    cuts = max(2, round(CELL_PARTS ** (1 / len(axes))))
-    cuts = 2 ** (cuts.bit_length() - 1)
-
-    def grid(keys: Sequence[str], level: int) -> list[Column]:
-        size = cuts**level
-        return [F.least(F.floor(F.col(axis) * size), F.lit(size - 1)).alias(key) for axis, key in zip(axes, keys)]
-
-    per_point = Window.partitionBy(*axes)
-    to_box = _length([F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in axes])
-    to_donor = _length([F.col(axis) - F.col(f"donor_{axis}") for axis in axes])
+def _within_bound(distance: Column) -> Column:
     # Twice the tolerance leaves room for rounding in the bounds.
-    limit = F.col("bound") + 2 * TIE_TOLERANCE
+    return distance <= F.col("bound") + 2 * TIE_TOLERANCE
+
 
-    frontier = points.select(*axes, *grid(cell_keys, 0), F.lit(float("inf")).alias("bound"))
-    meetings = []
+def _candidate_leaves(points: DataFrame, donors: DataFrame, grid: _Grid) -> list[DataFrame]:
+    """For each level from 1: the uncrowded cells that may hold a point's nearest donor."""
+    frontier = points.select(*grid.axes, *grid.cell_at(0), F.lit(float("inf")).alias("bound"))
+    leaves = []
     for level in count(1):
-        boxes = donors.groupBy(*grid(cell_keys, level - 1), *grid(part_keys, level)).agg(
+        boxes = donors.groupBy(*grid.cell_at(level - 1), *grid.cell_at(level, "part")).agg(
             F.count("*").alias("n_donors"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in axes),
-            *(F.max(axis).alias(f"high_{axis}") for axis in axes),
-            *(F.min_by(axis, "donor_id").alias(f"donor_{axis}") for axis in axes),
+            *(F.min(axis).alias(f"low_{axis}") for axis in grid.axes),
+            *(F.max(axis).alias(f"high_{axis}") for axis in grid.axes),
+            *(F.min_by(axis, "id").alias(f"donor_{axis}") for axis in grid.axes),
         )
-        reached = lookup_join(frontier, materialize(boxes, "donor-boxes"), cell_keys, "inner").where(to_box <= limit)
+        reached = lookup_join(frontier, materialize(boxes, "donor-boxes"), grid.cell, "inner")
         # The nearest donor is no farther than the one donor that each box shows.
-        tightened = reached.withColumn("bound", F.least("bound", F.min(to_donor).over(per_point)))
-        candidates = tightened.where(to_box <= limit).select(*axes, *part_keys, "bound", "n_donors")
-        candidates = materialize(candidates.toDF(*axes, *cell_keys, "bound", "n_donors"), "candidate-cells")
-
-        is_crowded = (F.col("n_donors") > CELL_DONORS) & F.lit(cuts**level < FINEST_GRID)
-        in_cell = donors.select(*grid(cell_keys, level), "donor_id", *(F.col(a).alias(f"donor_{a}") for a in axes))
-        met = lookup_join(candidates.where(~is_crowded), in_cell, cell_keys, "inner")
-        meetings.append(met.where(to_donor <= limit).select(*axes, "donor_id", to_donor.alias("distance")))
-
-        frontier = candidates.where(is_crowded).drop("n_donors")
+        bound = F.least("bound", F.min(grid.to_donor).over(Window.partitionBy(*grid.axes)))
+        near = reached.where(_within_bound(grid.to_box)).withColumn("bound", bound).where(_within_bound(grid.to_box))
+        parts = (f"part_{axis} AS cell_{axis}" for axis in grid.axes)
+        is_leaf = f"n_donors <= {CELL_DONORS} OR {level * grid.halvings} >= {FINEST_HALVING} AS is_leaf"
+        candidates = materialize(near.selectExpr(*grid.axes, *parts, "bound", is_leaf), "candidate-cells")
+
+        leaves.append(candidates.where("is_leaf").withColumn("level", F.lit(level)))
+        frontier = candidates.where("NOT is_leaf").drop("is_leaf")
         if frontier.isEmpty():
-            break
-
-    near = union_all(meetings).withColumn("least", F.min("distance").over(per_point))
-    tied = near.where(F.col("distance") <= F.col("least") + TIE_TOLERANCE)
-    return tied.groupBy(*axes).agg(F.min("distance").alias("distance"), F.min("donor_id").alias("donor_id"))
+            return leaves
+
+
+def _nearest_in_leaves(leaves: list[DataFrame], donors: DataFrame, targets: DataFrame, grid: _Grid) -> DataFrame:
+    """Each point's ``distance``, ``donor_id`` and ``target``, from the donors of its candidate cells."""
+    candidates, leaf = union_all(leaves), ["level", *grid.cell]
+    at_levels = donors.selectExpr("*", f"explode(sequence(1, {len(leaves)})) AS level")
+    placed = at_levels.select("*", *grid.cell_at("level"))
+    wanted = placed.join(candidates.select(*leaf).distinct(), leaf, "left_semi").join(targets, "id")
+    wanted = wanted.withColumnsRenamed({name: f"donor_{name}" for name in ("id", *grid.axes)})
+
+    met = lookup_join(candidates, materialize(wanted, "candidate-donors"), leaf, "inner")
+    near = met.where(_within_bound(grid.to_donor)).select(*grid.axes, "donor_id", "target", grid.to_donor.alias("gap"))
+    tied = near.withColumn("distance", F.min("gap").over(Window.partitionBy(*grid.axes)))
+    return (
+        tied.where(F.col("gap") <= F.col("distance") + TIE_TOLERANCE)
+        .groupBy(*grid.axes, "distance")
+        .agg(F.min("donor_id").alias("donor_id"), F.min_by("target", "donor_id").alias("target"))
+    )

@@ -12,8 +12,11 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import cells, cols, first_per_group, present, require_columns, union_all, with_every_column
+from tablewash.frames import cells, col, cols, first_per_group, present, require_columns, union_all, with_every_column
 from tablewash.functions.scalar import to_text
+from tablewash.operators.lookup import lookup_join
+from tablewash.parallel import concurrently
+from tablewash.sources.scratch import materialize
 
 
 def cells_by_type(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Iterator[DataFrame]:
@@ -66,3 +69,21 @@ def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     frequencies = union_all(map(by_frequency, cells_by_type(df, columns)))
     commonest = first_per_group(frequencies, ["column_name"], [F.desc("freq")])
     return with_every_column(commonest, columns, zero=["n_tied"]).select("column_name", "mode", "freq", "n_tied")
+
+
+def with_margins(counts: DataFrame, table: Sequence[str], row: str, column: str) -> DataFrame:
+    """Add to each count ``n`` of some contingency tables the totals ``n_row``, ``n_column`` and ``n_table``.
+
+    Also adds ``n_rows`` and ``n_columns``, the table's size. A table may have any number of rows and
+    columns, but the keys in ``table`` must name few tables, such as one per pair of columns.
+    """
+    counts = materialize(counts, "contingency-counts")
+
+    def margin(key: str, name: str) -> DataFrame:
+        return materialize(counts.groupBy(*table, col(key)).agg(F.sum("n").alias(name)), "margins")
+
+    rows, columns = concurrently(counts.sparkSession, lambda: margin(row, "n_row"), lambda: margin(column, "n_column"))
+    heights = rows.groupBy(*table).agg(F.sum("n_row").alias("n_table"), F.count("*").alias("n_rows"))
+    widths = columns.groupBy(*table).agg(F.count("*").alias("n_columns"))
+    joined = lookup_join(lookup_join(counts, rows, [*table, row]), columns, [*table, column])
+    return joined.join(F.broadcast(heights), list(table)).join(F.broadcast(widths), list(table))

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import col, cols, require_columns
+from tablewash.frames import col, cols, quoted, require_columns, union_all
 from tablewash.operators.components import connected_components
-from tablewash.operators.dedup import possible_duplicates
+from tablewash.operators.dedup import drop_duplicates, possible_duplicates
 from tablewash.operators.lookup import lookup_join
 from tablewash.sources.scratch import materialize
 
@@ -45,18 +45,25 @@ def _suspects(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequenc
 
 
 def _links(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    positions = F.sequence(F.col("_half"), F.lit(len(columns) - 1), F.lit(2))
-    blanked = (
-        _suspects(df, id_column, columns, by)
-        .withColumn("_blank", F.explode(positions))
-        .withColumns({name: F.when(F.col("_blank") != i, col(name)) for i, name in enumerate(columns)})
+    def tie_to_first(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        firsts = groups.withColumnRenamed(id_column, "_first").drop("_n")
+        return lookup_join(rows, firsts, [name for name in rows.columns if name != id_column], "inner")
+
+    # Exact copies are tied together first, so that only one of them is blanked in every position.
+    suspects = _suspects(df, id_column, columns, by)
+    distinct = materialize(drop_duplicates(suspects, id_column, "_n"), "distinct-suspects")
+    copies = tie_to_first(suspects.where("_half = 0"), distinct.where("_half = 0 AND _n > 1"))
+
+    blanked = distinct.selectExpr("*", f"explode(sequence(_half, {len(columns) - 1}, 2)) AS _blank").selectExpr(
+        *map(quoted, (id_column, *by, "_blank")),
+        *(f"if(_blank = {i}, NULL, {quoted(name)}) AS {quoted(name)}" for i, name in enumerate(columns)),
     )
-    keys = [*by, "_blank", *columns]
-    groups = blanked.groupBy(*cols(keys)).agg(F.min(col(id_column)).alias("_first"), F.count("*").alias("_n"))
-    shared = materialize(groups.where(F.col("_n") > 1).drop("_n"), "shared-patterns")
-    links = lookup_join(blanked, shared, keys, "inner").select(
+    patterns = materialize(drop_duplicates(blanked, id_column, "_n").where("_n > 1"), "shared-patterns")
+    edits = tie_to_first(blanked, patterns)
+
+    links = union_all([copies, edits]).select(
         F.xxhash64(F.lit(0), *cols(by)).alias("locality"),
         col(id_column).cast("long").alias("a"),
         F.col("_first").cast("long").alias("b"),
     )
-    return links.where(F.col("a") != F.col("b")).distinct()
+    return materialize(links.where("a <> b"), "links")

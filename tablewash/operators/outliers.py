@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewash.frames import col, cols, literal_frame, number_cells, quoted
+from tablewash.frames import aggregate_columns, col, cols, literal_frame, number_cells, quoted
 from tablewash.functions.formulas import double, weighted_sum
-from tablewash.functions.linear import invert_covariance
+from tablewash.operators.covariance import Moments, centred
 from tablewash.operators.lookup import lookup_join
 from tablewash.operators.quantiles import group_quantiles
 from tablewash.sources.scratch import materialize
@@ -46,23 +46,13 @@ def mahalanobis_outliers(df: DataFrame, columns: Sequence[str], id_column: str,
     There are none if the covariance matrix has no inverse.
     """
     complete = df.select(*cols((id_column, *columns))).dropna(subset=[quoted(name) for name in columns])
-    values, pairs = [quoted(name) for name in columns], np.triu_indices(len(columns))
-    n, means, covariances = complete.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg(double({value}))' for value in values)})",
-        f"array({', '.join(f'covar_samp({values[i]}, {values[j]})' for i, j in zip(*pairs))})",
-    ).first()
-
-    inverse = None
-    if n > len(columns):
-        covariance = np.zeros((len(columns), len(columns)))
-        covariance[pairs] = covariance.T[pairs] = covariances
-        inverse = invert_covariance(covariance)
-    if inverse is None:
+    means = {name: mean or 0.0 for name, mean in aggregate_columns(complete, columns, mean=F.avg).collect()}
+    moments = Moments.of(complete, means)
+    if (inverse := moments.inverse(range(len(columns)))) is None:
         distance = "double(NULL)"
     else:
-        centred = [f"({value} - {double(mean)})" for value, mean in zip(values, means)]
-        distance = " + ".join(f"pow({weighted_sum(centred, axis)}, 2)" for axis in np.linalg.cholesky(inverse).T)
+        whitening = np.linalg.cholesky(inverse * (moments.n - 1) / moments.n).T
+        distance = " + ".join(f"pow({weighted_sum(centred(means), axis)}, 2)" for axis in whitening)
     scored = complete.selectExpr(quoted(id_column), f"{distance} AS squared_distance")
     return scored.where(F.col("squared_distance") > threshold)
 
@@ -82,11 +72,8 @@ def learn_ranges(df: DataFrame, columns: Sequence[str], deviations: float = TRIM
         trims |= {name: trims[name] + 1 for name in narrower}
 
     rows = [(name, trims[name], m.n, n_finite[name] - m.n, m.low, m.high, m.mean, m.std) for name, m in kept.items()]
-    return literal_frame(
-        df.sparkSession,
-        rows,
-        "column_name string, rounds long, n_kept long, n_removed long, low double, high double, mean double, std double",
-    )
+    counts = "column_name string, rounds long, n_kept long, n_removed long"
+    return literal_frame(df.sparkSession, rows, f"{counts}, low double, high double, mean double, std double")
 
 
 def _trimmed(moments: Row, deviations: float) -> tuple[float, float] | None:
@@ -101,7 +88,7 @@ def _trimmed(moments: Row, deviations: float) -> tuple[float, float] | None:
 def _interval_moments(df: DataFrame, intervals: Mapping[str, tuple[float, float]]) -> dict[str, Row]:
     """The count, extremes, mean and standard deviation of each column's values inside its interval."""
     inside = (
-        f"if({quoted(name)} >= {double(low)} AND {quoted(name)} <= {double(high)}, {quoted(name)}, NULL) AS {quoted(name)}"
+        "if({0} >= {1} AND {0} <= {2}, {0}, NULL) AS {0}".format(quoted(name), double(low), double(high))
         for name, (low, high) in intervals.items()
     )
 

@@ -31,6 +31,9 @@ LOG_BUCKETS = 1024
 # Bins into which each later pass splits a bucket.
 BINS = 65_536
 
+# What stays the same while a search narrows.
+_SEARCH = ("_total", "_rank", "_first_bucket")
+
 
 def column_quantiles(cells: DataFrame, probabilities: Collection[float]) -> dict[str, list[float]]:
     """Exact quantiles of the doubles in ``value``, for each ``column_name`` that has any.
@@ -42,9 +45,9 @@ def column_quantiles(cells: DataFrame, probabilities: Collection[float]) -> dict
     start = _start_searches(values, keys, probabilities)
     searches = {(search.column_name, search["_rank"]): search for search in start.collect()}
     while pending := [search for search in searches.values() if search["_found"] is None]:
-        # Comparing doubles is much cheaper than probing the join, and rules out nearly every cell.
-        intervals = {f"value BETWEEN {double(search['_low'])} AND {double(search['_high'])}" for search in pending}
-        near = values.where(" OR ".join(sorted(intervals)))
+        # Testing the bucket is much cheaper than probing the join, and rules out nearly every cell.
+        buckets = sorted({search["_first_bucket"] for search in pending})
+        near = values.where(f"{_log_bucket()} IN ({', '.join(map(str, buckets))})")
         joined = near.join(F.broadcast(literal_frame(cells.sparkSession, pending, start.schema)), keys)
         searches |= {(search.column_name, search["_rank"]): search for search in _narrow(joined, keys).collect()}
 
@@ -111,21 +114,25 @@ def _descend(histogram: DataFrame, keys: Sequence[str], target: str) -> DataFram
     """Keep the bucket that holds position ``target``, with the position inside it and the value, if known."""
     offset = f"({target} - _before)"
     return histogram.where(f"{offset} >= 0 AND {offset} < _n").selectExpr(
-        *map(quoted, (*keys, "_total", "_rank", "_low", "_high")),
+        *map(quoted, (*keys, *_SEARCH, "_low", "_high")),
         f"{offset} AS _offset",
         f"CASE WHEN {offset} = 0 OR _low = _high THEN _low WHEN {offset} = _n - 1 THEN _high END AS _found",
     )
 
 
-def _start_searches(values: DataFrame, keys: Sequence[str], probabilities: Collection[float]) -> DataFrame:
+def _log_bucket() -> str:
     # The logarithm of a positive double exceeds -746, so buckets sort like their values on both sides of zero.
-    bucket = f"coalesce(signum(value) * rint((ln(abs(value)) + 746) * {LOG_BUCKETS}), 0)"
-    histogram = _histogram(values, keys, bucket).withColumnRenamed("_all", "_total")
+    return f"coalesce(floor(signum(value) * (ln(abs(value)) + 746) * {LOG_BUCKETS}), 0)"
+
+
+def _start_searches(values: DataFrame, keys: Sequence[str], probabilities: Collection[float]) -> DataFrame:
+    histogram = _histogram(values, keys, _log_bucket())
+    histogram = histogram.withColumnsRenamed({"_all": "_total", "_bucket": "_first_bucket"})
     ranks = ", ".join(f"floor({position}), ceil({position})" for position in map(_position, probabilities))
     return _descend(histogram.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank"), keys, "_rank")
 
 
 def _narrow(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
     inside = joined.where("value >= _low AND value <= _high")
-    bins = _histogram(inside, [*keys, "_total", "_rank", "_offset"], f"floor((value - _low) / (_high - _low) * {BINS})")
+    bins = _histogram(inside, [*keys, *_SEARCH, "_offset"], f"floor((value - _low) / (_high - _low) * {BINS})")
     return _descend(bins, keys, "_offset")

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.frames import cols
+from tablewash.frames import col, cols, number_cells
 from tablewash.operators.frequencies import value_counts
-from tablewash.operators.lookup import null_safe_join
+from tablewash.operators.lookup import lookup_join, null_safe_join
 from tablewash.sources.scratch import materialize
 
 
@@ -52,5 +52,14 @@ def running_counts(sliced: DataFrame, **groupings: Sequence[str]) -> DataFrame:
 def mean_ranks(cells: DataFrame) -> DataFrame:
     """The ``rank``, from 1, of each distinct value in its column. Equal cells share the mean of their ranks."""
     counted = running_counts(sliced_counts(cells), overall=[])
-    rank = (F.col("overall.below") + F.col("overall.up_to") + 1) / 2
-    return counted.select("column_name", "value", rank.alias("rank"))
+    return counted.selectExpr("column_name", "value", "(overall.below + overall.up_to + 1) / 2 AS rank")
+
+
+def as_ranks(df: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
+    """The unique ``id_column`` and the numeric columns, with each value replaced by its ``mean_ranks``."""
+    if not columns:
+        return df.select(col(id_column))
+    values = number_cells(df, columns, [id_column])
+    ranked = lookup_join(values, materialize(mean_ranks(values), "ranks"), ["column_name", "value"])
+    rank_in = (F.max(F.when(F.col("column_name") == name, F.col("rank"))).alias(name) for name in columns)
+    return ranked.groupBy(col(id_column)).agg(*rank_in)

@@ -51,9 +51,10 @@ def typed_cell(text: Column, role: str, spec: CleaningSpec) -> Column:
     as '-99' for a measure. All others end as null anyway.
     """
     if role == MEASURE:
-        number = to_numeric(null_tokens(text, _spell_numbers(spec.reader_tokens)))
-        codes = _spell_numbers(spec.sentinels)
-        return F.when(~normalized(text).isin(codes), number) if codes else number
+        tokens, codes = _spell_numbers(spec.reader_tokens), _spell_numbers(spec.sentinels)
+        if tokens or codes:
+            return F.when(~is_token(text, tokens) & ~is_token(normalized(text), codes), to_numeric(text))
+        return to_numeric(text)
     if role == FLAG:
         spellings = {word: code for word, code in spec.flag_values.items() if word not in spec.sentinels}
         tokens = [token for token in spec.reader_tokens if token.strip().lower() in spellings]

@@ -5,14 +5,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import cells, col, cols, literal_frame, union_all
+from tablewash.frames import cells, col, cols, literal_frame, range_table, union_all
+from tablewash.functions.scalar import null_tokens, to_text
 from tablewash.operators import stages
-from tablewash.operators.columns import mask_out_of_range, null_na_tokens
+from tablewash.operators.columns import mask_out_of_range
 from tablewash.operators.impute import fill_missing, fill_table
 from tablewash.operators.lookup import lookup_join
 from tablewash.parallel import concurrently
@@ -21,7 +22,7 @@ from tablewash.profiling.describe import describe_numeric
 from tablewash.profiling.missing import lost_cells
 from tablewash.profiling.overview import SAMPLE_VALUES, column_info, earliest_values, first_seen_values
 from tablewash.sources.scratch import materialize
-from tablewash.spec import CATEGORY, MEASURE, CleaningSpec
+from tablewash.spec import CATEGORY, FLAG, MEASURE, CleaningSpec
 
 
 def _start(raw: DataFrame, spec: CleaningSpec, id_column: str) -> Cleaning:
@@ -58,10 +59,9 @@ def stage_samples(raw: DataFrame, spec: CleaningSpec, id_column: str, n: int = S
     def typed_as(role: str) -> Column:
         return F.when(name.isin(*spec.columns_of(role)), stages.typed_cell(text, role, spec))
 
-    number = F.coalesce(*(typed_as(role) for role in dict.fromkeys((MEASURE, *spec.roles.values())) if role != CATEGORY))
+    number = F.coalesce(typed_as(MEASURE), typed_as(FLAG))
     typed = values.select(name, "first_seen", number.alias("value_number"), typed_as(CATEGORY).alias("value_text"))
-    ranges = [(measure, *spec.range_of(measure)) for measure in spec.measures]
-    ranges = literal_frame(raw.sparkSession, ranges, "column_name string, low double, high double")
+    ranges = range_table(raw.sparkSession, {measure: spec.range_of(measure) for measure in spec.measures})
     in_range = F.when(F.col("value_number").between(F.col("low"), F.col("high")), F.col("value_number"))
     masked = typed.join(F.broadcast(ranges), "column_name").withColumn("value_number", in_range)
 
@@ -72,7 +72,7 @@ def stage_samples(raw: DataFrame, spec: CleaningSpec, id_column: str, n: int = S
 
 
 def _duplicate_groups(raw: DataFrame, spec: CleaningSpec, id_column: str) -> DataFrame:
-    """The rows that have a copy once filled: id, ``kept_id``, ``group_size`` and a struct per earlier stage.
+    """The rows that have a copy once filled: id, ``kept_id``, ``group_size`` and their cells per stage.
 
     Rows that are equal at one stage stay equal, so every duplicate of every stage is among these.
     """
@@ -80,23 +80,31 @@ def _duplicate_groups(raw: DataFrame, spec: CleaningSpec, id_column: str) -> Dat
     groups = run.clean(count_as="group_size").where(F.col("group_size") > 1).withColumnRenamed(id_column, "kept_id")
     members = lookup_join(run.filled, materialize(groups, "duplicate-groups"), spec.columns, "inner")
     ids = cols((id_column, "kept_id", "group_size"))
-    declared = raw.select(*cols((id_column, *spec.columns, *spec.drop)))
-    rows = null_na_tokens(declared.join(members.select(*ids), id_column), spec.reader_tokens, spec.drop)
+    rows = raw.select(*cols((id_column, *spec.columns, *spec.drop))).join(members.select(*ids), id_column)
 
-    def row_at(stage: str) -> Column:
-        return F.struct(*(cell.alias(name) for name, cell in stages.stage_columns(rows, spec, stage).items()))
+    def texts(names: Sequence[str]) -> Column:
+        return F.array(*map(to_text, cols(names))).cast("array<string>")
 
-    stored = rows.select(*ids, *cols(spec.drop), row_at("loaded").alias("loaded"), row_at("typed").alias("typed"))
-    stored = materialize(stored, "duplicate-rows")
-    masked = mask_out_of_range(stored.select("*", "typed.*"), spec.ranges)
-    return masked.select(*cols(stored.columns), F.struct(*cols(spec.columns)).alias("masked"))
+    def loaded(name: str) -> Column:
+        return F.transform(name, lambda text: null_tokens(text, spec.reader_tokens))
+
+    rows = rows.withColumns({"_raw": texts(spec.columns), "_junk": texts(spec.drop)}).drop(*spec.drop)
+    typed = materialize(stages.typed(rows, spec), "duplicate-rows")
+    row = F.struct(*cols(spec.columns))
+    return mask_out_of_range(typed.withColumn("_typed", row), spec.ranges).select(
+        *ids,
+        loaded("_junk").alias("junk"),
+        loaded("_raw").alias("loaded"),
+        F.col("_typed").alias("typed"),
+        row.alias("masked"),
+    )
 
 
 def stage_duplicates(raw: DataFrame, spec: CleaningSpec, id_column: str) -> DataFrame:
     """How many rows are surplus copies 'with_junk', when 'loaded', 'typed', 'masked' and 'filled'."""
     rows = _duplicate_groups(raw, spec, id_column)
     compared = {
-        "with_junk": ["loaded", *spec.drop],
+        "with_junk": ["loaded", "junk"],
         "loaded": ["loaded"],
         "typed": ["typed"],
         "masked": ["masked"],
@@ -121,7 +129,8 @@ def trace_removed_rows(raw: DataFrame, spec: CleaningSpec, id_column: str) -> Da
     is_kept = col(id_column) == F.col("kept_id")
     earlier = ("loaded", "typed", "masked")
     kept = rows.where(is_kept).select("kept_id", *(F.col(stage).alias(f"kept_{stage}") for stage in earlier))
-    equal_from = F.coalesce(*(F.when(F.col(stage) == F.col(f"kept_{stage}"), stage) for stage in earlier), F.lit("filled"))
+    equal_stages = (F.when(F.col(stage) == F.col(f"kept_{stage}"), stage) for stage in earlier)
+    equal_from = F.coalesce(*equal_stages, F.lit("filled"))
     pairs = lookup_join(rows.where(~is_kept), kept, ["kept_id"], "inner")
     return pairs.select(col(id_column), "kept_id", "group_size", equal_from.alias("equal_from"))
 
@@ -150,30 +159,35 @@ def imputation_shift(raw: DataFrame, spec: CleaningSpec, id_column: str) -> Data
     return _by_stage(dict(zip(("masked", "filled", "clean"), summaries)))
 
 
-def compare_with_truth(raw: DataFrame, truth: DataFrame, model: CleaningModel, id_column: str) -> DataFrame:
+def compare_with_truth(raw: DataFrame, truth: DataFrame, spec: CleaningSpec, id_column: str) -> DataFrame:
     """Score cleaned cells against a second source, by ``origin``: 'kept' or 'filled'.
 
     ``n`` counts the pairs with both values present. ``error`` is their mean absolute difference for a
     measure, and the share that differ otherwise. The truth is typed but not masked, and each of its
     rows counts, also where an id repeats.
     """
-    spec = model.spec
     declared = cols((id_column, *spec.columns))
     followed_up = raw.select(*declared).join(truth.select(col(id_column)).distinct(), id_column, "left_semi")
-    forms = materialize(stages.masked(followed_up, spec), "followed-up")
+    model, forms, truths = concurrently(
+        raw.sparkSession,
+        lambda: CleaningModel.fit(raw, spec),
+        lambda: materialize(stages.masked(followed_up, spec), "followed-up"),
+        lambda: materialize(stages.typed(truth.select(*declared), spec), "truths"),
+    )
     row = F.struct(*cols(spec.columns))
     answers = fill_missing(forms.withColumn("_masked", row), model.fills)
-    truths = stages.typed(truth.select(*declared), spec).select(col(id_column), row.alias("_truth"))
+    pairs = lookup_join(truths.select(col(id_column), row.alias("_truth")), answers, [id_column], "inner")
 
     def score(name: str, role: str) -> Column:
         own, other = col(name), F.col("_truth")[name]
         error = F.when(F.abs(other) < float("inf"), F.abs(own - other)) if role == MEASURE else own != other
         return F.struct(F.col("_masked")[name].isNull().alias("is_filled"), error.cast("double").alias("error"))
 
-    pairs = lookup_join(truths, answers, [id_column], "inner")
     scores = cells(pairs.withColumns({name: score(name, role) for name, role in spec.roles.items()}), spec.columns)
     origin = F.when(F.col("value.is_filled"), "filled").otherwise("kept").alias("origin")
-    errors = scores.groupBy("column_name", origin).agg(F.count("value.error").alias("n"), F.avg("value.error").alias("error"))
+    errors = scores.groupBy("column_name", origin).agg(
+        F.count("value.error").alias("n"), F.avg("value.error").alias("error")
+    )
     every_row = [(name, origin) for name in spec.columns for origin in ("kept", "filled")]
     every_row = literal_frame(raw.sparkSession, every_row, "column_name string, origin string")
     return every_row.join(F.broadcast(errors), ["column_name", "origin"], "left").fillna(0, ["n"])

@@ -118,9 +118,8 @@ def clean_to_csv(
     counted = materialize(run.clean(count_as="_copies"), "clean")
     table = counted.drop("_copies")
     saved = drop_columns(table, [order_by] if order_by else [])
-    (rows_before, rows_after), _ = concurrently(
-        raw.sparkSession, counted.agg(F.zeroifnull(F.sum("_copies")), F.count("*")).first, lambda: write_csv(saved, folder)
-    )
+    sizes = counted.agg(F.zeroifnull(F.sum("_copies")), F.count("*"))
+    (rows_before, rows_after), _ = concurrently(raw.sparkSession, sizes.first, lambda: write_csv(saved, folder))
     report = {
         "fill_values": dict(run.model.fills),
         "rows_before": rows_before,

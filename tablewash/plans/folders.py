@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import cols
 from tablewash.parallel import concurrently
 from tablewash.plans.cleaning import clean_to_csv
 from tablewash.sources.csv import read_written_csv
-from tablewash.sources.deliveries import accepted_records, parse_deliveries, rejected_records
-from tablewash.sources.files import content_digest, file_manifest, read_files
+from tablewash.sources.deliveries import accepted_records, read_deliveries, rejected_records
+from tablewash.sources.files import file_manifest
 from tablewash.sources.filesystem import qualified, write_json
-from tablewash.sources.scratch import materialize
 from tablewash.sources.tables import write_table
 from tablewash.spec import CleaningSpec
 
@@ -33,17 +31,14 @@ def clean_folder(spark: SparkSession, input_folder: str, output_folder: str, spe
         raise ValueError("the output folder must lie outside the input folder")
     if f"{qualified(spark, input_folder)}/".startswith(f"{qualified(spark, output_folder)}/clean/"):
         raise ValueError("the output would replace the input folder")
-    files = read_files(spark, input_folder).select("*", *content_digest(F.col("content")))
     report_path, clean_path = f"{output_folder}/report.json", f"{output_folder}/clean"
+    parsed = read_deliveries(spark, input_folder, (*spec.columns, *spec.drop), spec.reader_tokens)
     write_json(spark, report_path, {"is_complete": False})
 
-    columns = (*spec.columns, *spec.drop)
-    # The files are read once, so the recorded digests are those of the very bytes that were cleaned.
-    parsed = materialize(parse_deliveries(files, columns, spec.reader_tokens), "parsed-files")
     inputs = parsed.where(F.col("record_no") == 0).select("path", "size", "md5", F.lit("md5").alias("hash"))
     (table, report), *_ = concurrently(
         spark,
-        lambda: clean_to_csv(accepted_records(parsed).select(*cols(columns)), spec, clean_path),
+        lambda: clean_to_csv(accepted_records(parsed), spec, clean_path),
         lambda: write_table(rejected_records(parsed, ["path"]), f"{output_folder}/quarantine"),
         lambda: write_table(inputs, f"{output_folder}/input_files"),
     )

@@ -19,6 +19,7 @@ from tablewash.operators.lookup import null_safe_join
 from tablewash.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
 from tablewash.operators.stages import masked_cells
 from tablewash.parallel import concurrently
+from tablewash.sources.scratch import materialize
 from tablewash.spec import CATEGORY, FLAG, MEASURE, CleaningSpec
 
 _NUMBER_STATISTICS = ("mean", "std", "min", *QUARTILES, "max")
@@ -66,8 +67,9 @@ def describe_table(df: DataFrame, spec: CleaningSpec) -> DataFrame:
 def profile_raw_table(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     """``describe_table`` of the masked table, by a plan that stays small for hundreds of columns."""
     spec.check(raw)
+    numbers = materialize(masked_cells(raw, spec, MEASURE), "measure-cells")
     labels = masked_cells(raw, spec, FLAG).unionByName(masked_cells(raw, spec, CATEGORY))
-    return _describe_cells(masked_cells(raw, spec, MEASURE), labels, spec.roles)
+    return _describe_cells(numbers, labels, spec.roles)
 
 
 def _finite(cells: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import aggregate_columns, col, literal_frame, number_cells, text_cells, union_all
-from tablewash.operators.frequencies import value_counts
+from tablewash.frames import aggregate_columns, col, number_cells, range_table, text_cells, union_all
+from tablewash.operators.frequencies import value_counts, with_margins
 from tablewash.operators.lookup import null_safe_join
 from tablewash.operators.ranks import running_counts, sliced_counts
+from tablewash.parallel import concurrently
 from tablewash.spec import CleaningSpec
 
 HISTOGRAM_BINS = 20
@@ -26,9 +27,7 @@ def histograms(
     Each count is named by its table's key. Empty bins are listed, a value on an inner edge goes to the
     upper bin, and values outside the range fall in none.
     """
-    spark = next(iter(tables.values())).sparkSession
-    limits = [(name, low, high) for name, (low, high) in ranges.items()]
-    limits = literal_frame(spark, limits, "column_name string, low double, high double")
+    limits = range_table(next(iter(tables.values())).sparkSession, ranges)
     value, low, width = F.col("value"), F.col("low"), F.col("high") - F.col("low")
 
     values = union_all(number_cells(df, list(ranges)).withColumn("table", F.lit(key)) for key, df in tables.items())
@@ -57,8 +56,12 @@ def drift(df: DataFrame, spec: CleaningSpec, period: str) -> DataFrame:
     sizes = aggregate_columns(
         df, spec.columns, [period], n=F.count, missing_share=lambda cell: F.count_if(cell.isNull()) / F.count("*")
     )
-    distances = _greatest_gap(df, spec.measures, period).unionByName(_total_variation(df, spec.labels, period))
-    return null_safe_join(sizes, distances, [period, "column_name"], "left")
+    distances = concurrently(
+        df.sparkSession,
+        lambda: _greatest_gap(df, spec.measures, period),
+        lambda: _total_variation(df, spec.labels, period),
+    )
+    return null_safe_join(sizes, union_all(distances), [period, "column_name"], "left")
 
 
 def _greatest_gap(df: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
@@ -73,10 +76,7 @@ def _greatest_gap(df: DataFrame, columns: Sequence[str], period: str) -> DataFra
 
 def _total_variation(df: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
     counts = value_counts(text_cells(df, columns, [period]).where(F.col("value").isNotNull()), [period])
-    shares = counts
-    for name, keys in {"n_value": ["value"], "n_period": [period], "n_column": []}.items():
-        totals = counts.groupBy("column_name", *map(col, keys)).agg(F.sum("n").alias(name))
-        shares = null_safe_join(shares, totals, ["column_name", *keys])
+    shares = with_margins(counts, ["column_name"], row=period, column="value")
     # Excesses and shortfalls balance, and only a value that the period has can be in excess.
-    excess = F.greatest(F.col("n") / F.col("n_period") - F.col("n_value") / F.col("n_column"), F.lit(0.0))
+    excess = F.greatest(F.col("n") / F.col("n_row") - F.col("n_column") / F.col("n_table"), F.lit(0.0))
     return shares.groupBy(col(period), "column_name").agg(F.sum(excess).alias("distance"))

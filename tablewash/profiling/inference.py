@@ -7,9 +7,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import literal_frame, text_cells, with_every_column
-from tablewash.functions.scalar import map_values, normalized, null_tokens, to_numeric
+from tablewash.frames import literal_frame, number_cells, text_cells, with_every_column
+from tablewash.functions.scalar import is_token, map_values, normalized, null_tokens, to_numeric
 from tablewash.functions.tokens import FLAG_VALUES, READER_TOKENS, SENTINELS
+from tablewash.operators.columns import parse_numbers
 from tablewash.parallel import concurrently
 from tablewash.sources.scratch import materialize
 from tablewash.spec import CATEGORY, FLAG, MEASURE, CleaningSpec
@@ -70,16 +71,7 @@ def suggest_spec(raw: DataFrame, columns: Sequence[str]) -> CleaningSpec:
       count. Empty and mixed columns are dropped, as are those that hold one number over and over.
     * A measure's range spans its values that are not far beyond its 5th and 95th percentiles.
     """
-    text = null_tokens(F.col("value"), READER_TOKENS)
-    cells = text_cells(raw, columns).select("column_name", normalized(text).alias("word"), to_numeric(text).alias("number"))
-    # Numbers are counted together, under a null word, except for the two that may be flag codes.
-    word = F.when(F.col("number").isNull() | F.col("word").isin("0", "1"), F.col("word"))
-    cells = materialize(cells.where(F.col("word").isNotNull()).withColumn("word", word), "words-and-numbers")
-    codes = dict.fromkeys(YES_WORDS, 1) | dict.fromkeys(NO_WORDS, 0)
-    code = map_values(F.regexp_replace("word", r"[.!\p{Cf}]", ""), codes)
-    words = cells.groupBy("column_name", "word").agg(F.count("*").alias("n")).withColumn("code", code)
-    words = materialize(words, "word-counts")
-
+    words = materialize(_word_counts(raw, columns), "word-counts")
     sentinels = [*SENTINELS, *_placeholders(words, _roles(words, SENTINELS), raw.count())]
     roles = dict.fromkeys(columns, EMPTY) | _roles(words, sentinels)
 
@@ -87,7 +79,7 @@ def suggest_spec(raw: DataFrame, columns: Sequence[str]) -> CleaningSpec:
         return [name for name in columns if roles[name] in wanted]
 
     ranges, spellings = concurrently(
-        raw.sparkSession, lambda: _ranges(cells, having(MEASURE)), lambda: _flag_spellings(words, having(FLAG))
+        raw.sparkSession, lambda: _ranges(raw, having(MEASURE)), lambda: _flag_spellings(words, having(FLAG))
     )
     ranges = {name: (low, high) for name, (low, high) in ranges.items() if low < high}
     roles |= {name: EMPTY for name in having(MEASURE) if name not in ranges}
@@ -122,6 +114,20 @@ def describe_spec(spark: SparkSession, spec: CleaningSpec) -> DataFrame:
     )
 
 
+def _word_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The cells ``n`` per column and normalised ``word``, with its ``code`` if it spells yes or no.
+
+    Numbers are counted together under a null word, except for the two that may be flag codes.
+    """
+    text = F.col("value")
+    loaded = text_cells(raw, columns).where(~is_token(text, READER_TOKENS))
+    spelling = F.when(is_token(text, ("0", "1")) | to_numeric(text).isNull(), text)
+    spellings = loaded.groupBy("column_name", spelling.alias("value")).count()
+    words = spellings.groupBy("column_name", normalized(text).alias("word")).agg(F.sum("count").alias("n"))
+    codes = dict.fromkeys(YES_WORDS, 1) | dict.fromkeys(NO_WORDS, 0)
+    return words.withColumn("code", map_values(F.regexp_replace("word", r"[.!]+$|\p{Cf}", ""), codes))
+
+
 def _roles(words: DataFrame, sentinels: Collection[str]) -> dict[str, str]:
     word, n = F.col("word"), F.col("n")
 
@@ -141,14 +147,16 @@ def _placeholders(words: DataFrame, roles: dict[str, str], n_rows: int) -> list[
     word, column = F.col("word"), F.col("column_name")
     unexplained = words.where(word.isNull() | ~word.isin(*SENTINELS))
     answered = unexplained.groupBy("column_name").agg(F.sum("n").alias("n_answered"))
-    is_answer = (
-        column.isin(categories) & (2 * F.col("n_answered") > n_rows) & (F.col("n") >= ANSWER_SHARE * F.col("n_answered"))
-    )
+    is_mostly_answered = column.isin(categories) & (2 * F.col("n_answered") > n_rows)
     usage = (
         unexplained.where(F.col("code").isNull() & ~word.rlike(r"\p{N}"))
         .join(F.broadcast(answered), "column_name")
         .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.count_if(column.isin(strict)).alias("n_strict"), F.some(is_answer).alias("is_answer"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.count_if(column.isin(strict)).alias("n_strict"),
+            F.some(is_mostly_answered & (F.col("n") >= ANSWER_SHARE * F.col("n_answered"))).alias("is_answer"),
+        )
     )
     widespread = usage.where((F.col("n_strict") > 1) & ~F.col("is_answer"))
     return [row.word for row in widespread.orderBy(F.desc("n"), "word").take(SUGGESTED_TOKENS)]
@@ -160,14 +168,14 @@ def _flag_spellings(words: DataFrame, flags: Sequence[str]) -> dict[str, int]:
     return {row.word: row.code for row in usage.orderBy(F.desc("n"), "word").take(SUGGESTED_TOKENS)}
 
 
-def _ranges(cells: DataFrame, measures: Sequence[str]) -> dict[str, tuple[float, float]]:
-    number = F.col("number")
-    numbers = cells.where(F.col("column_name").isin(measures) & (F.abs(number) < float("inf")))
+def _ranges(raw: DataFrame, measures: Sequence[str]) -> dict[str, tuple[float, float]]:
+    number = F.col("value")
+    numbers = number_cells(parse_numbers(raw, measures), measures).where(F.abs(number) < float("inf"))
     p05, p50, p95 = (F.percentile_approx(number, [0.05, 0.5, 0.95], 1_000)[i] for i in range(3))
-    reach_down = p50 - RANGE_REACH * (p50 - p05)
+    floor, ceiling = p50 - RANGE_REACH * (p50 - p05), p50 + RANGE_REACH * (p95 - p50)
     # Where nearly all values are at least zero, negative ones are codes such as -1.
-    floor = F.when(p05 >= 0, F.greatest(reach_down, F.lit(0.0))).otherwise(reach_down)
-    limits = numbers.groupBy("column_name").agg(floor.alias("floor"), (p50 + RANGE_REACH * (p95 - p50)).alias("ceiling"))
-    plausible = numbers.join(F.broadcast(limits), "column_name").where(number.between(F.col("floor"), F.col("ceiling")))
+    floor = F.when(p05 >= 0, F.greatest(floor, F.lit(0.0))).otherwise(floor)
+    limits = numbers.groupBy("column_name").agg(floor.alias("low"), ceiling.alias("high"))
+    plausible = numbers.join(F.broadcast(limits), "column_name").where(number.between(F.col("low"), F.col("high")))
     spans = plausible.groupBy("column_name").agg(F.min(number), F.max(number))
-    return {name: (low, high) for name, low, high in spans.orderBy("column_name").collect()}
+    return {name: (low, high) for name, low, high in sorted(spans.collect())}

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import col, cols, literal_frame, present, require_columns, top_per_group, with_every_column
+from tablewash.frames import col, cols, present, range_table, require_columns, top_per_group, with_every_column
 from tablewash.functions.rowwise import count_true
-from tablewash.functions.scalar import is_out_of_range, normalized, null_tokens, to_numeric
+from tablewash.functions.scalar import is_out_of_range, is_token, normalized, null_tokens, to_numeric
 from tablewash.operators.stages import cell_states, typed
 from tablewash.spec import CleaningSpec
 
@@ -23,7 +23,7 @@ def loss_reason(spec: CleaningSpec) -> Column:
     return (
         F.when(F.col("is_valid"), None)
         .when(null_tokens(raw, spec.reader_tokens).isNull(), "absent")
-        .when(normalized(raw).isin(*spec.sentinels), "sentinel")
+        .when(is_token(normalized(raw), spec.sentinels), "sentinel")
         .when(F.col("is_readable"), "out_of_range")
         .otherwise("unreadable")
     )
@@ -46,16 +46,15 @@ def missing_reasons(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
 
 def out_of_range_cells(raw: DataFrame, spec: CleaningSpec, keep: Sequence[str] = ()) -> DataFrame:
     """One row per number outside its valid range, with the ``side`` it falls on and the ``bound`` it breaks."""
-    ranges = [(name, low, high) for name, (low, high) in spec.ranges.items()]
-    ranges = literal_frame(raw.sparkSession, ranges, "column_name string, _low double, _high double")
+    ranges = range_table(raw.sparkSession, spec.ranges)
     outside = cell_states(raw, spec.only(spec.measures), keep).where("is_readable and not is_valid")
-    is_below = to_numeric(F.col("raw_value")) < F.col("_low")
+    is_below = to_numeric(F.col("raw_value")) < F.col("low")
     return outside.join(F.broadcast(ranges), "column_name").select(
         *cols(keep),
         "column_name",
         "raw_value",
         F.when(is_below, "below").otherwise("above").alias("side"),
-        F.when(is_below, F.col("_low")).otherwise(F.col("_high")).alias("bound"),
+        F.when(is_below, F.col("low")).otherwise(F.col("high")).alias("bound"),
     )
 
 
@@ -66,7 +65,8 @@ def junk_tokens(raw: DataFrame, spec: CleaningSpec, n: int = JUNK_TOKENS_PER_COL
     junk = states.where(~F.col("is_readable") & null_tokens(text, spec.reader_tokens).isNotNull())
     counts = junk.groupBy("column_name", normalized(text).alias("token")).agg(F.count("*").alias("n"))
     ranked = top_per_group(counts, ["column_name"], [F.desc("n"), "token"], n, "place")
-    return ranked.select("column_name", "place", "token", "n", F.col("token").isin(*spec.sentinels).alias("is_sentinel"))
+    is_sentinel = is_token(F.col("token"), spec.sentinels)
+    return ranked.select("column_name", "place", "token", "n", is_sentinel.alias("is_sentinel"))
 
 
 def missing_patterns(df: DataFrame, columns: Sequence[str], order_by: str) -> DataFrame:

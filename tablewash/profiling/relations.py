@@ -5,37 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import aggregate_columns, col, cols, literal_frame, number_cells, require_columns, text_cells
-from tablewash.functions.scalar import nan_to_null
+from tablewash.frames import aggregate_columns, col, cols, literal_frame, require_columns, text_cells
 from tablewash.operators.columns import as_categorical
-from tablewash.operators.frequencies import value_counts
+from tablewash.operators.covariance import Moments
+from tablewash.operators.frequencies import value_counts, with_margins
 from tablewash.operators.lookup import lookup_join
-from tablewash.operators.ranks import mean_ranks
+from tablewash.operators.ranks import as_ranks
 from tablewash.parallel import concurrently
-from tablewash.sources.scratch import materialize
-
-_PAIR = ["column_a", "column_b"]
-
-
-def _pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each pair of columns once, with their positions ``a`` and ``b``."""
-    pairs = [(a, b, columns[a], columns[b]) for a, b in combinations(range(len(columns)), 2)]
-    return literal_frame(df.sparkSession, pairs, "a int, b int, column_a string, column_b string")
-
-
-def _pearson(rows: DataFrame, values: Sequence[Column], pairs: DataFrame, name: str) -> DataFrame:
-    """Per pair of positions: the rows ``n`` with both values, and their correlation."""
-    pair_numbers = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b, *_ in pairs.collect()))
-    points = rows.select(F.array(*values).alias("values")).select("values", F.inline(pair_numbers))
-    x, y = F.col("values")[F.col("a")], F.col("values")[F.col("b")]
-    points = points.select("a", "b", x.alias("x"), y.alias("y")).dropna()
-    # Spark's ``corr`` fails on a constant column under ANSI mode.
-    ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    bounded = F.when(ratio > 1, 1.0).when(ratio < -1, -1.0).otherwise(ratio)
-    return points.groupBy("a", "b").agg(F.count("*").alias("n"), bounded.alias(name))
 
 
 def correlations(df: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
@@ -43,40 +22,25 @@ def correlations(df: DataFrame, columns: Sequence[str], id_column: str) -> DataF
 
     Each column is ranked once, so it must have either no gaps or no values, as after imputation.
     """
-    values = number_cells(df, columns, [id_column]).where(F.col("value").isNotNull())
-    counts = aggregate_columns(df, columns, n=F.count, n_rows=lambda _: F.count("*"))
-    partly_missing, ranks = concurrently(
+    summaries = aggregate_columns(df, columns, n=F.count, n_rows=lambda _: F.count("*"), mean=F.avg).collect()
+    if partly_missing := [summary.column_name for summary in summaries if 0 < summary.n < summary.n_rows]:
+        raise ValueError(f"fill or drop the gaps in {partly_missing} before ranking")
+    means = {summary.column_name: summary.mean for summary in summaries if summary.n}
+    middle_ranks = dict.fromkeys(means, (summaries[0].n_rows + 1) / 2)
+    linear, monotone = concurrently(
         df.sparkSession,
-        lambda: [name for name, n, n_rows in counts.collect() if 0 < n < n_rows],
-        lambda: materialize(mean_ranks(values), "ranks"),
+        lambda: Moments.of(df, means),
+        lambda: Moments.of(as_ranks(df, list(means), id_column), middle_ranks),
     )
-    if partly_missing:
-        raise ValueError(f"fill or drop the gaps in {partly_missing} before ranking")
-
-    rank_of = (F.max(F.when(F.col("column_name") == name, F.col("rank"))).alias(name) for name in columns)
-    ranked = lookup_join(values, ranks, ["column_name", "value"], "inner").groupBy(col(id_column)).agg(*rank_of)
-    pairs = _pairs(df, columns)
-    linear = _pearson(df, [nan_to_null(value) for value in cols(columns)], pairs, "pearson")
-    monotone = _pearson(ranked, cols(columns), pairs, "spearman").drop("n")
-    report = pairs.join(F.broadcast(linear), ["a", "b"], "left").join(F.broadcast(monotone), ["a", "b"], "left")
-    return report.select(*_PAIR, F.zeroifnull("n").alias("n"), "pearson", "spearman")
-
-
-def _with_margins(counts: DataFrame, table: Sequence[str], row: str, column: str) -> DataFrame:
-    """Add to each cell ``n`` of contingency tables the totals ``n_row``, ``n_column`` and ``n_table``.
-
-    Also ``n_rows`` and ``n_columns``, the numbers of distinct values. ``table`` names few tables.
-    """
-    counts = materialize(counts, "contingency-counts")
 
-    def margin(key: str, name: str) -> DataFrame:
-        return materialize(counts.groupBy(*table, col(key)).agg(F.sum("n").alias(name)), "margins")
+    def correlate(a: str, b: str) -> tuple:
+        if a not in means or b not in means:
+            return a, b, 0, None, None
+        i, j = map(list(means).index, (a, b))
+        return a, b, linear.n, linear.correlation(i, j), monotone.correlation(i, j)
 
-    rows, columns = concurrently(counts.sparkSession, lambda: margin(row, "n_row"), lambda: margin(column, "n_column"))
-    heights = rows.groupBy(*table).agg(F.sum("n_row").alias("n_table"), F.count("*").alias("n_rows"))
-    widths = columns.groupBy(*table).agg(F.count("*").alias("n_columns"))
-    joined = lookup_join(lookup_join(counts, rows, [*table, row]), columns, [*table, column])
-    return joined.join(F.broadcast(heights), list(table)).join(F.broadcast(widths), list(table))
+    schema = "column_a string, column_b string, n long, pearson double, spearman double"
+    return literal_frame(df.sparkSession, [correlate(a, b) for a, b in combinations(columns, 2)], schema)
 
 
 def crosstabs(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
@@ -85,7 +49,7 @@ def crosstabs(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     Lift is the class's share among the rows with the value, over its share among all rows.
     """
     known = text_cells(df, columns, [target]).where(F.col("value").isNotNull() & col(target).isNotNull())
-    counts = _with_margins(value_counts(known, [target]), ["column_name"], "value", target)
+    counts = with_margins(value_counts(known, [target]), ["column_name"], "value", target)
     share = F.col("n") / F.col("n_row")
     lift = share / (F.col("n_column") / F.col("n_table"))
     return counts.select("column_name", "value", col(target), "n", share.alias("share"), lift.alias("lift"))
@@ -98,18 +62,20 @@ def associations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     the others leave of ``n``.
     """
     require_columns(df, columns)
-    pairs = _pairs(df, columns)
-    pair_numbers = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b, *_ in pairs.collect()))
-    # Labels repeat a lot, so equal rows are merged before each is multiplied by the number of pairs.
+    positions = list(combinations(range(len(columns)), 2))
+    pairs = [(a, b, columns[a], columns[b]) for a, b in positions]
+    pairs = literal_frame(df.sparkSession, pairs, "a int, b int, column_a string, column_b string")
+    # Labels repeat a lot, so equal rows are merged before each is multiplied by the number of column pairs.
     combos = as_categorical(df.groupBy(*cols(columns)).agg(F.count("*").alias("_n")), columns)
-    paired = combos.select("_n", F.array(*cols(columns)).alias("values")).select("*", F.inline(pair_numbers))
-    x, y = F.col("values")[F.col("a")].alias("x"), F.col("values")[F.col("b")].alias("y")
-    counts = paired.select("a", "b", x, y, "_n").dropna().groupBy("a", "b", "x", "y").agg(F.sum("_n").alias("n"))
+    each_pair = f"inline(array({', '.join(f'struct({a} AS a, {b} AS b)' for a, b in positions)}))"
+    paired = combos.select("_n", F.array(*cols(columns)).alias("labels")).selectExpr("*", each_pair)
+    answered = paired.selectExpr("a", "b", "labels[a] AS x", "labels[b] AS y", "_n").dropna()
+    counts = answered.groupBy("a", "b", "x", "y").agg(F.sum("_n").alias("n"))
 
     expected = F.col("n_row") / F.col("n_table") * F.col("n_column")
     unseen = F.when(F.count("*") < F.col("n_rows") * F.col("n_columns"), F.col("n_table") - F.sum(expected))
     tables = (
-        _with_margins(counts, ["a", "b"], "x", "y")
+        with_margins(counts, ["a", "b"], "x", "y")
         .groupBy("a", "b", "n_table", "n_rows", "n_columns")
         .agg((F.sum(F.pow(F.col("n") - expected, 2) / expected) + F.zeroifnull(unseen)).alias("chi_square"))
     )
@@ -120,7 +86,8 @@ def associations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "cramers_v": F.sqrt(F.col("chi_square") / F.col("n_table") / (smaller - 1)),
     }
     return pairs.join(F.broadcast(tables), ["a", "b"], "left").select(
-        *_PAIR,
+        "column_a",
+        "column_b",
         F.zeroifnull("n_table").alias("n"),
         *(F.when(smaller >= 2, value).alias(name) for name, value in statistics.items()),
     )

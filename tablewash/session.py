@@ -6,15 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM only interprets longer methods; Spark's fallback for them is about twice as fast.
+COMPILED_METHODS_ONLY = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The JVM only interprets longer methods; Spark's fallback for them is several times faster.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **COMPILED_METHODS_ONLY,
     # Iterative jobs reuse more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time to build a wide plan.
+    # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

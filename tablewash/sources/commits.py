@@ -32,6 +32,12 @@ class CommitLog:
         """A published record."""
         return read_json(self.spark, self._record_path(number))
 
+    def latest(self) -> dict[str, Any]:
+        """The record with the greatest number."""
+        if not (numbers := self.numbers()):
+            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
+        return self.read(numbers[-1])
+
     def publish(self, number: int, record: dict[str, Any]) -> None:
         """Publish a record. Fails if its number is taken."""
         publish_json(self.spark, self._record_path(number), record)

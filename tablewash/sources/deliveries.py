@@ -12,12 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import cols
+from tablewash.frames import cols, union_all
 from tablewash.functions.scalar import null_tokens
 from tablewash.functions.tokens import READER_TOKENS
+from tablewash.operators.lookup import lookup_join
+from tablewash.parallel import concurrently
+from tablewash.sources.files import content_digest, measure_other_files, read_large_files, read_small_files
+from tablewash.sources.large_files import split_records
+from tablewash.sources.scratch import materialize
 
 OK = "ok"
 EMPTY = "empty"
@@ -29,8 +34,6 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?![ \t]*+(?:\r?\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_VERDICT = ("status", "surplus_fields", "reason", "record")
-
 
 def _records(text: Column) -> Column:
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -56,51 +59,76 @@ def parse_deliveries(files: DataFrame, columns: Sequence[str], tokens: Collectio
     * ``status``: the file's; 'empty', 'bad_header' unless it names each column exactly once, or 'ok';
     * ``surplus_fields``: the record's fields minus the header's;
     * ``reason`` and ``record``: why the row is rejected, and its text; both null if it is not;
-    * the expected columns as text, with the ``tokens`` and the fields that a short record lacks null.
+    * ``cells``: a struct of the expected columns as text; ``tokens`` and what a short record lacks are null.
     """
-    origin = cols(name for name in files.columns if name != "content")
-    expected = F.lit(list(columns))
-    header, record_no, status = F.col("header"), F.col("record_no"), F.col("status")
+    origin = [name for name in files.columns if name != "content"]
+    split = files.select(*cols(origin), _records(F.col("content").cast("string")).alias("records"))
+    headed = split.withColumn("header", _fields(F.get("records", 0))).withColumns(_layout(columns)).drop("header")
+    records = headed.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
+    return _assess(records, origin, columns, tokens)
 
-    named_once = F.forall(expected, lambda name: F.size(F.filter(header, lambda field: field == name)) == 1)
-    headed = (
-        files.select(*origin, _records(F.col("content").cast("string")).alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
-        .select(
-            *origin,
-            "records",
-            F.when(header.isNull(), EMPTY).when(named_once, OK).otherwise(BAD_HEADER).alias("status"),
-            F.array_size(header).alias("width"),
-            F.transform(expected, lambda name: (F.array_position(header, name) - 1).cast("int")).alias("positions"),
-        )
+
+def read_deliveries(
+    spark: SparkSession, folder: str, columns: Sequence[str], tokens: Collection[str] = READER_TOKENS
+) -> DataFrame:
+    """``parse_deliveries`` of every file below a folder, stored, with each file's ``path``, ``size`` and ``md5``.
+
+    A small file is parsed by the task that reads it. A large one is shared out over many tasks.
+    """
+    small = read_small_files(spark, folder).select("*", *content_digest(F.col("content")))
+    parsed, others = concurrently(
+        spark,
+        lambda: materialize(parse_deliveries(small, columns, tokens), "parsed-files"),
+        lambda: materialize(measure_other_files(spark, folder), "other-files"),
     )
-    records = headed.select(
-        *origin, "status", "width", "positions", F.posexplode_outer("records").alias("record_no", "record")
-    ).withColumn("fields", _fields(F.col("record")))
+    blank = others
+    if not others.where("size > 0").isEmpty():
+        records = materialize(split_records(read_large_files(spark, folder)), "records")
+        headers = others.join(records.where("record_no = 0"), "path").withColumn("header", _fields(F.col("record")))
+        layouts = headers.withColumns(_layout(columns)).drop("record_no", "record", "header")
+        large = _assess(lookup_join(records, layouts, ["path"], "inner"), others.columns, columns, tokens)
+        parsed = parsed.unionByName(materialize(large, "parsed-large-files"))
+        blank = others.join(headers.select("path"), "path", "left_anti")
+    verdict = {"record_no": F.lit(0), "status": F.lit(EMPTY), "reason": F.lit(EMPTY)}
+    return union_all([parsed, blank.withColumns(verdict)])
+
+
+def _layout(columns: Sequence[str]) -> dict[str, Column]:
+    """What a file's ``header`` says: its status, its width, and where each expected column lies."""
+    header, expected = F.col("header"), F.lit(list(columns))
+    named_once = F.forall(expected, lambda name: F.size(F.filter(header, lambda field: field == name)) == 1)
+    return {
+        "status": F.when(header.isNull(), EMPTY).when(named_once, OK).otherwise(BAD_HEADER),
+        "width": F.array_size(header),
+        "positions": F.transform(expected, lambda name: (F.array_position(header, name) - 1).cast("int")),
+    }
+
 
+def _assess(records: DataFrame, origin: Sequence[str], columns: Sequence[str], tokens: Collection[str]) -> DataFrame:
+    """Give each ``record`` its verdict and its cells, by the layout of its file."""
+    record_no, status = F.col("record_no"), F.col("status")
     surplus = F.array_size("fields") - F.col("width")
     reason = F.when(status != OK, status).when(surplus > 0, TOO_MANY_FIELDS)
-    picked = F.transform("positions", lambda position: null_tokens(F.get("fields", position), tokens))
-    judged = records.select(
-        *origin,
+    picked = F.transform("positions", lambda position: F.get("fields", position))
+    assessed = records.withColumn("fields", _fields(F.col("record"))).select(
+        *cols(origin),
         F.zeroifnull(record_no).cast("long").alias("record_no"),
         status,
         surplus.alias("surplus_fields"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("record")).alias("record"),
-        F.when(reason.isNull() & (record_no > 0), picked).alias("picked"),
+        F.when(reason.isNull() & (record_no > 0), F.transform(picked, lambda c: null_tokens(c, tokens))).alias("cells"),
     )
-    values = (F.col("picked")[i].alias(name) for i, name in enumerate(columns))
-    return judged.select(*origin, "record_no", *_VERDICT, *values)
+    return assessed.withColumn("cells", F.struct(*(F.col("cells")[i].alias(name) for i, name in enumerate(columns))))
 
 
-def accepted_records(parsed: DataFrame, with_headers: bool = False) -> DataFrame:
-    """The records that can be loaded: their origin, ``record_no`` and the expected columns.
+def accepted_records(parsed: DataFrame, keep: Sequence[str] = (), with_headers: bool = False) -> DataFrame:
+    """The records that can be loaded: the ``keep`` columns, followed by the expected ones.
 
     ``with_headers`` keeps row 0 of each usable file too, so that files without records stay in view.
     """
-    usable = F.col("reason").isNull()
-    return parsed.where(usable if with_headers else usable & (F.col("record_no") > 0)).drop(*_VERDICT)
+    usable = parsed.where("reason IS NULL" if with_headers else "reason IS NULL AND record_no > 0")
+    return usable.select(*cols(keep), "cells.*")
 
 
 def rejected_records(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:

@@ -1,22 +1,31 @@
-"""Whole files as rows: reading, measuring and writing them byte for byte, in tasks.
+"""Files as rows: listing, reading, measuring and writing them, in tasks.
 
-Spark reads the content. It has no source for empty files and no sink for exact bytes under a chosen
-name, so for those two the tasks use Arrow's file systems (local, HDFS, S3, GCS and Azure).
+Spark reads the content. It skips empty files, cannot hold a file of 2 GiB, and has no sink for exact
+bytes under a chosen name, so for those the tasks use Arrow's file systems (local, HDFS, S3, GCS, Azure).
+The task functions are closures, so executors need not have this package installed.
+
+Paths are relative to the folder. Names that start with a dot or an underscore are hidden, as everywhere
+in Spark.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.sources.filesystem import literal_glob, make_folder, qualified
 
+# The largest file that a task holds in memory whole.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# Spark counts 4 MB for opening a file, so a split holds at most 32 however small they are.
+SPLITS_PER_TASK = 8
 # Limits, in bytes, that local disks and object stores both accept.
 MAX_NAME_BYTES = 255
 MAX_PATH_BYTES = 768
@@ -28,34 +37,32 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return prefix + quote(location, safe="/:@")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below a folder: its relative ``path`` and its ``content``, of under 2 GiB.
-
-    Names that start with a dot or an underscore are hidden, as everywhere in Spark.
-    """
+def _scan(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
+    """Load everything below a folder, with each row's ``path``, ``size`` and ``block`` offset in its file."""
     root = qualified(spark, folder).rstrip("/") + "/"
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_glob(root))
-    relative = F.substr("path", F.lit(len(root) + 1)).alias("path")
-    empty = _empty_files(spark, folder).withColumn("content", F.lit(b""))
-    return found.select(relative, "content").unionByName(empty)
+    rows = reader.option("recursiveFileLookup", True).load(literal_glob(root))
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return rows.withColumns(
+        {
+            "path": F.substr(location, F.lit(len(root) + 1)),
+            "size": F.col("_metadata.file_size"),
+            "block": F.col("_metadata.file_block_start"),
+        }
+    )
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative paths of the files without content. Tasks share out the folder's entries."""
-    uri = _arrow_uri(spark, folder)
-    n_tasks = spark.sparkContext.defaultParallelism
+def read_small_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``content`` of each file below a folder that has from 1 to ``WHOLE_FILE_BYTES`` bytes."""
+    files = _scan(spark, spark.read.format("binaryFile"), folder).where(F.col("size") <= WHOLE_FILE_BYTES)
+    n_tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // SPLITS_PER_TASK)
+    return files.select("path", "content").coalesce(n_tasks)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = arrow_fs.FileSystem.from_uri(uri)
-        entries = sorted(fs.get_file_info(arrow_fs.FileSelector(root)), key=lambda entry: entry.path)
-        shares = [share for batch in batches for share in batch["id"].to_pylist()]
-        for entry in (entry for share in shares for entry in entries[share::n_tasks]):
-            below = [entry] if entry.is_file else fs.get_file_info(arrow_fs.FileSelector(entry.path, recursive=True))
-            paths = [file.path[len(root) :].lstrip("/") for file in below if file.is_file and file.size == 0]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
-    listed = spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(find, "path string")
-    return listed.where(~F.col("path").rlike("(^|/)[._]"))
+def read_large_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of the larger files, without its LF. ``path``, ``block`` and ``line_no`` give their order."""
+    lines = _scan(spark, spark.read.format("text").option("lineSep", "\n"), folder)
+    large = lines.where(F.col("size") > WHOLE_FILE_BYTES)
+    return large.select("path", "block", F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
 def content_digest(content: Column) -> list[Column]:
@@ -63,9 +70,33 @@ def content_digest(content: Column) -> list[Column]:
     return [F.octet_length(content).cast("long").alias("size"), F.md5(content).alias("md5")]
 
 
+def measure_other_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``size`` and ``md5`` of the files that ``read_small_files`` leaves out: empty and large ones.
+
+    Tasks share out the folder's entries, and hash a large file as a stream.
+    """
+    uri, n_tasks, limit = _arrow_uri(spark, folder), spark.sparkContext.defaultParallelism, WHOLE_FILE_BYTES
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = arrow_fs.FileSystem.from_uri(uri)
+        entries = sorted(fs.get_file_info(arrow_fs.FileSelector(root)), key=lambda entry: entry.path)
+        shares = [share for batch in batches for share in batch["id"].to_pylist()]
+        for entry in (entry for share in shares for entry in entries[share::n_tasks]):
+            below = [entry] if entry.is_file else fs.get_file_info(arrow_fs.FileSelector(entry.path, recursive=True))
+            for file in below:
+                path = file.path[len(root) :].lstrip("/")
+                if file.is_file and not 0 < file.size <= limit and all(name[0] not in "._" for name in path.split("/")):
+                    with fs.open_input_stream(file.path, compression=None) as stream:
+                        md5 = hashlib.file_digest(stream, "md5").hexdigest()
+                    yield pa.record_batch({"path": [path], "size": [file.size], "md5": [md5]})
+
+    return spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(measure, "path string, size long, md5 string")
+
+
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below a folder: relative ``path``, ``size``, ``md5`` and the ``hash`` used."""
-    return read_files(spark, folder).select("path", *content_digest(F.col("content")), F.lit("md5").alias("hash"))
+    """One row per file below a folder, of any size: ``path``, ``size``, ``md5`` and the ``hash`` used."""
+    small = read_small_files(spark, folder).select("path", *content_digest(F.col("content")))
+    return small.unionByName(measure_other_files(spark, folder)).withColumn("hash", F.lit("md5"))
 
 
 def is_safe_path(path: Column) -> Column:

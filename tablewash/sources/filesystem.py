@@ -46,13 +46,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, unique name that is removed when the application ends."""
-    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
-    make_folder(spark, path)
-    fs, location = _locate(spark, path)
-    fs.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder that is created under a new, unique name, and removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._fs, self._location = _locate(spark, self.path)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was put in it."""
+        self._fs.delete(self._location, True)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -57,18 +57,13 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later changes do not affect the returned DataFrame."""
-        record = self._latest()
+        record = self._log.latest()
         rows = self._read_parts(record)
         return rows if record["is_folded"] or self._fold is None else self._fold(rows)
 
     def notes(self) -> Any:
         """The notes of the latest change."""
-        return self._latest()["notes"]
-
-    def _latest(self) -> dict[str, Any]:
-        if not (done := self._log.numbers()):
-            raise FileNotFoundError(f"nothing has been stored in {self._log.folder}")
-        return self._log.read(done[-1])
+        return self._log.latest()["notes"]
 
     def _commit(self, number: int, rows: DataFrame, kept_parts: list[str], is_folded: bool, notes: Any = None) -> None:
         location = self._log.new_location(number)

@@ -80,7 +80,7 @@ def _with_storage_path(matched: DataFrame) -> DataFrame:
     """Add ``stored_as``: the path itself, or its hash if it is unsafe or another file needs it as a folder."""
     path, is_found = F.col("path"), F.col("file_id").isNotNull()
     is_usable = is_safe_path(path) & (F.substring_index(path, "/", 1) != RELOCATED)
-    parents = F.transform(F.split(path, "/"), lambda _, depth: F.call_function("substring_index", path, F.lit("/"), depth))
+    parents = F.expr("transform(split(path, '/'), (name, depth) -> substring_index(path, '/', depth))")
     folders = matched.where(is_found & is_usable).select(F.explode(parents).alias("_folder")).distinct()
     relocated = F.concat(F.lit(f"{RELOCATED}/"), F.sha2(path, 256))
     stored_as = F.when(is_usable & F.col("_folder").isNull(), path).otherwise(relocated)

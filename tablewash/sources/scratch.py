@@ -6,14 +6,17 @@ A written table cuts the lineage, is read column by column, and survives the los
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.sources.filesystem import make_temporary_folder
+from tablewash.sources.filesystem import TemporaryFolder
 from tablewash.sources.tables import parquet_writer, read_parquet
 
+_own_folders: dict[str, TemporaryFolder] = {}
+_changing_folders = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -32,14 +35,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tablewash/{label}-{uuid.uuid4().hex}"
 
 
-@cache
-def _scratch_folder(spark: SparkSession) -> str:
-    return make_temporary_folder(spark, f"{shared_folder(spark)}/tablewash", "scratch-")
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which goes when the application ends."""
-    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    parent = f"{shared_folder(spark)}/tablewash"
+    with _changing_folders:
+        if parent not in _own_folders:
+            _own_folders[parent] = TemporaryFolder(spark, parent, "scratch-")
+        return f"{_own_folders[parent].path}/{label}-{uuid.uuid4().hex}"
+
+
+def release_scratch() -> None:
+    """Remove this application's scratch tables now. Results that were not written can no longer be read."""
+    with _changing_folders:
+        while _own_folders:
+            _own_folders.popitem()[1].remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash.frames import cols, first_per_group
 from tablewash.operators import stages
-from tablewash.parallel import concurrently
+from tablewash.parallel import spread
 from tablewash.sources.deliveries import accepted_records, parse_deliveries, rejected_records
 from tablewash.sources.incremental import IncrementalTable
 from tablewash.spec import CleaningSpec
@@ -24,22 +24,24 @@ def load_deliveries(deliveries: DataFrame, spec: CleaningSpec, folder: str) -> D
     spark = deliveries.sparkSession
     records = IncrementalTable(spark, f"{folder}/records", _current_deliveries)
     quarantine = IncrementalTable(spark, f"{folder}/quarantine")
-    parsed = parse_deliveries(deliveries, (*spec.columns, *spec.drop), spec.reader_tokens)
-    parsed = stages.masked(parsed.drop(*spec.drop), spec)
+
+    def parse(batch: DataFrame) -> DataFrame:
+        return parse_deliveries(batch, (*spec.columns, *spec.drop), spec.reader_tokens)
+
+    def loadable(parsed: DataFrame) -> DataFrame:
+        accepted = accepted_records(parsed, ["path", "delivered_at", "file_id", "record_no"], with_headers=True)
+        return stages.masked(accepted.drop(*spec.drop), spec)
 
     def store(batch: DataFrame, number: int) -> None:
-        batch.persist()
+        parsed = parse(spread(batch, "file_id")).persist()
         try:
-            concurrently(
-                spark,
-                lambda: quarantine.add(rejected_records(batch, ["file_id", "path"]), number),
-                lambda: records.add(accepted_records(batch, with_headers=True), number),
-            )
+            quarantine.add(rejected_records(parsed, ["file_id", "path"]), number)
+            records.add(loadable(parsed), number)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    run_available(spark, parsed.writeStream.foreachBatch(store), folder)
-    stored = records.read() if records.exists() else no_rows(parsed)
+    run_available(spark, deliveries.writeStream.foreachBatch(store), folder)
+    stored = records.read() if records.exists() else loadable(parse(no_rows(deliveries)))
     return stored.where(F.col("record_no") > 0).select("path", "record_no", "file_id", *cols(spec.columns))
 
 

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import math
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewash.frames import literal_frame
+from tablewash.session import COMPILED_METHODS_ONLY
 from tablewash.sources.commits import CommitLog
 from tablewash.sources.filesystem import count_entries, literal_glob
+from tablewash.sources.tables import read_parquet
 
 BATCHES = 3
 # A table is not cut into files much smaller than this just to occupy more cores.
 LEAST_ROWS_PER_FILE = 5_000
 
-# State that grows with the data belongs on the executors' disks, not on their heaps.
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+# Settings that a stream gets unless the session has its own.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STREAM_DEFAULTS = {
+    # State that grows with the data belongs on the executors' disks, not on their heaps.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    **COMPILED_METHODS_ONLY,
 }
+_starting = threading.Lock()
 
 
 def replay_table(spark: SparkSession, path: str, schema: str, landing: str, n_batches: int = BATCHES) -> DataFrame:
@@ -30,7 +36,7 @@ def replay_table(spark: SparkSession, path: str, schema: str, landing: str, n_ba
     cut into files under ``landing``, once, so that a resumed stream meets the same files again.
     """
     if count_entries(spark, path, "[^_.]*.parquet") < n_batches:
-        path = _land(spark.read.schema(schema).parquet(literal_glob(path)), landing, n_batches)
+        path = _land(read_parquet(spark, schema, path), landing, n_batches)
     files_per_batch = max(1, round(count_entries(spark, path) / n_batches))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(literal_glob(path))
 
@@ -41,8 +47,8 @@ def _land(table: DataFrame, folder: str, n_batches: int) -> str:
         rows_per_batch = max(1, math.ceil(table.count() / n_batches))
         cores = table.sparkSession.sparkContext.defaultParallelism
         files_per_batch = min(cores, math.ceil(rows_per_batch / LEAST_ROWS_PER_FILE))
-        location = log.new_location(0)
-        table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(log.resolve(location))
+        rows_per_file, location = math.ceil(rows_per_batch / files_per_batch), log.new_location(0)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(log.resolve(location))
         log.publish(0, {"files": location})
     return log.resolve(log.read(0)["files"])
 
@@ -52,15 +58,16 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) ->
 
     State is kept in RocksDB unless the session names a state store of its own.
     """
-    defaults = {key: value for key, value in _ON_DISK_STATE.items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in defaults.items():
-            spark.conf.set(key, value)
-        # A query copies the session's settings when it starts.
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
+    with _starting:
+        defaults = {key: value for key, value in _STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        try:
+            for key, value in defaults.items():
+                spark.conf.set(key, value)
+            # A query copies the session's settings when it starts.
+            query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+        finally:
+            for key in defaults:
+                spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

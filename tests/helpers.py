@@ -74,11 +74,14 @@ def stopping_before_commit(number: int, store: str = "") -> Iterator[None]:
 
 @contextmanager
 def session_settings(spark, settings: dict[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key) for key in settings}
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

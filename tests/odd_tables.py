@@ -29,12 +29,12 @@ TABLES = (
     "lineitem",
 )
 
-JUNK = [
-    *(None, *READER_TOKENS, " NA ", " ", " N/A ", "?", "ERROR", "errors"),
-    *("1,5", "1d", "0x1p3", "1_000", "70 kg", "\N{ARABIC-INDIC DIGIT THREE}", "9999", "-1", "-0", "inf", "-Infinity", "1e999"),
-    *("1", "true", "yes.", "yes\N{ZERO WIDTH SPACE}", 'q"r', "a,b", "two\nlines", "cr\r\nlf", "c:\\forms\\", "#4"),
-    *("Téléphérique", "TE\N{COMBINING ACUTE ACCENT}LE", "\N{SHRUG}", "\N{FULLWIDTH QUESTION MARK}", "long remark " * 400),
-]
+PLACEHOLDERS = [None, *READER_TOKENS, " NA ", " ", " N/A ", "?", "ERROR", "errors"]
+BAD_NUMBERS = ["1,5", "1d", "0x1p3", "1_000", "70 kg", "٣", "9999", "-1", "-0", "inf", "-Infinity", "1e999"]
+BAD_FLAGS = ["1", "true", "yes.", "yes\N{ZERO WIDTH SPACE}"]
+CSV_SYNTAX = ['q"r', "a,b", "two\nlines", "cr\r\nlf", "c:\\forms\\", "#4"]
+BEYOND_ASCII = ["Téléphérique", "TE\N{COMBINING ACUTE ACCENT}LE", "\N{SHRUG}", "\N{FULLWIDTH QUESTION MARK}"]
+JUNK = [*PLACEHOLDERS, *BAD_NUMBERS, *BAD_FLAGS, *CSV_SYNTAX, *BEYOND_ASCII, "long remark " * 400]
 PADDING = ("", " ", "\t", "\n", "\xa0", "\x1c", "\x85", "\N{IDEOGRAPHIC SPACE}")
 WORDS = {
     "gender": ["Female", "Male"],
@@ -75,6 +75,7 @@ def _forms(rng: random.Random) -> list[dict]:
     forms += [form | {"age": age} for form in forms[20:25] for age in ("121", "4", None)]
     forms += [dict.fromkeys(FORM_COLUMNS, blank) | {"site_id": None} for blank in (None, None, "?", "NA")]
     forms += [dict.fromkeys(FORM_COLUMNS) | {"site_id": 3, "smoke": word} for word in ("yes", "no")]
+    forms = [form | {"height": str(rng.randrange(150, 200))} if form["site_id"] == 4 else form for form in forms]
     edited = _tidy_form(rng) | {"site_id": 1}
     for step in range(40):
         name = SURVEY.measures[step % 8]
@@ -135,7 +136,8 @@ def _pointers(rng: random.Random, files: list[dict]) -> list[dict]:
         return rng.choice([None, true | {"path": None}, *(true | flaw for flaw in flaws)])
 
     # Paths that try to leave the folder, or that no file system accepts.
-    hostile = ["../escaped.csv", "/absolute.csv", "x/../../escaped.csv", "x/y", "x/y/z.csv", "n" * 300, "nul\0", ".", "a//b"]
+    hostile = ["../escaped.csv", "/absolute.csv", "x/../../escaped.csv"]
+    hostile += ["x/y", "x/y/z.csv", "n" * 300, "nul\0", ".", "a//b"]
     lists = [None, [], [claim(path) for path in hostile], [claim() | {"path": ""}]]
     lists += [[unreliable_claim() for _ in range(rng.randrange(1, 4))] for _ in range(16)]
     days = [datetime(2025, 6, 29), datetime(2025, 6, 30), datetime(2025, 7, 1)]

@@ -35,8 +35,10 @@ def typed_cell(name: str, text: str | None):
 
 def masked(form: dict) -> dict:
     cells = {name: typed_cell(name, form[name]) for name in ANSWERS}
-    impossible = [name for name, (low, high) in RANGES.items() if cells[name] is not None and not low <= cells[name] <= high]
-    return form | cells | dict.fromkeys(impossible)
+    for name, (low, high) in RANGES.items():
+        if cells[name] is not None and not low <= cells[name] <= high:
+            cells[name] = None
+    return form | cells
 
 
 def answers(form: dict) -> tuple:

@@ -107,7 +107,8 @@ def test_single_steps_compose(spark):
 
 
 def test_a_median_may_be_a_half_and_nan_is_a_gap(spark):
-    table = frame(spark, "whole int, real double, blank double", [(0, 1.0, None), (1, 2.0, math.nan), (None, math.nan, None)])
+    rows = [(0, 1.0, None), (1, 2.0, math.nan), (None, math.nan, None)]
+    table = frame(spark, "whole int, real double, blank double", rows)
     filled = tw.impute_median(table, table.columns, "n_filled")
     assert_rows(filled, [(0.0, 1.0, None, 0), (1.0, 2.0, None, 0), (0.5, 1.5, None, 2)])
 

@@ -8,7 +8,8 @@ from tablewash import read_csv, write_csv
 from tablewash.sources.csv import read_written_csv
 from tests.helpers import assert_rows, frame, session_settings
 
-AWKWARD = ["", " ", "NA", "null", "\\", '"', ",", "\n", "\r", "\r\n", "\t", "#", "\0", "é", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+AWKWARD = ["", " ", "NA", "null", "\\", '"', ",", "\n", "\r", "\r\n", "\t", "#", "\0", "é", BYTE_ORDER_MARK]
 
 
 def test_every_text_survives_being_written_twice_and_read_back(spark, tmp_path):

@@ -53,7 +53,8 @@ def test_column_quantiles_are_exact(spark, monkeypatch, bins):
 def test_group_quantiles_are_exact_without_broadcast(spark, no_broadcast):
     groups = {None if name == "tied" else name: values for name, values in hard_columns().items()}
     rows = [(group, "x", value) for group, values in groups.items() for value in values]
-    found = quantiles.group_quantiles(frame(spark, "g string, column_name string, value double", rows), PROBABILITIES, ["g"])
+    cells = frame(spark, "g string, column_name string, value double", rows)
+    found = quantiles.group_quantiles(cells, PROBABILITIES, ["g"])
     assert_rows(found, [(group, "x", *expected_quantiles(values)) for group, values in groups.items()], tolerance=4e-16)
 
 
@@ -86,15 +87,17 @@ def test_components_of_long_chains_and_a_hub(spark, monkeypatch, block_links):
     links = list(zip(shuffled, shuffled[1:]))
     links += [(node, node + 100) for node in range(1_000, 3_000)]
     links += [(-1, leaf) for leaf in range(5_000, 6_500)]
+    graph = frame(spark, "a long, b long, locality long", [(a, b, 0) for a, b in links])
     with session_settings(spark, UNMERGED_PARTITIONS):
-        found = components.connected_components(frame(spark, "a long, b long", links).withColumn("locality", F.lit(2**40)))
+        found = components.connected_components(graph)
         groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in groups) == sorted(map(sorted, plain.components(links)))
 
 
 def test_a_shifted_null_is_two_edits(spark, no_broadcast):
     rows = [(1, "x", None, None), (2, None, None, "x"), (3, "p", "q", None), (4, "p", "q", "r"), (5, "z", "q", "r")]
-    clusters = near_duplicate_clusters(frame(spark, "id long, a string, b string, c string", rows), "id", ["a", "b", "c"])
+    table = frame(spark, "id long, a string, b string, c string", rows)
+    clusters = near_duplicate_clusters(table, "id", ["a", "b", "c"])
     assert_rows(clusters, [(3, 3, 3), (4, 3, 3), (5, 3, 3)])
 
 
@@ -103,7 +106,8 @@ def test_nearest_donors_in_and_far_from_a_dense_cluster(spark):
     points = [(rng.gauss(2, 1e-3), rng.gauss(2, 1e-3)) for _ in range(600)] + [(10.0, 10.0), (8.0, 6.0), (8.0, 4.0)] * 2
     needy = [(rng.gauss(2, 1e-3), rng.gauss(2, 1e-3)) for _ in range(40)] + [(8.0, 5.0), (10.0, 10.0), (0.0, 0.0)]
     needy += [(rng.uniform(0, 10), rng.uniform(0, 10)) for _ in range(40)]
-    rows = [(i, *point, f"of {i}") for i, point in enumerate(points)] + [(-1 - i, *point, None) for i, point in enumerate(needy)]
+    rows = [(i, *point, f"of {i}") for i, point in enumerate(points)]
+    rows += [(-1 - i, *point, None) for i, point in enumerate(needy)]
 
     def served(number: int, point: tuple) -> tuple:
         distances = [math.dist(point, donor) / 10 for donor in points]
@@ -117,7 +121,7 @@ def test_nearest_donors_in_and_far_from_a_dense_cluster(spark):
 
 def test_first_values_are_found_beyond_the_opening_rows(spark):
     n_rows = overview.OPENING_ROWS + 500
-    rows = [(i, str(i), "late" if i == n_rows - 1 else None, "5" if i == n_rows - 1 else f"junk {i}") for i in range(n_rows)]
+    rows = [(i, str(i), None, f"junk {i}") for i in range(n_rows - 1)] + [(n_rows - 1, "last", "late", "5")]
     table = frame(spark, "id long, many string, few string, x string", reversed(rows))
     expected = [("many", 0, "0"), ("many", 1, "1"), ("few", 0, None), ("few", 1, "late")]
     assert_rows(sample_values(table, ["many", "few"], "id", 2), expected)

@@ -2,14 +2,13 @@
 
 from datetime import datetime
 
-import pytest
-
 from tablewash.jobs.catalog import all_jobs
 from tablewash.parallel import concurrently
 from tests.odd_tables import write_tables
 
 # Reports with a fixed set of rows. Every other job gives no row for no input.
 FIXED_ROWS = {
+    "approx_distinct_counts": 18,
     "category_associations": 36,
     "column_info": 18,
     "compare_with_target": 34,
@@ -39,7 +38,6 @@ FIXED_ROWS = {
     "summarize_clean_survey": 17,
     "table_fingerprint": 1,
     "tune_class_model": 12,
-    "approx_distinct_counts": 18,
 }
 
 
@@ -67,7 +65,8 @@ def test_every_job_runs_on_empty_tables(spark, small_data, tmp_path):
 
 
 def test_wholly_missing_columns_stay_null(spark, small_data, tmp_path):
-    forms = [{"row_id": row_id, "received_at": datetime(2025, 3, 1), "answered_at": datetime(2025, 3, 1)} for row_id in (3, 4)]
+    day = datetime(2025, 3, 1)
+    forms = [{"row_id": row_id, "received_at": day, "answered_at": day} for row_id in (3, 4)]
     blank = (None,) * 17
     expected = {
         "clean_survey": [(3, *blank)],

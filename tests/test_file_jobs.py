@@ -1,8 +1,8 @@
 """Reading, checking, cleaning and restoring delivered files, compared with Python's own CSV reader."""
 
-import csv
 import hashlib
 import json
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,8 +12,9 @@ from tablewash import CleaningSpec, clean_folder
 from tablewash.jobs import files
 from tablewash.jobs.inputs import FORM_COLUMNS
 from tablewash.plans import folders
+from tablewash.sources.deliveries import accepted_records, read_deliveries
 from tests import plain
-from tests.helpers import assert_rows, records
+from tests.helpers import assert_rows, records, session_settings
 
 
 def accepted_forms(data_dir: str) -> list[dict]:
@@ -25,7 +26,19 @@ def manifest_of(folder: Path, pattern: str) -> list[tuple]:
     return [(path, len(content), hashlib.md5(content).hexdigest(), "md5") for path, content in contents.items()]
 
 
-def test_read_survey_csv(spark, odd_data, tmp_path):
+@pytest.fixture(params=["whole files", "files cut into blocks"])
+def file_size_limit(request, spark, monkeypatch):
+    """In its second form, all but the tiniest files count as large, and blocks end inside quoted fields."""
+    if request.param == "whole files":
+        yield
+    else:
+        monkeypatch.setattr("tablewash.sources.files.WHOLE_FILE_BYTES", 2)
+        small_blocks = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "8"}
+        with session_settings(spark, small_blocks):
+            yield
+
+
+def test_read_survey_csv(spark, odd_data, tmp_path, file_size_limit):
     expected = [[form[name] for name in ("file_id", "record_no", *FORM_COLUMNS)] for form in accepted_forms(odd_data)]
     assert_rows(files.read_survey_csv(spark, odd_data, str(tmp_path)), expected)
 
@@ -43,7 +56,8 @@ def test_validate_csv_files(spark, odd_data):
     def verdict(file: dict) -> tuple:
         header, *lines = plain.csv_records(file["csv_text"]) or [[]]
         n_short, n_long = sum(len(line) < len(header) for line in lines), sum(len(line) > len(header) for line in lines)
-        return file["file_id"], plain.file_status(file["csv_text"]), len(lines), n_short, n_long, len(plain.accepted(file))
+        status = plain.file_status(file["csv_text"])
+        return file["file_id"], status, len(lines), n_short, n_long, len(plain.accepted(file))
 
     assert_rows(files.validate_csv_files(spark, odd_data), map(verdict, records(odd_data, "survey_files")))
 
@@ -66,12 +80,12 @@ def test_clean_csv_folder(spark, odd_data, tmp_path):
     assert report["fill_values"] == plain.fills([plain.masked(form) for form in forms])
 
 
-def test_a_stopped_folder_run_is_mended_by_running_again(spark, tmp_path, monkeypatch):
-    spec = CleaningSpec(measures=["x"], categories=["c"])
+def test_a_stopped_folder_run_is_mended_by_running_again(spark, tmp_path, monkeypatch, file_size_limit):
+    spec = CleaningSpec(measures=["size"], categories=["path"])
     source, target = tmp_path / "in [1] 100%", tmp_path / "out {a}"
     (source / "sub folder").mkdir(parents=True)
-    (source / "é+1.csv").write_text("x,c\n1,A\n3, \n1,a,surplus\n")
-    (source / "sub folder" / "b.csv").write_text("c,x\r\na,1.0\r\nb,?")
+    (source / "é+1.csv").write_text("size,path\n1,A\n3, \n1,a,surplus\n")
+    (source / "sub folder" / "b.csv").write_text("path,size\r\na,1.0\r\nb,?")
     (source / "sub folder" / "empty.csv").write_text("")
 
     def stop(*_):
@@ -84,7 +98,7 @@ def test_a_stopped_folder_run_is_mended_by_running_again(spark, tmp_path, monkey
 
     assert_rows(clean_folder(spark, str(source), str(target), spec), [(1.0, "a"), (3.0, ""), (1.0, "b")])
     assert json.loads((target / "report.json").read_text())["is_complete"]
-    assert all(next(csv.reader(part.read_text().splitlines())) == ["x", "c"] for part in target.glob("clean/part-*"))
+    assert all(part.read_text().startswith("size,path\n") for part in target.glob("clean/part-*"))
 
     def stored(name: str) -> list[tuple]:
         return [tuple(row.values()) for row in pq.read_table(target / name).to_pylist()]
@@ -110,7 +124,8 @@ def test_restored_files_are_exact_and_stay_inside_their_folder(spark, odd_data,
     files.restore_pinned_files(spark, odd_data, str(output))
     contents = {file["file_id"]: file["csv_text"].encode() for file in records(odd_data, "survey_files")}
     index = [row for row in spark.read.parquet(str(output / "index")).collect() if row.file_id is not None]
-    written = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file() and path.parent.name != "index"}
+    found = (path for path in tmp_path.rglob("*") if path.is_file() and path.parent.name != "index")
+    written = {path: path.read_bytes() for path in found}
     assert written == {output / "files" / row.stored_as: contents[row.file_id] for row in index}
 
     places = {row.path: row.stored_as for row in index}
@@ -119,3 +134,13 @@ def test_restored_files_are_exact_and_stay_inside_their_folder(spark, odd_data,
         assert places[path].startswith("relocated-files/")
     with pytest.raises(FileExistsError):
         files.restore_pinned_files(spark, odd_data, str(output))
+
+
+def test_stray_quotes_do_not_join_records(spark, tmp_path, file_size_limit):
+    rng = random.Random(2)
+    fields = ['5"', 'q"r', '"a\n\n""\nb"', '"\n"', '""', '",\r\n,"', "", "plain " * 30, '"' + "long\n" * 60 + '"']
+    text = "a,b\n" + "".join(f"{rng.choice(fields)},{rng.choice(fields)}\r\n" for _ in range(300))
+    (tmp_path / "file.csv").write_bytes(text.encode())
+    expected = [(record_no, *cells) for record_no, cells in enumerate(plain.csv_records(text)) if record_no]
+    parsed = read_deliveries(spark, str(tmp_path), ["a", "b"], tokens=[])
+    assert_rows(accepted_records(parsed, ["record_no"]), expected)

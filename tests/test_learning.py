@@ -37,7 +37,8 @@ def test_the_saved_model_beats_guessing_on_held_out_forms(spark, small_data, tmp
 
     [(commonest, _)] = Counter(training.values()).most_common(1)
     held_out = [row for row in rows if row.actual]
-    assert sum(row.actual != row.predicted for row in held_out) <= 0.6 * sum(row.actual != commonest for row in held_out)
+    guessing_errors = sum(row.actual != commonest for row in held_out)
+    assert sum(row.actual != row.predicted for row in held_out) <= 0.6 * guessing_errors
 
 
 def test_evaluation_counts_every_held_out_form(spark, small_data, tmp_path):
@@ -79,7 +80,8 @@ def test_a_model_of_almost_no_examples_survives_saving(spark, tmp_path, labels):
     ClassModel.fit(training, cleaning, ClassTask("y", ["a", "b"])).save(spark, str(tmp_path))
     loaded = ClassModel.load(spark, str(tmp_path))
     assert loaded.cleaning == cleaning
-    assert_rows(loaded.predict(frame(spark, "x double, c string", [(1.0, "new")])), [(1.0, "new", min(labels, default=None))])
+    predicted = loaded.predict(frame(spark, "x double, c string", [(1.0, "new")]))
+    assert_rows(predicted, [(1.0, "new", "b" if labels else None)])
 
 
 def least_cost(points: np.ndarray, k: int) -> float:
@@ -112,7 +114,12 @@ def test_habit_segments_are_near_the_best_split(spark, odd_data):
 
 @pytest.mark.parametrize(
     ("values", "segments"),
-    [([0.1], [1]), ([0.1] * 3, [1] * 3), ([0.3, 0.1, 0.3, 0.7, 0.3], [1, 2, 1, 3, 1]), ([0.1] * 200 + [1, 2, 3], [1] * 200 + [2, 3, 4])],
+    [
+        ([0.1], [1]),
+        ([0.1] * 3, [1] * 3),
+        ([0.3, 0.1, 0.3, 0.7, 0.3], [1, 2, 1, 3, 1]),
+        ([0.1] * 200 + [1, 2, 3], [1] * 200 + [2, 3, 4]),
+    ],
 )
 def test_few_distinct_points_get_a_segment_each(spark, values, segments):
     rows = [(row_id, float(value), None, 0.1) for row_id, value in enumerate(values)]

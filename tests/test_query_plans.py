@@ -10,9 +10,11 @@ from tablewash.jobs import profiles
 from tablewash.jobs.inputs import ANSWERS, SURVEY, read_forms
 from tablewash.operators import stages
 from tablewash.sources import scratch
+from tablewash.sources.filesystem import exists
+from tablewash.sources.tables import write_table
 from tests.helpers import frame
 
-# The JVM does not compile longer methods, and interprets them several times more slowly.
+# The JVM does not compile longer methods, which doubles the time that typing takes.
 LONGEST_COMPILED_METHOD = 8_000
 
 
@@ -69,3 +71,11 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(session)
     session.conf.get.return_value = "hdfs:///shared/"
     assert scratch.shared_folder(session) == "hdfs:///shared"
+
+
+def test_releasing_scratch_removes_only_scratch_tables(spark):
+    [stored] = scratch.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
+    result = write_table(spark.range(3), scratch.new_folder(spark, "result"))
+    scratch.release_scratch()
+    assert not exists(spark, stored)
+    assert result.count() == scratch.materialize(result, "numbers").count() == 3

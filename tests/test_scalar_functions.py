@@ -23,7 +23,7 @@ def test_numbers_may_be_padded_signed_or_infinite(spark):
 
 
 def test_what_only_java_takes_for_a_number_is_null(spark):
-    junk = [None, "", ".", " NAN ", "1d", "1f", "0x1p3", "1_000", "1,5", "1e", "- 2", "1\x01", "\N{FULLWIDTH DIGIT TWO}"]
+    junk = [None, "", ".", " NAN ", "1d", "1f", "0x1p3", "1_000", "1,5", "1e", "- 2", "1\x01", "２"]
     assert apply(spark, functions.to_numeric, junk) == [None] * len(junk)
 
 

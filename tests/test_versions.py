@@ -64,7 +64,10 @@ def test_a_record_cannot_be_published_twice(spark, tmp_path):
 
 
 def test_incremental_table_takes_each_batch_once_across_folds(spark, tmp_path):
-    table = IncrementalTable(spark, str(tmp_path), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), max_parts=2)
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = IncrementalTable(spark, str(tmp_path), add_up, max_parts=2)
     for batch in (0, 1, 1, 3, 0, 4):
         table.add(frame(spark, "k string, n long", [("all", 1), (str(batch % 2), 10)]), batch)
     assert_rows(table.read(), [("all", 4), ("0", 20), ("1", 20)])
