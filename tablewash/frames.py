@@ -42,8 +42,8 @@ def cols(names: Iterable[str]) -> list[Column]:
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Fail unless the table has all the columns. Unlike in Spark, case matters."""
-    present = set(df.columns)
-    if absent := [name for name in names if name not in present]:
+    known = set(df.columns)
+    if absent := [name for name in names if name not in known]:
         raise ValueError(f"columns not found: {absent}; the table has {df.columns}")
 
 
@@ -134,7 +134,7 @@ def with_every_column(report: DataFrame, columns: Sequence[str], zero: Sequence[
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, place: str) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``place``.
 
-    Spark cuts every group to ``n`` rows in each task before the shuffle, so large groups are safe.
+    For ``n`` under 1,000 Spark cuts every group in each task before the shuffle, so large groups are safe.
     """
     ranked = df.withColumn(place, F.row_number().over(Window.partitionBy(*cols(by)).orderBy(*order)))
     return ranked.where(col(place) <= n).withColumn(place, col(place).cast("long"))

@@ -5,6 +5,7 @@ None of them fails on bad input, also under ANSI mode: what cannot be read becom
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Collection, Mapping
 from functools import lru_cache
 from typing import Any
@@ -74,8 +75,7 @@ def _literals(*values: str) -> list[Column]:
 
 def keep_if(cell: Column, condition: Column) -> Column:
     """The cell where a condition on it holds, else null."""
-    # Naming the cell a second time makes Spark compute it once, in a method of its own. Inlined
-    # instead, a wide projection outgrows the method size that the JVM compiles.
+    # Spark shares the work of computing the cell only if it occurs twice in the condition itself.
     return F.when(cell.isNotNull() & condition, cell)
 
 
@@ -105,3 +105,16 @@ def is_out_of_range(number: Column, low: float, high: float) -> Column:
 def keep_in_range(number: Column, low: float, high: float) -> Column:
     """The number if it lies in the inclusive range, else null. Nothing is clipped."""
     return F.when(number.between(low, high), number)
+
+
+def finite(number: Column) -> Column:
+    """The number unless it is infinite or NaN, else null."""
+    return keep_in_range(number, -sys.float_info.max, sys.float_info.max)
+
+
+def in_own_method(cell: Column) -> Column:
+    """The same value, generated as a method of its own, which Spark does for an expression that repeats.
+
+    With its rules inlined, a wide projection is one huge method that the JVM compiles late or never.
+    """
+    return F.greatest(cell, cell)

@@ -13,6 +13,7 @@ from tablewash.jobs.inputs import (
     ANSWERS,
     FORM_COLUMNS,
     MEASURES,
+    QUESTIONNAIRE,
     ROW_ID,
     SURVEY,
     masked_forms,
@@ -28,17 +29,6 @@ from tablewash.plans import audit
 from tablewash.profiling import describe, inference, overview, sketches
 from tablewash.sources.filesystem import write_json
 from tablewash.sources.tables import read_table, write_table
-from tablewash.spec import CleaningSpec
-
-_AMOUNTS = [f"amount_{i:02d}" for i in range(1, 61)]
-
-# The long food questionnaire: servings a week, foods eaten and ways of cooking.
-QUESTIONNAIRE = CleaningSpec(
-    measures=_AMOUNTS,
-    flags=[f"eats_{i:02d}" for i in range(1, 31)],
-    categories=[f"style_{i:02d}" for i in range(1, 31)],
-    ranges=dict.fromkeys(_AMOUNTS, (0, 50)),
-)
 
 LINE_ITEM_AMOUNTS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 LINE_ITEM_CODES = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_returnflag", "l_linestatus")

@@ -3,7 +3,7 @@ FROM (
     SELECT
         count(*) AS n_rows,
         count(*) - count(row_id) AS row_id,
-        count(*) - count(nullif(COLUMNS('^(age|height|weight|fcvc|ncp|ch2o|faf|tue)$'), 'nan')) AS "\0",
+        sum(coalesce(isnan(COLUMNS('^(age|height|weight|fcvc|ncp|ch2o|faf|tue)$')), true)::INT)::BIGINT AS "\0",
         count(*) - count(COLUMNS('^(family_history_with_overweight|favc|smoke|scc)$')) AS "\0",
         count(*) - count(COLUMNS('^(gender|caec|calc|mtrans|nobeyesdad)$')) AS "\0"
     FROM survey_target

@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 from tablewash.frames import col, cols, present, require_columns, text_columns
 from tablewash.functions.rowwise import count_true
 from tablewash.functions.scalar import (
+    in_own_method,
     keep_in_range,
     map_values,
     nan_to_null,
@@ -62,9 +63,11 @@ def parse_numbers(df: DataFrame, columns: Collection[str]) -> DataFrame:
     """Turn text or numeric columns into doubles. Junk and NaN become null."""
     require_columns(df, columns)
     numeric = {name for name in columns if isinstance(df.schema[name].dataType, NumericType)}
-    return df.withColumns(
-        {name: nan_to_null(col(name)) if name in numeric else to_numeric(to_text(col(name))) for name in columns}
-    )
+
+    def parse(name: str) -> Column:
+        return nan_to_null(col(name)) if name in numeric else in_own_method(to_numeric(to_text(col(name))))
+
+    return df.withColumns({name: parse(name) for name in columns})
 
 
 def encode_binary(df: DataFrame, columns: Collection[str], mapping: Mapping[str, int] = FLAG_VALUES) -> DataFrame:

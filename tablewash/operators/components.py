@@ -35,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _components(links: DataFrame, level: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     both_ways = links.select("locality", F.stack(F.lit(2), a, b, b, a).alias("a", "b"))
-    blocks = both_ways.repartitionByRange("locality", "a", "b").sortWithinPartitions("locality", "a")
+    # The order is total, so a task that is run again cuts the very same blocks.
+    blocks = both_ways.repartitionByRange("locality", "a", "b").sortWithinPartitions("locality", "a", "b")
     ranked = blocks.withColumns({"a_rank": F.xxhash64(a, F.lit(level)), "b_rank": F.xxhash64(b, F.lit(level))})
     local = ranked.mapInArrow(_block_contraction(BLOCK_LINKS), "locality long, node long, root long")
 

@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablewash.frames import CACHED_EXPRESSIONS, cells, col, cols, require_columns, text_columns, union_all
+from tablewash.frames import CACHED_EXPRESSIONS, cells, col, cols, quoted, require_columns, text_columns, union_all
+from tablewash.functions.formulas import double
 from tablewash.functions.scalar import (
     NUMBER_PATTERN,
+    in_own_method,
     is_token,
     keep_if,
     keep_in_range,
@@ -33,7 +35,7 @@ from tablewash.functions.scalar import (
     to_numeric,
     to_text,
 )
-from tablewash.spec import FLAG, MEASURE, UNBOUNDED, CleaningSpec
+from tablewash.spec import CATEGORY, FLAG, MEASURE, CleaningSpec
 
 LOADED = "loaded"
 TYPED = "typed"
@@ -68,10 +70,11 @@ def _staged_cell(cell: Column, is_numeric: bool, name: str, spec: CleaningSpec,
     if stage == LOADED:
         return null_tokens(cell, spec.reader_tokens)
     role = spec.roles[name]
-    if role != MEASURE:
-        return typed_cell(to_text(cell), role, spec)
-    number = nan_to_null(cell) if is_numeric else typed_cell(to_text(cell), role, spec)
-    return keep_in_range(number, *(spec.range_of(name) if stage == MASKED else UNBOUNDED))
+    value = nan_to_null(cell) if is_numeric and role == MEASURE else typed_cell(to_text(cell), role, spec)
+    if stage == MASKED and name in spec.ranges:
+        return keep_in_range(value, *spec.ranges[name])
+    # The rules for a range and for a category repeat their costly part by themselves.
+    return value if role == CATEGORY else in_own_method(value)
 
 
 @lru_cache(maxsize=CACHED_EXPRESSIONS)
@@ -131,13 +134,17 @@ def cell_states(raw: DataFrame, spec: CleaningSpec, keep: Sequence[str] = ()) ->
 
     ``is_readable`` says that it is not null when typed, ``is_valid`` that it is not null when masked.
     """
-    as_typed, as_masked = stage_columns(raw, spec, TYPED), stage_columns(raw, spec, MASKED)
-    states = {
-        name: F.struct(
-            to_text(col(name)).alias("raw_value"),
-            as_typed[name].isNotNull().alias("is_readable"),
-            as_masked[name].isNotNull().alias("is_valid"),
-        )
-        for name in spec.columns
-    }
-    return cells(raw.withColumns(states), spec.columns, keep).select(*cols(keep), "column_name", "value.*")
+    require_columns(raw, spec.columns)
+    raw_values = F.array(*map(to_text, cols(spec.columns)))
+    both_forms = typed(raw.select(*cols((*keep, *spec.columns)), raw_values.alias("_raw")), spec)
+
+    def state(position: int, name: str) -> Column:
+        value = quoted(name)
+        is_valid = is_readable = f"{value} IS NOT NULL"
+        if name in spec.ranges:
+            low, high = map(double, spec.ranges[name])
+            is_valid = f"{is_readable} AND {value} >= {low} AND {value} <= {high}"
+        return F.expr(f"struct(_raw[{position}] AS raw_value, {is_readable} AS is_readable, {is_valid} AS is_valid)")
+
+    states = both_forms.withColumns({name: state(position, name) for position, name in enumerate(spec.columns)})
+    return cells(states, spec.columns, keep).select(*cols(keep), "column_name", "value.*")

@@ -36,13 +36,10 @@ def _by_stage(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def stage_column_info(raw: DataFrame, spec: CleaningSpec, id_column: str) -> DataFrame:
     """``column_info`` of the declared columns at each ``stage``: 'loaded', 'typed', 'masked' and 'clean'."""
-    run = _start(raw, spec, id_column)
-    tables = {
-        "loaded": stages.loaded(raw, spec),
-        "typed": stages.typed(raw, spec),
-        "masked": run.masked,
-        "clean": run.clean(),
-    }
+    spec.check(raw)
+    typed = materialize(stages.typed(raw.select(*cols((id_column, *spec.columns))), spec), "typed")
+    run = Cleaning(mask_out_of_range(typed, spec.ranges), spec, id_column)
+    tables = {"loaded": stages.loaded(raw, spec), "typed": typed, "masked": run.masked, "clean": run.clean()}
     return _by_stage({stage: column_info(table.select(*cols(spec.columns))) for stage, table in tables.items()})
 
 

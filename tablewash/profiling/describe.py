@@ -5,14 +5,13 @@ Infinities count as missing here, as they would make the mean and the deviation
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.frames import cols, literal_frame, number_cells, text_cells, union_all, with_every_column
-from tablewash.functions.scalar import keep_in_range
+from tablewash.functions.scalar import finite
 from tablewash.operators.columns import as_categorical
 from tablewash.operators.frequencies import cells_by_type, summarize_labels
 from tablewash.operators.lookup import null_safe_join
@@ -73,7 +72,7 @@ def profile_raw_table(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
 
 
 def _finite(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("value", keep_in_range(F.col("value"), -sys.float_info.max, sys.float_info.max))
+    return cells.withColumn("value", finite(F.col("value")))
 
 
 def _moments(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

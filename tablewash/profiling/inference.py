@@ -7,10 +7,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import literal_frame, number_cells, text_cells, with_every_column
-from tablewash.functions.scalar import is_token, map_values, normalized, null_tokens, to_numeric
+from tablewash.frames import literal_frame, text_cells, with_every_column
+from tablewash.functions.scalar import finite, is_token, map_values, normalized, null_tokens, to_numeric
 from tablewash.functions.tokens import FLAG_VALUES, READER_TOKENS, SENTINELS
-from tablewash.operators.columns import parse_numbers
 from tablewash.parallel import concurrently
 from tablewash.sources.scratch import materialize
 from tablewash.spec import CATEGORY, FLAG, MEASURE, CleaningSpec
@@ -81,7 +80,6 @@ def suggest_spec(raw: DataFrame, columns: Sequence[str]) -> CleaningSpec:
     ranges, spellings = concurrently(
         raw.sparkSession, lambda: _ranges(raw, having(MEASURE)), lambda: _flag_spellings(words, having(FLAG))
     )
-    ranges = {name: (low, high) for name, (low, high) in ranges.items() if low < high}
     roles |= {name: EMPTY for name in having(MEASURE) if name not in ranges}
     return CleaningSpec(
         measures=having(MEASURE),
@@ -170,12 +168,13 @@ def _flag_spellings(words: DataFrame, flags: Sequence[str]) -> dict[str, int]:
 
 def _ranges(raw: DataFrame, measures: Sequence[str]) -> dict[str, tuple[float, float]]:
     number = F.col("value")
-    numbers = number_cells(parse_numbers(raw, measures), measures).where(F.abs(number) < float("inf"))
+    numbers = text_cells(raw, measures).withColumn("value", finite(to_numeric(number)))
     p05, p50, p95 = (F.percentile_approx(number, [0.05, 0.5, 0.95], 1_000)[i] for i in range(3))
     floor, ceiling = p50 - RANGE_REACH * (p50 - p05), p50 + RANGE_REACH * (p95 - p50)
     # Where nearly all values are at least zero, negative ones are codes such as -1.
     floor = F.when(p05 >= 0, F.greatest(floor, F.lit(0.0))).otherwise(floor)
     limits = numbers.groupBy("column_name").agg(floor.alias("low"), ceiling.alias("high"))
-    plausible = numbers.join(F.broadcast(limits), "column_name").where(number.between(F.col("low"), F.col("high")))
-    spans = plausible.groupBy("column_name").agg(F.min(number), F.max(number))
-    return {name: (low, high) for name, low, high in sorted(spans.collect())}
+    plausible = F.when(number.between(F.col("low"), F.col("high")), number)
+    limited = numbers.join(F.broadcast(limits), "column_name")
+    spans = limited.groupBy("column_name").agg(F.min(plausible), F.max(plausible))
+    return {name: (low, high) for name, low, high in sorted(spans.collect()) if low != high}

@@ -12,7 +12,6 @@ from tablewash.frames import aggregate_columns, col, cols, literal_frame, requir
 from tablewash.operators.columns import as_categorical
 from tablewash.operators.covariance import Moments
 from tablewash.operators.frequencies import value_counts, with_margins
-from tablewash.operators.lookup import lookup_join
 from tablewash.operators.ranks import as_ranks
 from tablewash.parallel import concurrently
 

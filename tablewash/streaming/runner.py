@@ -58,8 +58,12 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) ->
 
     State is kept in RocksDB unless the session names a state store of its own.
     """
+    wanted = dict(_STREAM_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition opens a state store, and Spark's default of 200 overwhelms one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        defaults = {key: value for key, value in _STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         try:
             for key, value in defaults.items():
                 spark.conf.set(key, value)

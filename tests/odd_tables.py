@@ -14,8 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tablewash.functions.tokens import READER_TOKENS
-from tablewash.jobs.inputs import ANSWERS, FORM_COLUMNS, RANGES, SURVEY
-from tablewash.jobs.profiles import QUESTIONNAIRE
+from tablewash.jobs.inputs import ANSWERS, FORM_COLUMNS, QUESTIONNAIRE, RANGES, SURVEY
 
 TABLES = (
     "survey_raw",

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with DuckDB on tables full of awkward cases."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablewash.jobs.catalog import all_jobs
@@ -18,9 +20,17 @@ def check(spark, data_dir: str, name: str) -> None:
     assert_rows(result, rows)
 
 
+@pytest.fixture(scope="module")
+def finished_checks(request, spark, odd_data):
+    """The selected jobs, checked side by side: on small tables a job's time goes into planning on one core."""
+    names = [item.callspec.params["name"] for item in request.session.items if "finished_checks" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, odd_data, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, odd_data, name):
-    check(spark, odd_data, name)
+def test_job_matches_its_sql(finished_checks, name):
+    finished_checks[name].result()
 
 
 @pytest.mark.parametrize("name", ["clean_survey", "summarize_clean_survey", "inspect_raw_survey", "stage_samples"])

@@ -11,7 +11,7 @@ import numpy as np
 from tablewash import CleaningSpec
 from tablewash.functions.tokens import READER_TOKENS
 from tablewash.jobs import duplicates, imputation, profiles, quality
-from tablewash.jobs.inputs import ANSWERS, FORM_COLUMNS, RANGES, SURVEY
+from tablewash.jobs.inputs import ANSWERS, FORM_COLUMNS, QUESTIONNAIRE, RANGES, SURVEY
 from tests import plain
 from tests.helpers import assert_rows, records
 
@@ -183,4 +183,4 @@ def test_suggested_declarations_recover_the_written_ones(spark, medium_data, tmp
 
     wide = CleaningSpec(**json.loads((tmp_path / "survey_wide.json").read_text()))
     assert wide.drop == ("amount_60", "eats_30", "style_30")
-    assert wide.roles == {name: role for name, role in profiles.QUESTIONNAIRE.roles.items() if name not in wide.drop}
+    assert wide.roles == {name: role for name, role in QUESTIONNAIRE.roles.items() if name not in wide.drop}
