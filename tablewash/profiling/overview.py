@@ -38,6 +38,12 @@ def head(df: DataFrame, order_by: str, n: int = HEAD_ROWS) -> DataFrame:
     return df.orderBy(col(order_by)).limit(n)
 
 
+def _opening_rows(df: DataFrame, order_by: str, n: int) -> DataFrame:
+    """The rows of ``head``, as a filter on the order column, which lets a Parquet scan skip the rest."""
+    last = head(df.select(col(order_by)), order_by, n).agg(F.max(col(order_by)))
+    return df.where(col(order_by) <= last.scalar())
+
+
 def column_info(df: DataFrame) -> DataFrame:
     """One row per column: ``position`` from 0, ``dtype``, ``n_rows``, ``n_non_null`` and ``n_null``."""
     counts = aggregate_columns(df, df.columns, n_rows=lambda _: F.count("*"), n_non_null=F.count)
@@ -71,8 +77,7 @@ def earliest_values(
     first ``n``. Every other column is searched in full, and as it has few values, little is shuffled.
     With a ``view`` that merges values, such as typing, the first ``n`` of the merged values are covered.
     """
-    last_opening = head(df.select(col(order_by)), order_by, OPENING_ROWS).agg(F.max(col(order_by)))
-    opening = df.where(col(order_by) <= last_opening.scalar())
+    opening = _opening_rows(df, order_by, OPENING_ROWS)
     seen = distinct_values(view(opening), columns, order_by).groupBy("column_name").count()
     settled = [name for name, n_seen in seen.collect() if n_seen >= n]
     unsettled = [name for name in columns if name not in settled]
@@ -98,7 +103,8 @@ def inspect_table(df: DataFrame, order_by: str) -> DataFrame:
         in_order = F.array_sort(F.collect_list(F.struct(order.alias("order"), "value")))["value"]
         return F.broadcast(values.groupBy("column_name").agg(in_order.alias(name)))
 
-    first_cells = listed(text_cells(head(df, order_by), columns, [order_by]), col(order_by), "first_cells")
+    first_rows = _opening_rows(df, order_by, HEAD_ROWS)
+    first_cells = listed(text_cells(first_rows, columns, [order_by]), col(order_by), "first_cells")
     samples = listed(sample_values(df, columns, order_by), F.col("position"), "samples")
     report = column_info(df.select(*cols(columns))).join(first_cells, "column_name", "left")
     return report.join(samples, "column_name", "left").select(

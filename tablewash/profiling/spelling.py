@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewash.frames import first_per_group, text_cells
 from tablewash.operators.frequencies import value_counts
 from tablewash.operators.stages import typed_cell
+from tablewash.sources.scratch import materialize
 from tablewash.spec import CATEGORY, CleaningSpec
 
 # A value is common if it holds at least one in this many of its column's cells.
@@ -38,7 +39,7 @@ def suggest_fixes(
 
     The nearest common value wins, then the more frequent, then the smallest.
     """
-    counts = value_counts(text_cells(df, columns).where(F.col("value").isNotNull()))
+    counts = materialize(value_counts(text_cells(df, columns).where(F.col("value").isNotNull())), "value-counts")
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("n_column"))
     counts = counts.join(F.broadcast(totals), "column_name")
     is_common = F.col("n") * common_one_in >= F.col("n_column")

@@ -12,7 +12,7 @@ from tablewash.frames import literal_frame
 from tablewash.session import COMPILED_METHODS_ONLY
 from tablewash.sources.commits import CommitLog
 from tablewash.sources.filesystem import count_entries, literal_glob
-from tablewash.sources.tables import read_parquet
+from tablewash.sources.tables import parquet_writer, read_parquet
 
 BATCHES = 3
 # A table is not cut into files much smaller than this just to occupy more cores.
@@ -48,7 +48,7 @@ def _land(table: DataFrame, folder: str, n_batches: int) -> str:
         cores = table.sparkSession.sparkContext.defaultParallelism
         files_per_batch = min(cores, math.ceil(rows_per_batch / LEAST_ROWS_PER_FILE))
         rows_per_file, location = math.ceil(rows_per_batch / files_per_batch), log.new_location(0)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(log.resolve(location))
+        parquet_writer(table).option("maxRecordsPerFile", rows_per_file).save(log.resolve(location))
         log.publish(0, {"files": location})
     return log.resolve(log.read(0)["files"])
 

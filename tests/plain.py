@@ -72,13 +72,14 @@ def clean(raw_forms: Iterable[dict]) -> list[dict]:
     return list(kept.values())
 
 
+def is_valid(revision: dict) -> bool:
+    has_key_and_time = None not in (revision["row_id"], revision["revised_at"])
+    return has_key_and_time and revision["change_kind"] in ("upsert", "delete")
+
+
 def merged(raw_forms: Iterable[dict], revisions: Iterable[dict]) -> list[dict]:
     forms = {form["row_id"]: form for form in raw_forms}
-    valid = [
-        revision
-        for revision in revisions
-        if None not in (revision["row_id"], revision["revised_at"]) and revision["change_kind"] in ("upsert", "delete")
-    ]
+    valid = filter(is_valid, revisions)
     for revision in sorted(valid, key=lambda revision: (revision["revised_at"], revision["revision_id"])):
         forms[revision["row_id"]] = revision
     return [form for form in forms.values() if form.get("change_kind") != "delete"]
