@@ -1,4 +1,4 @@
-"""Estimates with a known error, from mergeable summaries built in one pass. No value is shuffled."""
+"""Estimates with a known error, from mergeable summaries built in one pass. Only the summaries are shuffled."""
 
 from __future__ import annotations
 

@@ -99,6 +99,22 @@ class CleaningSpec:
             drop=(),
         )
 
+    def spelled_like(self, columns: Iterable[str]) -> CleaningSpec:
+        """The same rules for a table whose column names differ from the declared ones in case."""
+        spellings = {name.lower(): name for name in columns}
+
+        def respelled(names: Iterable[str]) -> list[str]:
+            return [spellings.get(name.lower(), name) for name in names]
+
+        return replace(
+            self,
+            measures=respelled(self.measures),
+            flags=respelled(self.flags),
+            categories=respelled(self.categories),
+            drop=respelled(self.drop),
+            ranges=dict(zip(respelled(self.ranges), self.ranges.values())),
+        )
+
     def check(self, df: DataFrame) -> None:
         """Fail, before any job runs, unless the table has every column that is named here."""
         require_columns(df, (*self.columns, *self.drop))

@@ -27,6 +27,8 @@ def records(data_dir: str, table: str) -> list[dict]:
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables of a folder."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(sql)

@@ -56,6 +56,17 @@ def test_the_result_depends_on_neither_partitioning_nor_an_order_column(raw_form
     assert_rows(tw.clean(raw_forms.repartition(5).drop("row_id"), SURVEY), [form[1:] for form in CLEAN_FORMS])
 
 
+def test_a_csv_file_with_a_capitalised_header_is_cleaned_in_file_order(spark, tmp_path):
+    header = [name.capitalize() for name in FORM_COLUMNS]
+    lines = [",".join(header), *(line.split(",", 1)[1] for line in RAW_FORMS.splitlines())]
+    (tmp_path / "forms.csv").write_text("\n".join(lines))
+    raw = tw.read_csv(spark, str(tmp_path), order_as="place")
+    table = tw.clean(raw, SURVEY.spelled_like(raw.columns), "place").orderBy("place").drop("place")
+    assert table.columns == header[:-1]
+    in_order = [(position, *row) for position, row in enumerate(table.collect())]
+    assert_rows(in_order, [(position, *form[1:]) for position, form in enumerate(CLEAN_FORMS)])
+
+
 @pytest.mark.parametrize("absent", ["mixed_type_col", "age", "row_id"])
 def test_an_absent_column_fails_before_any_job(spark, raw_forms, absent):
     renamed = raw_forms.withColumnRenamed(absent, absent.upper())
