@@ -36,8 +36,8 @@ def fence_outliers(
     value, p25, p75 = F.col("value"), F.col("p25"), F.col("p75")
     reach = (p75 - p25) * width
     side = F.when(p25 - reach - value > FENCE_TOLERANCE, "below").when(value - (p75 + reach) > FENCE_TOLERANCE, "above")
-    judged = lookup_join(values, quartiles, [*by, "column_name"], "inner").where(side.isNotNull())
-    return judged.select(col(id_column), "column_name", "value", side.alias("side"), "p25", "p75")
+    marked = lookup_join(values, quartiles, [*by, "column_name"], "inner").where(side.isNotNull())
+    return marked.select(col(id_column), "column_name", "value", side.alias("side"), "p25", "p75")
 
 
 def mahalanobis_outliers(df: DataFrame, columns: Sequence[str], id_column: str, threshold: float) -> DataFrame:

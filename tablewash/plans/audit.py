@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.frames import cells, col, cols, literal_frame, range_table, union_all
-from tablewash.functions.scalar import null_tokens, to_text
+from tablewash.functions.scalar import finite, null_tokens, to_text
 from tablewash.operators import stages
 from tablewash.operators.columns import mask_out_of_range
 from tablewash.operators.impute import fill_missing, fill_table
@@ -177,7 +177,7 @@ def compare_with_truth(raw: DataFrame, truth: DataFrame, spec: CleaningSpec, id_
 
     def score(name: str, role: str) -> Column:
         own, other = col(name), F.col("_truth")[name]
-        error = F.when(F.abs(other) < float("inf"), F.abs(own - other)) if role == MEASURE else own != other
+        error = F.abs(own - finite(other)) if role == MEASURE else own != other
         return F.struct(F.col("_masked")[name].isNull().alias("is_filled"), error.cast("double").alias("error"))
 
     scores = cells(pairs.withColumns({name: score(name, role) for name, role in spec.roles.items()}), spec.columns)

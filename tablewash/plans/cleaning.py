@@ -150,6 +150,6 @@ def clean_with_quarantine(raw: DataFrame, spec: CleaningSpec, id_column: str, fo
         lambda: write_table(Cleaning(masked.where(~is_bad), spec, id_column).clean(), f"{folder}/clean"),
         lambda: write_table(bad_rows.select(*cols(raw.columns)), f"{folder}/quarantine"),
     )
-    judged = masked.join(kept.select(col(id_column), F.lit(True).alias("_is_kept")), id_column, "left")
+    marked = masked.join(kept.select(col(id_column), F.lit(True).alias("_is_kept")), id_column, "left")
     outcome = F.when(is_bad, "quarantined").when(F.col("_is_kept"), "kept").otherwise("duplicate")
-    return judged.select(col(id_column), n_missing.alias("n_missing"), outcome.alias("outcome"))
+    return marked.select(col(id_column), n_missing.alias("n_missing"), outcome.alias("outcome"))

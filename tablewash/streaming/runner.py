@@ -15,6 +15,8 @@ from tablewash.sources.filesystem import count_entries, literal_glob
 from tablewash.sources.tables import parquet_writer, read_parquet
 
 BATCHES = 3
+# A very large table takes more batches, so that a crash never repeats more than about a terabyte.
+MOST_FILES_PER_BATCH = 8_000
 # A table is not cut into files much smaller than this just to occupy more cores.
 LEAST_ROWS_PER_FILE = 5_000
 
@@ -37,7 +39,7 @@ def replay_table(spark: SparkSession, path: str, schema: str, landing: str, n_ba
     """
     if count_entries(spark, path, "[^_.]*.parquet") < n_batches:
         path = _land(read_parquet(spark, schema, path), landing, n_batches)
-    files_per_batch = max(1, round(count_entries(spark, path) / n_batches))
+    files_per_batch = min(max(1, round(count_entries(spark, path) / n_batches)), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(literal_glob(path))
 
 

@@ -10,6 +10,7 @@ from tablewash.jobs import streams
 from tablewash.jobs.sql import stated_results
 from tablewash.sources.incremental import IncrementalTable
 from tablewash.streaming.cleaning import clean_stream, distinct_stream
+from tablewash.streaming.runner import replay_table, run_available
 from tests import plain
 from tests.helpers import assert_rows, frame, records, run_sql, stopping_before_commit
 
@@ -69,3 +70,12 @@ def test_a_restarted_cleaning_stream_takes_only_new_rows(spark, tmp_path):
     later = arrive(spark, tmp_path / "in", ("1", "A"), ("junk", "?"))
     assert_rows(clean_stream(later, model, str(tmp_path / "out")), [(1.0, "a", 0), (1.0, "a", 0), (7.5, None, 1)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_table_of_several_files_is_streamed_in_place(spark, tmp_path):
+    spark.range(6, numPartitions=6).write.parquet(str(tmp_path / "table"))
+    stream = replay_table(spark, str(tmp_path / "table"), "id long", str(tmp_path / "landing"))
+    sizes = []
+    run_available(spark, stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), str(tmp_path))
+    assert sizes == [2, 2, 2]
+    assert not (tmp_path / "landing").exists()
