@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out rows and by the properties that they promise."""
+"""Learned models, scored on held-out rows and by the properties that they promise."""
 
 import json
 from collections import Counter
