@@ -17,39 +17,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.operators.lookup import lookup_join
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import frees_scratch, materialize, materialize_measured
 
 # The most links that a task holds in memory at once.
 BLOCK_LINKS = 2_000_000
+# A level with no more links than this is a single block: cutting it up would only add levels.
+LAST_LEVEL_LINKS = 20_000
 
 
+@frees_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """One row per linked ``node``, with a ``component`` that it shares with exactly the nodes it reaches.
 
     ``links`` has the non-null long columns ``a``, ``b`` and ``locality``. Links of one locality are
-    kept together where they fit; this only speeds the search up and never changes its result.
+    kept together where they fit; this only speeds the search up and never changes its result. The links
+    are read more than once.
     """
-    return _components(links, level=0)
+    return _components(links, links.count(), level=0)
 
 
-def _components(links: DataFrame, level: int) -> DataFrame:
+def _components(links: DataFrame, n_links: int, level: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     both_ways = links.select("locality", F.stack(F.lit(2), a, b, b, a).alias("a", "b"))
+    is_last = n_links <= min(LAST_LEVEL_LINKS, BLOCK_LINKS // 2)
+    blocks = both_ways.repartition(1) if is_last else both_ways.repartitionByRange("locality", "a", "b")
     # The order is total, so a task that is run again cuts the very same blocks.
-    blocks = both_ways.repartitionByRange("locality", "a", "b").sortWithinPartitions("locality", "a", "b")
+    blocks = blocks.sortWithinPartitions("locality", "a", "b")
     ranked = blocks.withColumns({"a_rank": F.xxhash64(a, F.lit(level)), "b_rank": F.xxhash64(b, F.lit(level))})
     local = ranked.mapInArrow(_block_contraction(BLOCK_LINKS), "locality long, node long, root long")
+    if is_last:
+        return materialize(local.select("node", F.col("root").alias("component")), "components")
 
     # A node has one row per block that it occurs in, so these windows stay small.
-    local = materialize(local.withColumn("component", F.min("root").over(Window.partitionBy("node"))), "components")
+    local = local.withColumn("component", F.min("root").over(Window.partitionBy("node")))
     is_bridge = F.col("root") != F.col("component")
+    local, counts = materialize_measured(local, "components", n_bridges=F.count_if(is_bridge))
     members = local.select("node", "component").distinct()
-    bridges = local.where(is_bridge).select("locality", F.col("root").alias("a"), F.col("component").alias("b"))
-    if bridges.isEmpty():
+    if not counts["n_bridges"]:
         return members
 
-    merged = _components(bridges.distinct(), level + 1).toDF("component", "_merged")
-    joined = lookup_join(members, materialize(merged, "merged-components"), ["component"])
+    bridges = local.where(is_bridge).select("locality", F.col("root").alias("a"), F.col("component").alias("b"))
+    merged = _components(bridges.distinct(), counts["n_bridges"], level + 1).toDF("component", "_merged")
+    joined = lookup_join(members, merged, ["component"])
     return joined.select("node", F.coalesce("_merged", "component").alias("component"))
 
 

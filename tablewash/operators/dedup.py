@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tablewash.frames import col, cols, present, require_columns
 from tablewash.operators.lookup import lookup_join
-from tablewash.sources.scratch import materialize
 
 
 def _compared(df: DataFrame, order_by: str | None = None) -> list[Column]:
@@ -63,4 +62,4 @@ def possible_duplicates(df: DataFrame, digest: str) -> DataFrame:
     only lets a few more rows through. The table is read more than once.
     """
     repeated = df.groupBy(col(digest)).count().where(F.col("count") > 1).select(col(digest))
-    return lookup_join(df, materialize(repeated, "repeated-digests"), [digest], "left_semi")
+    return lookup_join(df, repeated, [digest], "left_semi")

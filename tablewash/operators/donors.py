@@ -71,7 +71,7 @@ def nearest_donors(df: DataFrame, id_column: str, target: str, ranges: Mapping[s
     donors = materialize(complete.groupBy(*grid.axes).agg(F.min("id").alias("id")), "donors")
     leaves = _candidate_leaves(needy.select(*grid.axes).dropna().distinct(), donors, grid)
     nearest = _nearest_in_leaves(leaves, donors, complete.select("id", "target"), grid)
-    served = lookup_join(needy, materialize(nearest, "nearest-donors"), grid.axes)
+    served = lookup_join(needy, nearest, grid.axes)
     return served.select(F.col("id").alias(id_column), "distance", "donor_id", F.col("target").alias(target))
 
 
@@ -91,7 +91,7 @@ def _candidate_leaves(points: DataFrame, donors: DataFrame, grid: _Grid) -> list
             *(F.max(axis).alias(f"high_{axis}") for axis in grid.axes),
             *(F.min_by(axis, "id").alias(f"donor_{axis}") for axis in grid.axes),
         )
-        reached = lookup_join(frontier, materialize(boxes, "donor-boxes"), grid.cell, "inner")
+        reached = lookup_join(frontier, boxes, grid.cell, "inner")
         # The nearest donor is no farther than the one donor that each box shows.
         bound = F.least("bound", F.min(grid.to_donor).over(Window.partitionBy(*grid.axes)))
         near = reached.where(_within_bound(grid.to_box)).withColumn("bound", bound).where(_within_bound(grid.to_box))
@@ -113,7 +113,7 @@ def _nearest_in_leaves(leaves: list[DataFrame], donors: DataFrame, targets: Data
     wanted = placed.join(candidates.select(*leaf).distinct(), leaf, "left_semi").join(targets, "id")
     wanted = wanted.withColumnsRenamed({name: f"donor_{name}" for name in ("id", *grid.axes)})
 
-    met = lookup_join(candidates, materialize(wanted, "candidate-donors"), leaf, "inner")
+    met = lookup_join(candidates, wanted, leaf, "inner")
     near = met.where(_within_bound(grid.to_donor)).select(*grid.axes, "donor_id", "target", grid.to_donor.alias("gap"))
     tied = near.withColumn("distance", F.min("gap").over(Window.partitionBy(*grid.axes)))
     return (

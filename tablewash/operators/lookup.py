@@ -12,27 +12,38 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tablewash.frames import col, cols, literal_frame
 from tablewash.functions.rowwise import total
 from tablewash.parallel import shuffle_partitions
+from tablewash.sources.scratch import materialize_measured
 
 # The largest table, in uncompressed bytes, that is sent to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024
 # Keys are counted in this many hash buckets, which bounds the search for hot ones.
 KEY_BUCKETS = 16_384
+# A sieve has at most this many words of 64 bits, whatever the number of its keys.
+SIEVE_WORDS = 1 << 20
 
 _FIELD_BYTES = 16
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_bytes: int | None = None
+) -> DataFrame:
     """Join ``rows`` with a ``table`` that has few rows per key. Null keys match each other.
 
-    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, with the
-    rows of hot keys split over many tasks by the hash of their other columns. Measuring reads the
-    table, and finding hot keys reads the rows' keys, so pass stored tables where those are costly.
+    The table is stored and measured in one pass, unless it comes from ``lookup_table`` with its
+    ``table_bytes``. A small one is broadcast, and any other takes a ``salted_join``.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
-    if uncompressed_bytes(table) <= BROADCAST_BYTES:
+    if table_bytes is None:
+        table, table_bytes = lookup_table(table, "lookup")
+    if is_broadcast(table_bytes):
         return null_safe_join(rows, F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def is_broadcast(table_bytes: int) -> bool:
+    """Whether a table of this size is sent to every executor."""
+    return table_bytes <= BROADCAST_BYTES
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,8 +53,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def uncompressed_bytes(table: DataFrame) -> int:
-    """About how much memory the table's rows take. File sizes can understate that a thousandfold."""
+def lookup_table(table: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Store a table, and say about how much memory its rows take. File sizes can understate that a thousandfold."""
 
     def variable_bytes(field: StructField) -> Column | None:
         if isinstance(field.dataType, (StringType, BinaryType)):
@@ -54,7 +65,28 @@ def uncompressed_bytes(table: DataFrame) -> int:
 
     sizes = [size for size in map(variable_bytes, table.schema) if size is not None]
     row_bytes = total([F.lit(_FIELD_BYTES * len(table.columns)), *sizes])
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    stored, sizes = materialize_measured(table, label, n_bytes=F.zeroifnull(F.sum(row_bytes)))
+    return stored, sizes["n_bytes"]
+
+
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose keys may be in ``table`` and those that surely are not.
+
+    A join of wide rows with few matches then has to shuffle only the first part. The sieve is a bitmap
+    of the keys' hashes with a fixed greatest size; more keys only let more rows through.
+    """
+    hashed = _key_hash(rows, keys)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_match = F.bit_get(F.zeroifnull("_marks"), bit) == 1
+    return probed.where(may_match).drop("_word", "_marks"), probed.where(~may_match).drop("_word", "_marks")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal values hash alike only in the same type.
+    return F.xxhash64(*(col(key).cast(rows.schema[key].dataType) for key in keys))
 
 
 def _hot_buckets(rows: DataFrame, bucket: Column) -> list[tuple[int, int]]:
@@ -67,9 +99,13 @@ def _hot_buckets(rows: DataFrame, bucket: Column) -> list[tuple[int, int]]:
     return [(number, math.ceil(4 * tasks * count / n_rows)) for number, count in counts if count > limit]
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # Equal values hash alike only in the same type.
-    bucket = F.pmod(F.xxhash64(*(col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(KEY_BUCKETS))
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A null-safe shuffle join that splits the rows of hot keys over many tasks, by the hash of their columns.
+
+    Finding hot keys reads the rows' keys, so pass stored rows where those are costly. Rows that are
+    equal in every column stay together; merge them into counts first.
+    """
+    bucket = F.pmod(_key_hash(rows, keys), F.lit(KEY_BUCKETS))
     hot = _hot_buckets(rows, bucket)
     if not hot:
         return null_safe_join(rows, table.hint("merge"), keys, how)

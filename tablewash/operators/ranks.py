@@ -60,6 +60,6 @@ def as_ranks(df: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame
     if not columns:
         return df.select(col(id_column))
     values = number_cells(df, columns, [id_column])
-    ranked = lookup_join(values, materialize(mean_ranks(values), "ranks"), ["column_name", "value"])
+    ranked = lookup_join(values, mean_ranks(values), ["column_name", "value"])
     rank_in = (F.max(F.when(F.col("column_name") == name, F.col("rank"))).alias(name) for name in columns)
     return ranked.groupBy(col(id_column)).agg(*rank_in)

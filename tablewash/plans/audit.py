@@ -75,7 +75,7 @@ def _duplicate_groups(raw: DataFrame, spec: CleaningSpec, id_column: str) -> Dat
     """
     run = _start(raw, spec, id_column)
     groups = run.clean(count_as="group_size").where(F.col("group_size") > 1).withColumnRenamed(id_column, "kept_id")
-    members = lookup_join(run.filled, materialize(groups, "duplicate-groups"), spec.columns, "inner")
+    members = lookup_join(run.filled, groups, spec.columns, "inner")
     ids = cols((id_column, "kept_id", "group_size"))
     rows = raw.select(*cols((id_column, *spec.columns, *spec.drop))).join(members.select(*ids), id_column)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without a ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tablewash").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings for which the session has no value of its own."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -50,14 +50,17 @@ class TemporaryFolder:
     """A folder that is created under a new, unique name, and removed when the application ends at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
-        make_folder(spark, self.path)
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._fs, self._location = _locate(spark, self.path)
+        if not self._fs.mkdirs(self._location):
+            raise OSError(f"cannot create {self.path}")
         self._fs.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now, with all that was put in it."""
         self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

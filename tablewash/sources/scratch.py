@@ -5,17 +5,24 @@ A written table cuts the lineage, is read column by column, and survives the los
 
 from __future__ import annotations
 
+import functools
 import tempfile
-import threading
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from typing import Any, ParamSpec, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.sources.filesystem import TemporaryFolder
 from tablewash.sources.tables import parquet_writer, read_parquet
 
-_own_folders: dict[str, TemporaryFolder] = {}
-_changing_folders = threading.Lock()
+Parameters = ParamSpec("Parameters")
+Result = TypeVar("Result")
+
+_own_folders: set[TemporaryFolder] = set()
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,19 +43,49 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own scratch folder, which goes when the application ends."""
-    parent = f"{shared_folder(spark)}/tablewash"
-    with _changing_folders:
-        if parent not in _own_folders:
-            _own_folders[parent] = TemporaryFolder(spark, parent, "scratch-")
-        return f"{_own_folders[parent].path}/{label}-{uuid.uuid4().hex}"
+    """An unused path in a new scratch folder, which goes with its scope or else when the application ends."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/tablewash", "scratch-")
+    _own_folders.add(folder)
+    _made_in_scope.get([]).append(folder)
+    return f"{folder.path}/{label}"
+
+
+def frees_scratch(function: Callable[Parameters, Result]) -> Callable[Parameters, Result]:
+    """Make a function a scope: when it ends, the scratch tables that it made go, unless its result reads them.
+
+    The result may be a DataFrame, a tuple that holds some, or anything that holds none. The tables
+    that stay pass to the scope of the caller.
+    """
+
+    @functools.wraps(function)
+    def scoped(*args: Parameters.args, **kwargs: Parameters.kwargs) -> Result:
+        made, result = [], None
+        token = _made_in_scope.set(made)
+        try:
+            result = function(*args, **kwargs)
+            return result
+        finally:
+            _made_in_scope.reset(token)
+            read = _folders_read(result) if made else set()
+            for folder in made:
+                if folder.name in read:
+                    _made_in_scope.get([]).append(folder)
+                else:
+                    _own_folders.discard(folder)
+                    folder.remove()
+
+    return scoped
+
+
+def _folders_read(result: Any) -> set[str]:
+    frames = (part for part in (result if isinstance(result, tuple) else [result]) if isinstance(part, DataFrame))
+    return {name for frame in frames for file in frame.inputFiles() for name in file.split("/")[:-1]}
 
 
 def release_scratch() -> None:
     """Remove this application's scratch tables now. Results that were not written can no longer be read."""
-    with _changing_folders:
-        while _own_folders:
-            _own_folders.popitem()[1].remove()
+    while _own_folders:
+        _own_folders.pop().remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -56,3 +93,10 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     parquet_writer(df).save(path)
     return read_parquet(df.sparkSession, df.schema, path)
+
+
+def materialize_measured(df: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with the table's ``n_rows`` and any other aggregates, taken while it is written."""
+    observation = Observation()
+    measures = (aggregate.alias(name) for name, aggregate in ({"n_rows": F.count("*")} | aggregates).items())
+    return materialize(df.observe(observation, *measures), label), observation.get

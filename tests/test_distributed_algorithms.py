@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash import CleaningSpec, sample_values, stage_samples
-from tablewash.operators import components, donors, quantiles
+from tablewash.operators import components, donors, lookup, quantiles
 from tablewash.operators.chained import impute_chained
-from tablewash.operators.lookup import lookup_join, uncompressed_bytes
+from tablewash.operators.lookup import lookup_join, lookup_table, sieve
 from tablewash.operators.near_duplicates import near_duplicate_clusters
 from tablewash.operators.outliers import learn_ranges, mahalanobis_outliers
 from tablewash.operators.ranks import mean_ranks
@@ -77,12 +77,24 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark, no_broadcast):
 
 
 def test_a_table_is_measured_by_its_rows_and_not_by_its_files(spark):
-    assert uncompressed_bytes(spark.range(1_000).withColumn("text", F.repeat(F.lit("a"), 10_000))) > 10_000_000
+    _, n_bytes = lookup_table(spark.range(1_000).withColumn("text", F.repeat(F.lit("a"), 10_000)), "texts")
+    assert n_bytes > 10_000_000
 
 
-@pytest.mark.parametrize("block_links", [components.BLOCK_LINKS, 200])
-def test_components_of_long_chains_and_a_hub(spark, monkeypatch, block_links):
+@pytest.mark.parametrize(("sieve_words", "most_passed"), [(lookup.SIEVE_WORDS, 105), (2, 3_000)])
+def test_a_sieve_passes_every_match_and_loses_no_row(spark, monkeypatch, sieve_words, most_passed):
+    monkeypatch.setattr(lookup, "SIEVE_WORDS", sieve_words)
+    keys = [None, *range(1, 3_000, 30)]
+    parts = sieve(frame(spark, "key long", zip([None, *range(3_000)])), frame(spark, "key int", zip(keys)), ["key"])
+    passed, held = ([row.key for row in part.collect()] for part in parts)
+    assert set(keys) <= set(passed) and len(passed) < most_passed
+    assert_rows(zip(passed + held), zip([None, *range(3_000)]))
+
+
+@pytest.mark.parametrize(("block_links", "last_level_links"), [(components.BLOCK_LINKS, 0), (200, 100), (20_000, 10_000)])
+def test_components_of_long_chains_and_a_hub(spark, monkeypatch, block_links, last_level_links):
     monkeypatch.setattr(components, "BLOCK_LINKS", block_links)
+    monkeypatch.setattr(components, "LAST_LEVEL_LINKS", last_level_links)
     shuffled = random.Random(5).sample(range(1_000), 1_000)
     links = list(zip(shuffled, shuffled[1:]))
     links += [(node, node + 100) for node in range(1_000, 3_000)]
