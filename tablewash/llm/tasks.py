@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from typing import TypeVar
+from pathlib import Path
+from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +14,26 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewash.frames import cols
 
 # Working arrays take some tens of bytes per byte of text; this keeps them small and in the CPU's cache.
 SLICE_BYTES = 1 << 20
+# With the hash of its text, a row can be told from others that share its id or have none.
+ROW_KEY = ("doc_id", "text_hash")
 
 Tool = TypeVar("Tool")
-Scorer = Callable[[pa.Array], dict[str, "np.ndarray | pa.Array"]]
+Scorer = Callable[[pa.Array], dict[str, np.ndarray | pa.Array]]
+
+
+class TextModel(Protocol):
+    """Anything of bounded size that gives each text some fields. It is sent to the tasks, so it holds nothing of Spark."""
+
+    fields: str
+
+    def scorer(self) -> Scorer:
+        """The function that computes the ``fields`` for an Arrow array of texts."""
 
 
 def whole_text(column: str = "text") -> Column:
@@ -27,10 +41,23 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def _row_key() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")]
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id``, ``text`` and a ``text_hash``, which tells apart rows that share an id or have none."""
-    text = whole_text()
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    """Only the ``ROW_KEY`` and the ``whole_text`` of each row."""
+    return docs.select(*_row_key(), whole_text().alias("text"))
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """The ``ROW_KEY`` of each row, and the whole ``row`` as a struct, whose names cannot clash with any others."""
+    return docs.select(*_row_key(), F.struct("*").alias("row"))
+
+
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The given file, or else the one of that name in the folder TOKENIZER_DIR. Executors need not see it."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
 
 
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -63,19 +90,22 @@ def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], T
     return tool
 
 
-def text_scores(spark: SparkSession, build: Callable[[], Scorer], schema: str) -> Column:
-    """The struct that a scorer gives the ``text`` of each row. Only the text leaves the JVM, and nothing is shuffled."""
-    scorer = per_worker(spark, build)
+def text_scores(spark: SparkSession, model: TextModel) -> Column:
+    """A struct of the model's fields for the whole ``text`` of each row. Only the text leaves the JVM."""
+    scorer = per_worker(spark, model.scorer)
 
     def score(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(scorer()(texts.slice(*bounds))) for bounds in slice_bounds(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    return F.arrow_udf(score, schema, F.ArrowUDFType.SCALAR)(whole_text())
+    return F.arrow_udf(score, model.fields)(whole_text())
+
 
+def add_scores(docs: DataFrame, model: TextModel) -> DataFrame:
+    """Add the model's fields to every row, without a shuffle. They replace columns of the same name, in any case.
 
-def with_fields(docs: DataFrame, scores: Column) -> DataFrame:
-    """Add the fields of a struct as columns. They replace columns of the same name, in any case."""
-    added = {name.lower() for name in docs.select(scores).schema[0].dataType.names}
+    A null text is scored as the empty one, and equal texts get equal scores.
+    """
+    added = {name.lower() for name in StructType.fromDDL(model.fields).names}
     kept = [name for name in docs.columns if name.lower() not in added]
-    return docs.select(*cols(kept), F.inline(F.array(scores)))
+    return docs.select(*cols(kept), F.inline(F.array(text_scores(docs.sparkSession, model))))
