@@ -103,7 +103,11 @@ def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     require_columns(df, columns)
     already_text = set(text_columns(df))
     casts = {name: to_text(present(df, name)) for name in columns if name not in already_text}
-    return cells(df.withColumns(casts) if casts else df, columns, keep)
+    # A kept column that is also among the cells goes by another name meanwhile, and so keeps its type.
+    aliases = {name: f"_kept_{i}" for i, name in enumerate(keep) if name in casts}
+    casts |= {alias: col(name) for name, alias in aliases.items()}
+    long = cells(df.withColumns(casts) if casts else df, columns, [aliases.get(name, name) for name in keep])
+    return long.toDF(*keep, "column_name", "value") if aliases else long
 
 
 def aggregate_columns(

@@ -27,13 +27,13 @@ LAST_LEVEL_LINKS = 20_000
 
 @frees_scratch
 def connected_components(links: DataFrame) -> DataFrame:
-    """One row per linked ``node``, with a ``component`` that it shares with exactly the nodes it reaches.
+    """A stored row per linked ``node``, with a ``component`` that it shares with exactly the nodes it reaches.
 
     ``links`` has the non-null long columns ``a``, ``b`` and ``locality``. Links of one locality are
     kept together where they fit; this only speeds the search up and never changes its result. The links
     are read more than once.
     """
-    return _components(links, links.count(), level=0)
+    return materialize(_components(links, links.count(), level=0), "components")
 
 
 def _components(links: DataFrame, n_links: int, level: int) -> DataFrame:
@@ -46,7 +46,7 @@ def _components(links: DataFrame, n_links: int, level: int) -> DataFrame:
     ranked = blocks.withColumns({"a_rank": F.xxhash64(a, F.lit(level)), "b_rank": F.xxhash64(b, F.lit(level))})
     local = ranked.mapInArrow(_block_contraction(BLOCK_LINKS), "locality long, node long, root long")
     if is_last:
-        return materialize(local.select("node", F.col("root").alias("component")), "components")
+        return local.select("node", F.col("root").alias("component"))
 
     # A node has one row per block that it occurs in, so these windows stay small.
     local = local.withColumn("component", F.min("root").over(Window.partitionBy("node")))

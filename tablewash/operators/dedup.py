@@ -24,7 +24,9 @@ def drop_duplicates(df: DataFrame, order_by: str | None = None, count_as: str |
     ``count_as`` adds how many rows the kept one stands for.
     """
     first = [F.min(col(order_by)).alias(order_by)] if order_by else []
-    groups = df.groupBy(*_compared(df, order_by)).agg(*first, F.count("*").alias("_copies"))
+    # Grouping by nothing would make a row out of an empty table.
+    keys = _compared(df, order_by) or [F.lit("").alias("_all")]
+    groups = df.groupBy(*keys).agg(*first, F.count("*").alias("_copies"))
     return groups.select(*cols(df.columns), *([F.col("_copies").alias(count_as)] if count_as else []))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewash.frames import cells, col, cols, first_per_group, present, require_columns, union_all, with_every_column
 from tablewash.functions.scalar import to_text
-from tablewash.operators.lookup import lookup_join
+from tablewash.operators.lookup import lookup_join, lookup_table
 from tablewash.parallel import concurrently
 from tablewash.sources.scratch import materialize
 
@@ -79,11 +79,14 @@ def with_margins(counts: DataFrame, table: Sequence[str], row: str, column: str)
     """
     counts = materialize(counts, "contingency-counts")
 
-    def margin(key: str, name: str) -> DataFrame:
-        return materialize(counts.groupBy(*table, col(key)).agg(F.sum("n").alias(name)), "margins")
+    def margin(key: str, name: str) -> tuple[DataFrame, int]:
+        return lookup_table(counts.groupBy(*table, col(key)).agg(F.sum("n").alias(name)), "margins")
 
-    rows, columns = concurrently(counts.sparkSession, lambda: margin(row, "n_row"), lambda: margin(column, "n_column"))
+    (rows, row_bytes), (columns, column_bytes) = concurrently(
+        counts.sparkSession, lambda: margin(row, "n_row"), lambda: margin(column, "n_column")
+    )
     heights = rows.groupBy(*table).agg(F.sum("n_row").alias("n_table"), F.count("*").alias("n_rows"))
     widths = columns.groupBy(*table).agg(F.count("*").alias("n_columns"))
-    joined = lookup_join(lookup_join(counts, rows, [*table, row]), columns, [*table, column])
+    joined = lookup_join(counts, rows, [*table, row], table_bytes=row_bytes)
+    joined = lookup_join(joined, columns, [*table, column], table_bytes=column_bytes)
     return joined.join(F.broadcast(heights), list(table)).join(F.broadcast(widths), list(table))

@@ -25,10 +25,9 @@ from tablewash.frames import (
 from tablewash.functions.rowwise import count_true
 from tablewash.operators.columns import parse_numbers
 from tablewash.operators.frequencies import cells_by_type, summarize_labels
-from tablewash.operators.lookup import lookup_join
+from tablewash.operators.lookup import lookup_join, lookup_table
 from tablewash.operators.quantiles import MEDIAN, fit_medians, group_quantiles
 from tablewash.parallel import concurrently
-from tablewash.sources.scratch import materialize
 from tablewash.spec import CATEGORY, MEASURE, CleaningSpec
 
 # An approximate median's rank is off by at most one part in this many.
@@ -124,13 +123,13 @@ def impute_by_group(masked: DataFrame, spec: CleaningSpec, by: str) -> DataFrame
         statistic = F.col("median" if role == MEASURE else "top")
         return F.max(F.when(F.col("column_name") == name, statistic)).cast(masked.schema[name].dataType)
 
-    def fit_groups() -> DataFrame:
+    def fit_groups() -> tuple[DataFrame, int]:
         medians = group_quantiles(number_cells(grouped, spec.measures, [by]), MEDIAN, [by])
         statistics = union_all([medians, _top_values(grouped, spec.labels, [by])])
         fills = (group_fill(name, role).alias(f"_fill_{name}") for name, role in spec.roles.items())
-        return materialize(statistics.groupBy(col(by)).agg(*fills), "group-fills")
+        return lookup_table(statistics.groupBy(col(by)).agg(*fills), "group-fills")
 
-    group_fills, overall = concurrently(masked.sparkSession, fit_groups, lambda: fit_fills(masked, spec))
-    joined = lookup_join(masked, group_fills, [by])
+    (group_fills, n_bytes), overall = concurrently(masked.sparkSession, fit_groups, lambda: fit_fills(masked, spec))
+    joined = lookup_join(masked, group_fills, [by], table_bytes=n_bytes)
     filled = joined.withColumns({name: F.coalesce(col(name), col(f"_fill_{name}")) for name in spec.columns})
     return fill_missing(filled.select(*cols(masked.columns)), overall)

@@ -30,22 +30,20 @@ def lookup_join(
     """Join ``rows`` with a ``table`` that has few rows per key. Null keys match each other.
 
     The table is stored and measured in one pass, unless it comes from ``lookup_table`` with its
-    ``table_bytes``. A small one is broadcast, and any other takes a ``salted_join``.
+    ``table_bytes``. A small one is broadcast, and any other takes a ``salted_join``, after a ``sieve``
+    where rows without a match are not wanted.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     if table_bytes is None:
         table, table_bytes = lookup_table(table, "lookup")
-    if is_broadcast(table_bytes):
+    if table_bytes <= BROADCAST_BYTES:
         return null_safe_join(rows, F.broadcast(table), keys, how)
+    if how in ("inner", "left_semi"):
+        rows, _ = sieve(rows, table, keys)
     return salted_join(rows, table, keys, how)
 
 
-def is_broadcast(table_bytes: int) -> bool:
-    """Whether a table of this size is sent to every executor."""
-    return table_bytes <= BROADCAST_BYTES
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys where null equals null, keeping the left side's key columns."""
     aliases = {key: f"_right_key_{i}" for i, key in enumerate(keys)}

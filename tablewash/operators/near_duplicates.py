@@ -17,7 +17,7 @@ from tablewash.frames import col, cols, quoted, require_columns, union_all
 from tablewash.operators.components import connected_components
 from tablewash.operators.dedup import drop_duplicates, possible_duplicates
 from tablewash.operators.lookup import lookup_join
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import frees_scratch, materialize
 
 
 def near_duplicate_clusters(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -27,9 +27,9 @@ def near_duplicate_clusters(df: DataFrame, id_column: str, columns: Sequence[str
     number, and a cluster is named after its least. The table is read more than once.
     """
     require_columns(df, (id_column, *columns, *by))
-    members = materialize(connected_components(_links(df, id_column, columns, by)), "cluster-members")
+    members = connected_components(_links(df, id_column, columns, by))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    named = lookup_join(members, materialize(clusters, "clusters"), ["component"], "inner")
+    named = lookup_join(members, clusters, ["component"], "inner")
     return named.select(F.col("node").alias(id_column), "cluster_id", "cluster_size")
 
 
@@ -37,13 +37,15 @@ def _suspects(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequenc
     """The rows that may have a link, each with the ``_half`` of the columns in which it may differ.
 
     Linked rows agree in all the even columns or in all the odd ones, which rules out most rows at the
-    price of two hashes.
+    price of two hashes. Only ids and hashes are sieved; the answers of the suspects are fetched afterwards.
     """
     digests = [F.xxhash64(F.lit(half), *cols(by), *cols(columns[1 - half :: 2])) for half in (0, 1)[: len(columns)]]
-    rows = df.select(*cols((id_column, *by, *columns)), F.posexplode(F.array(*digests)).alias("_half", "_digest"))
-    return materialize(possible_duplicates(rows, "_digest").drop("_digest"), "suspects")
+    halves = df.select(col(id_column), F.posexplode(F.array(*digests)).alias("_half", "_digest"))
+    shared = possible_duplicates(halves, "_digest").drop("_digest")
+    return materialize(lookup_join(df.select(*cols((id_column, *by, *columns))), shared, [id_column], "inner"), "suspects")
 
 
+@frees_scratch
 def _links(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     def tie_to_first(rows: DataFrame, groups: DataFrame) -> DataFrame:
         firsts = groups.withColumnRenamed(id_column, "_first").drop("_n")
@@ -58,7 +60,7 @@ def _links(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequence[s
         *map(quoted, (id_column, *by, "_blank")),
         *(f"if(_blank = {i}, NULL, {quoted(name)}) AS {quoted(name)}" for i, name in enumerate(columns)),
     )
-    patterns = materialize(drop_duplicates(blanked, id_column, "_n").where("_n > 1"), "shared-patterns")
+    patterns = drop_duplicates(blanked, id_column, "_n").where("_n > 1")
     edits = tie_to_first(blanked, patterns)
 
     links = union_all([copies, edits]).select(

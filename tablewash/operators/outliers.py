@@ -14,7 +14,6 @@ from tablewash.functions.formulas import double, weighted_sum
 from tablewash.operators.covariance import Moments, centred
 from tablewash.operators.lookup import lookup_join
 from tablewash.operators.quantiles import group_quantiles
-from tablewash.sources.scratch import materialize
 
 # Fences lie this many interquartile ranges beyond the quartiles.
 FENCE_WIDTH = 1.5
@@ -32,7 +31,7 @@ def fence_outliers(
 ) -> DataFrame:
     """The cells beyond their group's fences: id, ``column_name``, ``value``, ``side``, ``p25`` and ``p75``."""
     values = number_cells(df, columns, [id_column, *by]).where(F.col("value").isNotNull())
-    quartiles = materialize(group_quantiles(values, {"p25": 0.25, "p75": 0.75}, by), "quartiles")
+    quartiles = group_quantiles(values, {"p25": 0.25, "p75": 0.75}, by)
     value, p25, p75 = F.col("value"), F.col("p25"), F.col("p75")
     reach = (p75 - p25) * width
     side = F.when(p25 - reach - value > FENCE_TOLERANCE, "below").when(value - (p75 + reach) > FENCE_TOLERANCE, "above")

@@ -18,10 +18,10 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import cols, literal_frame, number_cells, quoted
+from tablewash.frames import cols, literal_frame, number_cells, quoted, union_all
 from tablewash.functions.formulas import double
-from tablewash.operators.lookup import lookup_join
-from tablewash.sources.scratch import materialize
+from tablewash.operators.lookup import lookup_join, sieve
+from tablewash.sources.scratch import materialize_measured
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -41,7 +41,7 @@ def column_quantiles(cells: DataFrame, probabilities: Collection[float]) -> dict
     There are at most two searches per column and quantile, so they are kept in memory between passes.
     """
     keys = ["column_name"]
-    values = cells.select(*keys, "value").where("value IS NOT NULL")
+    values = cells.select(*keys, "value", F.lit(1).alias("_copies")).where("value IS NOT NULL")
     start = _start_searches(values, keys, probabilities)
     searches = {(search.column_name, search["_rank"]): search for search in start.collect()}
     while pending := [search for search in searches.values() if search["_found"] is None]:
@@ -65,11 +65,14 @@ def group_quantiles(cells: DataFrame, probabilities: Mapping[str, float], by: Se
     The result has one column per entry of ``probabilities``, and no row for a group without values.
     """
     keys = [*by, "column_name"]
-    values = cells.select(*cols(keys), "value").where("value IS NOT NULL")
-    searches = found = materialize(_start_searches(values, keys, probabilities.values()), "quantile-searches")
-    while not (pending := searches.where("_found IS NULL")).isEmpty():
-        searches = materialize(_narrow(lookup_join(values, pending, keys, "inner"), keys), "quantile-searches")
-        found = found.unionByName(searches)
+    values = cells.select(*cols(keys), "value", F.lit(1).alias("_copies")).where("value IS NOT NULL")
+    step, passes = _start_searches(values, keys, probabilities.values()), []
+    while step is not None:
+        searches, counts = materialize_measured(step, "quantile-searches", n_found=F.count("_found"))
+        passes.append(searches)
+        is_open = counts["n_found"] < counts["n_rows"]
+        step = _narrow(_searched_values(values, searches.where("_found IS NULL"), keys), keys) if is_open else None
+    found = union_all(passes)
 
     def interpolate(q: float) -> Column:
         position = _position(q)
@@ -100,7 +103,7 @@ def _position(q: float) -> str:
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     """Count and bound each bucket, with the count of values in earlier buckets and in all of them."""
     counts = values.groupBy(*cols(keys), F.expr(f"{bucket} AS _bucket")).agg(
-        F.expr("count(*) AS _n"), F.expr("min(value) AS _low"), F.expr("max(value) AS _high")
+        F.expr("sum(_copies) AS _n"), F.expr("min(value) AS _low"), F.expr("max(value) AS _high")
     )
     from_start = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING"
     return counts.selectExpr(
@@ -132,6 +135,13 @@ def _start_searches(values: DataFrame, keys: Sequence[str], probabilities: Colle
     return _descend(histogram.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank"), keys, "_rank")
 
 
+def _searched_values(values: DataFrame, pending: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each search with the distinct values of its first bucket. Ties are merged first, since no salt can split them."""
+    on = [*keys, "_first_bucket"]
+    near, _ = sieve(values.withColumn("_first_bucket", F.expr(_log_bucket())), pending, on)
+    return lookup_join(near.groupBy(*cols(on), "value").agg(F.count("*").alias("_copies")), pending, on, "inner")
+
+
 def _narrow(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
     inside = joined.where("value >= _low AND value <= _high")
     bins = _histogram(inside, [*keys, *_SEARCH, "_offset"], f"floor((value - _low) / (_high - _low) * {BINS})")

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewash import CleaningSpec, sample_values, stage_samples
+from tablewash import CleaningSpec, distinct_values, sample_values, stage_samples
 from tablewash.operators import components, donors, lookup, quantiles
 from tablewash.operators.chained import impute_chained
 from tablewash.operators.lookup import lookup_join, lookup_table, sieve
@@ -58,6 +58,23 @@ def test_group_quantiles_are_exact_without_broadcast(spark, no_broadcast):
     assert_rows(found, [(group, "x", *expected_quantiles(values)) for group, values in groups.items()], tolerance=4e-16)
 
 
+def test_tied_values_are_merged_before_they_meet_their_searches(spark, no_broadcast, monkeypatch):
+    loads, narrow = [], quantiles._narrow
+
+    def measured(joined, keys):
+        loads.append([n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()])
+        return narrow(joined, keys)
+
+    monkeypatch.setattr(quantiles, "_narrow", measured)
+    groups = {group: [2 + step * 1e-9 for step in range(51)] for group in range(200)}
+    groups[0] += [2 + 20e-9] * 10_000
+    rows = [(group, "x", value) for group, values in groups.items() for value in values]
+    with session_settings(spark, UNMERGED_PARTITIONS):
+        found = quantiles.group_quantiles(frame(spark, "g int, column_name string, value double", rows), {"p": 0.5}, ["g"])
+    assert_rows(found, [(group, "x", float(np.median(values))) for group, values in groups.items()], tolerance=4e-16)
+    assert loads and all(max(load) <= 2 * sum(load) / 8 for load in loads)
+
+
 def test_ranks_run_on_across_slices(spark):
     columns = {name: values for name, values in hard_columns().items() if name != "around_zero"}
     cells = frame(spark, "column_name string, value double", [(name, x) for name in columns for x in columns[name]])
@@ -141,6 +158,13 @@ def test_first_values_are_found_beyond_the_opening_rows(spark):
     assert_rows(typed.select("first_seen", "value_number"), [(0, None), (n_rows - 1, 5.0)])
 
 
+def test_an_order_column_that_is_profiled_too_keeps_its_own_order(spark):
+    table = frame(spark, "id long, x string", [(2, "a"), (5, "b"), (10, "a")])
+    expected = [("id", 0, "2"), ("id", 1, "5"), ("id", 2, "10"), ("x", 0, "a"), ("x", 1, "b")]
+    assert_rows(sample_values(table, table.columns, "id"), expected)
+    assert_rows(distinct_values(table, table.columns, "id").where("value = 'a'"), [("x", "a", 2, 2)])
+
+
 def test_trimming_copes_with_values_whose_squares_overflow(spark):
     values = [1.0, 3.0] * 50 + [1e300, -1e200, 1e3, math.inf]
     table = frame(spark, "x double, blank double", [(value, None) for value in values])

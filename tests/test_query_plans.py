@@ -9,6 +9,7 @@ from tablewash import CleaningSpec, clean, flag_duplicates
 from tablewash.jobs import profiles
 from tablewash.jobs.inputs import ANSWERS, SURVEY, read_forms
 from tablewash.operators import stages
+from tablewash.parallel import concurrently
 from tablewash.sources import scratch
 from tablewash.sources.filesystem import exists
 from tablewash.sources.tables import write_table
@@ -79,3 +80,26 @@ def test_releasing_scratch_removes_only_scratch_tables(spark):
     scratch.release_scratch()
     assert not exists(spark, stored)
     assert result.count() == scratch.materialize(result, "numbers").count() == 3
+
+
+def test_a_scope_keeps_only_the_tables_that_its_result_reads(spark):
+    files = {}
+
+    def store(label: str):
+        table = scratch.materialize(spark.range(3, numPartitions=1), label)
+        [files[label]] = table.inputFiles()
+        return table
+
+    @scratch.frees_scratch
+    def inner():
+        return concurrently(spark, lambda: store("returned"), lambda: store("passing"))[0], "a report"
+
+    @scratch.frees_scratch
+    def outer():
+        table, _ = inner()
+        assert {label for label, file in files.items() if exists(spark, file)} == {"earlier", "returned"}
+        return table.count()
+
+    store("earlier")
+    assert outer() == 3
+    assert {label for label, file in files.items() if exists(spark, file)} == {"earlier"}
