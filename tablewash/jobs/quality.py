@@ -16,80 +16,93 @@ from tablewash.jobs.inputs import (
     read_forms,
     stored_masked_forms,
 )
-from tablewash.operators import columns, outliers, stages
+from tablewash.operators import columns, outliers, stages, units
 from tablewash.profiling import missing, sites, spelling
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import frees_scratch, materialize
 from tablewash.sources.tables import read_table
 
 # One in a thousand rows of eight normally distributed measures has a greater squared distance.
 IMPLAUSIBLE_DISTANCE = 26.12
 
 
+@frees_scratch
 def missing_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the missing cells of the second interviews, where both null and NaN mean missing."""
     interviews = read_table(spark, data_dir, "survey_target").select(ROW_ID, *ANSWERS)
     return columns.missing_mask(interviews, ANSWERS, "n_missing")
 
 
+@frees_scratch
 def missing_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each answer's lost cells down into skipped questions, placeholders, impossible values and junk."""
     return missing.missing_reasons(read_forms(spark, data_dir, *ANSWERS), SURVEY)
 
 
+@frees_scratch
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which answers go missing together, before choosing how to impute."""
     return missing.missing_patterns(masked_forms(spark, data_dir, SURVEY, ROW_ID), ANSWERS, ROW_ID)
 
 
+@frees_scratch
 def out_of_range_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every impossible measure with its site and the bound it breaks, for review at the source."""
     found = missing.out_of_range_cells(read_forms(spark, data_dir), MEASURES, [ROW_ID, "site_id"])
     return found.select(ROW_ID, "column_name", "site_id", "raw_value", "side", "bound")
 
 
+@frees_scratch
 def junk_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the texts that defeat number and yes/no parsing, so that token lists can be extended."""
     return missing.junk_tokens(read_forms(spark, data_dir), SURVEY)
 
 
+@frees_scratch
 def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the completeness of the forms per site, per district and overall."""
     return sites.site_quality(read_forms(spark, data_dir), read_table(spark, data_dir, "survey_sites"), SURVEY)
 
 
+@frees_scratch
 def unasked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the questions that a site never asks, whose gaps should not be mistaken for skipped answers."""
     return sites.unasked_questions(read_forms(spark, data_dir), SURVEY, "site_id")
 
 
+@frees_scratch
 def unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months in which a site sent a measure in the wrong unit, and the factor that mends it."""
     forms = read_forms(spark, data_dir).withColumn("month_start", month_of("answered_at"))
-    return sites.unit_errors(forms, MEASURES, ["site_id", "month_start"])
+    return units.unit_errors(stages.typed(forms, MEASURES), MEASURES, ["site_id", "month_start"])
 
 
+@frees_scratch
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which raw spellings normalising merges into each category."""
     return spelling.spelling_variants(read_forms(spark, data_dir), SURVEY)
 
 
+@frees_scratch
 def suggest_category_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find misspelled categories that survive normalising, and the common value each probably means."""
     return spelling.suggest_fixes(stages.typed(read_forms(spark, data_dir), CATEGORIES), SURVEY.categories)
 
 
+@frees_scratch
 def fence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the measures that pass the valid ranges but are unusual for their weight class."""
     forms = stored_masked_forms(spark, data_dir, SURVEY.only((*SURVEY.measures, WEIGHT_CLASS)), ROW_ID)
     return outliers.fence_outliers(forms, SURVEY.measures, ROW_ID, by=[WEIGHT_CLASS])
 
 
+@frees_scratch
 def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the forms whose measures are each valid but implausible together."""
     forms = stored_masked_forms(spark, data_dir, MEASURES, ROW_ID)
     return outliers.mahalanobis_outliers(forms, SURVEY.measures, ROW_ID, IMPLAUSIBLE_DISTANCE)
 
 
+@frees_scratch
 def learn_valid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a plausible range for each measure from the data, to compare with the declared ones."""
     numbers = stages.typed(read_forms(spark, data_dir, *SURVEY.measures), MEASURES)

@@ -1,5 +1,5 @@
 WITH counts AS (
-    SELECT site_id, column_name, count(*) AS n_forms, count(*) FILTER (NOT is_missing) AS n_answered
+    SELECT site_id, column_name, count(*) AS n_forms, count(*) FILTER (reason NOT IN ('absent', 'sentinel')) AS n_answered
     FROM cells GROUP BY ALL
 ),
 rates AS (

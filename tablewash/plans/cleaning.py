@@ -11,7 +11,7 @@ The order of the steps is part of the result:
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from tablewash.frames import col, cols, require_columns
 from tablewash.functions.rowwise import count_true
-from tablewash.operators import stages
+from tablewash.operators import stages, units
 from tablewash.operators.columns import drop_columns, null_sentinels
 from tablewash.operators.dedup import drop_duplicates
 from tablewash.operators.impute import fill_missing, fit_fills
 from tablewash.parallel import concurrently
 from tablewash.sources.csv import write_csv
 from tablewash.sources.filesystem import read_json, write_json
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import frees_scratch, materialize, materialize_measured
 from tablewash.sources.tables import write_table
 from tablewash.spec import CleaningSpec
 
@@ -98,6 +98,32 @@ class Cleaning:
         """The first of each group of equal filled rows. ``count_as`` adds the size of the group."""
         return drop_duplicates(self.filled, self.order_by, count_as)
 
+    def to_csv(self, folder: str, keep_order: bool = False) -> tuple[DataFrame, dict[str, Any]]:
+        """Write the clean rows, without ``order_by``, as CSV in place of earlier output.
+
+        With ``keep_order`` they are range-sorted by that column, so the files follow each other by name.
+        Returns the stored clean table, and a report of the fill values and of the rows before and after.
+        """
+        if keep_order and not self.order_by:
+            raise ValueError("rows can keep their order only by an order column")
+        rows_before = F.zeroifnull(F.sum("_copies"))
+        counted, sizes = materialize_measured(self.clean(count_as="_copies"), "clean", rows_before=rows_before)
+        table = counted.drop("_copies")
+        saved = table.orderBy(col(self.order_by)) if keep_order else table
+        saved = drop_columns(saved, [self.order_by] if self.order_by else [])
+        write_csv(saved, folder)
+        report = {
+            "fill_values": dict(self.model.fills),
+            "rows_before": sizes["rows_before"],
+            "duplicates_before": sizes["rows_before"] - sizes["n_rows"],
+            "rows_after": sizes["n_rows"],
+            # The rows are the keys of a grouping, so no two are equal.
+            "duplicates_after": 0,
+            "n_cols": len(saved.columns),
+        }
+        logger.info("cleaned into %s: %s", folder, report)
+        return table, report
+
 
 def clean(raw: DataFrame, spec: CleaningSpec, order_by: str | None = None) -> DataFrame:
     """Clean a raw table: drop, type, mask, fill, and remove duplicates.
@@ -107,30 +133,31 @@ def clean(raw: DataFrame, spec: CleaningSpec, order_by: str | None = None) -> Da
     return Cleaning.start(raw, spec, order_by).clean()
 
 
+@frees_scratch
 def clean_to_csv(
-    raw: DataFrame, spec: CleaningSpec, folder: str, order_by: str | None = None
+    raw: DataFrame, spec: CleaningSpec, folder: str, order_by: str | None = None, keep_order: bool = False
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Clean a raw table and write it, without ``order_by``, as CSV in place of earlier output.
+    """Clean a raw table and write it; see ``Cleaning.to_csv``."""
+    return Cleaning.start(raw, spec, order_by).to_csv(folder, keep_order)
+
+
+@frees_scratch
+def clean_with_unit_repair(
+    raw: DataFrame, spec: CleaningSpec, id_column: str, by: Sequence[str], folder: str
+) -> DataFrame:
+    """Rescale the measures that a group sent in the wrong unit, instead of masking them, and then clean.
 
-    Returns the clean table, and a report of the fill values and of the rows before and after.
+    Writes the table ``unit_errors``, the CSV ``clean`` and ``report.json``. Returns the id and the declared
+    columns of each kept row, with ``n_rescaled``, its own converted cells.
     """
-    run = Cleaning.start(raw, spec, order_by)
-    counted = materialize(run.clean(count_as="_copies"), "clean")
-    table = counted.drop("_copies")
-    saved = drop_columns(table, [order_by] if order_by else [])
-    sizes = counted.agg(F.zeroifnull(F.sum("_copies")), F.count("*"))
-    (rows_before, rows_after), _ = concurrently(raw.sparkSession, sizes.first, lambda: write_csv(saved, folder))
-    report = {
-        "fill_values": dict(run.model.fills),
-        "rows_before": rows_before,
-        "duplicates_before": rows_before - rows_after,
-        "rows_after": rows_after,
-        # The rows are the keys of a grouping, so no two are equal.
-        "duplicates_after": 0,
-        "n_cols": len(saved.columns),
-    }
-    logger.info("cleaned into %s: %s", folder, report)
-    return table, report
+    typed = materialize(stages.typed(raw, spec).select(*cols((id_column, *by, *spec.columns))), "typed")
+    errors = write_table(units.unit_errors(typed, spec, by), f"{folder}/unit_errors")
+    masked = stages.masked(units.rescale(typed, errors, spec, by, "n_rescaled"), spec.only(spec.measures))
+    origin = F.struct(col(id_column), "n_rescaled").alias("_origin")
+    run = Cleaning(materialize(masked.select(origin, *cols(spec.columns)), "masked"), spec, "_origin")
+    table, report = run.to_csv(f"{folder}/clean")
+    write_json(raw.sparkSession, f"{folder}/report.json", report)
+    return table.select("_origin.*", "*").select(*cols((id_column, *spec.columns, "n_rescaled")))
 
 
 def clean_with_quarantine(raw: DataFrame, spec: CleaningSpec, id_column: str, folder: str) -> DataFrame:

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.frames import col, cols, literal_frame, number_cells, range_table, union_all
-from tablewash.operators.stages import cell_states, typed
+from tablewash.frames import col, cols, literal_frame, text_cells, union_all
+from tablewash.functions.scalar import normalized, null_tokens
 from tablewash.profiling.missing import row_defects
 from tablewash.sources.scratch import materialize
 from tablewash.spec import CleaningSpec
 
 UNKNOWN_DISTRICT = "unknown"
-# The factors between metric units, from the smallest change to the greatest.
-UNIT_FACTORS = (0.1, 10.0, 0.01, 100.0, 0.001, 1000.0)
 
 _COUNTS = ("n_forms", "n_complete", "n_missing", "n_out_of_range")
 
@@ -60,11 +56,13 @@ def unasked_questions(
     """The declared columns that a group practically never answers, although the other groups do.
 
     Such gaps are not random, and imputing them invents a whole group's answers. A pair is listed if at
-    most ``max_answered`` of its rows hold a valid value, and the ``chance`` of so few, at the rate of
-    all other groups, is below ``max_chance``. The chance is Chernoff's upper bound for a binomial count.
+    most ``max_answered`` of its rows hold an answer, and the ``chance`` of so few, at the rate of all
+    other groups, is below ``max_chance``. The chance is Chernoff's upper bound for a binomial count.
+    Any cell that is neither absent nor a sentinel is an answer, even an impossible or unreadable one.
     """
-    states = cell_states(raw, spec, [by]).groupBy(col(by), "column_name")
-    counts = states.agg(F.count("*").alias("n_forms"), F.count_if("is_valid").alias("n_answered"))
+    answer = null_tokens(normalized(null_tokens(F.col("value"), spec.reader_tokens)), spec.sentinels)
+    groups = text_cells(raw, spec.columns, [by]).groupBy(col(by), "column_name")
+    counts = groups.agg(F.count("*").alias("n_forms"), F.count(answer).alias("n_answered"))
     counts = materialize(counts, "answer-counts")
     totals = counts.groupBy("column_name").agg(F.sum("n_forms").alias("forms"), F.sum("n_answered").alias("answered"))
 
@@ -77,26 +75,3 @@ def unasked_questions(
     return rare.where(chance < max_chance).select(
         *cols(counts.columns), elsewhere.alias("share_elsewhere"), chance.alias("chance")
     )
-
-
-def unit_errors(
-    raw: DataFrame, spec: CleaningSpec, by: Sequence[str], min_share: float = 0.5, min_cells: int = 3
-) -> DataFrame:
-    """The groups that report a measure in the wrong unit, such as heights in centimetres.
-
-    Masking throws such values away, though one ``factor`` would rescue them. A row names the power of
-    ten that brings the most impossible values into range (``n_rescued``), the smallest change winning
-    a tie. It is listed if those are at least ``min_cells`` and ``min_share`` of the ``n_numbers`` sent.
-    """
-    ranges = range_table(raw.sparkSession, spec.ranges)
-    numbers = number_cells(typed(raw, spec), list(spec.ranges), by).join(F.broadcast(ranges), "column_name")
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-
-    def rescue(place: int, factor: float) -> Column:
-        n_rescued = F.count_if(~value.between(low, high) & (value * factor).between(low, high))
-        return F.struct(n_rescued.alias("n_rescued"), F.lit(-place).alias("preference"), F.lit(factor).alias("factor"))
-
-    best = F.greatest(*(rescue(place, factor) for place, factor in enumerate(UNIT_FACTORS)))
-    groups = numbers.groupBy(*cols(by), "column_name").agg(F.count(value).alias("n_numbers"), best.alias("best"))
-    found = groups.select(*cols(by), "column_name", "best.factor", "n_numbers", "best.n_rescued")
-    return found.where(F.col("n_rescued") >= F.greatest(F.lit(min_cells), min_share * F.col("n_numbers")))
