@@ -23,13 +23,14 @@ from tablewash.operators.impute import fill_missing, imputation_report, impute_b
 from tablewash.operators.quantiles import medians
 from tablewash.plans.audit import stage_samples
 from tablewash.plans.cleaning import Cleaning, CleaningModel, clean, clean_to_csv
-from tablewash.plans.folders import clean_folder
+from tablewash.plans.folders import clean_file, clean_folder
 from tablewash.profiling.describe import describe_binary, describe_categorical, describe_numeric, describe_table
 from tablewash.profiling.inference import suggest_spec
 from tablewash.profiling.overview import column_info, distinct_values, head, null_counts, sample_values, shape
 from tablewash.sources.csv import read_csv, write_csv
+from tablewash.sources.deliveries import read_deliveries
 from tablewash.sources.files import file_manifest
-from tablewash.sources.scratch import release_scratch
+from tablewash.sources.scratch import frees_scratch, release_scratch
 from tablewash.sources.versions import VersionStore, table_fingerprint
 from tablewash.spec import CleaningSpec
 
@@ -40,6 +41,7 @@ __all__ = [
     "VersionStore",
     "as_categorical",
     "clean",
+    "clean_file",
     "clean_folder",
     "clean_to_csv",
     "column_info",
@@ -56,6 +58,7 @@ __all__ = [
     "file_manifest",
     "fill_missing",
     "flag_duplicates",
+    "frees_scratch",
     "head",
     "imputation_report",
     "impute_binary",
@@ -71,6 +74,7 @@ __all__ = [
     "null_sentinels",
     "parse_numbers",
     "read_csv",
+    "read_deliveries",
     "release_scratch",
     "sample_values",
     "select_role",

@@ -1,15 +1,16 @@
-"""The command line: list the jobs, run one, or clean a folder of CSV files by a declaration."""
+"""The command line: list the jobs, run one, or clean CSV files by a declaration."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from tablewash.jobs.catalog import all_jobs
 from tablewash.jobs.inputs import SURVEY
-from tablewash.plans.folders import clean_folder
+from tablewash.plans.folders import clean_file, clean_folder
 from tablewash.session import build_session
 from tablewash.sources.filesystem import read_json
 from tablewash.sources.tables import write_table
@@ -30,11 +31,23 @@ def _run_job(arguments: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
-def _clean_folder(arguments: argparse.Namespace) -> None:
+def _clean(arguments: argparse.Namespace, job: Callable) -> dict:
     spark = build_session(arguments.master)
     spec = CleaningSpec(**read_json(spark, arguments.spec)) if arguments.spec else SURVEY
-    clean_folder(spark, arguments.input_folder, arguments.output_folder, spec)
-    print(json.dumps(read_json(spark, f"{arguments.output_folder}/report.json"), indent=2, ensure_ascii=False))
+    try:
+        job(spark, arguments.input, arguments.output_folder, spec)
+    except ValueError as refusal:
+        raise SystemExit(f"tablewash: {refusal}") from refusal
+    report = read_json(spark, f"{arguments.output_folder}/report.json")
+    print(json.dumps(report, indent=2, ensure_ascii=False))
+    return report
+
+
+def _clean_folder(arguments: argparse.Namespace) -> None:
+    report = _clean(arguments, partial(clean_folder, any_case=arguments.any_case))
+    if 0 < report["files"] == report["files_rejected"]:
+        hint = "" if arguments.any_case else "; --any-case accepts headers in another case"
+        raise SystemExit(f"tablewash: every file was rejected, see {arguments.output_folder}/quarantine{hint}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,11 +64,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("--output", help="folder for the job's outputs and for its whole result, as 'result'")
     run.set_defaults(command=_run_job)
 
-    clean = commands.add_parser("clean", help="clean a folder of CSV files")
-    clean.add_argument("input_folder")
-    clean.add_argument("output_folder")
-    clean.add_argument("--spec", help="JSON file with the fields of a CleaningSpec; by default the diet survey's")
-    clean.set_defaults(command=_clean_folder)
+    folder = commands.add_parser("clean", help="clean a folder of CSV files")
+    folder.add_argument("--any-case", action="store_true", help="match the names in headers whatever their case")
+    folder.set_defaults(command=_clean_folder)
+    file = commands.add_parser("clean-file", help="clean one CSV file, keeping its order and its header's spelling")
+    file.set_defaults(command=partial(_clean, job=clean_file))
+    for clean in (folder, file):
+        clean.add_argument("input")
+        clean.add_argument("output_folder")
+        clean.add_argument("--spec", help="JSON file with the fields of a CleaningSpec; by default the diet survey's")
 
     arguments = parser.parse_args(argv)
     arguments.command(arguments)

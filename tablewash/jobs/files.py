@@ -15,7 +15,7 @@ from tablewash.plans.cleaning import CleaningModel
 from tablewash.plans.folders import clean_folder
 from tablewash.sources import deliveries, files, pointers
 from tablewash.sources.csv import read_written_csv, write_csv
-from tablewash.sources.scratch import materialize, scratch_path
+from tablewash.sources.scratch import frees_scratch, materialize, scratch_path
 from tablewash.sources.tables import read_table, write_table
 
 # Results are reproduced from the version records committed before this day.
@@ -53,6 +53,7 @@ def _by_file_id(laid_out: DataFrame) -> DataFrame:
     return laid_out.withColumn("path", file_id).withColumnRenamed("path", "file_id")
 
 
+@frees_scratch
 def read_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read a folder of deliveries into one table of text, and write what is rejected to ``quarantine``."""
     parsed = _by_file_id(deliveries.read_deliveries(spark, _lay_out(spark, data_dir), FORM_COLUMNS))
@@ -61,11 +62,13 @@ def read_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return deliveries.accepted_records(parsed, ["file_id", "record_no"])
 
 
+@frees_scratch
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivery's header and record widths, and say how much of it can be loaded."""
     return deliveries.validation_report(_parse_deliveries(spark, data_dir), ["file_id"])
 
 
+@frees_scratch
 def write_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw survey as CSV to ``survey`` without losing anything, and return the files read back."""
     forms = read_forms(spark, data_dir, ROW_ID, *FORM_COLUMNS)
@@ -74,11 +77,13 @@ def write_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_written_csv(spark, folder, forms.schema)
 
 
+@frees_scratch
 def clean_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean a folder of deliveries into a folder of CSV, with a quarantine, file records and a report."""
     return clean_folder(spark, _lay_out(spark, data_dir), output_folder(spark, output_dir, "clean_csv_folder"), SURVEY)
 
 
+@frees_scratch
 def clean_with_stored_fills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit fill values on the survey, save them to ``cleaning.json``, and clean the deliveries from that file."""
     path = f"{output_folder(spark, output_dir, 'clean_with_stored_fills')}/cleaning.json"
@@ -87,6 +92,7 @@ def clean_with_stored_fills(spark: SparkSession, data_dir: str, output_dir: str
     return CleaningModel.load(spark, path).apply(records.drop(*SURVEY.drop))
 
 
+@frees_scratch
 def file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure every delivered file on disk, point out identical ones, and write the table ``manifest``."""
     measured = _by_file_id(files.file_manifest(spark, _lay_out(spark, data_dir)))
@@ -99,11 +105,13 @@ def file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return write_table(manifest, f"{output_folder(spark, output_dir, 'file_manifest')}/manifest")
 
 
+@frees_scratch
 def verify_version_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the current files against their version records, to find changed, missing and untracked ones."""
     return pointers.verify_pointers(read_table(spark, data_dir, "version_pointers"), _delivered(spark, data_dir))
 
 
+@frees_scratch
 def restore_pinned_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild in ``files`` the input folder of an earlier day. The table ``index`` says where each file went."""
     pinned = read_table(spark, data_dir, "version_pointers").where(before("committed_at", PINNED_BEFORE))

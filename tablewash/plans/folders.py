@@ -7,41 +7,72 @@ from pyspark.sql import functions as F
 
 from tablewash.parallel import concurrently
 from tablewash.plans.cleaning import clean_to_csv
-from tablewash.sources.csv import read_written_csv
+from tablewash.sources.csv import read_csv, read_written_csv, read_written_in_order
 from tablewash.sources.deliveries import accepted_records, read_deliveries, rejected_records
 from tablewash.sources.files import file_manifest
 from tablewash.sources.filesystem import qualified, write_json
+from tablewash.sources.scratch import frees_scratch
 from tablewash.sources.tables import write_table
 from tablewash.spec import CleaningSpec
 
 
-def clean_folder(spark: SparkSession, input_folder: str, output_folder: str, spec: CleaningSpec) -> DataFrame:
+def _check_apart(spark: SparkSession, source: str, output_folder: str) -> None:
+    if f"{qualified(spark, output_folder)}/".startswith(f"{qualified(spark, source)}/"):
+        raise ValueError("the output folder must lie outside the input folder")
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output_folder)}/clean/"):
+        raise ValueError("the output would replace the input")
+
+
+@frees_scratch
+def clean_file(spark: SparkSession, input_file: str, output_folder: str, spec: CleaningSpec) -> DataFrame:
+    """Clean one ordinary CSV file of any size, and keep its records in their order and its header as it is spelled.
+
+    The header must name every column of the declaration, in any case; otherwise nothing is written. The
+    output folder gets the CSV ``clean`` and ``report.json``, in place of those of an earlier run. Returns
+    the written records read back, each with its ``position``.
+    """
+    _check_apart(spark, input_file, output_folder)
+    raw = read_csv(spark, input_file, spec.reader_tokens, order_as="_order")
+    table, report = clean_to_csv(raw, spec.spelled_like(raw.columns), f"{output_folder}/clean", "_order", keep_order=True)
+    write_json(spark, f"{output_folder}/report.json", report)
+    return read_written_in_order(spark, f"{output_folder}/clean", table.drop("_order").schema, "position")
+
+
+@frees_scratch
+def clean_folder(
+    spark: SparkSession, input_folder: str, output_folder: str, spec: CleaningSpec, any_case: bool = False
+) -> DataFrame:
     """Clean all CSV files below a folder as one table, and return the written result read back.
 
-    A file's header must name every column of the declaration, in any order. The output folder gets:
+    A file's header must name every column of the declaration, in any order, and if asked in ``any_case``.
+    The output folder gets:
 
     * ``clean``: the clean rows as CSV;
     * ``quarantine``: the rejected files and records, with their reasons;
     * ``input_files`` and ``output_files``: the path, size and MD5 of what was read and written;
-    * ``report.json``: fill values and row counts, marked complete only when all else is written.
+    * ``report.json``: fill values and the counts of rows and files, marked complete only when all else is written.
 
     Each part replaces that of an earlier run, so a stopped run is mended by running again.
     """
-    if f"{qualified(spark, output_folder)}/".startswith(f"{qualified(spark, input_folder)}/"):
-        raise ValueError("the output folder must lie outside the input folder")
-    if f"{qualified(spark, input_folder)}/".startswith(f"{qualified(spark, output_folder)}/clean/"):
-        raise ValueError("the output would replace the input folder")
+    _check_apart(spark, input_folder, output_folder)
     report_path, clean_path = f"{output_folder}/report.json", f"{output_folder}/clean"
-    parsed = read_deliveries(spark, input_folder, (*spec.columns, *spec.drop), spec.reader_tokens)
+    parsed = read_deliveries(spark, input_folder, (*spec.columns, *spec.drop), spec.reader_tokens, any_case)
     write_json(spark, report_path, {"is_complete": False})
 
-    inputs = parsed.where(F.col("record_no") == 0).select("path", "size", "md5", F.lit("md5").alias("hash"))
-    (table, report), *_ = concurrently(
+    is_file, is_rejected = F.col("record_no") == 0, F.col("reason").isNotNull()
+    inputs = parsed.where(is_file).select("path", "size", "md5", F.lit("md5").alias("hash"))
+    verdicts = parsed.agg(
+        F.count_if(is_file).alias("files"),
+        F.count_if(is_file & is_rejected).alias("files_rejected"),
+        F.count_if(~is_file & is_rejected).alias("records_rejected"),
+    )
+    (table, report), counts, *_ = concurrently(
         spark,
         lambda: clean_to_csv(accepted_records(parsed), spec, clean_path),
+        verdicts.first,
         lambda: write_table(rejected_records(parsed, ["path"]), f"{output_folder}/quarantine"),
         lambda: write_table(inputs, f"{output_folder}/input_files"),
     )
     write_table(file_manifest(spark, clean_path), f"{output_folder}/output_files")
-    write_json(spark, report_path, {"is_complete": True, **report})
+    write_json(spark, report_path, {"is_complete": True, **counts.asDict(), **report})
     return read_written_csv(spark, clean_path, table.schema)

@@ -1,4 +1,4 @@
-"""CSV tables with one layout for all their files, through Spark's own reader and writer.
+"""CSV tables with one layout for all their files.
 
 Every column is read as text; a ``CleaningSpec`` assigns the types. For folders in which each file
 brings its own header, see ``tablewash.sources.deliveries``.
@@ -6,19 +6,27 @@ brings its own header, see ``tablewash.sources.deliveries``.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tablewash.frames import cols
 from tablewash.functions.scalar import to_text
 from tablewash.functions.tokens import READER_TOKENS
 from tablewash.operators.columns import null_na_tokens, transform_columns
-from tablewash.sources.filesystem import literal_glob
+from tablewash.operators.lookup import lookup_join
+from tablewash.sources import deliveries
+from tablewash.sources.files import Listing, is_hidden, list_files
+from tablewash.sources.filesystem import exists, literal_glob
+from tablewash.sources.scratch import frees_scratch, materialize
 from tablewash.sources.tables import check_replaceable
 
+logger = logging.getLogger(__name__)
+
 # Files with quoted line breaks cannot be split when read, so written files are kept to a task's size.
 ROWS_PER_FILE = 2_000_000
 
@@ -28,25 +36,58 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _READ_DIALECT = _DIALECT | {"charToEscapeQuoteEscaping": '"'}
 
 
+@frees_scratch
 def read_csv(
     spark: SparkSession,
     path: str,
     tokens: Collection[str] = READER_TOKENS,
     order_as: str | None = None,
+    pad_short: bool = True,
     **options: str | bool,
 ) -> DataFrame:
-    """Read CSV with a header as text columns, with the ``tokens`` null.
+    """Read a CSV file or folder as the text columns that its header names, with the ``tokens`` null.
+
+    Fields may hold line breaks, and a large file is split over many tasks all the same. A short record
+    is completed with nulls, unless ``pad_short`` is off. A long record, or a file with other columns,
+    fails the read. ``order_as`` adds a unique column that sorts like the files' names and records.
 
-    A record of the wrong width, or a file with another header, fails the read instead of being cut or
-    shifted. ``options`` go to Spark's reader; pass ``multiLine=True`` if fields hold line breaks.
-    ``order_as`` adds a unique column that sorts like the files' names and lines.
+    With ``options`` for another dialect, or a pattern as the path, Spark's own reader is used. It reads
+    each file in one task, and fails on short records too.
     """
-    strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+    if options or not exists(spark, path):
+        return null_na_tokens(_read_dialect(spark, path, order_as, options), tokens)
+    listing = list_files(spark, path)
+    columns = _first_header(listing)
+    parsed = deliveries.parse_files(listing, columns, tokens)
+
+    reason = (
+        F.when(F.col("width") != len(columns), deliveries.BAD_HEADER)
+        .when(F.lit(not pad_short) & (F.col("surplus_fields") < 0), "too_few_fields")
+        .otherwise(F.col("reason"))
+    )
+    faults = parsed.where(reason != deliveries.EMPTY).groupBy(reason)
+    for fault, n, first in faults.agg(F.count("*"), F.min(F.struct("path", "record_no"))).collect():
+        if fault != deliveries.HIDDEN_NAME:
+            raise ValueError(f"{fault} in {n} records of {path}, first in record {first.record_no} of {first.path}")
+        logger.warning("skipped %d files with hidden names in %s, such as %s", n, path, first.path)
+    order = [F.struct("path", "record_no").alias(order_as)] if order_as else []
+    return parsed.where("record_no > 0").select("cells.*", *order)
+
+
+def _first_header(listing: Listing) -> list[str]:
+    """The names in the first record of the first file that has any bytes."""
+    reader = listing.files.sparkSession.read.options(**_READ_DIALECT | {"header": False, "multiLine": True})
+    [name] = listing.files.where(~is_hidden() & (F.col("size") > 0)).agg(F.min("path")).first()
+    if not name or not (header := reader.csv(literal_glob(f"{listing.root}/{name}")).first()):
+        raise ValueError(f"no CSV header was found in {listing.root}")
+    return [field or "" for field in header]
+
+
+def _read_dialect(spark: SparkSession, path: str, order_as: str | None, options: dict[str, str | bool]) -> DataFrame:
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False, "multiLine": True}
     table = spark.read.options(**(_READ_DIALECT | strict | options)).csv(path)
-    if order_as:
-        within_split = F.monotonically_increasing_id().alias("row")
-        table = table.withColumn(order_as, F.struct("_metadata.file_path", "_metadata.file_block_start", within_split))
-    return null_na_tokens(table, tokens)
+    order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return table.withColumn(order_as, order) if order_as else table
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -69,3 +110,13 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> Da
         # the default, the empty text would be lost; a fresh random token equals no cell.
         exact["nullValue"] = uuid.uuid4().hex
     return spark.read.schema(schema).options(**_READ_DIALECT, **exact).csv(literal_glob(folder))
+
+
+def read_written_in_order(spark: SparkSession, folder: str, schema: StructType, position_as: str) -> DataFrame:
+    """``read_written_csv``, with each record's position: from 1, and running on through the files by their names."""
+    # A task reads a file from start to end, so the ids of its records are consecutive.
+    origin = {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
+    rows = materialize(read_written_csv(spark, folder, schema).withColumns(origin), "written-records")
+    files = rows.groupBy("_file").agg(F.max("_id").alias("_last"), F.count("*").alias("_n"))
+    shifts = files.select("_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_last")).alias("_shift"))
+    return lookup_join(rows, shifts, ["_file"]).select(F.expr("_id + _shift").alias(position_as), *cols(schema.names))

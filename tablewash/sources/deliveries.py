@@ -5,7 +5,9 @@ one. Here the files are rows, cut into records and fields by built-in expression
 keeps its origin and gets a verdict.
 
 The dialect: UTF-8 with an optional byte order mark; commas; LF or CRLF; blank lines skipped; quoted
-fields that may hold commas, line breaks and doubled quotes.
+fields that may hold commas, line breaks and doubled quotes. A quote that is never closed is plain text,
+a CR at the very end of a file ends its line, and a compressed file is unpacked. None of this depends on
+the size of a file.
 """
 
 from __future__ import annotations
@@ -15,18 +17,18 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import cols, union_all
+from tablewash.frames import cols
 from tablewash.functions.scalar import null_tokens
 from tablewash.functions.tokens import READER_TOKENS
 from tablewash.operators.lookup import lookup_join
-from tablewash.parallel import concurrently
-from tablewash.sources.files import content_digest, measure_other_files, read_large_files, read_small_files
+from tablewash.sources.files import Listing, is_hidden, is_read_by_lines, list_files, read_files, read_lines
 from tablewash.sources.large_files import split_records
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import frees_scratch, materialize
 
 OK = "ok"
 EMPTY = "empty"
 BAD_HEADER = "bad_header"
+HIDDEN_NAME = "hidden_name"
 TOO_MANY_FIELDS = "too_many_fields"
 
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long a field is.
@@ -37,7 +39,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 def _records(text: Column) -> Column:
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(F.concat(body, F.lit("\n")), F.lit(_RECORD), 0)
 
 
 def _unquoted(field: Column) -> Column:
@@ -50,52 +52,67 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
 
 
-def parse_deliveries(files: DataFrame, columns: Sequence[str], tokens: Collection[str] = READER_TOKENS) -> DataFrame:
+def parse_deliveries(
+    files: DataFrame, columns: Sequence[str], tokens: Collection[str] = READER_TOKENS, any_case: bool = False
+) -> DataFrame:
     """Cut the ``content`` of each file into records, and pick out the expected ``columns`` by name.
 
-    The files' other columns pass through. Each file gives one row with ``record_no`` 0 for its header,
-    even if it has none, and one row for each record after it, with:
+    Names match exactly, or in ``any_case``. The files' other columns pass through. Each file gives one row
+    with ``record_no`` 0 for its header, even if it has none, and one row for each record after it, with:
 
     * ``status``: the file's; 'empty', 'bad_header' unless it names each column exactly once, or 'ok';
-    * ``surplus_fields``: the record's fields minus the header's;
+    * ``width`` and ``surplus_fields``: the header's fields, and how many more the record has;
     * ``reason`` and ``record``: why the row is rejected, and its text; both null if it is not;
     * ``cells``: a struct of the expected columns as text; ``tokens`` and what a short record lacks are null.
     """
     origin = [name for name in files.columns if name != "content"]
     split = files.select(*cols(origin), _records(F.col("content").cast("string")).alias("records"))
-    headed = split.withColumn("header", _fields(F.get("records", 0))).withColumns(_layout(columns)).drop("header")
+    headed = split.withColumn("header", _fields(F.get("records", 0))).withColumns(_layout(columns, any_case))
+    headed = headed.drop("header")
     records = headed.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
     return _assess(records, origin, columns, tokens)
 
 
+@frees_scratch
 def read_deliveries(
-    spark: SparkSession, folder: str, columns: Sequence[str], tokens: Collection[str] = READER_TOKENS
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    tokens: Collection[str] = READER_TOKENS,
+    any_case: bool = False,
 ) -> DataFrame:
-    """``parse_deliveries`` of every file below a folder, stored, with each file's ``path``, ``size`` and ``md5``.
+    """``parse_files`` of a file, or of all files below a folder."""
+    return parse_files(list_files(spark, path), columns, tokens, any_case)
+
 
-    A small file is parsed by the task that reads it. A large one is shared out over many tasks.
+@frees_scratch
+def parse_files(listing: Listing, columns: Sequence[str], tokens: Collection[str], any_case: bool = False) -> DataFrame:
+    """``parse_deliveries`` of every listed file, stored, with each file's ``path``, ``size`` and ``md5``.
+
+    A small file is parsed by the task that reads it, and a large one is shared out over many tasks. A
+    file with a hidden name is not parsed, but rejected as 'hidden_name'.
     """
-    small = read_small_files(spark, folder).select("*", *content_digest(F.col("content")))
-    parsed, others = concurrently(
-        spark,
-        lambda: materialize(parse_deliveries(small, columns, tokens), "parsed-files"),
-        lambda: materialize(measure_other_files(spark, folder), "other-files"),
-    )
-    blank = others
-    if not others.where("size > 0").isEmpty():
-        records = materialize(split_records(read_large_files(spark, folder)), "records")
-        headers = others.join(records.where("record_no = 0"), "path").withColumn("header", _fields(F.col("record")))
-        layouts = headers.withColumns(_layout(columns)).drop("record_no", "record", "header")
-        large = _assess(lookup_join(records, layouts, ["path"], "inner"), others.columns, columns, tokens)
-        parsed = parsed.unionByName(materialize(large, "parsed-large-files"))
-        blank = others.join(headers.select("path"), "path", "left_anti")
-    verdict = {"record_no": F.lit(0), "status": F.lit(EMPTY), "reason": F.lit(EMPTY)}
-    return union_all([parsed, blank.withColumns(verdict)])
-
-
-def _layout(columns: Sequence[str]) -> dict[str, Column]:
+    whole = parse_deliveries(read_files(listing, ~is_hidden() & ~is_read_by_lines()), columns, tokens, any_case)
+    hidden = {name: F.when(is_hidden(), HIDDEN_NAME).otherwise(F.col(name)) for name in ("status", "reason")}
+    parsed = materialize(whole.withColumns(hidden), "parsed-files")
+    if (lines := read_lines(listing)) is None:
+        return parsed
+
+    # So far each of the other files has the row of an empty one, which stays unless it has a header.
+    origin, unread = ["path", "size", "md5"], parsed.where(is_read_by_lines())
+    records = materialize(split_records(lines), "records")
+    headers = records.where("record_no = 0").select("path", _fields(F.col("record")).alias("header"))
+    layouts = unread.select(*origin).join(headers, "path").withColumns(_layout(columns, any_case)).drop("header")
+    assessed = _assess(lookup_join(records, layouts, ["path"], "inner"), origin, columns, tokens)
+    split = materialize(assessed.unionByName(unread.join(headers, "path", "left_anti")), "parsed-large-files")
+    return parsed.where(~is_read_by_lines()).unionByName(split)
+
+
+def _layout(columns: Sequence[str], any_case: bool) -> dict[str, Column]:
     """What a file's ``header`` says: its status, its width, and where each expected column lies."""
     header, expected = F.col("header"), F.lit(list(columns))
+    if any_case:
+        header, expected = (F.transform(names, lambda name: F.lower(name)) for names in (header, expected))
     named_once = F.forall(expected, lambda name: F.size(F.filter(header, lambda field: field == name)) == 1)
     return {
         "status": F.when(header.isNull(), EMPTY).when(named_once, OK).otherwise(BAD_HEADER),
@@ -114,6 +131,7 @@ def _assess(records: DataFrame, origin: Sequence[str], columns: Sequence[str], t
         *cols(origin),
         F.zeroifnull(record_no).cast("long").alias("record_no"),
         status,
+        "width",
         surplus.alias("surplus_fields"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("record")).alias("record"),

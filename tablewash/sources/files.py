@@ -1,102 +1,160 @@
 """Files as rows: listing, reading, measuring and writing them, in tasks.
 
-Spark reads the content. It skips empty files, cannot hold a file of 2 GiB, and has no sink for exact
-bytes under a chosen name, so for those the tasks use Arrow's file systems (local, HDFS, S3, GCS, Azure).
-The task functions are closures, so executors need not have this package installed.
-
-Paths are relative to the folder. Names that start with a dot or an underscore are hidden, as everywhere
-in Spark.
+Spark's readers skip empty files and hidden names without a word, cannot hold a file of 2 GiB, and have
+no sink for exact bytes under a chosen name. So the tasks use Arrow's file systems (local, HDFS, S3, GCS,
+Azure), and Spark reads only the files that have to be split or unpacked. The task functions are
+closures, so executors need not have this package installed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.sources.filesystem import literal_glob, make_folder, qualified
+from tablewash.frames import literal_frame, union_all
+from tablewash.sources.filesystem import file_status, is_folder, literal_glob, make_folder, qualified
+from tablewash.sources.scratch import materialize_measured
 
 # The largest file that a task holds in memory whole.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-# Spark counts 4 MB for opening a file, so a split holds at most 32 however small they are.
-SPLITS_PER_TASK = 8
+# A task gets files of about this many bytes in all, where opening one counts as so many.
+TASK_BYTES, OPENING_BYTES = 128 * 1024 * 1024, 128 * 1024
+# A task that has listed this many entries leaves the subfolders that it found to other tasks.
+ENTRIES_PER_TASK = 50_000
 # Limits, in bytes, that local disks and object stores both accept.
 MAX_NAME_BYTES = 255
 MAX_PATH_BYTES = 768
 
+# What writers leave beside their data: markers, checksums and unfinished output.
+_BOOKKEEPING = r"_SUCCESS|_temporary|_(?:started|committed)_\d+|\..+\.crc|\.draft-[0-9a-f]{32}"
+# The endings by which Spark's text reader unpacks a file.
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)$"
+_ENTRIES = "path string, size long"
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    scheme, location = qualified(spark, folder).split(":", 1)
-    prefix = {"file": "file://", "s3a": "s3:"}.get(scheme, f"{scheme}:")
-    return prefix + quote(location, safe="/:@")
 
+@dataclass(frozen=True)
+class Listing:
+    """The ``files`` below a ``root``, each with its relative ``path`` and ``size``, and the tasks to read them in."""
 
-def _scan(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
-    """Load everything below a folder, with each row's ``path``, ``size`` and ``block`` offset in its file."""
-    root = qualified(spark, folder).rstrip("/") + "/"
-    rows = reader.option("recursiveFileLookup", True).load(literal_glob(root))
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return rows.withColumns(
-        {
-            "path": F.substr(location, F.lit(len(root) + 1)),
-            "size": F.col("_metadata.file_size"),
-            "block": F.col("_metadata.file_block_start"),
-        }
-    )
+    root: str
+    files: DataFrame
+    n_tasks: int
 
 
-def read_small_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of each file below a folder that has from 1 to ``WHOLE_FILE_BYTES`` bytes."""
-    files = _scan(spark, spark.read.format("binaryFile"), folder).where(F.col("size") <= WHOLE_FILE_BYTES)
-    n_tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // SPLITS_PER_TASK)
-    return files.select("path", "content").coalesce(n_tasks)
+def is_hidden() -> Column:
+    """Whether a name in a ``path`` starts with a dot or an underscore, which Spark takes to mean "not data"."""
+    return F.col("path").rlike(r"(?:^|/)[._]")
 
 
-def read_large_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``line`` of the larger files, without its LF. ``path``, ``block`` and ``line_no`` give their order."""
-    lines = _scan(spark, spark.read.format("text").option("lineSep", "\n"), folder)
-    large = lines.where(F.col("size") > WHOLE_FILE_BYTES)
-    return large.select("path", "block", F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+def is_read_by_lines() -> Column:
+    """Whether a file that is not hidden is too large to read whole, or may turn out so when it is unpacked."""
+    size = F.col("size")
+    return ~is_hidden() & ((size > WHOLE_FILE_BYTES) | (size > 0) & F.col("path").rlike(_COMPRESSED))
 
 
-def content_digest(content: Column) -> list[Column]:
-    """The ``size`` in bytes and the ``md5`` in lower-case hex digits of a file's content."""
-    return [F.octet_length(content).cast("long").alias("size"), F.md5(content).alias("md5")]
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    scheme, location = qualified(spark, folder).split(":", 1)
+    prefix = {"file": "file://", "s3a": "s3:"}.get(scheme, f"{scheme}:")
+    return prefix + quote(location, safe="/:@")
 
 
-def measure_other_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``size`` and ``md5`` of the files that ``read_small_files`` leaves out: empty and large ones.
+def list_files(spark: SparkSession, path: str) -> Listing:
+    """Every file below a folder but the bookkeeping of writers, or else the one file that the path names.
 
-    Tasks share out the folder's entries, and hash a large file as a stream.
+    Each folder is listed once, by one task.
+    """
+    root, cores = qualified(spark, path), spark.sparkContext.defaultParallelism
+    if not is_folder(spark, path):
+        root, _, name = root.rpartition("/")
+        return Listing(root, literal_frame(spark, [(name, file_status(spark, path)["size"])], _ENTRIES), 1)
+    uri, budget, bookkeeping = _arrow_uri(spark, root), ENTRIES_PER_TASK, re.compile(_BOOKKEEPING)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """List the given folders, and those below them while the budget lasts. The rest come out with no size."""
+        fs, top = arrow_fs.FileSystem.from_uri(uri)
+        folders = deque(folder for batch in batches for folder in batch["path"].to_pylist())
+        n_given, n_listed = len(folders), 0
+        while n_given > 0 or (folders and n_listed < budget):
+            entries = fs.get_file_info(arrow_fs.FileSelector(f"{top}/{folders.popleft()}"))
+            n_given, n_listed = n_given - 1, n_listed + len(entries)
+            found = {e.path[len(top) :].lstrip("/"): e for e in entries if not bookkeeping.fullmatch(e.base_name)}
+            folders.extend(name for name, entry in found.items() if entry.type == arrow_fs.FileType.Directory)
+            if sizes := {name: entry.size for name, entry in found.items() if entry.is_file}:
+                yield pa.record_batch({"path": list(sizes), "size": list(sizes.values())})
+        if folders:
+            yield pa.record_batch({"path": list(folders), "size": pa.nulls(len(folders), pa.int64())})
+
+    levels, work, folders = [], 0, literal_frame(spark, [("",)], "path string")
+    totals = {"n_files": F.count("size"), "work": F.zeroifnull(F.sum(F.col("size") + OPENING_BYTES))}
+    while folders is not None:
+        level, found = materialize_measured(folders.mapInArrow(walk, _ENTRIES), "listing", **totals)
+        levels.append(level.where("size IS NOT NULL"))
+        work += found["work"]
+        folders = level.where("size IS NULL").repartition(cores) if found["n_rows"] > found["n_files"] else None
+    return Listing(root, union_all(levels), max(cores, math.ceil(work / TASK_BYTES)))
+
+
+def read_files(listing: Listing, is_wanted: Column) -> DataFrame:
+    """The ``path``, ``size`` and ``md5`` of every listed file, and the ``content`` of those that are wanted.
+
+    The files are dealt out over the tasks one by one. One that is not wanted is hashed as a stream.
     """
-    uri, n_tasks, limit = _arrow_uri(spark, folder), spark.sparkContext.defaultParallelism, WHOLE_FILE_BYTES
+    uri, batch_bytes = _arrow_uri(listing.files.sparkSession, listing.root), TASK_BYTES // 8
+    schema = pa.schema({"path": pa.string(), "size": pa.int64(), "md5": pa.string(), "content": pa.binary()})
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = arrow_fs.FileSystem.from_uri(uri)
-        entries = sorted(fs.get_file_info(arrow_fs.FileSelector(root)), key=lambda entry: entry.path)
-        shares = [share for batch in batches for share in batch["id"].to_pylist()]
-        for entry in (entry for share in shares for entry in entries[share::n_tasks]):
-            below = [entry] if entry.is_file else fs.get_file_info(arrow_fs.FileSelector(entry.path, recursive=True))
-            for file in below:
-                path = file.path[len(root) :].lstrip("/")
-                if file.is_file and not 0 < file.size <= limit and all(name[0] not in "._" for name in path.split("/")):
-                    with fs.open_input_stream(file.path, compression=None) as stream:
-                        md5 = hashlib.file_digest(stream, "md5").hexdigest()
-                    yield pa.record_batch({"path": [path], "size": [file.size], "md5": [md5]})
+        held, n_bytes = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with fs.open_input_stream(f"{root}/{file['path']}", compression=None) as stream:
+                content = stream.read() if file["is_wanted"] else None
+                digest = hashlib.file_digest(stream, "md5") if content is None else hashlib.md5(content)
+            held.append(file | {"md5": digest.hexdigest(), "content": content})
+            if (n_bytes := n_bytes + len(content or b"")) >= batch_bytes:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+    dealt = listing.files.withColumn("is_wanted", is_wanted).repartition(listing.n_tasks)
+    return dealt.mapInArrow(read, "path string, size long, md5 string, content binary")
+
 
-    return spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(measure, "path string, size long, md5 string")
+def read_lines(listing: Listing) -> DataFrame | None:
+    """Each ``line`` of the files that are read by lines, if there are any, unpacked and without its LF.
+
+    ``path``, ``block`` and ``line_no`` give the order of the lines.
+    """
+    paths = [literal_glob(f"{listing.root}/{file.path}") for file in listing.files.where(is_read_by_lines()).collect()]
+    if not paths:
+        return None
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return listing.files.sparkSession.read.text(paths, lineSep="\n").select(
+        F.substr(location, F.lit(len(listing.root) + 2)).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
+def content_digest(content: Column) -> list[Column]:
+    """The ``size`` in bytes and the ``md5`` in lower-case hex digits of a file's content."""
+    return [F.octet_length(content).cast("long").alias("size"), F.md5(content).alias("md5")]
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below a folder, of any size: ``path``, ``size``, ``md5`` and the ``hash`` used."""
-    small = read_small_files(spark, folder).select("path", *content_digest(F.col("content")))
-    return small.unionByName(measure_other_files(spark, folder)).withColumn("hash", F.lit("md5"))
+    """One row per file below a folder, of any size and name: ``path``, ``size``, ``md5`` and the ``hash`` used."""
+    return read_files(list_files(spark, folder), F.lit(False)).drop("content").withColumn("hash", F.lit("md5"))
 
 
 def is_safe_path(path: Column) -> Column:

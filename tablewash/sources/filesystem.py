@@ -39,6 +39,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(location) and fs.getFileStatus(location).isDirectory()
 
 
+def file_status(spark: SparkSession, path: str) -> dict[str, int]:
+    """A file's ``size`` in bytes, and the time at which it was ``modified``."""
+    fs, location = _locate(spark, path)
+    status = fs.getFileStatus(location)
+    return {"size": status.getLen(), "modified": status.getModificationTime()}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     fs, location = _locate(spark, path)

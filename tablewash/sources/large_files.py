@@ -7,6 +7,9 @@ then numbered within their blocks.
 
 An effect has two parts. ``ends_quoted`` is the state, 1 or 0, after text that began outside quotes.
 ``resets`` says that text begun inside quotes ends in that same state, rather than in the other one.
+
+A quote that is never closed is plain text, as it is in a small file. It lies in the file's last line
+with an unpaired quote, and each line after that one is a record.
 """
 
 from __future__ import annotations
@@ -21,18 +24,20 @@ _ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """From ``read_large_files``, each ``record`` that is not blank, with its ``path`` and ``record_no`` from 0."""
+    """From ``read_lines``, each ``record`` that is not blank, with its ``path`` and ``record_no`` from 0."""
     line = F.col("line")
     from_outside, from_inside = (text.rlike(_ENDS_INSIDE_QUOTES) for text in (line, F.concat(F.lit('"'), line)))
     effects = {
         "ends_quoted": (line.contains('"') & from_outside).cast("int"),
         "resets": line.contains('"') & (from_outside == from_inside),
         "has_text": ~line.rlike(r"^[ \t]*+\r?\z"),
+        "has_unpaired": F.replace(line, F.lit('""'), F.lit("")).contains('"'),
     }
     in_block = Window.partitionBy("path", "block").orderBy("line_no")
-    marked = materialize(_with_earlier_effects(lines.withColumns(effects), in_block), "lines")
+    counted = lines.withColumns(effects).withColumn("n_texts", F.count_if("has_text").over(in_block))
+    marked = materialize(_with_earlier_effects(counted, in_block), "lines")
 
-    is_continued = _state(F.col("opens_quoted")) == 1
+    is_continued = (_state(F.col("opens_quoted")) == 1) & F.expr("stray_line IS NULL OR line_no <= stray_line")
     starts_record = F.col("has_text") & ~is_continued
     record_no = F.col("records_before") + F.count_if(starts_record).over(in_block) - 1
     numbered = marked.join(_block_openings(marked), ["path", "block"]).withColumn("record_no", record_no)
@@ -64,19 +69,28 @@ def _state(opens_quoted: Column) -> Column:
 
 
 def _block_openings(marked: DataFrame) -> DataFrame:
-    """Per block: whether it ``opens_quoted``, and the number of ``records_before`` it."""
+    """Per block: whether it ``opens_quoted``, the number of ``records_before`` it, and its ``stray_line``.
+
+    That is the line of a quote that never closes, -1 if it lies in an earlier block, and otherwise null.
+    """
     state_after = F.expr("if(resets, ends_quoted, (was_quoted + ends_quoted) % 2)")
     blocks = marked.groupBy("path", "block").agg(
         F.max_by(state_after, "line_no").alias("ends_quoted"),
         F.some("resets").alias("resets"),
         # The records that start in the block if it opens outside quotes, and if it opens inside.
         F.array(*(F.count_if(F.col("has_text") & (_state(F.lit(state)) == 0)) for state in (0, 1))).alias("starts"),
+        F.expr("max(line_no) FILTER (WHERE has_unpaired) AS last_unpaired"),
+        F.expr("max(n_texts) - zeroifnull(max(n_texts) FILTER (WHERE has_unpaired)) AS n_texts_after"),
     )
     in_file = Window.partitionBy("path").orderBy("block")
-    starts = F.col("starts")[F.col("was_quoted")]
-    return _with_earlier_effects(blocks, in_file).select(
-        "path",
-        "block",
-        F.col("was_quoted").alias("opens_quoted"),
-        (F.sum(starts).over(in_file) - starts).alias("records_before"),
+    from_end = Window.partitionBy("path").orderBy(F.desc("block"))
+    n_later_unpaired = F.count("last_unpaired").over(from_end.rowsBetween(Window.unboundedPreceding, -1))
+    has_stray = (F.first(state_after).over(from_end) == 1) & (n_later_unpaired == 0)
+    stray_line = F.when(has_stray, F.coalesce("last_unpaired", F.lit(-1)))
+    starts = F.expr("starts[was_quoted] + if(stray_line IS NULL, 0, n_texts_after)")
+    return (
+        _with_earlier_effects(blocks, in_file)
+        .withColumn("stray_line", stray_line)
+        .withColumn("records_before", F.sum(starts).over(in_file) - starts)
+        .select("path", "block", F.col("was_quoted").alias("opens_quoted"), "records_before", "stray_line")
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tablewash.frames import first_per_group
 from tablewash.operators.lookup import lookup_join
-from tablewash.parallel import concurrently
 from tablewash.sources.files import content_digest, is_safe_path, write_files
 from tablewash.sources.filesystem import count_entries
 from tablewash.sources.scratch import materialize
@@ -65,14 +64,13 @@ def restore_files(pointers: DataFrame, deliveries: DataFrame, folder: str) -> Da
     by_digest = measured.groupBy(F.col("md5").alias("claimed_md5")).agg(
         F.min("file_id").alias("file_id"), F.min_by("size", "file_id").alias("size")
     )
-    claims, by_digest = concurrently(
-        spark, lambda: materialize(current_claims(pointers), "claims"), lambda: materialize(by_digest, "digests")
-    )
+    claims = materialize(current_claims(pointers), "claims")
     matched = lookup_join(claims, by_digest, ["claimed_md5"]).select("path", "pointer_id", "file_id", "size")
     plan = materialize(_with_storage_path(matched), "restore-plan")
 
     wanted = plan.where(F.col("file_id").isNotNull()).select("file_id", F.col("stored_as").alias("path"))
-    write_files(lookup_join(wanted, deliveries.select("file_id", "content"), ["file_id"], "inner"), folder)
+    contents = lookup_join(deliveries.select("file_id", "content"), wanted.select("file_id"), ["file_id"], "left_semi")
+    write_files(lookup_join(wanted, contents, ["file_id"], "inner"), folder)
     return plan
 
 

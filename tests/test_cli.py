@@ -32,3 +32,16 @@ def test_a_folder_is_cleaned_by_a_declaration_in_json(tmp_path, capsys):
     cli.main(["clean", str(tmp_path / "raw"), str(tmp_path / "out"), "--spec", str(tmp_path / "spec.json")])
     report = json.loads(capsys.readouterr().out)
     assert (report["fill_values"], report["rows_before"], report["rows_after"]) == ({"x": 1.0, "ok": 1}, 2, 1)
+
+
+def test_headers_in_another_case_are_refused_aloud_or_accepted_on_request(tmp_path, capsys):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.csv").write_text("AGE\n2\n1\n")
+    (tmp_path / "spec.json").write_text(json.dumps({"measures": ["age"]}))
+    rest = [str(tmp_path / "out"), "--spec", str(tmp_path / "spec.json")]
+    with pytest.raises(SystemExit, match="every file was rejected"):
+        cli.main(["clean", str(tmp_path / "raw"), *rest])
+    for command in (["clean", "--any-case", str(tmp_path / "raw")], ["clean-file", str(tmp_path / "raw" / "a.csv")]):
+        capsys.readouterr()
+        cli.main([*command, *rest])
+        assert json.loads(capsys.readouterr().out)["rows_after"] == 2

@@ -39,16 +39,34 @@ def test_writing_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "precious.csv").read_text() == "keep me"
 
 
-def test_reading_keeps_padding_and_nulls_the_tokens(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('a,b\n" x ","q""r"\n\nNA, NA \n"two\nlines",c:\\\n')
-    expected = [(" x ", 'q"r'), (None, " NA "), ("two\nlines", "c:\\")]
-    assert_rows(read_csv(spark, str(tmp_path), multiLine=True), expected)
+@pytest.mark.parametrize("options", [{}, {"sep": ","}])
+def test_reading_keeps_padding_and_line_breaks_and_nulls_the_tokens(spark, tmp_path, options):
+    (tmp_path / "a.csv").write_text('a,b\n" x ","q""r"\n\nNA, NA \n"two\nlines",c:\\\n1,"x\ny,z"')
+    expected = [(" x ", 'q"r'), (None, " NA "), ("two\nlines", "c:\\"), ("1", "x\ny,z")]
+    assert_rows(read_csv(spark, str(tmp_path), **options), expected)
 
 
-def test_a_record_with_a_surplus_field_fails_even_if_it_is_not_selected(spark, tmp_path):
+@pytest.mark.parametrize(("options", "message"), [({}, "too_many_fields.*record 2 of a.csv"), ({"sep": ","}, "MALFORMED")])
+def test_a_record_with_a_surplus_field_fails_even_if_it_is_not_selected(spark, tmp_path, options, message):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n1,2,3\n")
-    with pytest.raises(Exception, match="MALFORMED"):
-        read_csv(spark, str(tmp_path)).select("a").collect()
+    with pytest.raises(Exception, match=message):
+        read_csv(spark, str(tmp_path), **options).select("a").collect()
+
+
+def test_short_records_are_padded_unless_that_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{BYTE_ORDER_MARK},a.b,c\n1,2\n3,4,5\n")
+    table = read_csv(spark, str(tmp_path / "a.csv"))
+    assert table.columns == ["", "a.b", "c"]
+    assert_rows(table, [("1", "2", None), ("3", "4", "5")])
+    with pytest.raises(ValueError, match="too_few_fields"):
+        read_csv(spark, str(tmp_path), pad_short=False)
+
+
+def test_a_file_with_other_columns_fails_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "b.csv").write_text("a,b,c\n1,2,3\n")
+    with pytest.raises(ValueError, match="bad_header"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_the_order_column_follows_files_and_lines(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Reading, checking, cleaning and restoring delivered files, compared with Python's own CSV reader."""
 
+import gzip
 import hashlib
 import json
 import random
@@ -7,12 +8,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tablewash import CleaningSpec, clean_folder
+from tablewash import CleaningSpec, clean_file, clean_folder, file_manifest
 from tablewash.jobs import files
 from tablewash.jobs.inputs import FORM_COLUMNS
 from tablewash.plans import folders
 from tablewash.sources.deliveries import accepted_records, read_deliveries
+from tablewash.sources.files import WHOLE_FILE_BYTES
 from tests import plain
 from tests.helpers import assert_rows, records, session_settings
 
@@ -144,3 +147,63 @@ def test_stray_quotes_do_not_join_records(spark, tmp_path, file_size_limit):
     expected = [(record_no, *cells) for record_no, cells in enumerate(plain.csv_records(text)) if record_no]
     parsed = read_deliveries(spark, str(tmp_path), ["a", "b"], tokens=[])
     assert_rows(accepted_records(parsed, ["record_no"]), expected)
+
+
+def test_unclosed_quotes_final_returns_and_compression_follow_one_rule(spark, tmp_path, file_size_limit):
+    # Deliberately broken files, made up for the test.
+    later = "".join(f'{n},""\n\n' for n in range(60))
+    (tmp_path / "unclosed.csv").write_text(f'a,b\n"two\nlines","never closed\n{later}')
+    (tmp_path / "return.csv").write_bytes(b"a,b\r\n1,2\r")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'a,b\n3,"4\n"\n'))
+    expected = [("unclosed.csv", 1, "two\nlines", '"never closed'), ("return.csv", 1, "1", "2")]
+    expected += [("packed.csv.gz", 1, "3", "4\n"), *(("unclosed.csv", n + 2, str(n), "") for n in range(60))]
+    parsed = read_deliveries(spark, str(tmp_path), ["a", "b"], tokens=[])
+    assert_rows(accepted_records(parsed, ["path", "record_no"]), expected)
+
+
+def test_random_bytes_are_parsed_alike_whole_and_in_blocks(spark, tmp_path, monkeypatch):
+    # Deliberately broken files, made up for the test.
+    rng, parts = random.Random(4), ['"', '""', ",", ",", "\n", "\n", "\r", "\r\n", " ", "x", "some more text"]
+    for n in range(30):
+        body = "".join(rng.choices(parts, k=rng.randrange(60)) + rng.choices(parts[1:], k=rng.randrange(90)))
+        (tmp_path / f"{n}.csv").write_bytes(f"a,b\n{body}".encode())
+    whole = read_deliveries(spark, str(tmp_path), ["a", "b"]).collect()
+    monkeypatch.setattr("tablewash.sources.files.WHOLE_FILE_BYTES", 2)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "41", "spark.sql.files.maxPartitionNum": "8"}):
+        assert_rows(read_deliveries(spark, str(tmp_path), ["a", "b"]), whole)
+
+
+def test_an_unclosed_quote_costs_a_really_large_file_no_record(spark, tmp_path):
+    n_records = WHOLE_FILE_BYTES // 1_000 + 1
+    (tmp_path / "large.csv").write_text('a,b\n1,"stray\n' + f"2,{'x' * 997}\n" * n_records)
+    sizes = accepted_records(read_deliveries(spark, str(tmp_path), ["a", "b"])).groupBy("a", F.length("b")).count()
+    assert_rows(sizes, [("1", 6, 1), ("2", 997, n_records)])
+
+
+def test_files_of_one_subfolder_are_hashed_by_many_tasks_and_none_is_left_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablewash.sources.files.ENTRIES_PER_TASK", 1)
+    (deep := tmp_path / "one" / "two").mkdir(parents=True)
+    for name in (*(f"{n}.csv" for n in range(8)), "_late.csv", "_SUCCESS", ".0.csv.crc"):
+        (deep / name).write_text(f"a\n{name}")
+    manifest = file_manifest(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:4] for row in manifest], manifest_of(tmp_path, "*.csv"))
+    assert len({row.task for row in manifest}) == min(9, spark.sparkContext.defaultParallelism)
+    rejected = read_deliveries(spark, str(tmp_path), ["a"]).where("reason IS NOT NULL")
+    assert_rows(rejected.select("path", "reason"), [("one/two/_late.csv", "hidden_name")])
+
+
+def test_one_file_keeps_its_order_across_output_files(spark, tmp_path):
+    numbers = random.Random(6).choices(range(400), k=600)
+    (tmp_path / "in.csv").write_text("X,Note\n" + "".join(f'{n},"a\nb"\n' if n % 2 else f"{n}\n" for n in numbers))
+    source, target = str(tmp_path / "in.csv"), tmp_path / "out"
+    with pytest.raises(ValueError, match="absent"):
+        clean_file(spark, source, str(target), CleaningSpec(measures=["x", "absent"]))
+    assert not target.exists()
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        saved = clean_file(spark, source, str(target), CleaningSpec(measures=["x"], drop=["note"]))
+    expected = list(dict.fromkeys(map(float, numbers)))
+    assert_rows(saved, enumerate(expected, start=1))
+    written = [part.read_text().split() for part in sorted(target.glob("clean/part-*"))]
+    assert len(written) > 1 and {lines[0] for lines in written} == {"X"}
+    assert [float(line) for lines in written for line in lines[1:]] == expected
