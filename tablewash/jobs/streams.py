@@ -8,6 +8,7 @@ from tablewash.jobs.files import as_deliveries
 from tablewash.jobs.inputs import ANSWERS, HISTORY_ENDS, SURVEY, before, output_folder, read_forms
 from tablewash.plans.cleaning import CleaningModel
 from tablewash.sources.filesystem import exists
+from tablewash.sources.scratch import frees_scratch
 from tablewash.sources.tables import table_path
 from tablewash.streaming import monitors
 from tablewash.streaming.cleaning import clean_stream, distinct_stream
@@ -23,6 +24,7 @@ def _stream_forms(spark: SparkSession, data_dir: str, folder: str, *fields: str)
     return replay_table(spark, table_path(data_dir, "survey_raw"), schema, f"{folder}/landing")
 
 
+@frees_scratch
 def stream_clean_forms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean forms as they arrive, with fill values fitted once on the history and kept in ``cleaning.json``."""
     folder = output_folder(spark, output_dir, "stream_clean_forms")
@@ -33,12 +35,14 @@ def stream_clean_forms(spark: SparkSession, data_dir: str, output_dir: str | Non
     return clean_stream(_stream_forms(spark, data_dir, folder, "row_id long"), CleaningModel.load(spark, path), folder)
 
 
+@frees_scratch
 def stream_drop_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass on each distinct form once, however much later its copies come."""
     folder = output_folder(spark, output_dir, "stream_drop_duplicates")
     return distinct_stream(_stream_forms(spark, data_dir, folder), SURVEY, folder)
 
 
+@frees_scratch
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor volume, late arrivals, missing cells and impossible values per site and day."""
     folder = output_folder(spark, output_dir, "stream_daily_quality")
@@ -46,12 +50,14 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
     return monitors.daily_quality(_stream_forms(spark, data_dir, folder, *fields), SURVEY, folder)
 
 
+@frees_scratch
 def stream_column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a running profile of every answer while forms arrive."""
     folder = output_folder(spark, output_dir, "stream_column_profile")
     return monitors.column_profile(_stream_forms(spark, data_dir, folder), SURVEY, folder)
 
 
+@frees_scratch
 def stream_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV files as they are delivered, replacing a file's records when it is sent again."""
     folder = output_folder(spark, output_dir, "stream_csv_deliveries")

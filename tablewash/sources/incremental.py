@@ -36,11 +36,15 @@ class IncrementalTable:
         """Whether anything has been stored yet."""
         return bool(self._log.numbers())
 
-    def add(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. A numbered batch that the table holds already is skipped; numbers must rise."""
+    def n_changes(self) -> int:
+        """How often rows have been added or replaced."""
+        return len(self._log.numbers())
+
+    def add(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Add rows, and say whether that was done: a numbered batch is not added twice. Numbers must rise."""
         done = self._log.numbers()
         if batch in done:
-            return
+            return False
         following = max(done, default=-1) + 1
         if batch is not None and batch < following:
             raise ValueError(f"batch {batch} cannot follow batch {done[-1]}")
@@ -50,6 +54,7 @@ class IncrementalTable:
         if is_folded:
             rows = self._fold(self._read_parts(record).unionByName(rows))
         self._commit(following if batch is None else batch, rows, [] if is_folded else record["parts"], is_folded)
+        return True
 
     def replace(self, rows: DataFrame, notes: Any = None) -> None:
         """Make these rows the whole table. ``notes``, any JSON value, are stored in the same step."""

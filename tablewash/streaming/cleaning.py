@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tablewash.operators import stages
 from tablewash.plans.cleaning import CleaningModel
 from tablewash.sources.incremental import IncrementalTable
 from tablewash.spec import CleaningSpec
-from tablewash.streaming.runner import no_rows, run_available
+from tablewash.streaming.runner import add_batch, no_rows, run_available
 
 
 def clean_stream(raw: DataFrame, model: CleaningModel, folder: str) -> DataFrame:
@@ -33,5 +35,5 @@ def distinct_stream(raw: DataFrame, spec: CleaningSpec, folder: str) -> DataFram
     seen = stamped.groupBy(*cols(spec.columns)).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
     new_rows = seen.where("_is_new").drop("_is_new")
     table = IncrementalTable(spark, f"{folder}/distinct")
-    run_available(spark, new_rows.writeStream.outputMode("update").foreachBatch(table.add), folder)
+    run_available(spark, new_rows.writeStream.outputMode("update").foreachBatch(partial(add_batch, table)), folder)
     return table.read() if table.exists() else no_rows(new_rows)

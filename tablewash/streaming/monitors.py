@@ -10,7 +10,7 @@ from tablewash.operators import stages
 from tablewash.profiling.missing import row_defects
 from tablewash.sources.incremental import IncrementalTable
 from tablewash.spec import CleaningSpec
-from tablewash.streaming.runner import no_rows, run_available
+from tablewash.streaming.runner import add_batch, no_rows, run_available
 
 LATE_AFTER_HOURS = 24
 
@@ -20,8 +20,9 @@ _DAILY_COUNTS = ("n_forms", "n_late", "n_missing", "n_out_of_range")
 def daily_quality(raw: DataFrame, spec: CleaningSpec, folder: str) -> DataFrame:
     """Count forms, late forms, lost cells and impossible values per ``answer_day`` and ``site_id``.
 
-    A form belongs to the day of its ``answered_at``, or else of its ``received_at``. Each batch's counts
-    are added to the stored ones, so the stream holds no state, and a form counts however late it is.
+    A form belongs to the day of its ``answered_at``, or else of its ``received_at``. Each batch appends
+    its counts, which are summed when read and folded now and then. So the stream holds no state, and a
+    form counts however late it is.
     """
     answered, received = F.col("answered_at"), F.col("received_at")
     is_late = received > answered + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
@@ -37,43 +38,45 @@ def daily_quality(raw: DataFrame, spec: CleaningSpec, folder: str) -> DataFrame:
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("answer_day", "site_id").agg(*(F.sum(name).alias(name) for name in _DAILY_COUNTS))
 
-    table = IncrementalTable(raw.sparkSession, f"{folder}/daily_quality", add_up, max_parts=1)
+    table = IncrementalTable(raw.sparkSession, f"{folder}/daily_quality", add_up)
     writer = forms.writeStream.foreachBatch(lambda batch, number: table.add(add_up(batch), number))
     run_available(raw.sparkSession, writer, folder)
     return table.read() if table.exists() else add_up(no_rows(forms))
 
 
 def column_profile(raw: DataFrame, spec: CleaningSpec, folder: str) -> DataFrame:
-    """Keep a stored profile of the masked declared columns, replaced after every batch.
+    """Keep a stored profile of the masked declared columns, current after every batch.
 
     Each column has ``n`` and ``n_null``; measures have ``mean``, ``std``, ``min`` and ``max``, and the
-    others ``top`` and ``freq``. The state is one row per measure and one per distinct label.
+    others ``top`` and ``freq``. The state is one row per column and one per distinct label. A batch
+    passes on only the rows that it changed; counts only rise, so the greatest ones are the current ones.
     """
     no_number, no_label = F.lit(None).cast("double").alias("number"), F.lit(None).cast("string").alias("label")
     pairs = {name: F.struct(col(name).alias("number"), no_label) for name in spec.measures}
     pairs |= {name: F.struct(no_number, col(name).cast("string").alias("label")) for name in spec.labels}
     values = cells(stages.masked(raw, spec).withColumns(pairs), spec.columns).select("column_name", "value.*")
+    # Every cell counts for its whole column, under the null label, and a label also for itself.
+    values = values.withColumn("is_present", F.expr("number IS NOT NULL OR label IS NOT NULL"))
+    values = values.withColumn("label", F.expr("explode(if(label IS NULL, array(label), array(label, NULL)))"))
     state = values.groupBy("column_name", "label").agg(
-        F.count("*").alias("n_cells"),
-        (F.count("number") + F.count("label")).alias("n"),
+        F.count_if("is_present").alias("n"),
+        F.count_if(~F.col("is_present")).alias("n_null"),
         F.avg("number").alias("mean"),
         F.stddev_samp("number").alias("std"),
         F.min("number").alias("min"),
         F.max("number").alias("max"),
     )
-    table = IncrementalTable(raw.sparkSession, f"{folder}/profile")
-    writer = state.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(_profile(rows)))
-    run_available(raw.sparkSession, writer, folder)
-    return table.read() if table.exists() else _profile(no_rows(state))
+    changed = state.withColumnRenamed("label", "top").withColumn("freq", F.col("n"))
+    changed = changed.withColumn("n", F.when(F.col("top").isNull(), F.col("n")))
+    table = IncrementalTable(raw.sparkSession, f"{folder}/profile", _profile)
+    writer = changed.writeStream.foreachBatch(lambda rows, number: add_batch(table, _profile(rows), number))
+    run_available(raw.sparkSession, writer.outputMode("update"), folder)
+    return table.read() if table.exists() else _profile(no_rows(changed))
 
 
-def _profile(state: DataFrame) -> DataFrame:
-    commonest = F.min(F.when(F.col("label").isNotNull(), F.struct((-F.col("n")).alias("rarity"), "label")))
-    return state.groupBy("column_name").agg(
-        F.sum("n").alias("n"),
-        (F.sum("n_cells") - F.sum("n")).alias("n_null"),
-        # A measure has a single row of state, and a label none of these statistics.
-        *(F.max(statistic).alias(statistic) for statistic in ("mean", "std", "min", "max")),
-        commonest["label"].alias("top"),
-        (-commonest["rarity"]).alias("freq"),
-    )
+def _profile(rows: DataFrame) -> DataFrame:
+    """Per column, the statistics of the row that has seen the most cells, and the commonest label."""
+    latest = F.max_by(F.struct("n", "n_null", "mean", "std", "min", "max"), F.col("n") + F.col("n_null"))
+    commonest = F.min(F.when(F.col("top").isNotNull(), F.struct(-F.col("freq"), "top", "freq")))
+    merged = rows.groupBy("column_name").agg(latest.alias("latest"), commonest.alias("commonest"))
+    return merged.select("column_name", "latest.*", "commonest.top", "commonest.freq")

@@ -7,11 +7,13 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tablewash.frames import literal_frame
-from tablewash.session import COMPILED_METHODS_ONLY
+from tablewash.frames import cols, literal_frame
+from tablewash.session import COMPILED_METHODS_ONLY, default_settings
 from tablewash.sources.commits import CommitLog
-from tablewash.sources.filesystem import count_entries, literal_glob
+from tablewash.sources.filesystem import file_status, is_folder, literal_glob
+from tablewash.sources.incremental import IncrementalTable
 from tablewash.sources.tables import parquet_writer, read_parquet
 
 BATCHES = 3
@@ -19,6 +21,8 @@ BATCHES = 3
 MOST_FILES_PER_BATCH = 8_000
 # A table is not cut into files much smaller than this just to occupy more cores.
 LEAST_ROWS_PER_FILE = 5_000
+# By default Spark passes over a file that is dated a week before the newest one.
+_ANY_AGE = "100000d"
 
 # Settings that a stream gets unless the session has its own.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -31,28 +35,39 @@ _STREAM_DEFAULTS = {
 _starting = threading.Lock()
 
 
-def replay_table(spark: SparkSession, path: str, schema: str, landing: str, n_batches: int = BATCHES) -> DataFrame:
-    """A stored Parquet table as a stream of about ``n_batches`` batches, with the declared ``schema``.
+def replay_table(spark: SparkSession, path: str, schema: str, landing: str) -> DataFrame:
+    """A stored Parquet table as a stream of about ``BATCHES`` batches, with the declared ``schema``.
 
-    A stream takes whole files. A folder with enough of them is read in place. Any other table is first
-    cut into files under ``landing``, once, so that a resumed stream meets the same files again.
+    A folder, partitioned or not, is read in place, and a resumed stream takes the files that have arrived
+    since, however old their dates are. A table that is a single file cannot grow. It is cut into files
+    under ``landing``, once, and a stream refuses to resume if it has been replaced.
     """
-    if count_entries(spark, path, "[^_.]*.parquet") < n_batches:
-        path = _land(read_parquet(spark, schema, path), landing, n_batches)
-    files_per_batch = min(max(1, round(count_entries(spark, path) / n_batches)), MOST_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(literal_glob(path))
+    log, table = CommitLog(spark, landing), read_parquet(spark, schema, path)
+    if log.numbers() or not is_folder(spark, path):
+        path = _land(table, file_status(spark, path), log)
+        table = read_parquet(spark, schema, path)
+    files_per_batch = min(max(1, round(len(table.inputFiles()) / BATCHES)), MOST_FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(literal_glob(path)).select(*cols(StructType.fromDDL(schema).names))
 
 
-def _land(table: DataFrame, folder: str, n_batches: int) -> str:
-    log = CommitLog(table.sparkSession, folder)
+def _land(table: DataFrame, source: dict[str, int], log: CommitLog) -> str:
     if not log.numbers():
-        rows_per_batch = max(1, math.ceil(table.count() / n_batches))
+        rows_per_batch = max(1, math.ceil(table.count() / BATCHES))
         cores = table.sparkSession.sparkContext.defaultParallelism
         files_per_batch = min(cores, math.ceil(rows_per_batch / LEAST_ROWS_PER_FILE))
         rows_per_file, location = math.ceil(rows_per_batch / files_per_batch), log.new_location(0)
         parquet_writer(table).option("maxRecordsPerFile", rows_per_file).save(log.resolve(location))
-        log.publish(0, {"files": location})
-    return log.resolve(log.read(0)["files"])
+        log.publish(0, {"files": location, "source": source})
+    if (landed := log.read(0))["source"] != source:
+        raise ValueError("the streamed file has been replaced; keep a table that grows in a folder, or start afresh")
+    return log.resolve(landed["files"])
+
+
+def add_batch(table: IncrementalTable, rows: DataFrame, number: int) -> None:
+    """Add a stateful stream's batch to a table. One that the table holds already is run all the same, for its state."""
+    if not table.add(rows, number):
+        rows.write.format("noop").mode("append").save()
 
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
@@ -64,16 +79,9 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) ->
     if spark.sparkContext.master.startswith("local"):
         # Each partition opens a state store, and Spark's default of 200 overwhelms one machine.
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-        try:
-            for key, value in defaults.items():
-                spark.conf.set(key, value)
-            # A query copies the session's settings when it starts.
-            query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-        finally:
-            for key in defaults:
-                spark.conf.unset(key)
+    # A query copies the session's settings when it starts.
+    with _starting, default_settings(spark, wanted):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

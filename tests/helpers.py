@@ -74,6 +74,20 @@ def stopping_before_commit(number: int, store: str = "") -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_after_commit(number: int, store: str) -> Iterator[None]:
+    """Crash when a store has published a record, but its caller does not know yet."""
+    publish = CommitLog.publish
+
+    def publish_and_stop(log: CommitLog, record_number: int, record: dict) -> None:
+        publish(log, record_number, record)
+        if record_number == number and log.folder.endswith(store):
+            raise Stopped
+
+    with mock.patch.object(CommitLog, "publish", publish_and_stop):
+        yield
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in settings}

@@ -1,7 +1,9 @@
 """Streams that are stopped in the middle and resumed must give what an unbroken run gives."""
 
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +14,7 @@ from tablewash.sources.incremental import IncrementalTable
 from tablewash.streaming.cleaning import clean_stream, distinct_stream
 from tablewash.streaming.runner import replay_table, run_available
 from tests import plain
-from tests.helpers import assert_rows, frame, records, run_sql, stopping_before_commit
+from tests.helpers import assert_rows, frame, records, run_sql, stopping_after_commit, stopping_before_commit
 
 SPEC = CleaningSpec(measures=["x"], categories=["c"])
 
@@ -20,6 +22,8 @@ SPEC = CleaningSpec(measures=["x"], categories=["c"])
 def stop_and_resume(spark, job, data_dir: str, folder: Path, table: str):
     with stopping_before_commit(1, table), pytest.raises(StreamingQueryException):
         job(spark, data_dir, str(folder))
+    with stopping_after_commit(1, table), pytest.raises(StreamingQueryException):
+        job(spark, data_dir, str(folder))
     result = job(spark, data_dir, str(folder))
     assert len(list(folder.glob("checkpoint/commits/[0-9]*"))) >= 3
     return result
@@ -79,3 +83,23 @@ def test_a_table_of_several_files_is_streamed_in_place(spark, tmp_path):
     run_available(spark, stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), str(tmp_path))
     assert sizes == [2, 2, 2]
     assert not (tmp_path / "landing").exists()
+
+
+def test_a_growing_partitioned_folder_is_followed_in_place_however_old_its_files(spark, small_data, tmp_path):
+    forms, totals = pq.read_table(f"{small_data}/survey_raw.parquet").slice(0, 400), []
+    for n in range(3):
+        (partition := tmp_path / "survey_raw.parquet" / f"load={n}").mkdir(parents=True)
+        pq.write_table(forms, partition / "forms.parquet")
+        os.utime(partition / "forms.parquet", (1e9 - n * 1e8,) * 2)
+        totals.append(sum(row.n_forms for row in streams.stream_daily_quality(spark, tmp_path, tmp_path / "out").collect()))
+    assert totals == [400, 800, 1_200]
+    assert not (tmp_path / "out" / "landing").exists()
+
+
+def test_a_replaced_file_is_not_mistaken_for_the_one_that_was_streamed(spark, small_data, tmp_path):
+    forms, path = pq.read_table(f"{small_data}/survey_raw.parquet", columns=["row_id"]), str(tmp_path / "ids.parquet")
+    pq.write_table(forms.slice(0, 10), path)
+    replay_table(spark, path, "row_id long", str(tmp_path / "landing"))
+    pq.write_table(forms, path)
+    with pytest.raises(ValueError, match="replaced"):
+        replay_table(spark, path, "row_id long", str(tmp_path / "landing"))
