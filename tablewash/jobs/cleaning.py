@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.frames import text_columns
 from tablewash.jobs.inputs import (
     CATEGORIES,
     FORM_COLUMNS,
+    QUESTIONNAIRE,
     ROW_ID,
     SURVEY,
     masked_forms,
+    month_of,
     output_folder,
     read_forms,
 )
 from tablewash.operators import columns, stages
-from tablewash.plans.cleaning import clean, clean_to_csv, clean_with_quarantine
+from tablewash.plans.audit import compare_declarations
+from tablewash.plans.cleaning import clean, clean_to_csv, clean_with_quarantine, clean_with_unit_repair
+from tablewash.profiling.inference import describe_spec, suggest_spec
 from tablewash.sources.filesystem import write_json
+from tablewash.sources.scratch import frees_scratch
 from tablewash.sources.tables import read_table
 from tablewash.spec import CleaningSpec
 
@@ -30,6 +36,7 @@ EVENTS = CleaningSpec(
 )
 
 
+@frees_scratch
 def clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw survey: type it, null junk and impossible values, fill the gaps and remove duplicates.
 
@@ -42,38 +49,63 @@ def clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return table
 
 
+@frees_scratch
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the event log by its own declaration; time and user pass through and count for duplicates."""
     return clean(read_table(spark, data_dir, "events"), EVENTS, "event_id")
 
 
+@frees_scratch
+def repair_unit_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the survey after rescaling the measures that a site sent in the wrong unit for a month."""
+    forms = read_forms(spark, data_dir).withColumn("month_start", month_of("answered_at"))
+    folder = output_folder(spark, output_dir, "repair_unit_errors")
+    return clean_with_unit_repair(forms, SURVEY, ROW_ID, ["site_id", "month_start"], folder)
+
+
+@frees_scratch
+def clean_with_suggested_spec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the questionnaire into ``clean`` by a proposed declaration, and count what the written one does otherwise."""
+    table = read_table(spark, data_dir, "survey_wide")
+    suggested = suggest_spec(table, text_columns(table))
+    folder = output_folder(spark, output_dir, "clean_with_suggested_spec")
+    differences = compare_declarations(table, QUESTIONNAIRE, suggested, ROW_ID, f"{folder}/clean")
+    return describe_spec(spark, suggested).join(differences, "column_name")
+
+
+@frees_scratch
 def quarantine_bad_forms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside mostly blank forms, so that imputation invents no respondents, and clean the rest."""
     folder = output_folder(spark, output_dir, "quarantine_bad_forms")
     return clean_with_quarantine(read_forms(spark, data_dir), SURVEY, ROW_ID, folder)
 
 
+@frees_scratch
 def null_reader_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the junk column and turn the CSV spellings of a missing value into nulls."""
     forms = read_forms(spark, data_dir, ROW_ID, *FORM_COLUMNS)
     return stages.loaded(columns.drop_columns(forms, SURVEY.drop), SURVEY)
 
 
+@frees_scratch
 def parse_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the measures' dirty text into numbers. Junk becomes null."""
     return columns.parse_numbers(read_forms(spark, data_dir, ROW_ID, *SURVEY.measures), SURVEY.measures)
 
 
+@frees_scratch
 def encode_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the yes/no answers as 1, 0 or null."""
     return columns.encode_binary(read_forms(spark, data_dir, ROW_ID, *SURVEY.flags), SURVEY.flags)
 
 
+@frees_scratch
 def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the categories to one spelling and null their placeholder words."""
     return stages.typed(read_forms(spark, data_dir, ROW_ID, *SURVEY.categories), CATEGORIES)
 
 
+@frees_scratch
 def mask_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type all answers and null the impossible measures, keeping every form."""
     return masked_forms(spark, data_dir, SURVEY, ROW_ID)

@@ -28,6 +28,7 @@ from tablewash.parallel import concurrently
 from tablewash.plans import audit
 from tablewash.profiling import describe, inference, overview, sketches
 from tablewash.sources.filesystem import write_json
+from tablewash.sources.scratch import frees_scratch
 from tablewash.sources.tables import read_table, write_table
 
 LINE_ITEM_AMOUNTS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
@@ -40,16 +41,19 @@ def _loaded_forms(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return null_na_tokens(read_forms(spark, data_dir, *columns))
 
 
+@frees_scratch
 def inspect_raw_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a first look at the raw survey: size, types, counts, first rows and first distinct values."""
     return overview.inspect_table(_loaded_forms(spark, data_dir, ROW_ID, *FORM_COLUMNS), ROW_ID)
 
 
+@frees_scratch
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct raw value of every answer, with its count and first appearance."""
     return overview.distinct_values(_loaded_forms(spark, data_dir, ROW_ID, *ANSWERS), ANSWERS, ROW_ID)
 
 
+@frees_scratch
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable random sample of raw forms from every site, for checking by eye."""
     forms = read_forms(spark, data_dir, ROW_ID, "site_id", *ANSWERS)
@@ -57,47 +61,56 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select(ROW_ID, "site_id", "place", F.col("group_rows").alias("site_forms"), *ANSWERS)
 
 
+@frees_scratch
 def stage_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the survey's size, column types and missing counts at each stage of cleaning."""
     return audit.stage_column_info(read_forms(spark, data_dir), SURVEY, ROW_ID)
 
 
+@frees_scratch
 def stage_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each answer's first distinct values as loaded, typed and masked, to check the cleaning by eye."""
     return audit.stage_samples(read_forms(spark, data_dir, ROW_ID, *ANSWERS), SURVEY, ROW_ID)
 
 
+@frees_scratch
 def summarize_clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the survey, then describe every answer and count what is still missing."""
     return describe.describe_table(stored_clean_forms(spark, data_dir, *ANSWERS), SURVEY)
 
 
+@frees_scratch
 def profile_wide_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all 120 columns of the food questionnaire, typed and masked but not filled."""
     return describe.profile_raw_table(read_table(spark, data_dir, "survey_wide"), QUESTIONNAIRE)
 
 
+@frees_scratch
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the line items' amounts with exact quartiles, whether nearly all distinct or heavily tied."""
     return describe.describe_numeric(read_table(spark, data_dir, "lineitem"), LINE_ITEM_AMOUNTS)
 
 
+@frees_scratch
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the raw flags, categories and junk column by count, distinct count and top value."""
     columns = (*SURVEY.labels, *SURVEY.drop)
     return describe.describe_categorical(_loaded_forms(spark, data_dir, *columns), columns)
 
 
+@frees_scratch
 def exact_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact most frequent value of the line items' keys and codes, and how many values tie."""
     return frequencies.modes(read_table(spark, data_dir, "lineitem"), LINE_ITEM_CODES)
 
 
+@frees_scratch
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, quartiles and tails of every measure per site, in one pass."""
     return sketches.approx_quantiles(masked_forms(spark, data_dir, MEASURES, "site_id"), SURVEY.measures, ["site_id"])
 
 
+@frees_scratch
 def approx_distinct_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each raw column's distinct values per month, and overall from the stored ``monthly_sketches``."""
     forms = _loaded_forms(spark, data_dir, "received_at", *FORM_COLUMNS)
@@ -109,16 +122,19 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, output_dir: str |
     return monthly.unionByName(overall.withColumn("period", F.lit("all")))
 
 
+@frees_scratch
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dominant values of every raw column, such as defaults and placeholder codes."""
     return sketches.frequent_values(_loaded_forms(spark, data_dir, *FORM_COLUMNS), FORM_COLUMNS)
 
 
+@frees_scratch
 def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from the values whether each raw column holds numbers, flags, categories or a mixture."""
     return inference.infer_column_roles(read_forms(spark, data_dir, *FORM_COLUMNS), FORM_COLUMNS)
 
 
+@frees_scratch
 def suggest_cleaning_spec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Propose a cleaning declaration for the survey and for the questionnaire, as if both were unknown.
 

@@ -22,6 +22,7 @@ from tablewash.profiling.describe import describe_numeric
 from tablewash.profiling.missing import lost_cells
 from tablewash.profiling.overview import SAMPLE_VALUES, column_info, earliest_values, first_seen_values
 from tablewash.sources.scratch import materialize
+from tablewash.sources.tables import write_table
 from tablewash.spec import CATEGORY, FLAG, MEASURE, CleaningSpec
 
 
@@ -188,3 +189,35 @@ def compare_with_truth(raw: DataFrame, truth: DataFrame, spec: CleaningSpec, id_
     every_row = [(name, origin) for name in spec.columns for origin in ("kept", "filled")]
     every_row = literal_frame(raw.sparkSession, every_row, "column_name string, origin string")
     return every_row.join(F.broadcast(errors), ["column_name", "origin"], "left").fillna(0, ["n"])
+
+
+def compare_declarations(
+    raw: DataFrame, written: CleaningSpec, suggested: CleaningSpec, id_column: str, folder: str
+) -> DataFrame:
+    """Clean a table by two declarations, and write the result of the ``suggested`` one to a folder.
+
+    Per column of the ``written`` one, ``n_differ`` counts the rows whose filled cells differ, which is all
+    rows if its role differs. ``rows_written`` and ``rows_suggested`` are the sizes of the clean tables.
+    """
+    spark = raw.sparkSession
+    alike = [name for name, role in written.roles.items() if suggested.roles.get(name) == role]
+    texts = [name for name in alike if name in written.categories]
+    numbers = [name for name in alike if name not in texts]
+
+    def cleaned(spec: CleaningSpec, side: str) -> tuple[DataFrame, int]:
+        run = Cleaning.start(raw, spec, id_column)
+        n_clean = (write_table(run.clean(), folder) if side == "suggested" else run.clean()).count()
+        packed = F.array(*cols(numbers)).cast("array<double>"), F.array(*cols(texts)).cast("array<string>")
+        return run.filled.select(col(id_column), *packed).toDF(id_column, f"{side}_numbers", f"{side}_texts"), n_clean
+
+    (left, rows_written), (right, rows_suggested), n_rows = concurrently(
+        spark, lambda: cleaned(written, "written"), lambda: cleaned(suggested, "suggested"), raw.count
+    )
+    is_same = F.concat(
+        F.zip_with("written_numbers", "suggested_numbers", lambda a, b: a.eqNullSafe(b) | (F.abs(a - b) <= 1e-9)),
+        F.zip_with("written_texts", "suggested_texts", lambda a, b: a.eqNullSafe(b)),
+    )
+    agreements = left.join(right, id_column).select(F.posexplode(is_same)).where("col").groupBy("pos").count()
+    n_same = {(*numbers, *texts)[position]: n for position, n in agreements.collect()}
+    rows = [(name, n_rows - n_same.get(name, 0), rows_written, rows_suggested) for name in written.columns]
+    return literal_frame(spark, rows, "column_name string, n_differ long, rows_written long, rows_suggested long")

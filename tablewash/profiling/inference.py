@@ -11,7 +11,7 @@ from tablewash.frames import literal_frame, text_cells, with_every_column
 from tablewash.functions.scalar import finite, is_token, map_values, normalized, null_tokens, to_numeric
 from tablewash.functions.tokens import FLAG_VALUES, READER_TOKENS, SENTINELS
 from tablewash.parallel import concurrently
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import frees_scratch, materialize
 from tablewash.spec import CATEGORY, FLAG, MEASURE, CleaningSpec
 
 EMPTY = "empty"
@@ -21,8 +21,10 @@ MIXED = "mixed"
 YES_WORDS = ("yes", "y", "true", "t", "1", "on", "si", "sí", "oui", "ja")
 NO_WORDS = ("no", "n", "false", "f", "0", "off", "non", "nein")
 
-# A suggestion lists the commonest placeholders and flag spellings, up to this many of each.
-SUGGESTED_TOKENS = 50
+# A placeholder or flag spelling fills at least one in this many cells, so there cannot be more of them.
+TOKEN_ONE_IN = 1_000_000
+# A longer text is a remark, not a token.
+TOKEN_LENGTH = 64
 # A word that holds this share of a mostly answered category column is an answer, not a placeholder.
 ANSWER_SHARE = 0.05
 # A suggested range reaches this many times as far from the median as the 5th and 95th percentiles do.
@@ -61,24 +63,29 @@ def infer_column_roles(
     return with_every_column(counts, columns, zero=names).withColumn("role", _role(*map(F.col, names)))
 
 
+@frees_scratch
 def suggest_spec(raw: DataFrame, columns: Sequence[str]) -> CleaningSpec:
     """Propose a declaration for the text ``columns`` of a raw table, for a person to review.
 
     * Placeholders are the words without digits that turn up in several columns of numbers or flags, where
-      no word can be meant.
+      no word can be meant. All are listed that are short and frequent enough to be tokens.
     * Roles follow ``infer_column_roles`` once those are set aside and all known spellings of yes and no
       count. Empty and mixed columns are dropped, as are those that hold one number over and over.
     * A measure's range spans its values that are not far beyond its 5th and 95th percentiles.
     """
+    n_rows = raw.count()
+    may_be_token = (TOKEN_ONE_IN * F.col("n").cast("double") >= n_rows * len(columns)) & (F.length("word") <= TOKEN_LENGTH)
     words = materialize(_word_counts(raw, columns), "word-counts")
-    sentinels = [*SENTINELS, *_placeholders(words, _roles(words, SENTINELS), raw.count())]
+    sentinels = [*SENTINELS, *_placeholders(words, _roles(words, SENTINELS), n_rows, may_be_token)]
     roles = dict.fromkeys(columns, EMPTY) | _roles(words, sentinels)
 
     def having(*wanted: str) -> list[str]:
         return [name for name in columns if roles[name] in wanted]
 
     ranges, spellings = concurrently(
-        raw.sparkSession, lambda: _ranges(raw, having(MEASURE)), lambda: _flag_spellings(words, having(FLAG))
+        raw.sparkSession,
+        lambda: _ranges(raw, having(MEASURE)),
+        lambda: _flag_spellings(words, having(FLAG), may_be_token),
     )
     roles |= {name: EMPTY for name in having(MEASURE) if name not in ranges}
     return CleaningSpec(
@@ -99,8 +106,8 @@ def describe_spec(spark: SparkSession, spec: CleaningSpec) -> DataFrame:
         return [word for word, value in spec.flag_values.items() if value == code]
 
     def describe(name: str, role: str) -> tuple:
-        yes_and_no = (spellings(1), spellings(0)) if role == FLAG else (None, None)
-        placeholders = None if role == "drop" else list(spec.sentinels)
+        yes_and_no = (spellings(1), spellings(0)) if role == FLAG else ([], [])
+        placeholders = [] if role == "drop" else list(spec.sentinels)
         return name, role, placeholders, *yes_and_no, *spec.ranges.get(name, (None, None))
 
     rows = [describe(name, role) for name, role in (spec.roles | dict.fromkeys(spec.drop, "drop")).items()]
@@ -139,7 +146,7 @@ def _roles(words: DataFrame, sentinels: Collection[str]) -> dict[str, str]:
     return dict(words.groupBy("column_name").agg(role).collect())
 
 
-def _placeholders(words: DataFrame, roles: dict[str, str], n_rows: int) -> list[str]:
+def _placeholders(words: DataFrame, roles: dict[str, str], n_rows: int, may_be_token: Column) -> list[str]:
     strict = [name for name, role in roles.items() if role in (MEASURE, FLAG)]
     categories = [name for name, role in roles.items() if role == CATEGORY]
     word, column = F.col("word"), F.col("column_name")
@@ -157,13 +164,13 @@ def _placeholders(words: DataFrame, roles: dict[str, str], n_rows: int) -> list[
         )
     )
     widespread = usage.where((F.col("n_strict") > 1) & ~F.col("is_answer"))
-    return [row.word for row in widespread.orderBy(F.desc("n"), "word").take(SUGGESTED_TOKENS)]
+    return sorted(row.word for row in widespread.where(may_be_token).collect())
 
 
-def _flag_spellings(words: DataFrame, flags: Sequence[str]) -> dict[str, int]:
+def _flag_spellings(words: DataFrame, flags: Sequence[str], may_be_token: Column) -> dict[str, int]:
     coded = words.where(F.col("column_name").isin(flags) & F.col("code").isNotNull())
     usage = coded.groupBy("word", "code").agg(F.sum("n").alias("n"))
-    return {row.word: row.code for row in usage.orderBy(F.desc("n"), "word").take(SUGGESTED_TOKENS)}
+    return dict(sorted(usage.where(may_be_token).select("word", "code").collect()))
 
 
 def _ranges(raw: DataFrame, measures: Sequence[str]) -> dict[str, tuple[float, float]]:
