@@ -1,4 +1,4 @@
-"""Models of the clean survey: predicting the weight class, and grouping respondents by their habits."""
+"""Models of the clean survey: explaining weight, predicting its class, and grouping respondents by their habits."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.jobs.inputs import ROW_ID, WEIGHT_CLASS, output_folder, stored_clean_forms, survey_cleaning
+from tablewash.jobs.inputs import ROW_ID, SURVEY, WEIGHT_CLASS, output_folder, stored_clean_forms, survey_cleaning
 from tablewash.learning.classifier import ClassModel, ClassTask, TreeSetting, cross_validate, labelled_examples
+from tablewash.learning.importance import permutation_importance
 from tablewash.learning.metrics import class_scores, confusion_counts
+from tablewash.learning.regression import linear_effects
 from tablewash.learning.segments import find_segments
 from tablewash.sources.filesystem import write_json
+from tablewash.sources.scratch import frees_scratch
 from tablewash.sources.tables import write_table
 
 # A tree splits on one predictor at a time, so it is given the body mass index outright.
@@ -40,6 +43,7 @@ def _train(spark: SparkSession, data_dir: str) -> tuple[ClassModel, DataFrame]:
     return model, examples.where(~_is_training())
 
 
+@frees_scratch
 def train_class_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the weight class, save the ``model``, and predict held-out and unlabelled forms from the saved copy."""
     folder = f"{output_folder(spark, output_dir, 'train_class_model')}/model"
@@ -48,6 +52,7 @@ def train_class_model(spark: SparkSession, data_dir: str, output_dir: str | None
     return ClassModel.load(spark, folder).predict(unseen).select(ROW_ID, "actual", "predicted")
 
 
+@frees_scratch
 def evaluate_class_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the weight class model per class on held-out forms, and write the table ``confusion``."""
     model, unseen = _train(spark, data_dir)
@@ -56,6 +61,25 @@ def evaluate_class_model(spark: SparkSession, data_dir: str, output_dir: str | N
     return class_scores(stored, WEIGHT_CLASS_TASK.classes)
 
 
+@frees_scratch
+def explain_class_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the predictors by the accuracy that the saved ``model`` loses on held-out forms when each is shuffled."""
+    folder = f"{output_folder(spark, output_dir, 'explain_class_model')}/model"
+    model, unseen = _train(spark, data_dir)
+    model.save(spark, folder)
+    return permutation_importance(ClassModel.load(spark, folder), unseen.where(F.col("actual").isNotNull()), ROW_ID)
+
+
+@frees_scratch
+def weight_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how each answer relates to body weight with the others held equal, from the forms that state one."""
+    run = survey_cleaning(spark, data_dir)
+    weighed = run.clean().join(run.masked.where("weight IS NULL").select(ROW_ID), ROW_ID, "left_anti")
+    others = SURVEY.only(set(SURVEY.columns) - {"weight", WEIGHT_CLASS})
+    return linear_effects(weighed, "weight", [*others.measures, *others.flags], others.categories)
+
+
+@frees_scratch
 def tune_class_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare settings of the weight class model by cross-validation, and write ``best_setting.json``."""
     run = survey_cleaning(spark, data_dir)
@@ -65,6 +89,7 @@ def tune_class_model(spark: SparkSession, data_dir: str, output_dir: str | None
     return scores
 
 
+@frees_scratch
 def habit_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group respondents by eating and activity habits, and write each group's size and means to ``segments``."""
     members, summary = find_segments(stored_clean_forms(spark, data_dir, ROW_ID, *HABITS), HABITS, ROW_ID, SEGMENTS)

@@ -6,8 +6,8 @@ one pass over the rows per level.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import product
 from statistics import fmean
@@ -17,19 +17,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import col, cols, literal_frame, text_cells, top_per_group
-from tablewash.operators.frequencies import value_counts
+from tablewash.frames import col, cols, literal_frame, text_cells
+from tablewash.operators.lookup import lookup_join, lookup_table
 from tablewash.parallel import concurrently
 from tablewash.plans.cleaning import Cleaning, CleaningModel
 from tablewash.sources.commits import CommitLog
 from tablewash.sources.scratch import materialize
+from tablewash.sources.tables import read_parquet, write_table
 
-# A category is encoded by its rank in frequency; values beyond this rank, and unseen ones, share a code.
-VOCABULARY_SIZE = 16
 # The thresholds that the tree may choose from, per predictor.
 SPLIT_BINS = 128
 SEED = 7
 
+_CODES = "_value long, _code double"
+
 
 @dataclass(frozen=True)
 class ClassTask:
@@ -62,13 +63,24 @@ def labelled_examples(run: Cleaning, task: ClassTask) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted classifier, with the cleaning that its input needs. It has no tree if it saw no example."""
+    """A fitted classifier, with the cleaning that its input needs. It has no tree if it saw no example.
+
+    ``codes`` is a stored table of ``code_bytes`` that gives every category value of the training rows a
+    number of its own: its count, plus a fraction from its hash that parts equally common values. A value
+    that training did not see is 0.
+    """
 
     cleaning: CleaningModel
     task: ClassTask
-    vocabularies: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    codes: DataFrame
+    code_bytes: int
     tree: DecisionTreeClassificationModel | None = None
 
+    @property
+    def predictors(self) -> list[str]:
+        """The columns that the model reads."""
+        return [name for name in self.cleaning.spec.columns if name != self.task.label]
+
     @classmethod
     def fit(
         cls, training: DataFrame, cleaning: CleaningModel, task: ClassTask, setting: TreeSetting = TreeSetting()
@@ -76,13 +88,13 @@ class ClassModel:
         """Learn from clean rows whose ``actual`` is not null."""
         encoder = cls._untrained(training, cleaning, task)
         tree = None if training.isEmpty() else _grow(encoder._encode(training), task, setting)
-        return cls(cleaning, task, encoder.vocabularies, tree)
+        return replace(encoder, tree=tree)
 
     def predict(self, clean: DataFrame) -> DataFrame:
         """Add ``predicted`` to clean rows. For raw rows, apply ``self.cleaning`` first."""
         if self.tree is None:
             return clean.withColumn("predicted", F.lit(None).cast("string"))
-        scored = self.tree.transform(clean.withColumn("_features", self._features()))
+        scored = self.tree.transform(self._with_features(clean))
         predicted = F.lit(list(self.task.classes))[F.col("_prediction").cast("int")]
         return scored.select(*cols(clean.columns), predicted.alias("predicted"))
 
@@ -94,7 +106,8 @@ class ClassModel:
         self.cleaning.save(spark, log.resolve(f"{location}/cleaning.json"))
         if self.tree is not None:
             self.tree.save(log.resolve(f"{location}/tree"))
-        encoding = {"task": asdict(self.task), "vocabularies": self.vocabularies}
+        write_table(self.codes, log.resolve(f"{location}/codes"))
+        encoding = {"task": asdict(self.task), "code_bytes": self.code_bytes}
         log.publish(number, encoding | {"location": location, "has_tree": self.tree is not None})
 
     @classmethod
@@ -105,28 +118,28 @@ class ClassModel:
         path = log.resolve(record["location"])
         tree = DecisionTreeClassificationModel.load(f"{path}/tree") if record["has_tree"] else None
         cleaning = CleaningModel.load(spark, f"{path}/cleaning.json")
-        return cls(cleaning, ClassTask(**record["task"]), record["vocabularies"], tree)
+        codes = read_parquet(spark, _CODES, f"{path}/codes")
+        return cls(cleaning, ClassTask(**record["task"]), codes, record["code_bytes"], tree)
 
     @classmethod
     def _untrained(cls, training: DataFrame, cleaning: CleaningModel, task: ClassTask) -> ClassModel:
         categories = [name for name in cleaning.spec.categories if name != task.label]
-        counts = value_counts(text_cells(training, categories).where(F.col("value").isNotNull()))
-        common = top_per_group(counts, ["column_name"], [F.desc("n"), "value"], VOCABULARY_SIZE, "place")
-        vocabularies = {name: [] for name in categories}
-        for row in sorted(common.collect(), key=lambda row: row.place, reverse=True):
-            vocabularies[row.column_name].append(row.value)
-        return cls(cleaning, task, vocabularies)
-
-    def _features(self) -> Column:
-        spec = self.cleaning.spec
-        known = {name: F.lit(list(values)).cast("array<string>") for name, values in self.vocabularies.items()}
-        codes = (F.array_position(values, col(name)) for name, values in known.items())
-        predictors = [*cols(spec.measures), *cols(spec.flags), *codes, *map(F.expr, self.task.derived)]
-        return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in predictors)))
+        counts = text_cells(training, categories).groupBy(F.xxhash64("column_name", "value").alias("_value")).count()
+        codes = counts.selectExpr("_value", "count + pmod(_value, 1000003) / 1000003D AS _code")
+        return cls(cleaning, task, *lookup_table(codes, "category-codes"))
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        values = {name: col(name) for name in self.predictors}
+        for name in filter(values.__contains__, self.cleaning.spec.categories):
+            keyed = rows.withColumn("_value", F.xxhash64(F.lit(name), col(name)))
+            rows = lookup_join(keyed, self.codes, ["_value"], table_bytes=self.code_bytes)
+            rows, values[name] = rows.withColumnRenamed("_code", f"_code_{name}"), col(f"_code_{name}")
+        numbers = (F.zeroifnull(value.cast("double")) for value in (*values.values(), *map(F.expr, self.task.derived)))
+        return rows.withColumn("_features", array_to_vector(F.array(*numbers)))
 
     def _encode(self, examples: DataFrame, *kept: Column) -> DataFrame:
         label = F.array_position(F.lit(list(self.task.classes)), F.col("actual")) - 1.0
-        return examples.select(self._features().alias("_features"), label.alias("_label"), *kept)
+        return self._with_features(examples).select("_features", label.alias("_label"), *kept)
 
 
 def _grow(encoded: DataFrame, task: ClassTask, setting: TreeSetting) -> DecisionTreeClassificationModel:

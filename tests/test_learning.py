@@ -10,8 +10,10 @@ import pytest
 
 from tablewash import CleaningModel, CleaningSpec
 from tablewash.jobs import models
+from tablewash.jobs.inputs import SURVEY
 from tablewash.learning.classifier import ClassModel, ClassTask
 from tablewash.learning.metrics import class_scores
+from tablewash.learning.regression import linear_effects
 from tablewash.learning.segments import find_segments
 from tests import plain
 from tests.helpers import assert_rows, frame, records
@@ -84,6 +86,55 @@ def test_a_model_of_almost_no_examples_survives_saving(spark, tmp_path, labels):
     assert_rows(predicted, [(1.0, "new", "b" if labels else None)])
 
 
+def test_a_rare_value_among_many_can_decide_a_prediction(spark):
+    cleaning = CleaningModel(CleaningSpec(categories=["c", "y"]), {"c": "v0", "y": "a"})
+    counts = {f"v{n}": max(40 - n, 20) for n in range(30)}
+    labels = {value: "b" if value in ("v16", "v25") else "a" for value in counts}
+    training = frame(spark, "c string, actual string", [(value, labels[value]) for value in Counter(counts).elements()])
+    model = ClassModel.fit(training, cleaning, ClassTask("y", ["a", "b"]))
+    assert_rows(model.predict(frame(spark, "c string", zip(counts))), labels.items())
+
+
+def test_the_model_relies_most_on_weight_and_height(spark, small_data):
+    rows = sorted(models.explain_class_model(spark, small_data).collect(), key=lambda row: row.rank)
+    assert [row.rank for row in rows] == list(range(1, 17))
+    assert [row.column_name for row in rows[:2]] == ["weight", "height"]
+    assert {row.n for row in rows} == {sum(map(bool, own_labels(small_data)[1].values()))}
+    assert rows[0].importance > 0.2 > abs(rows[-1].importance)
+
+
+def test_weight_effects_equal_a_plain_fit(spark, small_data):
+    raw = records(small_data, "survey_raw")
+    weighed = {form["row_id"] for form in raw if plain.masked(form)["weight"] is not None}
+    forms = [form for form in plain.clean(raw) if form["row_id"] in weighed]
+    terms = {(name, None): plain.values(forms, name) for name in (*SURVEY.measures, *SURVEY.flags)}
+    weights, terms["intercept", None] = terms.pop(("weight", None)), [1] * len(forms)
+    for name in ("gender", "caec", "calc", "mtrans"):
+        (baseline, _), *others = sorted(Counter(plain.values(forms, name)).items(), key=lambda pair: (-pair[1], pair[0]))
+        frequent = [value for value, n in others if 100 * n >= len(forms)]
+        terms |= {(name, value): [form[name] == value for form in forms] for value in frequent}
+        if len(others) > len(frequent):
+            terms[name, None] = [form[name] not in (baseline, *frequent) for form in forms]
+    design = np.array(list(terms.values()), float).T
+    coefficients, [squares], *_ = np.linalg.lstsq(design, weights, rcond=None)
+    errors = np.sqrt(squares / (len(forms) - len(terms)) * np.diag(np.linalg.inv(design.T @ design)))
+    expected = [(*term, len(forms), *pair) for term, pair in zip(terms, zip(coefficients.tolist(), errors.tolist()))]
+    assert_rows(models.weight_effects(spark, small_data), expected)
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([(1.0, None, "a", y) for y in (1.0, 3.0)], [("intercept", None, 2, 2.0, 1.0)]),
+        ([(x / 7, 3 * x / 7 + 1, "a", x % 3) for x in map(float, range(9))], []),
+        ([(1.0, 0.0, "a", 1.0), (2.0, 0.0, "b", 3.0), (4.0, 0.0, "b", 2.0)], []),
+    ],
+    ids=["constant terms", "dependent terms", "too few rows"],
+)
+def test_degenerate_fits(spark, rows, expected):
+    assert_rows(linear_effects(frame(spark, "a double, b double, c string, y double", rows), "y", "ab", "c"), expected)
+
+
 def least_cost(points: np.ndarray, k: int) -> float:
     """The best of many plain runs of k-means."""
     rng, distinct, costs = np.random.default_rng(0), np.unique(points, axis=0), []
