@@ -21,18 +21,20 @@ from tablewash.jobs.inputs import (
 from tablewash.operators.revisions import apply_revisions, diff_tables, latest_revisions
 from tablewash.parallel import concurrently
 from tablewash.plans.cleaning import clean
-from tablewash.plans.revising import CleanStore, RevisedTable
+from tablewash.plans.revising import CleanStore, RevisedTable, RowHistory
 from tablewash.sources import versions
 from tablewash.sources.filesystem import write_json
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import frees_scratch, materialize
 from tablewash.sources.tables import read_table
 
 
+@frees_scratch
 def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify the raw survey by its content, whatever its row order or file layout."""
     return versions.table_fingerprint(read_forms(spark, data_dir, *FORM_COLUMNS))
 
 
+@frees_scratch
 def publish_clean_version(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the clean history, then the whole clean survey twice: an unchanged rerun adds no version."""
     store = versions.VersionStore(spark, f"{output_folder(spark, output_dir, 'publish_clean_version')}/versions")
@@ -59,6 +61,7 @@ def _split_by_arrival(revisions: DataFrame) -> list[DataFrame]:
     return [revisions.where(is_early), revisions.where(~is_early)]
 
 
+@frees_scratch
 def merge_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the raw survey, merge corrections, new forms and withdrawals into it, and return the stored table."""
     table = RevisedTable(spark, f"{output_folder(spark, output_dir, 'merge_revisions')}/survey", ROW_ID)
@@ -68,6 +71,17 @@ def merge_revisions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read().select(ROW_ID, "revision_id", "site_id", *ANSWERS)
 
 
+@frees_scratch
+def form_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of every form, with the period in which it held, in a stored ``history``, and return it."""
+    history = RowHistory(spark, f"{output_folder(spark, output_dir, 'form_history')}/history", ROW_ID)
+    history.create(read_forms(spark, data_dir, ROW_ID, "site_id", *ANSWERS))
+    for batch in _split_by_arrival(read_table(spark, data_dir, "survey_revisions")):
+        history.add(batch)
+    return history.read()
+
+
+@frees_scratch
 def refresh_clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean survey, bring it up to date with the revisions, and write ``fill_changes.json``."""
     folder = output_folder(spark, output_dir, "refresh_clean_survey")
@@ -77,6 +91,7 @@ def refresh_clean_survey(spark: SparkSession, data_dir: str, output_dir: str | N
     return store.read()
 
 
+@frees_scratch
 def diff_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the forms that the revisions add, remove or change, and the answers that differ."""
     winners = materialize(latest_revisions(read_table(spark, data_dir, "survey_revisions"), ROW_ID), "winners")

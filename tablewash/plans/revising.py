@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.frames import cols
+from tablewash.frames import col, cols
 from tablewash.operators import stages
-from tablewash.operators.revisions import apply_revisions, latest_revisions, rejection_reason
+from tablewash.operators.history import row_versions
+from tablewash.operators.lookup import lookup_join, lookup_table
+from tablewash.operators.revisions import UPSERT, apply_revisions, latest_revisions, rejection_reason
 from tablewash.parallel import concurrently
 from tablewash.plans.cleaning import Cleaning
 from tablewash.sources.incremental import IncrementalTable
+from tablewash.sources.scratch import frees_scratch
 from tablewash.spec import CleaningSpec
 
 
@@ -18,18 +21,20 @@ class RevisedTable:
     """A stored starting table, with a unique ``key``, and the revisions merged into it since.
 
     A merge writes only the revisions, so it costs as much as its batch and not as much as the table.
-    Reading lays each key's winning revision over the starting table.
+    Reading lays each key's winning revision over the base table. After every ``compact_every`` merges
+    the revisions are folded into the base, so that reads do not grow ever slower.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, key: str, compact_every: int = 32) -> None:
         self._key = key
-        self._start = IncrementalTable(spark, f"{folder}/start")
+        self._compact_every = compact_every
+        self._base = IncrementalTable(spark, f"{folder}/start")
         self._winners = IncrementalTable(spark, f"{folder}/revisions", lambda rows: latest_revisions(rows, key))
         self._rejected = IncrementalTable(spark, f"{folder}/quarantine", DataFrame.distinct)
 
     def create(self, table: DataFrame) -> None:
         """Store the starting table."""
-        self._start.replace(table)
+        self._base.replace(table, notes={"columns": table.columns, "compacted_at": 0})
 
     def merge(self, revisions: DataFrame) -> None:
         """Merge a batch and quarantine its invalid revisions. Merging a batch again changes nothing."""
@@ -39,19 +44,78 @@ class RevisedTable:
             lambda: self._rejected.add(invalid),
             lambda: self._winners.add(latest_revisions(revisions, self._key)),
         )
+        if self._winners.n_changes() - self._base.notes()["compacted_at"] >= self._compact_every:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``revision_id`` that gave it its content; null if none did."""
-        start = self._start.read()
-        if not self._winners.exists():
-            return start.withColumn("revision_id", F.lit(None).cast("long"))
-        return apply_revisions(start, self._winners.read(), self._key)
+        notes = self._base.notes()
+        if notes["compacted_at"]:
+            return self._folded().where(F.col("change_kind") == UPSERT).select(*cols(notes["columns"]), "revision_id")
+        if self._winners.exists():
+            return apply_revisions(self._base.read(), self._winners.read(), self._key)
+        return self._base.read().withColumn("revision_id", F.lit(None).cast("long"))
+
+    def compact(self) -> None:
+        """Fold the revisions into the base. Their times and the deletes stay, so a late older revision still loses."""
+        if self._winners.exists():
+            self._base.replace(self._folded(), self._base.notes() | {"compacted_at": self._winners.n_changes() + 1})
+            self._winners.replace(self._winners.read().limit(0))
+
+    def _folded(self) -> DataFrame:
+        """Every key's latest state as a revision. A row of the starting table is an upsert without a time."""
+        base, pending = self._base.read(), self._winners.read()
+        if "change_kind" not in base.columns:
+            unrevised = {name: F.lit(None).cast(pending.schema[name].dataType) for name in ("revision_id", "revised_at")}
+            base = base.withColumns(unrevised | {"change_kind": F.lit(UPSERT)})
+        keys = pending.select(col(self._key))
+        rivals = base.where(F.col("revised_at").isNotNull()).join(keys, self._key, "left_semi")
+        winners = latest_revisions(rivals.unionByName(pending.select(*cols(base.columns))), self._key)
+        return base.join(keys, self._key, "left_anti").unionByName(winners)
 
     def quarantine(self) -> DataFrame:
         """The revisions that could not be applied, each once, with their ``reason``."""
         return self._rejected.read()
 
 
+class RowHistory:
+    """The stored ``row_versions`` of a starting table and all revisions added since.
+
+    A revision may be older than those that came before it, so a batch works out afresh the versions of
+    the keys that it names, and appends those. Readers take each key's most recent set.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str) -> None:
+        self._key = key
+        self._start = IncrementalTable(spark, f"{folder}/start")
+        self._revisions = IncrementalTable(spark, f"{folder}/revisions")
+        self._versions = IncrementalTable(spark, f"{folder}/versions", self._most_recent)
+
+    def create(self, table: DataFrame) -> None:
+        """Store the starting table."""
+        self._start.replace(table)
+
+    @frees_scratch
+    def add(self, revisions: DataFrame) -> None:
+        """Add a batch, without its invalid revisions. After a stop, add it again; that never changes anything twice."""
+        valid = revisions.where(rejection_reason(self._key).isNull())
+        self._revisions.add(valid)
+        keys, n_bytes = lookup_table(valid.select(col(self._key)).distinct(), "revised-keys")
+        named = (lookup_join(t.read(), keys, [self._key], "left_semi", n_bytes) for t in (self._start, self._revisions))
+        self._versions.add(row_versions(*named, self._key).withColumn("_set", F.lit(self._versions.n_changes())))
+
+    def read(self) -> DataFrame:
+        """Every version of every row, once a batch has been added. A row that none has named has its first alone."""
+        revised = self._versions.read().drop("_set")
+        named = revised.where("version = 1").select(col(self._key))
+        untouched = self._start.read().join(named, self._key, "left_anti").withColumn("version", F.lit(1))
+        return revised.unionByName(untouched, allowMissingColumns=True)
+
+    def _most_recent(self, versions: DataFrame) -> DataFrame:
+        latest = versions.where("version = 1").groupBy(col(self._key)).agg(F.max("_set").alias("_set"))
+        return lookup_join(versions, latest, [self._key, "_set"], "left_semi")
+
+
 class CleanStore:
     """A stored clean table that, after any revisions, equals cleaning everything afresh.
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tablewash import CleaningSpec, VersionStore, file_manifest, table_fingerprint
 from tablewash.jobs import versions
 from tablewash.jobs.inputs import ANSWERS
-from tablewash.plans.revising import CleanStore, RevisedTable
+from tablewash.plans.revising import CleanStore, RevisedTable, RowHistory
 from tablewash.sources.commits import CommitLog
 from tablewash.sources.incremental import IncrementalTable
 from tests import plain
-from tests.helpers import Stopped, assert_rows, frame, records, stopping_before_commit
+from tests.helpers import Stopped, assert_rows, frame, records, session_settings, stopping_before_commit
 
 REVISION = "revision_id long, id long, change_kind string, revised_at timestamp_ntz, x string"
 
@@ -118,3 +118,50 @@ def test_diff_versions(spark, odd_data):
             expected.append((row_id, "changed", changed, is_cosmetic))
     assert {row[3] for row in expected} == {None, True, False}
     assert_rows(versions.diff_versions(spark, odd_data), expected)
+
+
+def test_compaction_keeps_deletes_and_times(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), "id", compact_every=2)
+    table.create(frame(spark, "id long, x string", [(1, "one"), (2, "two"), (3, "three"), (4, "four")]))
+    table.merge(frame(spark, REVISION, [(10, 1, "delete", day(5), None)]))
+    table.merge(frame(spark, REVISION, [(11, 2, "upsert", day(5), "newer")]))
+    assert IncrementalTable(spark, str(tmp_path / "revisions")).read().isEmpty()
+
+    table.merge(frame(spark, REVISION, [(20 + key, key, "upsert", day(4), "late") for key in (1, 2, 3)]))
+    expected = [(2, "newer", 11), (3, "late", 23), (4, "four", None)]
+    assert_rows(table.read(), expected)
+    table.compact()
+    assert_rows(table.read(), expected)
+
+
+def test_form_history_equals_applying_the_revisions_in_order(spark, odd_data):
+    def state(row: dict) -> tuple:
+        return row["site_id"], *plain.answers(row)
+
+    current = {form["row_id"]: [form["row_id"], 1, None, None, None, *state(form)] for form in records(odd_data, "survey_raw")}
+    expected = list(current.values())
+    valid = filter(plain.is_valid, records(odd_data, "survey_revisions"))
+    for revision in sorted(valid, key=lambda revision: (revision["revised_at"], revision["revision_id"])):
+        key, is_upsert = revision["row_id"], revision["change_kind"] == "upsert"
+        if is_upsert and key in current and tuple(current[key][5:]) == state(revision):
+            continue
+        if key in current:
+            current.pop(key)[4] = revision["revised_at"]
+        if is_upsert:
+            number = 1 + sum(version[0] == key for version in expected)
+            current[key] = [key, number, revision["revision_id"], revision["revised_at"], None, *state(revision)]
+            expected.append(current[key])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(versions.form_history(spark, odd_data), expected)
+
+
+def test_a_stopped_history_batch_can_be_added_again(spark, tmp_path):
+    history = RowHistory(spark, str(tmp_path), "id")
+    history.create(frame(spark, "id long, x string", [(1, "a"), (2, "b")]))
+    batch = frame(spark, REVISION, [(10, 1, "upsert", day(2), "A"), (11, 3, "delete", day(2), None)])
+    with stopping_before_commit(0, "versions"), pytest.raises(Stopped):
+        history.add(batch)
+    for _ in range(2):
+        history.add(batch)
+    expected = [(1, 1, None, None, day(2), "a"), (1, 2, 10, day(2), None, "A"), (2, 1, None, None, None, "b")]
+    assert_rows(history.read(), expected)
