@@ -15,38 +15,44 @@ from tablewash.jobs.inputs import (
     survey_cleaning,
 )
 from tablewash.profiling import describe, distributions, relations
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import frees_scratch, materialize
 
 
+@frees_scratch
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each measure's distribution before and after cleaning, with the spike that imputation adds."""
     run = survey_cleaning(spark, data_dir)
     return distributions.histograms({"n_masked": run.masked, "n_clean": run.clean()}, SURVEY.ranges)
 
 
+@frees_scratch
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find linear and rank relationships between the clean measures."""
     forms = stored_clean_forms(spark, data_dir, ROW_ID, *SURVEY.measures)
     return relations.correlations(forms, SURVEY.measures, ROW_ID)
 
 
+@frees_scratch
 def class_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the weight classes by describing every clean measure within each."""
     forms = stored_clean_forms(spark, data_dir, WEIGHT_CLASS, *SURVEY.measures)
     return describe.describe_groups(forms, SURVEY.measures, by=[WEIGHT_CLASS])
 
 
+@frees_scratch
 def class_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross every flag and category with the weight class, to see which answers are over-represented."""
     others = [name for name in SURVEY.labels if name != WEIGHT_CLASS]
     return relations.crosstabs(survey_cleaning(spark, data_dir).clean(), others, WEIGHT_CLASS)
 
 
+@frees_scratch
 def category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each pair of clean flags and categories is related."""
     return relations.associations(survey_cleaning(spark, data_dir).clean(), SURVEY.labels)
 
 
+@frees_scratch
 def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each month's answers and missing rates stray from the whole survey."""
     dated = masked_forms(spark, data_dir, SURVEY, "answered_at").where(F.col("answered_at").isNotNull())

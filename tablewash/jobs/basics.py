@@ -9,6 +9,7 @@ from tablewash.frames import col
 from tablewash.jobs.inputs import ANSWERS, FLAGS, FORM_COLUMNS, ROW_ID, SURVEY, read_forms
 from tablewash.operators import columns, dedup, impute, quantiles, stages
 from tablewash.profiling import describe, overview
+from tablewash.sources.scratch import frees_scratch
 from tablewash.sources.tables import read_table
 from tablewash.spec import CATEGORY, FLAG, MEASURE
 
@@ -23,41 +24,49 @@ def _typed_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.typed(columns.select_role(read_forms(spark, data_dir), SURVEY, FLAG, [ROW_ID]), FLAGS)
 
 
+@frees_scratch
 def shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw survey's rows and form columns."""
     return overview.shape(read_forms(spark, data_dir, *FORM_COLUMNS))
 
 
+@frees_scratch
 def head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five raw forms."""
     return overview.head(read_forms(spark, data_dir), ROW_ID)
 
 
+@frees_scratch
 def sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first twenty distinct values of every answer, exactly as stored."""
     return overview.sample_values(read_forms(spark, data_dir), ANSWERS, ROW_ID)
 
 
+@frees_scratch
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw forms whose answers repeat another form's exactly."""
     return dedup.duplicate_count(read_forms(spark, data_dir, *ANSWERS))
 
 
+@frees_scratch
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the second interviews' columns with their types and counts of present cells."""
     return overview.column_info(_interviews(spark, data_dir))
 
 
+@frees_scratch
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and NaN cells in each column of the second interviews."""
     return overview.null_counts(_interviews(spark, data_dir))
 
 
+@frees_scratch
 def medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact median of each measure of the second interviews."""
     return quantiles.medians(_interviews(spark, data_dir), SURVEY.measures)
 
 
+@frees_scratch
 def is_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the measures of the second interviews that lie outside their valid range."""
     measures = columns.select_role(_interviews(spark, data_dir), SURVEY, MEASURE, [ROW_ID])
@@ -65,22 +74,26 @@ def is_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.withColumns(marks)
 
 
+@frees_scratch
 def null_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null the raw cells that are exactly a placeholder word, and change nothing else."""
     return columns.null_sentinels(read_forms(spark, data_dir, ROW_ID, *FORM_COLUMNS))
 
 
+@frees_scratch
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label missing categories as 'unanswered', for analyses in which a guess would mislead."""
     categories = columns.select_role(stages.typed(read_forms(spark, data_dir), SURVEY), SURVEY, CATEGORY, [ROW_ID])
     return impute.fill_missing(categories, dict.fromkeys(SURVEY.categories, UNANSWERED))
 
 
+@frees_scratch
 def impute_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing flags with the more frequent of 0 and 1."""
     return impute.impute_binary(_typed_flags(spark, data_dir), SURVEY.flags)
 
 
+@frees_scratch
 def describe_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the typed flags by count, distinct count and top value."""
     return describe.describe_binary(_typed_flags(spark, data_dir), SURVEY.flags)

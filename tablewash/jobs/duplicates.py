@@ -7,29 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewash.jobs.inputs import ANSWERS, ROW_ID, SURVEY, masked_forms, read_forms, stored_masked_forms
 from tablewash.operators import dedup, near_duplicates
 from tablewash.plans import audit
+from tablewash.sources.scratch import frees_scratch
 
 
+@frees_scratch
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every raw form whose answers repeat an earlier form's exactly, without removing any."""
     return dedup.flag_duplicates(read_forms(spark, data_dir, ROW_ID, *ANSWERS), ROW_ID)
 
 
+@frees_scratch
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the forms that are equal once typed and masked. Nothing is imputed."""
     return dedup.drop_duplicates(masked_forms(spark, data_dir, SURVEY, ROW_ID), ROW_ID, "n_copies")
 
 
+@frees_scratch
 def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the duplicates after each stage of cleaning, to see which step makes forms equal."""
     return audit.stage_duplicates(read_forms(spark, data_dir), SURVEY, ROW_ID)
 
 
+@frees_scratch
 def trace_removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each form that cleaning removes to the form kept for it, and to the step that made them equal."""
     traced = audit.trace_removed_rows(read_forms(spark, data_dir), SURVEY, ROW_ID)
     return traced.withColumnRenamed("kept_id", "kept_row_id")
 
 
+@frees_scratch
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the forms of a site that were sent again with small edits, through chains of any length."""
     forms = stored_masked_forms(spark, data_dir, SURVEY, ROW_ID, "site_id")

@@ -21,22 +21,26 @@ from tablewash.operators import chained, donors, impute
 from tablewash.plans import audit
 from tablewash.plans.cleaning import CleaningModel
 from tablewash.sources.filesystem import write_json
+from tablewash.sources.scratch import frees_scratch
 from tablewash.sources.tables import read_table, write_table
 
 # The measures by which two respondents count as similar in build.
 BUILD = ("age", "height", "weight")
 
 
+@frees_scratch
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing measures with each column's exact median."""
     return impute.impute_median(stored_masked_forms(spark, data_dir, MEASURES, ROW_ID), SURVEY.measures, "n_filled")
 
 
+@frees_scratch
 def impute_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing flags and categories with each column's most frequent value."""
     return impute.impute_mode(masked_forms(spark, data_dir, LABELS, ROW_ID), SURVEY.labels, "n_filled")
 
 
+@frees_scratch
 def impute_approx_medians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing measures with medians estimated in one pass, and write those to ``fill_values.json``."""
     forms = masked_forms(spark, data_dir, MEASURES, ROW_ID)
@@ -45,16 +49,19 @@ def impute_approx_medians(spark: SparkSession, data_dir: str, output_dir: str |
     return impute.fill_missing(forms, fills, "n_filled")
 
 
+@frees_scratch
 def impute_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps from the form's own site, or from the whole survey where the site has nothing to offer."""
     return impute.impute_by_group(stored_masked_forms(spark, data_dir, SURVEY, ROW_ID, "site_id"), SURVEY, "site_id")
 
 
+@frees_scratch
 def impute_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each missing measure from the form's other measures, which keeps their relationships."""
     return chained.impute_chained(stored_masked_forms(spark, data_dir, MEASURES, ROW_ID), MEASURES, ROW_ID)
 
 
+@frees_scratch
 def impute_nearest_donor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each missing weight class from the respondent who is closest in age, height and weight."""
     forms = stored_masked_forms(spark, data_dir, SURVEY.only((*BUILD, WEIGHT_CLASS)), ROW_ID)
@@ -62,16 +69,19 @@ def impute_nearest_donor(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("donor_id", "donor_row_id")
 
 
+@frees_scratch
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the value that fills each answer's gaps, and how many cells need it."""
     return impute.imputation_report(stored_masked_forms(spark, data_dir, SURVEY), SURVEY)
 
 
+@frees_scratch
 def imputation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how filling gaps and removing duplicates change each measure's centre and spread."""
     return audit.imputation_shift(read_forms(spark, data_dir), SURVEY, ROW_ID)
 
 
+@frees_scratch
 def cell_repair_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write an audit trail of every replaced cell to the table ``repair_log``, and return it."""
     forms = read_forms(spark, data_dir, ROW_ID, *ANSWERS)
@@ -79,6 +89,7 @@ def cell_repair_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(log, f"{output_folder(spark, output_dir, 'cell_repair_log')}/repair_log")
 
 
+@frees_scratch
 def compare_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score kept and imputed answers against the second interviews."""
     interviews = read_table(spark, data_dir, "survey_target")

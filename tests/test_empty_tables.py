@@ -10,6 +10,7 @@ from tests.odd_tables import write_tables
 FIXED_ROWS = {
     "approx_distinct_counts": 18,
     "category_associations": 36,
+    "clean_with_suggested_spec": 120,
     "column_info": 18,
     "compare_with_target": 34,
     "dedup_report": 5,
@@ -19,6 +20,7 @@ FIXED_ROWS = {
     "duplicate_count": 1,
     "evaluate_class_model": 7,
     "exact_modes": 6,
+    "explain_class_model": 16,
     "imputation_report": 17,
     "imputation_shift": 24,
     "infer_column_roles": 18,
