@@ -119,7 +119,8 @@ def encode_documents(
     spark, texts = docs.sparkSession, texts_of(docs)
     codec = _codec(spark, tokenizer_path)
     chunks = materialize(_fingerprints(texts, chunk_bytes), "chunks")
-    counted = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(F.struct(*ROW_KEY, "start", "length")).alias("at"))
+    first_place = F.min(F.struct(*ROW_KEY, "start", "length"))
+    counted = chunks.groupBy("chunk").agg(F.count("*").alias("n"), first_place.alias("at"))
     shared = materialize(counted.where("n > 1").select("chunk", "at.*"), "shared-chunks")
     encoded, uses = concurrently(
         spark,

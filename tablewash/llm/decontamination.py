@@ -75,8 +75,9 @@ def _hashed_items(items: DataFrame, n: int) -> DataFrame:
         for batch in text_slices(batches):
             words = Words.folded(batch["text"])
             ngrams, n_ngrams = ngram_hashes(hashes := words.hashes(), words.counts, n)
-            lists = as_lists(hashes.view(np.int64), words.offsets), as_lists(ngrams.view(np.int64), offsets_of(n_ngrams))
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], *lists], [*_ITEM, "words", "ngrams"])
+            word_lists = as_lists(hashes.view(np.int64), words.offsets)
+            ngram_lists = as_lists(ngrams.view(np.int64), offsets_of(n_ngrams))
+            yield pa.record_batch([*batch.columns[:2], word_lists, ngram_lists], [*_ITEM, "words", "ngrams"])
 
     texts = texts_of(items.select(F.col("item_id").alias("doc_id"), "text")).distinct()
     return texts.mapInArrow(hash_words, "item_id long, item_hash long, words array<long>, ngrams array<long>")
@@ -139,7 +140,7 @@ def _passages(texts: DataFrame, may_be_seed: Callable[[np.ndarray], np.ndarray],
 
 
 def _alignments(items: pa.Array, passages: pa.Array) -> pa.Array:
-    aligned = [smith_waterman(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in zip(items, passages)]
+    aligned = [smith_waterman(*(words.values.to_numpy() for words in pair)) for pair in zip(items, passages)]
     return pa.array(aligned, pa.struct(dict.fromkeys(("score", "start", "end"), pa.int64())))
 
 
@@ -172,7 +173,8 @@ def find_benchmark_copies(docs: DataFrame, items: DataFrame, settings: MatchSett
     align = F.arrow_udf(_alignments, "score long, start long, end long")
     aligned = pairs.select("*", F.inline(F.array(align("item", "words"))))
     score, perfect = F.col("score"), MATCH * F.size("item")
-    is_copy = score >= F.greatest(settings.min_similarity * perfect, F.least(perfect, F.lit(MATCH * settings.min_words)))
+    is_long_enough = score >= F.least(perfect, F.lit(MATCH * settings.min_words))
+    is_copy = is_long_enough & (score >= settings.min_similarity * perfect)
     span = [(F.col("first_word") + F.col(edge)).alias(f"{edge}_word") for edge in ("start", "end")]
     best = F.max(F.struct((score / perfect).alias("similarity"), *span)).alias("best")
     copies = aligned.where(is_copy).groupBy(*ROW_KEY, "item_id").agg(best)

@@ -42,7 +42,7 @@ def _members(texts: DataFrame, n: int) -> tuple[DataFrame, int]:
     sets = materialize(sets.select("doc_id", "set.*", "n_rows"), "sets")
     copies = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     members = salted_join(sets, copies.where("n > 1"), ["digest"], "left")
-    members = members.select("doc_id", "text_hash", "size", "n_rows", F.coalesce("first", "doc_id").alias("representative"))
+    members = members.selectExpr("doc_id", "text_hash", "size", "n_rows", "coalesce(first, doc_id) AS representative")
     own_size = F.when(F.col("doc_id") == F.col("representative"), F.col("size"))
     members, totals = materialize_measured(members, "members", n_ngrams=F.zeroifnull(F.sum(own_size)))
     return members, totals["n_ngrams"]
@@ -86,7 +86,7 @@ def _postings(shared: DataFrame, percent: int, classes: DataFrame | None = None)
 
 
 def _single_partners(postings: DataFrame, preference: Column) -> DataFrame:
-    """At most one pair per document: with the most preferred document of another class that leads one of its n-grams."""
+    """At most one pair per document: with the most preferred leader, from another class, of one of its n-grams."""
     postings = postings.where("reach >= size")
     leader = F.min(F.struct(preference.alias("preference"), "doc_id", "class", "size", "reach")).alias("leader")
     leaders = postings.groupBy("ngram").agg(leader, (F.min("class") < F.max("class")).alias("is_mixed"))
@@ -186,7 +186,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 @frees_scratch
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, unchanged, of each class of ``near_duplicate_classes``: that of its least id. Rows without an id stay."""
+    """Of each of the ``near_duplicate_classes``, one unchanged row with its least id. Rows without an id all stay."""
     members = materialize(_classified_members(docs, similarity), "classified")
     has_id = F.col("doc_id").isNotNull()
     kept = _one_row_each(keyed_rows(docs.where(has_id)), members, F.col("doc_id") == F.col("component_id"))

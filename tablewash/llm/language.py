@@ -130,7 +130,8 @@ class LanguageModel:
     def word_log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """A row per word and a column per language, summed over all segmentations."""
         lattices = (Lattice(self.vocabulary, words.slice(*bounds)) for bounds in slice_bounds(words, _LATTICE_BYTES))
-        return np.concatenate([one.log_likelihoods(self.log_probabilities.take(one.pieces, axis=0)) for one in lattices])
+        sums = [lattice.log_likelihoods(self.log_probabilities.take(lattice.pieces, axis=0)) for lattice in lattices]
+        return np.concatenate(sums)
 
     def scorer(self) -> Scorer:
         """The function that scores an Arrow array of texts."""

@@ -62,7 +62,7 @@ class NetworkSettings:
     epochs: int = 1
     batch_tokens: int = 2_048
     rate: float = 0.01
-    embedding_rate: float = 0.2
+    embedding_rate: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -166,7 +166,8 @@ class MaskedWordModel:
 
         def score(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
             stream, counts = vocabulary.tokens(texts, radius)
-            passes = (Prediction(self.weights, vocabulary, radius, w) for w in _windows(stream, radius, _SCORED_AT_ONCE))
+            windows = _windows(stream, radius, _SCORED_AT_ONCE)
+            passes = (Prediction(self.weights, vocabulary, radius, window) for window in windows)
             margin = np.zeros(radius)
             by_token = np.concatenate([margin, *(one.log_probabilities() for one in passes), margin])
             sums = run_sums(by_token - (stream == RARE) * np.log(vocabulary.n_rare), offsets_of(counts + radius))

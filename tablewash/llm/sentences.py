@@ -36,7 +36,8 @@ def split_sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     for full_stop in (b". ", b"! ", b"? "):
         data = data.replace(full_stop, b" \n")
     marks = np.flatnonzero(np.frombuffer(data.translate(_PUNCTUATION), bool))
-    data, text_offsets = data.translate(None, string.punctuation.encode()), text_offsets - marks.searchsorted(text_offsets)
+    data = data.translate(None, string.punctuation.encode())
+    text_offsets -= marks.searchsorted(text_offsets)
 
     words, codes = Words.split(data, text_offsets, LETTERS_AND_DIGITS), np.frombuffer(data, np.uint8)
     letters = words.starts[words.lengths == 1]

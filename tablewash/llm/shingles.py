@@ -179,13 +179,14 @@ def _describe_documents(docs: np.ndarray, values: np.ndarray, counts: np.ndarray
     owners, offsets, k = owners_of(n_shared), offsets_of(n_shared), similarity.fragments
 
     segment_sizes = np.bincount(owners * k + fragment_of(ngrams, k), minlength=len(sizes) * k)
+    segments = as_lists(ngrams.view(np.int64), offsets_of(segment_sizes))
     rarest_first = ngrams[np.lexsort((counts, owners))]
     return pa.table(
         {
             "doc_id": ids[may_link].view(np.int64),
             "size": sizes,
             "n_shared": n_shared,
-            "segments": as_lists(as_lists(ngrams.view(np.int64), offsets_of(segment_sizes)), k * np.arange(len(offsets))),
+            "segments": as_lists(segments, k * np.arange(len(offsets))),
             "prefix": as_lists(rarest_first[ranges(offsets[:-1], n_prefix)].view(np.int64), offsets_of(n_prefix)),
             "oddity": (sizes - n_shared + run_sums(1 / counts, offsets)) / sizes,
         }

@@ -96,7 +96,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     width = min(queries.shape[1], vectors.shape[1])
     # Doubles are fast, and exact below 2**53; Python's integers take over beyond that.
     greatest = width * math.prod(np.abs(side.astype(np.float64)).max(initial=1) for side in (queries, vectors))
-    queries, vectors = (side[:, :width].astype(np.float64 if greatest < 2**53 else object) for side in (queries, vectors))
+    number = np.float64 if greatest < 2**53 else object
+    queries, vectors = queries[:, :width].astype(number), vectors[:, :width].astype(number)
 
     rows = np.argsort(vectors, axis=0)
     values = np.take_along_axis(vectors, rows, axis=0)

@@ -180,7 +180,8 @@ def _fit_linear_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarr
     for _ in range(_NEWTON_STEPS):
         scale = np.sqrt(costs[is_support])
         support = features[is_support] * scale[:, None]
-        weights = np.linalg.solve(support.T @ support + np.eye(support.shape[1]), support.T @ (scale * signs[is_support]))
+        curvature = support.T @ support + np.eye(support.shape[1])
+        weights = np.linalg.solve(curvature, support.T @ (scale * signs[is_support]))
         is_support, before = signs * (features @ weights.astype(np.float32)) < 1, is_support
         if np.array_equal(is_support, before):
             break

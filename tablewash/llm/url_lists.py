@@ -19,8 +19,11 @@ from tablewash.sources.scratch import frees_scratch, materialize, materialize_me
 REMOVE, ALLOW, BLOCK = ACTIONS = ("remove", "allow", "block")
 UNLISTED, INVALID_URL, UNDATED = "unlisted", "invalid_url", "undated"
 
-# An optional scheme and user, the host, an optional port, and the path up to a query or fragment.
-_URL = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)*+(\[[^\]]*+\]|[^/?#:\s]*+)(?::\d*+)?+(?=[/?#]|\s*+$)([^?#]*+)"
+_URL = (
+    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)*+"  # an optional scheme and user
+    r"(\[[^\]]*+\]|[^/?#:\s]*+)(?::\d*+)?+(?=[/?#]|\s*+$)"  # the host, and an optional port
+    r"([^?#]*+)"  # the path
+)
 _CAPTURE = ("capture_id", "url", "fetched_at")
 _RULE = ("list_name", "pattern")
 
@@ -43,7 +46,7 @@ def _depths(pattern: Column) -> tuple[Column, Column]:
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """When each entry held: ``list_name``, ``pattern``, ``action``, ``valid_from`` and, unless it still does, ``valid_to``.
+    """When each entry held: ``list_name``, ``pattern``, ``action``, ``valid_from`` and, if it has ended, ``valid_to``.
 
     ``entries`` has ``list_name``, ``pattern``, ``action`` and ``effective_at``. A pattern is a domain, which
     covers its subdomains, with an optional path, which covers what lies below it. A null list name is the

@@ -75,7 +75,7 @@ def test_one_unchanged_row_of_each_class_stays(spark):
     writer = Writer(3)
     words, other = writer.words(200), writer.text(50)
     original, edited = " ".join(words), " ".join(writer.edited(words, 1))
-    kept = [(-5, original, "a"), (7, other, None), (8, None, "b"), (9, None, "c"), (None, original, "d"), (10, "x", "e")]
+    kept = [(-5, original, "a"), (7, other, None), (8, None, "b"), (9, None, "c"), (None, original, "d"), (6, "x", "e")]
     rows = [*kept, (-5, original, "a"), (3, edited, "f"), (3, original, "g"), (4, original.upper(), "h")]
     docs = frame(spark, "doc_id long, text string, text_hash string", rows)
     assert_rows(jaccard.drop_near_duplicates(docs), kept)

@@ -34,7 +34,7 @@ def chances(word: str, language: int) -> list[tuple[list[int], float]]:
 
 @given(st.lists(st.text("abé", min_size=1, max_size=6), min_size=1, max_size=4))
 def test_the_forward_algorithm_sums_all_segmentations(words):
-    expected = [[math.log(sum(chance for _, chance in chances(word, language))) for language in (0, 1)] for word in words]
+    expected = np.log([[sum(chance for _, chance in chances(word, language)) for language in (0, 1)] for word in words])
     np.testing.assert_allclose(TOY.word_log_likelihoods(pa.array(words)), expected)
 
 
@@ -44,7 +44,8 @@ def test_expected_uses_weigh_every_segmentation(spark):
         cuts = chances(word, language := TOY.languages.index(name))
         for cut, chance in cuts:
             np.add.at(expected[:, language], cut, n * chance / sum(other for _, other in cuts))
-    np.testing.assert_allclose(expected_uses(frame(spark, "lang string, word string, n long", counts), TOY), expected, 1e-5)
+    uses = expected_uses(frame(spark, "lang string, word string, n long", counts), TOY)
+    np.testing.assert_allclose(uses, expected, 1e-5)
 
 
 @pytest.fixture(scope="module")

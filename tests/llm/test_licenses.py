@@ -37,7 +37,8 @@ def test_an_exception_binds_tightest():
 
 
 @pytest.mark.parametrize(
-    "text", ["", "mit or", "or mit", "(mit", "()", "(mit bsd)", "(mit or bsd) with x", "mit with (x)", "mit with x with y"]
+    "text",
+    ["", "mit or", "or mit", "(mit", "()", "(mit bsd)", "(mit or bsd) with x", "mit with (x)", "mit with x with y"],
 )
 def test_malformed_expressions(text):
     with pytest.raises(MalformedExpression):

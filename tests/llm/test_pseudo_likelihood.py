@@ -39,7 +39,8 @@ def test_words_are_predicted_from_the_left_and_from_the_right(model):
 
 def test_the_tokens_in_a_context_have_a_total_probability_of_one(model):
     windows = (np.array([5, 9, token, 3, BOUNDARY]) for token in range(RARE, BASE**SETTINGS.digits))
-    total = sum(np.exp(Prediction(model.weights, model.vocabulary, 2, window).log_probabilities()) for window in windows)
+    passes = (Prediction(model.weights, model.vocabulary, 2, window) for window in windows)
+    total = sum(np.exp(one.log_probabilities()) for one in passes)
     assert total == pytest.approx(1, abs=1e-4)
 
 

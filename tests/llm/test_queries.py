@@ -99,7 +99,8 @@ def test_empty_tables_give_empty_results(spark, small_data, tmp_path):
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, small_data):
     rows = [*enumerate(ODD_TEXTS), (5, "one two"), (None, "one two"), (None, None)]
-    clashing = dict.fromkeys(("lang", "score", "text_hash", "row", "ids", "component_id", "a.b"), F.lit(None).cast("int"))
+    names = ("lang", "score", "text_hash", "row", "ids", "component_id", "a.b")
+    clashing = dict.fromkeys(names, F.lit(None).cast("int"))
     docs = frame(spark, "doc_id long, text string", rows).withColumns(clashing)
     stages = (lambda stage=stage: stage(spark, docs, small_data).collect() for _, stage in corpus_pipeline.STAGES)
     identified, harmless, distinct, clean, encoded = concurrently(spark, *stages)

@@ -75,7 +75,9 @@ def test_labelled_documents_teach_which_sentences_are_toxic(spark):
     assert [row.score for row in scored[601:604]] == [0, 0, 0]
 
 
-@pytest.mark.parametrize(("texts", "labels"), [([], []), (["a b"], [1]), (["", "..."], [0, 1]), (["", "snarkle"], [0, 1])])
+@pytest.mark.parametrize(
+    ("texts", "labels"), [([], []), (["a b"], [1]), (["", "..."], [0, 1]), (["", "snarkle"], [0, 1])]
+)
 def test_nothing_is_toxic_without_examples_of_both_kinds(texts, labels):
     model = fit_texts(pa.array(texts, pa.string()), np.array(labels, int))
     assert model.scorer()(pa.array(["snarkle"]))["score"].tolist() == [0]

@@ -19,7 +19,9 @@ def hour(n: int) -> datetime:
 
 def replayed_verdict(url: str, fetched_at: datetime, entries: list[tuple]) -> str:
     """Apply all entries up to the fetch in their order, and ask the most specific rule that is left."""
-    earlier = sorted((at, ACTIONS.index(action), name, pattern) for name, pattern, action, at in entries if at <= fetched_at)
+    earlier = sorted(
+        (at, ACTIONS.index(action), name, pattern) for name, pattern, action, at in entries if at <= fetched_at
+    )
     state = {(name, pattern): ACTIONS[action] for _, action, name, pattern in earlier}
     parts, matches = urlsplit(url), [(0, 0, "unlisted")]
     for (_, pattern), action in state.items():
