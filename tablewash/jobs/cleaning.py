@@ -65,7 +65,7 @@ def repair_unit_errors(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @frees_scratch
 def clean_with_suggested_spec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the questionnaire into ``clean`` by a proposed declaration, and count what the written one does otherwise."""
+    """Clean the questionnaire into ``clean`` by a proposed declaration, and compare that with the written one."""
     table = read_table(spark, data_dir, "survey_wide")
     suggested = suggest_spec(table, text_columns(table))
     folder = output_folder(spark, output_dir, "clean_with_suggested_spec")

@@ -27,9 +27,9 @@ def permutation_importance(model: ClassModel, examples: DataFrame, id_column: st
     own = F.struct(*cols(names))
     paired = examples.withColumn("_other", F.coalesce(F.lead(own).over(circle), F.first(own).over(circle)))
     # Variant -1 is the row as it stands.
-    variants = paired.withColumn("_variant", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1)))).withColumns(
-        {name: F.when(F.col("_variant") == i, F.col("_other")[name]).otherwise(col(name)) for i, name in enumerate(names)}
-    )
+    variant, other = F.col("_variant"), F.col("_other")
+    swapped = {name: F.when(variant == i, other[name]).otherwise(col(name)) for i, name in enumerate(names)}
+    variants = paired.withColumn("_variant", F.explode(F.lit(list(range(-1, len(names)))))).withColumns(swapped)
     hits = model.predict(variants).groupBy("_variant").agg(F.count_if(F.col("predicted") == F.col("actual")))
     n_right = dict.fromkeys(range(-1, len(names)), 0) | dict(hits.collect())
 

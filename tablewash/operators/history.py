@@ -31,10 +31,12 @@ def row_versions(table: DataFrame, revisions: DataFrame, key: str) -> DataFrame:
     events = union_all([table.withColumn("change_kind", F.lit(UPSERT)), valid])
     is_upsert = F.col("change_kind") == UPSERT
     state = F.when(is_upsert, F.sha2(F.to_json(F.struct(*content)), 256)).otherwise(_ABSENT)
-    sliced = events.repartitionByRange(col(key), *_ORDER).withColumns({"_slice": F.spark_partition_id(), "_state": state})
+    sliced = events.repartitionByRange(col(key), *_ORDER)
+    sliced = sliced.withColumns({"_slice": F.spark_partition_id(), "_state": state})
     changes = materialize(_changes(materialize(sliced, "events"), key), "changes")
 
-    across, within = Window.partitionBy(col(key)).orderBy("_slice"), Window.partitionBy(col(key), "_slice").orderBy(*_ORDER)
+    across = Window.partitionBy(col(key)).orderBy("_slice")
+    within = Window.partitionBy(col(key), "_slice").orderBy(*_ORDER)
     parts = changes.groupBy(col(key), "_slice").agg(F.count_if(is_upsert).alias("_n"), F.min("revised_at").alias("_at"))
     carried = {"_before": F.sum("_n").over(across) - F.col("_n"), "_next": F.lead("_at").over(across)}
     # At most two rows per slice remain: those of the keys that cross its edges.

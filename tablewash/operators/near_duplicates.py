@@ -42,7 +42,8 @@ def _suspects(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequenc
     digests = [F.xxhash64(F.lit(half), *cols(by), *cols(columns[1 - half :: 2])) for half in (0, 1)[: len(columns)]]
     halves = df.select(col(id_column), F.posexplode(F.array(*digests)).alias("_half", "_digest"))
     shared = possible_duplicates(halves, "_digest").drop("_digest")
-    return materialize(lookup_join(df.select(*cols((id_column, *by, *columns))), shared, [id_column], "inner"), "suspects")
+    rows = df.select(*cols((id_column, *by, *columns)))
+    return materialize(lookup_join(rows, shared, [id_column], "inner"), "suspects")
 
 
 @frees_scratch

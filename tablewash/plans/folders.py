@@ -33,7 +33,8 @@ def clean_file(spark: SparkSession, input_file: str, output_folder: str, spec: C
     """
     _check_apart(spark, input_file, output_folder)
     raw = read_csv(spark, input_file, spec.reader_tokens, order_as="_order")
-    table, report = clean_to_csv(raw, spec.spelled_like(raw.columns), f"{output_folder}/clean", "_order", keep_order=True)
+    respelled = spec.spelled_like(raw.columns)
+    table, report = clean_to_csv(raw, respelled, f"{output_folder}/clean", "_order", keep_order=True)
     write_json(spark, f"{output_folder}/report.json", report)
     return read_written_in_order(spark, f"{output_folder}/clean", table.drop("_order").schema, "position")
 

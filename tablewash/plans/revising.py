@@ -66,8 +66,8 @@ class RevisedTable:
         """Every key's latest state as a revision. A row of the starting table is an upsert without a time."""
         base, pending = self._base.read(), self._winners.read()
         if "change_kind" not in base.columns:
-            unrevised = {name: F.lit(None).cast(pending.schema[name].dataType) for name in ("revision_id", "revised_at")}
-            base = base.withColumns(unrevised | {"change_kind": F.lit(UPSERT)})
+            unrevised = {"revision_id": F.lit(None), "revised_at": F.lit(None), "change_kind": F.lit(UPSERT)}
+            base = base.withColumns({name: x.cast(pending.schema[name].dataType) for name, x in unrevised.items()})
         keys = pending.select(col(self._key))
         rivals = base.where(F.col("revised_at").isNotNull()).join(keys, self._key, "left_semi")
         winners = latest_revisions(rivals.unionByName(pending.select(*cols(base.columns))), self._key)

@@ -74,7 +74,7 @@ def suggest_spec(raw: DataFrame, columns: Sequence[str]) -> CleaningSpec:
     * A measure's range spans its values that are not far beyond its 5th and 95th percentiles.
     """
     n_rows = raw.count()
-    may_be_token = (TOKEN_ONE_IN * F.col("n").cast("double") >= n_rows * len(columns)) & (F.length("word") <= TOKEN_LENGTH)
+    may_be_token = (F.col("n") >= n_rows * len(columns) / TOKEN_ONE_IN) & (F.length("word") <= TOKEN_LENGTH)
     words = materialize(_word_counts(raw, columns), "word-counts")
     sentinels = [*SENTINELS, *_placeholders(words, _roles(words, SENTINELS), n_rows, may_be_token)]
     roles = dict.fromkeys(columns, EMPTY) | _roles(words, sentinels)

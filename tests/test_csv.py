@@ -46,7 +46,9 @@ def test_reading_keeps_padding_and_line_breaks_and_nulls_the_tokens(spark, tmp_p
     assert_rows(read_csv(spark, str(tmp_path), **options), expected)
 
 
-@pytest.mark.parametrize(("options", "message"), [({}, "too_many_fields.*record 2 of a.csv"), ({"sep": ","}, "MALFORMED")])
+@pytest.mark.parametrize(
+    ("options", "message"), [({}, "too_many_fields.*record 2 of a.csv"), ({"sep": ","}, "MALFORMED")]
+)
 def test_a_record_with_a_surplus_field_fails_even_if_it_is_not_selected(spark, tmp_path, options, message):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n1,2,3\n")
     with pytest.raises(Exception, match=message):

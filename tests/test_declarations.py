@@ -16,7 +16,7 @@ def test_every_placeholder_is_proposed_however_many_there_are(spark):
 
 
 def test_two_declarations_are_compared_cell_by_cell(spark, tmp_path):
-    rows = [(1, "1", "y", "unknown", "p"), (2, "2", "no", "a", "q"), (3, "90", "no", "a", "r"), (4, "2", "no", "a", "s")]
+    rows = [(1, "1", "y", "unknown", "p"), (2, "2", "no", "a", "q"), (3, "90", "no", "a", "r"), (4, "2", "no", "a", "")]
     raw = frame(spark, "id long, x string, flag string, c string, extra string", rows)
     written = CleaningSpec(["x"], ["flag"], ["c", "extra"])
     suggested = CleaningSpec(["x"], ["flag"], ["c"], ["extra"], {"x": (0, 9)}, sentinels=["unknown"])

@@ -70,7 +70,8 @@ def test_tied_values_are_merged_before_they_meet_their_searches(spark, no_broadc
     groups[0] += [2 + 20e-9] * 10_000
     rows = [(group, "x", value) for group, values in groups.items() for value in values]
     with session_settings(spark, UNMERGED_PARTITIONS):
-        found = quantiles.group_quantiles(frame(spark, "g int, column_name string, value double", rows), {"p": 0.5}, ["g"])
+        cells = frame(spark, "g int, column_name string, value double", rows)
+        found = quantiles.group_quantiles(cells, {"p": 0.5}, ["g"])
     assert_rows(found, [(group, "x", float(np.median(values))) for group, values in groups.items()], tolerance=4e-16)
     assert loads and all(max(load) <= 2 * sum(load) / 8 for load in loads)
 
@@ -108,7 +109,9 @@ def test_a_sieve_passes_every_match_and_loses_no_row(spark, monkeypatch, sieve_w
     assert_rows(zip(passed + held), zip([None, *range(3_000)]))
 
 
-@pytest.mark.parametrize(("block_links", "last_level_links"), [(components.BLOCK_LINKS, 0), (200, 100), (20_000, 10_000)])
+@pytest.mark.parametrize(
+    ("block_links", "last_level_links"), [(components.BLOCK_LINKS, 0), (200, 100), (20_000, 10_000)]
+)
 def test_components_of_long_chains_and_a_hub(spark, monkeypatch, block_links, last_level_links):
     monkeypatch.setattr(components, "BLOCK_LINKS", block_links)
     monkeypatch.setattr(components, "LAST_LEVEL_LINKS", last_level_links)

@@ -105,8 +105,12 @@ def impute_by_site(run):
 
 def verify_version_pointers(run):
     texts = enumerate([("same", "x"), ("edited", "y"), ("new", "x")])
-    delivered = [{"file_id": n, "file_path": path, "csv_text": text, "delivered_at": JANUARY} for n, (path, text) in texts]
-    outs = [{"path": path, "md5": hashlib.md5(b"x").hexdigest().upper(), "size": 1} for path in ("same", "edited", "gone")]
+    delivered = [
+        {"file_id": n, "file_path": path, "csv_text": text, "delivered_at": JANUARY} for n, (path, text) in texts
+    ]
+    outs = [
+        {"path": path, "md5": hashlib.md5(b"x").hexdigest().upper(), "size": 1} for path in ("same", "edited", "gone")
+    ]
     pointers = [{"pointer_id": 7, "committed_at": JANUARY, "outs": outs}]
     found = run(files.verify_version_pointers, survey_files=delivered, version_pointers=pointers)
     faults = [("edited", 1, 7, "changed"), ("new", 2, None, "untracked"), ("gone", None, 7, "missing")]

@@ -110,7 +110,7 @@ def test_weight_effects_equal_a_plain_fit(spark, small_data):
     terms = {(name, None): plain.values(forms, name) for name in (*SURVEY.measures, *SURVEY.flags)}
     weights, terms["intercept", None] = terms.pop(("weight", None)), [1] * len(forms)
     for name in ("gender", "caec", "calc", "mtrans"):
-        (baseline, _), *others = sorted(Counter(plain.values(forms, name)).items(), key=lambda pair: (-pair[1], pair[0]))
+        (baseline, _), *others = Counter(sorted(plain.values(forms, name))).most_common()
         frequent = [value for value, n in others if 100 * n >= len(forms)]
         terms |= {(name, value): [form[name] == value for form in forms] for value in frequent}
         if len(others) > len(frequent):

@@ -91,7 +91,8 @@ def test_a_growing_partitioned_folder_is_followed_in_place_however_old_its_files
         (partition := tmp_path / "survey_raw.parquet" / f"load={n}").mkdir(parents=True)
         pq.write_table(forms, partition / "forms.parquet")
         os.utime(partition / "forms.parquet", (1e9 - n * 1e8,) * 2)
-        totals.append(sum(row.n_forms for row in streams.stream_daily_quality(spark, tmp_path, tmp_path / "out").collect()))
+        days = streams.stream_daily_quality(spark, tmp_path, tmp_path / "out").collect()
+        totals.append(sum(day.n_forms for day in days))
     assert totals == [400, 800, 1_200]
     assert not (tmp_path / "out" / "landing").exists()
 

@@ -138,7 +138,8 @@ def test_form_history_equals_applying_the_revisions_in_order(spark, odd_data):
     def state(row: dict) -> tuple:
         return row["site_id"], *plain.answers(row)
 
-    current = {form["row_id"]: [form["row_id"], 1, None, None, None, *state(form)] for form in records(odd_data, "survey_raw")}
+    forms = records(odd_data, "survey_raw")
+    current = {form["row_id"]: [form["row_id"], 1, None, None, None, *state(form)] for form in forms}
     expected = list(current.values())
     valid = filter(plain.is_valid, records(odd_data, "survey_revisions"))
     for revision in sorted(valid, key=lambda revision: (revision["revised_at"], revision["revision_id"])):
