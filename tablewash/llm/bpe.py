@@ -5,11 +5,13 @@ Token ids are held as the bytes of 32-bit integers, so that joining and comparin
 
 from __future__ import annotations
 
+import os
 import re
+import string
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,14 @@ from tablewash.llm.arrays import as_lists, offsets_of
 
 ID_BYTES = 4
 # A worker forgets the words that it has encoded once they take about this much memory.
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 80 << 20
 
 # No token spans the place between a printable character and the white space after it.
 WORD_END = re.compile(rb"[!-~](?=\s)")
 _LAST_WORD_END = re.compile(rb".*" + WORD_END.pattern, re.DOTALL)
 _MEMO_ENTRY_BYTES = 130
+# Latin, Greek and Cyrillic letters lie below this code point. None of them composes with another.
+_ALPHABETS_END = 0x530
 
 
 @dataclass(frozen=True)
@@ -41,15 +45,53 @@ class Codec:
     """A tokenizer, given as the text of its JSON file, without special tokens added, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and every further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
         # A tokenizer that marks word ends and drops white space encodes each word by itself.
         spaced, *apart = self._encode_directly([b" a\t\nb ", b"a", b"b"])
-        self._is_wordwise = bool(getattr(self._tokenizer.model, "end_of_word_suffix", "")) and spaced == b"".join(apart)
+        self._is_wordwise = bool(getattr(self._model, "end_of_word_suffix", "")) and spaced == b"".join(apart)
         self._words: dict[bytes, bytes] = {}
         self._memo_bytes = 0
+        self._spellings = self._letter_spellings() if self._is_wordwise else {}
+        letters, marks = re.escape("".join(map(chr, self._spellings))), re.escape(self._separate_marks())
+        # No word holds a space; it only keeps the classes from being empty.
+        self._plain_word = re.compile(f"([{letters} ]+)([{marks} ]*)")
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How the normaliser and pre-tokenizer hand the model each letter that stays inside its word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer is None or splitter is None or any(token.content[0].isalpha() for token in added):
+            return {}
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        split = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")) for letter in letters}
+        whole = {letter: parts[0][0] for letter, parts in split.items() if len(parts) == 1}
+        return {ord(letter): word[1:-1] for letter, word in whole.items() if word[0] == word[-1] == "a"}
+
+    def _separate_marks(self) -> str:
+        """The punctuation that is encoded apart from the letters before it."""
+        trials = {
+            mark: self._encode_directly([f"a{mark}".encode(), b"a", mark.encode()]) for mark in string.punctuation
+        }
+        return "".join(mark for mark, (together, *apart) in trials.items() if together == b"".join(apart))
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """Encode and remember a word. Plain letters go straight to the model, which is several times as fast."""
+        if plain := self._plain_word.fullmatch(word.decode()):
+            tokens = self._model.tokenize(plain[1].translate(self._spellings))
+            ids = array("i", [token.id for token in tokens]).tobytes()
+            if marks := plain[2].encode():
+                ids += self._words.get(marks) or self._encode_word(marks)
+        else:
+            [ids] = self._encode_directly([word])
+        self._words[word] = ids
+        self._memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(ids)
+        return ids
 
     def _encode_directly(self, texts: Sequence[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
@@ -61,12 +103,8 @@ class Codec:
             return self._encode_directly(texts)
         if self._memo_bytes > MEMO_BYTES:
             self._words, self._memo_bytes = {}, 0
-        split = [text.split() for text in texts]
-        if new := list(set(chain.from_iterable(split)).difference(self._words)):
-            encoded = self._encode_directly(new)
-            self._words.update(zip(new, encoded))
-            self._memo_bytes += _MEMO_ENTRY_BYTES * len(new) + sum(map(len, chain(new, encoded)))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+        known = self._words.get
+        return [b"".join([known(word) or self._encode_word(word) for word in text.split()]) for text in texts]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Unknown and null ids are skipped."""
@@ -83,20 +121,20 @@ class Codec:
     def join(self, text: bytes, pieces: Sequence[Piece]) -> bytes:
         """The ids of a whole text, from those of the pieces that it was cut into.
 
-        A cut may fall inside a token. The text around it is encoded again, in a window that grows word
-        by word until the result agrees with the ids on both sides, and then takes their place.
+        A cut may fall inside a token. The text around it is encoded again, in a window of words that
+        grows until the result agrees with the ids on both sides, and then takes their place.
         """
         ids = bytearray(pieces[0].ids if pieces else b"")
         for piece in pieces[1:]:
             low = cut = high = piece.start
-            for attempt in range(piece.end):
+            for attempt in count():
                 for _ in range(1 << attempt):
                     low = found.end() if (found := _LAST_WORD_END.match(text, 0, low)) else 0
                     high = found.end() if (found := WORD_END.search(text, high, piece.end)) else piece.end
                 tail, head, across = self.encode([text[low:cut], text[cut:high], text[low:high]])
-                left_agrees = low == 0 or (ids.endswith(tail) and across[:ID_BYTES] == tail[:ID_BYTES])
-                right_agrees = high == piece.end or (piece.ids.startswith(head) and across[-ID_BYTES:] == head[-ID_BYTES:])
-                if left_agrees and right_agrees:
+                left_agrees = ids.endswith(tail) and across[:ID_BYTES] == tail[:ID_BYTES]
+                right_agrees = piece.ids.startswith(head) and across[-ID_BYTES:] == head[-ID_BYTES:]
+                if (left_agrees or low == 0) and (right_agrees or high == piece.end):
                     break
             ids[len(ids) - len(tail) :] = across + piece.ids[len(head) :]
         return bytes(ids)

@@ -49,6 +49,14 @@ def test_joins_are_repaired_wherever_the_cuts_fall(name, text, data):
     assert (*ids.to_pylist(), *codec.decode(ids).to_pylist()) == expected(name, text)
 
 
+def test_every_letter_and_mark_is_encoded_as_the_library_does():
+    rng, characters = random.Random(1), list(map(chr, range(0x21, 0x560)))
+    words = (first + "".join(rng.choices(characters, k=2)) + end for first in characters for end in ("", "'", ",!"))
+    text = " ".join(words)
+    [ids] = id_lists(loaded(DEFAULT_TOKENIZER)[1].encode([text.encode()])).to_pylist()
+    assert ids == expected(DEFAULT_TOKENIZER, text)[0]
+
+
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     writer = Writer(1, "cc")
     passage = writer.text(2_000)
@@ -67,7 +75,8 @@ def test_a_corpus_of_copies_shared_passages_and_odd_rows(spark, name):
     rows = [*enumerate([*texts, *ODD_TEXTS]), (0, passage), (1, tricky), (None, passage), (None, None)]
     docs = frame(spark, "doc_id long, text string", rows).withColumns({"ids": F.lit("clash"), "chunk": F.lit(1)})
     encoded = encode_documents(docs, str(tokenizer_file(None, name)), chunk_bytes=64, with_decoded=True).collect()
-    assert_rows([(row.doc_id, row.ids, row.decoded) for row in encoded], [(i, *expected(name, text)) for i, text in rows])
+    found = [(row.doc_id, row.ids, row.decoded) for row in encoded]
+    assert_rows(found, [(doc_id, *expected(name, text)) for doc_id, text in rows])
     assert all(row.n_reused > 5 for row in encoded if row.doc_id in range(len(texts)))
 
 
