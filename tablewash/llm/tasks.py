@@ -20,6 +20,8 @@ from tablewash.frames import cols
 
 # Working arrays take some tens of bytes per byte of text; this keeps them small and in the CPU's cache.
 SLICE_BYTES = 1 << 20
+# The JVM and the Python worker each hold several Arrow batches, which by default have up to 64 MB.
+ARROW_BATCH_BYTES = 8 << 20
 # With the hash of its text, a row can be told from others that share its id or have none.
 ROW_KEY = ("doc_id", "text_hash")
 
@@ -28,7 +30,7 @@ Scorer = Callable[[pa.Array], dict[str, np.ndarray | pa.Array]]
 
 
 class TextModel(Protocol):
-    """Anything of bounded size that gives each text some fields. It is sent to the tasks, so it holds nothing of Spark."""
+    """Anything of bounded size that gives each text some fields. It goes to the tasks, so it holds no DataFrame."""
 
     fields: str
 
@@ -41,12 +43,20 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches from now on, unless it names a size of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def _row_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")]
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only the ``ROW_KEY`` and the ``whole_text`` of each row."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(*_row_key(), whole_text().alias("text"))
 
 
@@ -92,6 +102,7 @@ def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], T
 
 def text_scores(spark: SparkSession, model: TextModel) -> Column:
     """A struct of the model's fields for the whole ``text`` of each row. Only the text leaves the JVM."""
+    limit_arrow_batches(spark)
     scorer = per_worker(spark, model.scorer)
 
     def score(texts: pa.Array) -> pa.Array:

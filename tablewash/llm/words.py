@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.arrays import offsets_of, owners_of, ranges, scramble
-from tablewash.llm.tasks import text_slices, whole_text
+from tablewash.llm.tasks import limit_arrow_batches, text_slices, whole_text
 
 
 def byte_class(members: bytes) -> bytes:
@@ -167,6 +167,7 @@ def word_counts(docs: DataFrame, by: Sequence[str] = (), word_bytes: bytes = LET
         if held:
             yield from merged(held)
 
+    limit_arrow_batches(docs.sparkSession)
     schema = docs.select(*by, F.lit("").alias("word"), F.lit(0).cast("long").alias("n")).schema
     partial = docs.select(*by, whole_text().alias("text")).mapInArrow(count, schema)
     return partial.groupBy(*keys).agg(F.sum("n").alias("n"))
