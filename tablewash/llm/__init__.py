@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 They read documents by the columns ``doc_id`` and ``text``. Spark partitions, shuffles and joins the
-work; inside a task, NumPy and Arrow handle about a megabyte of text at a time.
+work; inside a task, NumPy and Arrow handle half a megabyte of text at a time.
 """
 
 import sys

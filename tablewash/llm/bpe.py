@@ -22,7 +22,7 @@ from tablewash.llm.arrays import as_lists, offsets_of
 
 ID_BYTES = 4
 # A worker forgets the words that it has encoded once they take about this much memory.
-MEMO_BYTES = 80 << 20
+MEMO_BYTES = 48 << 20
 
 # No token spans the place between a printable character and the white space after it.
 WORD_END = re.compile(rb"[!-~](?=\s)")

@@ -71,10 +71,10 @@ class Sentences:
         spellings, lengths, counts = [], [], []
         for bounds in slice_bounds(texts):
             words, offsets = split_sentences(texts.slice(*bounds))
-            spellings.append(words.spellings())
+            spellings.append(words.spellings().dictionary_encode())
             lengths.append(np.diff(offsets))
             counts.append(np.diff(offsets.searchsorted(words.offsets)))
-        encoded = pa.concat_arrays(spellings).dictionary_encode()
+        encoded = pa.chunked_array(spellings).unify_dictionaries().combine_chunks()
         offsets, owners = offsets_of(np.concatenate(lengths)), owners_of(np.concatenate(counts))
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets, owners)
 
@@ -106,9 +106,11 @@ def toxic_sentences(sentences: Sentences, text_labels: np.ndarray) -> np.ndarray
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left.astype(np.int64) << 32 | right)
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+    """The distinct pairs of two columns of 32-bit numbers, in order. A pair is sorted as one 64-bit number."""
+    pairs = np.column_stack([right, left])
+    pairs.view("<i8").sort(axis=0)
+    right, left = pairs[run_offsets(*pairs.T)[:-1]].T
+    return left, right
 
 
 def _cue_words(sentences: Sentences, text_labels: np.ndarray) -> np.ndarray:
@@ -116,17 +118,16 @@ def _cue_words(sentences: Sentences, text_labels: np.ndarray) -> np.ndarray:
     prior = text_labels.mean()
     for_clean = -np.log(1 - prior + CUE_LIFT * prior)
     for_toxic = for_clean + np.log(CUE_LIFT)
-    words, texts = _distinct_pairs(sentences.words, np.repeat(sentences.texts, sentences.lengths))
+    words, texts = _distinct_pairs(sentences.words, np.repeat(sentences.texts.astype(np.int32), sentences.lengths))
 
-    prefixes = [pc.utf8_slice_codeunits(sentences.vocabulary, 0, length) for length in STEM_LENGTHS]
-    stems = pa.concat_arrays([*prefixes, sentences.vocabulary]).dictionary_encode().indices.to_numpy()
-    stems = stems.reshape(-1, len(sentences.vocabulary))
     candidates, explained, penalties = [], [], []
-    for stem_of in stems:
+    for length in (*STEM_LENGTHS, None):
+        stem_of = pc.utf8_slice_codeunits(sentences.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
         stem, text = _distinct_pairs(stem_of[words], texts)
-        is_toxic = text_labels[text] == 1
-        penalty = for_clean * np.bincount(stem, ~is_toxic)
-        promising = np.flatnonzero(penalty + for_toxic * np.bincount(stem, is_toxic) >= CUE_EVIDENCE)
+        is_toxic = (text_labels == 1)[text]
+        n_clean, n_toxic = (np.bincount(stem[side], minlength=len(stem_of)) for side in (~is_toxic, is_toxic))
+        penalty = for_clean * n_clean
+        promising = np.flatnonzero(penalty + for_toxic * n_toxic >= CUE_EVIDENCE)
         stem, text = stem[is_toxic], text[is_toxic]
         candidates += [(stem_of, number) for number in promising]
         explained += [text[a:b] for a, b in zip(stem.searchsorted(promising), stem.searchsorted(promising, "right"))]

@@ -24,14 +24,14 @@ from tablewash.llm.tasks import ROW_KEY, per_worker, text_slices
 from tablewash.llm.words import NOT_SPACE, Words, as_lines, ngram_hashes
 
 # The n-gram occurrences that a task sorts at once.
-FRAGMENT_NGRAMS = 1_000_000
+FRAGMENT_NGRAMS = 500_000
 # An n-gram is common if this many of the documents in one slice hold it.
-COMMON_IN_SLICE = 16
+COMMON_IN_SLICE = 10
 # Only so many common n-grams are known to every task. Any others are counted like the rest.
 MOST_COMMON = 1 << 18
 
 # Larger slices make larger parcels, and see a common n-gram sooner.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _PARCELS = "address int, parcel binary"
 # Added to the estimated count of a common n-gram, so that it ranks behind all that are counted exactly.
 _COMMON_RANK = 1 << 40

@@ -23,6 +23,7 @@ MOST_SKIPPED = 3
 
 # An occurrence is one integer: the number of its word, a hash of its three characters, and its skips.
 _WORD_BITS, _SKIP_BITS = 11, 2
+_WORDS_AT_ONCE = 512
 _HASH_BITS = 63 - _WORD_BITS - _SKIP_BITS
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,8 +61,8 @@ class LandmarkKernel:
 
     def blocks(self, words: pa.Array) -> Iterator[np.ndarray]:
         """The matrix of words by landmarks, a bounded number of rows at a time."""
-        for offset in range(0, len(words), 1 << _WORD_BITS):
-            block = words.slice(offset, 1 << _WORD_BITS)
+        for offset in range(0, len(words), _WORDS_AT_ONCE):
+            block = words.slice(offset, _WORDS_AT_ONCE)
             word, subsequence, weights = _subsequences(block)
             known = self._known.get_indexer(subsequence)
             n_holders = np.where(known < 0, 0, np.diff(self._offsets)[known])

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import Protocol, TypeVar
@@ -19,9 +22,9 @@ from pyspark.sql.types import StructType
 from tablewash.frames import cols
 
 # Working arrays take some tens of bytes per byte of text; this keeps them small and in the CPU's cache.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 # The JVM and the Python worker each hold several Arrow batches, which by default have up to 64 MB.
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 3 << 20
 # With the hash of its text, a row can be told from others that share its id or have none.
 ROW_KEY = ("doc_id", "text_hash")
 
@@ -50,6 +53,13 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, ARROW_BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers outlive their stages, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _row_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")]
 
@@ -79,9 +89,11 @@ def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """A task's rows in runs whose ``text`` holds about ``size`` bytes. No text is cut."""
+    release_memory()
     for batch in batches:
         for offset, length in slice_bounds(batch["text"], size):
             yield batch.slice(offset, length)
+    release_memory()
 
 
 def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], Tool]:
@@ -94,6 +106,9 @@ def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], T
     def tool() -> Tool:
         held = shipped.value
         if "tool" not in held:
+            # The tools of earlier stages go first.
+            gc.collect()
+            release_memory()
             held["tool"] = pickle.loads(held["recipe"])()
         return held["tool"]
 

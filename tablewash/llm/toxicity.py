@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from tablewash.llm.arrays import owners_of, run_sums, sigmoid
 from tablewash.llm.sentences import Sentences, split_sentences, toxic_sentences
 from tablewash.llm.string_kernel import LandmarkKernel
-from tablewash.llm.tasks import Scorer, text_scores
+from tablewash.llm.tasks import Scorer, release_memory, text_scores
 from tablewash.llm.training import labelled_sample
 from tablewash.llm.words import WordMemo
 
 SEED = 7
 _NEWTON_STEPS = 30
-_SENTENCES_AT_ONCE = 1_000
+_SENTENCES_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,10 @@ def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
     """Learn from a bounded sample of the texts that ``labels`` marks 0 or 1: sentences, or whole documents."""
-    return fit_texts(*labelled_sample(docs, labels, label, settings.docs_per_label, settings.bytes_per_label), settings)
+    sample = labelled_sample(docs, labels, label, settings.docs_per_label, settings.bytes_per_label)
+    model = fit_texts(*sample, settings)
+    release_memory()
+    return model
 
 
 def fit_texts(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -101,6 +104,7 @@ def fit_texts(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings =
     if not is_toxic.any() or not is_clean.any():
         return ToxicityModel()
     toxic, clean = (sentences.take(np.flatnonzero(chosen)) for chosen in (is_toxic, is_clean))
+    release_memory()
     kernel, coefficients, bias = fit_sentence_machine(toxic, clean, settings)
     margins = bias + sentences.sums(kernel.weighted_sums(sentences.vocabulary, coefficients))
     evidence = _evidence(margins, sentences.texts.searchsorted(np.arange(len(texts) + 1)))
@@ -132,16 +136,17 @@ def fit_sentence_machine(
     confusable = _greatest(clean.sums(likeness**2), settings.sentences)
     negatives = np.union1d(confusable, rng.permutation(len(clean.texts))[: settings.sentences])
 
-    plain = _landmark_sums(kernel, toxic.take(positives))
-    in_disguise = plain - kernel.matrix(culprits) + kernel.matrix(disguised)
+    sizes = (len(positives), len(positives), len(negatives))
+    features = np.ones((sum(sizes), len(landmarks) + 1), np.float32)
+    plain, in_disguise, harmless = np.split(features[:, :-1], np.cumsum(sizes)[:-1])
     whitening = _inverse_root(kernel.matrix(landmarks))
-    parts = (plain, in_disguise, _landmark_sums(kernel, clean.take(negatives)))
-    features = np.concatenate([np.pad(part @ whitening, ((0, 0), (0, 1)), constant_values=1) for part in parts])
-    signs = np.repeat(np.float32([1, 1, -1]), list(map(len, parts)))
+    plain[:] = _landmark_sums(kernel, toxic.take(positives)) @ whitening
+    in_disguise[:] = plain + (kernel.matrix(disguised) - kernel.matrix(culprits)) @ whitening
+    harmless[:] = _landmark_sums(kernel, clean.take(negatives)) @ whitening
     # A toxic sentence that is drawn several times, to be disguised in several ways, still counts once.
     share = min(1.0, len(toxic.texts) / settings.sentences)
-    costs = settings.cost * np.repeat(np.float32([share, share, 1]), list(map(len, parts)))
-    weights = _fit_linear_machine(features, signs, costs)
+    signs, costs = np.repeat(np.float32([[1, 1, -1], [share, share, 1]]), sizes, axis=1)
+    weights = _fit_linear_machine(features, signs, settings.cost * costs)
     return kernel, (whitening @ weights[:-1]).astype(np.float32), float(weights[-1])
 
 
@@ -170,18 +175,18 @@ def _landmark_sums(kernel: LandmarkKernel, sentences: Sentences) -> np.ndarray:
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
     """The Nyström map, from kernel values at the landmarks to coordinates in the space that they span."""
     eigenvalues, eigenvectors = np.linalg.eigh(gram.astype(np.float64))
-    kept = eigenvalues > 1e-4
-    return (eigenvectors[:, kept] / np.sqrt(eigenvalues[kept])).astype(np.float32)
+    return (eigenvectors / np.sqrt(np.where(eigenvalues > 1e-4, eigenvalues, np.inf))).astype(np.float32)
 
 
 def _fit_linear_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Minimise the squared hinge loss by Newton steps, as in Chapelle, "Training a SVM in the primal" (2007)."""
     is_support = np.ones(len(signs), bool)
     for _ in range(_NEWTON_STEPS):
-        scale = np.sqrt(costs[is_support])
-        support = features[is_support] * scale[:, None]
-        curvature = support.T @ support + np.eye(support.shape[1])
-        weights = np.linalg.solve(curvature, support.T @ (scale * signs[is_support]))
+        curvature = np.eye(features.shape[1])
+        for rows in np.array_split(np.flatnonzero(is_support), 1 + is_support.sum() // _SENTENCES_AT_ONCE):
+            support = features[rows] * np.sqrt(costs[rows, None])
+            curvature += support.T @ support
+        weights = np.linalg.solve(curvature, (is_support * costs * signs) @ features)
         is_support, before = signs * (features @ weights.astype(np.float32)) < 1, is_support
         if np.array_equal(is_support, before):
             break

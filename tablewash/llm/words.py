@@ -28,7 +28,7 @@ LETTERS_AND_DIGITS = byte_class((string.ascii_letters + string.digits).encode()
 NOT_SPACE = byte_class(bytes(range(256)).translate(None, string.whitespace.encode()))
 
 # Words that a task gathers before it merges them into counts.
-COUNTED_AT_ONCE = 1_500_000
+COUNTED_AT_ONCE = 1_000_000
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -125,7 +125,7 @@ def ngram_hashes(hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.nda
 class WordMemo:
     """Remembers ``width`` numbers per word in a table of fixed size. A new word takes the place of an old one."""
 
-    def __init__(self, compute: Callable[[pa.Array], np.ndarray], width: int, table_bytes: int = 48 << 20) -> None:
+    def __init__(self, compute: Callable[[pa.Array], np.ndarray], width: int, table_bytes: int = 32 << 20) -> None:
         n_slots = table_bytes // (8 + 4 * width)
         self._compute = compute
         self._hashes = np.zeros(n_slots, np.uint64)
