@@ -23,7 +23,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one known language. Texts without a letter go."""
+    """Keep the documents that are more likely than not in one known language.
+
+    Null texts and texts without a letter go. So does everything if no document names its language.
+    """
     return keep_identified(docs, fit_language_model(read_table(spark, sf_dir, "documents")))
 
 
