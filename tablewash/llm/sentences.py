@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewash.llm.arrays import offsets_of, owners_of, ranges, run_offsets, run_sums
+from tablewash.llm.arrays import offsets_of, owners_of, ranges, run_offsets, run_sums, scramble
 from tablewash.llm.tasks import slice_bounds
 from tablewash.llm.words import LETTERS_AND_DIGITS, Words, as_folded_lines, byte_class
 
@@ -19,10 +19,14 @@ SENTENCE_WORDS = 24
 
 # A cue is a whole word, or its first few characters, which its inflections share.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-# A cue is taken to be this many times as frequent in toxic documents as in others.
-CUE_LIFT = 25.0
+# This share of a cue's uses is taken to be harmless, and to fall on any text in proportion to its length.
+HARMLESS_USES = 0.25
+# One text speaks for a stem through at most this many inflections, since it may just be in a rare language.
+INFLECTIONS_PER_TEXT = 3
 # The log-likelihood ratio that a cue needs. Many thousands are tried, so chance alone reaches lower ones.
 CUE_EVIDENCE = 5.0
+# Each cue that is found in a toxic text leaves this share of the suspicion on the text's other words.
+SUSPICION_LEFT = 0.75
 
 _PUNCTUATION = byte_class(string.punctuation.encode())
 
@@ -105,42 +109,57 @@ def toxic_sentences(sentences: Sentences, text_labels: np.ndarray) -> np.ndarray
     return (text_labels[sentences.texts] == 1) & (is_alone | has_cue)
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two columns of 32-bit numbers, in order. A pair is sorted as one 64-bit number."""
-    pairs = np.column_stack([right, left])
-    pairs.view("<i8").sort(axis=0)
-    right, left = pairs[run_offsets(*pairs.T)[:-1]].T
-    return left, right
+def _independent_uses(sentences: Sentences, text_labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which word is used in which text. Uses between the same neighbours, as in copies, count once per label."""
+    words, texts = sentences.words, np.repeat(sentences.texts.astype(np.int32), sentences.lengths)
+    contexts = text_labels.astype(np.uint64)[texts]
+    for shift in (-1, 0, 1):
+        contexts = scramble(contexts) + np.roll(words, shift).astype(np.uint32)
+    order = np.argsort(contexts, kind="stable")
+    firsts = order[run_offsets(contexts[order])[:-1]]
+    pairs = np.sort(words[firsts].astype(np.int64) << 32 | texts[firsts])
+    pairs = pairs[run_offsets(pairs)[:-1]]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
-def _cue_words(sentences: Sentences, text_labels: np.ndarray) -> np.ndarray:
-    """Choose cues greedily. Each halves the weight of the texts that it explains, and so of their other words."""
-    prior = text_labels.mean()
-    for_clean = -np.log(1 - prior + CUE_LIFT * prior)
-    for_toxic = for_clean + np.log(CUE_LIFT)
-    words, texts = _distinct_pairs(sentences.words, np.repeat(sentences.texts.astype(np.int32), sentences.lengths))
+def _suspicion(sentences: Sentences, text_labels: np.ndarray) -> np.ndarray:
+    """Per text, the log-likelihood ratio with which a use in it speaks for a cue and against an ordinary word.
+
+    Ordinary words fall on texts in proportion to their lengths, and insults on toxic texts in proportion
+    to the roots of their lengths. So a short toxic text says much about its words, and a long one little.
+    """
+    sizes = np.bincount(sentences.texts, sentences.lengths, len(text_labels)) + 1
+    insults = text_labels * np.sqrt(sizes)
+    return np.log(HARMLESS_USES + (1 - HARMLESS_USES) * (insults / insults.sum()) / (sizes / sizes.sum()))
 
-    candidates, explained, penalties = [], [], []
+
+def _cue_words(sentences: Sentences, text_labels: np.ndarray) -> np.ndarray:
+    """Choose cues greedily by the suspicion on their uses. Each takes some off the other words of its texts."""
+    (words, texts), suspicion = _independent_uses(sentences, text_labels), _suspicion(sentences, text_labels)
+    is_toxic, n_words = (text_labels == 1)[texts], len(sentences.vocabulary)
+    against = np.log(HARMLESS_USES) * np.bincount(words[~is_toxic], minlength=n_words)
+    words, texts = words[is_toxic], texts[is_toxic]
+    most_evidence = against + np.bincount(words, suspicion.clip(0)[texts], n_words)
+
+    candidates, uses, penalties = [], [], []
     for length in (*STEM_LENGTHS, None):
         stem_of = pc.utf8_slice_codeunits(sentences.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
-        stem, text = _distinct_pairs(stem_of[words], texts)
-        is_toxic = (text_labels == 1)[text]
-        n_clean, n_toxic = (np.bincount(stem[side], minlength=len(stem_of)) for side in (~is_toxic, is_toxic))
-        penalty = for_clean * n_clean
-        promising = np.flatnonzero(penalty + for_toxic * n_toxic >= CUE_EVIDENCE)
-        stem, text = stem[is_toxic], text[is_toxic]
-        candidates += [(stem_of, number) for number in promising]
-        explained += [text[a:b] for a, b in zip(stem.searchsorted(promising), stem.searchsorted(promising, "right"))]
-        penalties += list(penalty[promising])
-
-    is_cue = np.zeros(len(sentences.vocabulary), bool)
+        promising = np.flatnonzero(np.bincount(stem_of, most_evidence) >= CUE_EVIDENCE)
+        order = np.lexsort((texts, stem_of[words]))
+        n_inflections = np.diff(run_offsets(stem_of[words[order]], texts[order]))
+        order = order[ranges(0, n_inflections) < INFLECTIONS_PER_TEXT]
+        stems = stem_of[words[order]]
+        candidates += [(stem_of, stem) for stem in promising]
+        uses += [order[a:b].copy() for a, b in zip(stems.searchsorted(promising), stems.searchsorted(promising + 1))]
+        penalties += list(np.bincount(stem_of, against)[promising])
+
+    is_cue = np.zeros(n_words, bool)
     if candidates:
-        holders, offsets = np.concatenate(explained), offsets_of(list(map(len, explained)))
-        weights, base = np.ones(len(text_labels)), np.array(penalties)
-        while (evidence := base + for_toxic * run_sums(weights[holders], offsets)).max() >= CUE_EVIDENCE:
+        places, offsets, base = np.concatenate(uses), offsets_of(list(map(len, uses))), np.array(penalties)
+        words, texts = words[places], texts[places]
+        while (evidence := base + run_sums(suspicion[texts] * ~is_cue[words], offsets)).max() >= CUE_EVIDENCE:
             best = evidence.argmax()
-            stem_of, number = candidates[best]
-            is_cue |= stem_of == number
-            weights[explained[best]] /= 2
-            base[best] = -np.inf
+            stem_of, stem = candidates[best]
+            is_cue |= stem_of == stem
+            suspicion[texts[offsets[best] : offsets[best + 1]]] *= SUSPICION_LEFT
     return is_cue

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablewash.llm.sentences import SENTENCE_WORDS, split_sentences
+from tablewash.llm.sentences import SENTENCE_WORDS, Sentences, split_sentences, toxic_sentences
 from tablewash.llm.string_kernel import DECAY, MOST_SKIPPED, LandmarkKernel
 from tablewash.llm.tasks import add_scores
 from tablewash.llm.toxicity import ToxicitySettings, fit_texts, fit_toxicity_model
@@ -81,3 +81,27 @@ def test_labelled_documents_teach_which_sentences_are_toxic(spark):
 def test_nothing_is_toxic_without_examples_of_both_kinds(texts, labels):
     model = fit_texts(pa.array(texts, pa.string()), np.array(labels, int))
     assert model.scorer()(pa.array(["snarkle"]))["score"].tolist() == [0]
+
+
+def blamed_texts(texts: list[str], n_toxic: int) -> list[int]:
+    """The text of each sentence that is taken to be toxic, if the first texts are the toxic ones."""
+    read = Sentences.of(pa.array(texts))
+    return read.texts[toxic_sentences(read, (np.arange(len(texts)) < n_toxic).astype(int))].tolist()
+
+
+def test_the_inflections_in_two_texts_are_enough_to_learn_their_stem():
+    writer = Writer(3)
+    inflected = [
+        " ".join(sentences([*writer.words(8), f"grubnose{ending}"]) for ending in endings)
+        for endings in (("d", "s", "ly"), ("r", "ing", "st"))
+    ]
+    common = [with_insults(writer, 100, ["snarkle"]) for _ in range(18)]
+    texts = [*inflected, *common, *(writer.text(100) for _ in range(180))]
+    assert blamed_texts(texts, 20) == [0, 0, 0, 1, 1, 1, *range(2, 20)]
+
+
+def test_copies_of_one_toxic_text_do_not_make_its_other_words_cues():
+    writer = Writer(4)
+    copied = with_insults(Writer(5, "bb"), 200, ["snarkle"])
+    toxic = [copied] * 100 + [with_insults(writer, 60, ["snarkle"]) for _ in range(20)]
+    assert blamed_texts([*toxic, *(writer.text(200) for _ in range(180))], len(toxic)) == list(range(len(toxic)))
