@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewash.frames import cols
 from tablewash.functions.scalar import null_tokens
 from tablewash.functions.tokens import READER_TOKENS
-from tablewash.operators.lookup import lookup_join
+from tablewash.operators.lookup import lookup_join, lookup_table
 from tablewash.sources.files import Listing, is_hidden, is_read_by_lines, list_files, read_files, read_lines
 from tablewash.sources.large_files import split_records
 from tablewash.sources.scratch import frees_scratch, materialize
@@ -100,11 +100,12 @@ def parse_files(listing: Listing, columns: Sequence[str], tokens: Collection[str
 
     # So far each of the other files has the row of an empty one, which stays unless it has a header.
     origin, unread = ["path", "size", "md5"], parsed.where(is_read_by_lines())
-    records = materialize(split_records(lines), "records")
-    headers = records.where("record_no = 0").select("path", _fields(F.col("record")).alias("header"))
+    headers, records = split_records(lines)
+    headers = headers.select("path", _fields(F.col("record")).alias("header"))
     layouts = unread.select(*origin).join(headers, "path").withColumns(_layout(columns, any_case)).drop("header")
-    assessed = _assess(lookup_join(records, layouts, ["path"], "inner"), origin, columns, tokens)
-    split = materialize(assessed.unionByName(unread.join(headers, "path", "left_anti")), "parsed-large-files")
+    layouts, layout_bytes = lookup_table(layouts, "layouts")
+    assessed = _assess(lookup_join(records, layouts, ["path"], "inner", layout_bytes), origin, columns, tokens)
+    split = materialize(assessed.unionByName(unread.join(layouts, "path", "left_anti")), "parsed-large-files")
     return parsed.where(~is_read_by_lines()).unionByName(split)
 
 

@@ -17,14 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import materialize, materialize_measured
 
 # Whole fields, and then a quoted one that is still open. A quote inside an unquoted field is plain text.
 _ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """From ``read_lines``, each ``record`` that is not blank, with its ``path`` and ``record_no`` from 0."""
+def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From ``read_lines``, the files' headers, and all their records that are not blank, headers included.
+
+    Both have ``path``, ``record_no`` from 0, and ``record``. The headers cost only the files' first blocks.
+    """
     line = F.col("line")
     from_outside, from_inside = (text.rlike(_ENDS_INSIDE_QUOTES) for text in (line, F.concat(F.lit('"'), line)))
     effects = {
@@ -33,21 +36,33 @@ def split_records(lines: DataFrame) -> DataFrame:
         "has_text": ~line.rlike(r"^[ \t]*+\r?\z"),
         "has_unpaired": F.replace(line, F.lit('""'), F.lit("")).contains('"'),
     }
-    in_block = Window.partitionBy("path", "block").orderBy("line_no")
-    counted = lines.withColumns(effects).withColumn("n_texts", F.count_if("has_text").over(in_block))
-    marked = materialize(_with_earlier_effects(counted, in_block), "lines")
+    counted = lines.withColumns(effects).withColumn("n_texts", F.count_if("has_text").over(_in_block()))
+    marked = materialize(_with_earlier_effects(counted, _in_block()), "lines")
+
+    may_hold_header = F.col("records_before") <= 1
+    last_block = F.zeroifnull(F.max(F.when(may_hold_header, F.col("block"))))
+    openings, header = materialize_measured(_block_openings(marked), "block-openings", last_block=last_block)
+    opening_records = _records(marked.where(F.col("block") <= header["last_block"]), openings.where(may_hold_header))
+    return opening_records.where("record_no = 0"), _records(marked, openings)
+
+
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("path", "block").orderBy("line_no")
+
 
+def _records(marked: DataFrame, openings: DataFrame) -> DataFrame:
+    """Number the lines of the blocks whose ``openings`` are given, and join those that belong to one record."""
     is_continued = (_state(F.col("opens_quoted")) == 1) & F.expr("stray_line IS NULL OR line_no <= stray_line")
     starts_record = F.col("has_text") & ~is_continued
-    record_no = F.col("records_before") + F.count_if(starts_record).over(in_block) - 1
-    numbered = marked.join(_block_openings(marked), ["path", "block"]).withColumn("record_no", record_no)
+    record_no = F.col("records_before") + F.count_if(starts_record).over(_in_block()) - 1
+    numbered = marked.join(openings, ["path", "block"]).withColumn("record_no", record_no)
 
     is_whole = starts_record & (F.col("ends_quoted") == 0)
     parts = numbered.where((starts_record | is_continued) & ~is_whole)
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
     joined = parts.groupBy("path", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
     records = numbered.where(is_whole).select(*joined.columns).unionByName(joined)
-    return records.select("path", "record_no", F.regexp_replace(line, r"\r\z", "").alias("record"))
+    return records.select("path", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record"))
 
 
 def _with_earlier_effects(rows: DataFrame, order: WindowSpec) -> DataFrame:

@@ -149,6 +149,13 @@ def test_stray_quotes_do_not_join_records(spark, tmp_path, file_size_limit):
     assert_rows(accepted_records(parsed, ["record_no"]), expected)
 
 
+def test_a_header_may_start_late_and_span_several_blocks(spark, tmp_path, file_size_limit):
+    long_name = "part of a name\n" * 20
+    (tmp_path / "late.csv").write_text("\n" * 300 + f'a,"{long_name}",b\n' + "".join(f"{n},x,y\n" for n in range(60)))
+    parsed = read_deliveries(spark, str(tmp_path), ["a", "b"])
+    assert_rows(accepted_records(parsed, ["record_no"]), [(n + 1, str(n), "y") for n in range(60)])
+
+
 def test_unclosed_quotes_final_returns_and_compression_follow_one_rule(spark, tmp_path, file_size_limit):
     # Deliberately broken files, made up for the test.
     later = "".join(f'{n},""\n\n' for n in range(60))
