@@ -15,8 +15,9 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewash.frames import cols, literal_frame, number_cells, quoted, union_all
 from tablewash.functions.formulas import double
@@ -36,19 +37,51 @@ _SEARCH = ("_total", "_rank", "_first_bucket")
 
 
 def column_quantiles(cells: DataFrame, probabilities: Collection[float]) -> dict[str, list[float]]:
-    """Exact quantiles of the doubles in ``value``, for each ``column_name`` that has any.
+    """Exact quantiles of the doubles in ``value``, for each ``column_name`` that has any."""
+    keys = ["column_name"]
+    values = cells.select(*keys, "value", F.lit(1).alias("_copies")).where("value IS NOT NULL")
+    start = _start_searches(_histogram(values, keys, _log_bucket()), keys, probabilities)
+    return _finish_searches(values, start.collect(), start.schema, probabilities)
+
 
-    There are at most two searches per column and quantile, so they are kept in memory between passes.
+def column_summaries(cells: DataFrame, probabilities: Mapping[str, float]) -> dict[str, dict[str, float | None]]:
+    """Per ``column_name``: ``n``, ``n_null``, ``mean``, sample ``std``, ``min``, ``max`` and the named quantiles.
+
+    The moments are merged from those of the first pass's buckets, so they cost no pass of their own. A
+    column of nulls has no quantiles.
     """
+    keys, whole = ["column_name"], "OVER (PARTITION BY column_name)"
+    values = cells.selectExpr(*keys, "value", "int(value IS NOT NULL) AS _copies")
+    by_bucket = ("count(*) AS _cells", "sum(value) AS _sum", "var_pop(value) AS _variance")
+    histogram = _histogram(values, keys, _log_bucket(), by_bucket)
+    squares = "_n * (_variance + pow(try_divide(_sum, _n) - _mean, 2))"
+    moments = f"""struct(
+        _all AS n, sum(_cells) {whole} - _all AS n_null, min(_low) {whole} AS min, max(_high) {whole} AS max,
+        _mean AS mean, sqrt(try_divide(sum({squares}) {whole}, _all - 1)) AS std
+    ) AS moments"""
+    histogram = histogram.selectExpr("*", f"try_divide(sum(_sum) {whole}, _all) AS _mean").selectExpr("*", moments)
+
+    start = _start_searches(histogram, [*keys, "moments"], probabilities.values())
+    schema = start.drop("moments").schema
+    started = start.select(F.struct(*schema.names), "moments").collect()
+    summaries = {search.column_name: found.asDict() for search, found in started}
+    searches = [search for search, found in started if found.n]
+    for name, quantiles in _finish_searches(values, searches, schema, probabilities.values()).items():
+        summaries[name] |= zip(probabilities, quantiles)
+    return summaries
+
+
+def _finish_searches(
+    values: DataFrame, started: Sequence[Row], schema: StructType, probabilities: Collection[float]
+) -> dict[str, list[float]]:
+    """There are at most two searches per column and quantile, so they are kept in memory between passes."""
     keys = ["column_name"]
-    values = cells.select(*keys, "value", F.lit(1).alias("_copies")).where("value IS NOT NULL")
-    start = _start_searches(values, keys, probabilities)
-    searches = {(search.column_name, search["_rank"]): search for search in start.collect()}
+    searches = {(search.column_name, search["_rank"]): search for search in started}
     while pending := [search for search in searches.values() if search["_found"] is None]:
         # Testing the bucket is much cheaper than probing the join, and rules out nearly every cell.
         buckets = sorted({search["_first_bucket"] for search in pending})
         near = values.where(f"{_log_bucket()} IN ({', '.join(map(str, buckets))})")
-        joined = near.join(F.broadcast(literal_frame(cells.sparkSession, pending, start.schema)), keys)
+        joined = near.join(F.broadcast(literal_frame(values.sparkSession, pending, schema)), keys)
         searches |= {(search.column_name, search["_rank"]): search for search in _narrow(joined, keys).collect()}
 
     def interpolate(name: str, position: float) -> float:
@@ -66,7 +99,7 @@ def group_quantiles(cells: DataFrame, probabilities: Mapping[str, float], by: Se
     """
     keys = [*by, "column_name"]
     values = cells.select(*cols(keys), "value", F.lit(1).alias("_copies")).where("value IS NOT NULL")
-    step, passes = _start_searches(values, keys, probabilities.values()), []
+    step, passes = _start_searches(_histogram(values, keys, _log_bucket()), keys, probabilities.values()), []
     while step is not None:
         searches, counts = materialize_measured(step, "quantile-searches", n_found=F.count("_found"))
         passes.append(searches)
@@ -100,10 +133,10 @@ def _position(q: float) -> str:
     return f"((_total - 1) * {double(q)})"
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str], bucket: str, aggregates: Sequence[str] = ()) -> DataFrame:
     """Count and bound each bucket, with the count of values in earlier buckets and in all of them."""
     counts = values.groupBy(*cols(keys), F.expr(f"{bucket} AS _bucket")).agg(
-        F.expr("sum(_copies) AS _n"), F.expr("min(value) AS _low"), F.expr("max(value) AS _high")
+        *map(F.expr, ("sum(_copies) AS _n", "min(value) AS _low", "max(value) AS _high", *aggregates))
     )
     from_start = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING"
     return counts.selectExpr(
@@ -116,7 +149,8 @@ def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame
 def _descend(histogram: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
     """Keep the bucket that holds position ``target``, with the position inside it and the value, if known."""
     offset = f"({target} - _before)"
-    return histogram.where(f"{offset} >= 0 AND {offset} < _n").selectExpr(
+    # Where nulls are counted, a group without values keeps its one bucket.
+    return histogram.where(f"({offset} >= 0 AND {offset} < _n) OR _total = 0").selectExpr(
         *map(quoted, (*keys, *_SEARCH, "_low", "_high")),
         f"{offset} AS _offset",
         f"CASE WHEN {offset} = 0 OR _low = _high THEN _low WHEN {offset} = _n - 1 THEN _high END AS _found",
@@ -128,8 +162,7 @@ def _log_bucket() -> str:
     return f"coalesce(floor(signum(value) * (ln(abs(value)) + 746) * {LOG_BUCKETS}), 0)"
 
 
-def _start_searches(values: DataFrame, keys: Sequence[str], probabilities: Collection[float]) -> DataFrame:
-    histogram = _histogram(values, keys, _log_bucket())
+def _start_searches(histogram: DataFrame, keys: Sequence[str], probabilities: Collection[float]) -> DataFrame:
     histogram = histogram.withColumnsRenamed({"_all": "_total", "_bucket": "_first_bucket"})
     ranks = ", ".join(f"floor({position}), ceil({position})" for position in map(_position, probabilities))
     return _descend(histogram.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank"), keys, "_rank")

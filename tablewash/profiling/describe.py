@@ -15,7 +15,7 @@ from tablewash.functions.scalar import finite
 from tablewash.operators.columns import as_categorical
 from tablewash.operators.frequencies import cells_by_type, summarize_labels
 from tablewash.operators.lookup import null_safe_join
-from tablewash.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
+from tablewash.operators.quantiles import QUARTILES, column_summaries, group_quantiles
 from tablewash.operators.stages import masked_cells
 from tablewash.parallel import concurrently
 from tablewash.sources.scratch import materialize
@@ -75,10 +75,9 @@ def _finite(cells: DataFrame) -> DataFrame:
     return cells.withColumn("value", finite(F.col("value")))
 
 
-def _moments(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _moments(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return cells.groupBy(*cols(by), "column_name").agg(
         F.count("value").alias("n"),
-        F.expr("count_if(value IS NULL)").alias("n_null"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
@@ -87,21 +86,19 @@ def _moments(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _describe_cells(numbers: DataFrame, labels: DataFrame | None, roles: Mapping[str, str]) -> DataFrame:
-    """Run the three aggregates side by side, and put their one row per column together."""
-    numbers = _finite(numbers)
-    quartiles, moments, tops = concurrently(
+    """Summarize the numbers and the labels side by side, and put their one row per column together."""
+    measures, tops = concurrently(
         numbers.sparkSession,
-        lambda: column_quantiles(numbers, QUARTILES.values()),
-        lambda: _moments(numbers).collect(),
+        lambda: column_summaries(_finite(numbers), QUARTILES),
         lambda: [] if labels is None else summarize_labels(labels).collect(),
     )
     summaries = {
         name: {"column_name": name, "role": role, "n": 0, "n_null": 0, "n_unique": None if role == MEASURE else 0}
         for name, role in roles.items()
     }
-    for row in (*moments, *tops):
+    for row in tops:
         summaries[row.column_name] |= row.asDict()
-    for name, values in quartiles.items():
-        summaries[name] |= zip(QUARTILES, values)
+    for name, statistics in measures.items():
+        summaries[name] |= statistics
     rows = [[summary.get(field) for field in _SUMMARY_TYPES] for summary in summaries.values()]
     return literal_frame(numbers.sparkSession, rows, ", ".join(map(" ".join, _SUMMARY_TYPES.items())))

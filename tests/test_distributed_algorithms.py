@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 
 import numpy as np
 import pandas as pd
@@ -50,6 +51,20 @@ def test_column_quantiles_are_exact(spark, monkeypatch, bins):
         np.testing.assert_allclose(found[name], expected_quantiles(values), rtol=4e-16, atol=0)
 
 
+def test_moments_merged_from_buckets_equal_those_of_the_values(spark):
+    columns = hard_columns() | {"around_zero": [-3.0, 0.0, 0.0, 1e-9, 8.0], "constant": [0.1] * 77}
+    rows = [(name, value) for name, values in columns.items() for value in (*values, None)] + [("blank", None)] * 2
+    found = quantiles.column_summaries(frame(spark, "column_name string, value double", rows), PROBABILITIES)
+    assert found.pop("blank") == {"n": 0, "n_null": 2} | dict.fromkeys(("mean", "std", "min", "max"))
+    assert found["single"].pop("std") is None
+    assert found.keys() == columns.keys()
+    for name, values in columns.items():
+        expected = dict(n=len(values), n_null=1, min=min(values), max=max(values), mean=statistics.mean(values))
+        expected |= {"std": statistics.stdev(values)} if len(values) > 1 else {}
+        expected |= zip(PROBABILITIES, expected_quantiles(values))
+        assert found[name] == pytest.approx(expected, rel=1e-6 if name == "timestamps" else 1e-9, abs=0)
+
+
 def test_group_quantiles_are_exact_without_broadcast(spark, no_broadcast):
     groups = {None if name == "tied" else name: values for name, values in hard_columns().items()}
     rows = [(group, "x", value) for group, values in groups.items() for value in values]
