@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tablewash.frames import col, cols, literal_frame
 from tablewash.functions.rowwise import total
-from tablewash.parallel import shuffle_partitions
+from tablewash.parallel import concurrently, shuffle_partitions
 from tablewash.sources.scratch import materialize_measured
 
 # The largest table, in uncompressed bytes, that is sent to every executor.
@@ -97,23 +97,47 @@ def _hot_buckets(rows: DataFrame, bucket: Column) -> list[tuple[int, int]]:
     return [(number, math.ceil(4 * tasks * count / n_rows)) for number, count in counts if count > limit]
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A null-safe shuffle join that splits the rows of hot keys over many tasks, by the hash of their columns.
-
-    Finding hot keys reads the rows' keys, so pass stored rows where those are costly. Rows that are
-    equal in every column stay together; merge them into counts first.
-    """
-    bucket = F.pmod(_key_hash(rows, keys), F.lit(KEY_BUCKETS))
-    hot = _hot_buckets(rows, bucket)
+def _with_salt(
+    rows: DataFrame, table: DataFrame, bucket: Column, hot: list[tuple[int, int]], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a further key: a row of a hot bucket gets one of its pieces, and a row of the table all."""
     if not hot:
-        return null_safe_join(rows, table.hint("merge"), keys, how)
+        return rows.withColumn(name, F.lit(0)), table.withColumn(name, F.lit(0))
 
     pieces = F.broadcast(literal_frame(rows.sparkSession, hot, "_bucket long, _pieces long"))
     n_pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(pieces, bucket == F.col("_bucket"), "left").select(*cols(side.columns), salt.alias("_salt"))
+        return side.join(pieces, bucket == F.col("_bucket"), "left").select(*cols(side.columns), salt.alias(name))
 
     scattered = salted(rows, F.pmod(F.xxhash64(*cols(rows.columns)), n_pieces))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return scattered, salted(table, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+) -> DataFrame:
+    """A null-safe shuffle join that splits the rows of hot keys over many tasks, by the hash of their columns.
+
+    Finding hot keys reads the rows' keys. Where those are costly, pass stored rows, or a cheaper
+    ``key_source`` that has the keys in the same proportions. Rows that are equal in every column stay
+    together; merge them into counts first.
+    """
+    bucket = F.pmod(_key_hash(rows, keys), F.lit(KEY_BUCKETS))
+    hot = _hot_buckets(rows if key_source is None else key_source, bucket)
+    if not hot:
+        return null_safe_join(rows, table.hint("merge"), keys, how)
+    scattered, repeated = _with_salt(rows, table, bucket, hot, "_salt")
     return null_safe_join(scattered, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``salted_join`` for keys that may be hot on either side or on both. It reads the keys of both."""
+    bucket = F.pmod(_key_hash(left, keys), F.lit(KEY_BUCKETS))
+    hot_left, hot_right = concurrently(
+        left.sparkSession, lambda: _hot_buckets(left, bucket), lambda: _hot_buckets(right, bucket)
+    )
+    left, right = _with_salt(left, right, bucket, hot_left, "_left_salt")
+    right, left = _with_salt(right, left, bucket, hot_right, "_right_salt")
+    salts = ("_left_salt", "_right_salt")
+    return null_safe_join(left, right.hint("merge"), [*keys, *salts]).drop(*salts)
