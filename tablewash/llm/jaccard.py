@@ -10,7 +10,8 @@ fragment separately, and the partial counts are summed. Filters that lose no lin
 
 Grouping needs no link between documents that are connected already. So each document is first tried
 against one central partner, which ties most of a large group together with as many pairs as it has
-members, and then all remaining pairs between different classes are tried.
+members, and then all remaining pairs between different classes are tried. The n-grams of such a group
+and its central document are hot keys, so every join on them is salted.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tablewash.llm.shingles import Similarity, common_ngrams, set_digests, shared_ngrams
 from tablewash.llm.tasks import keyed_rows, texts_of
 from tablewash.operators.components import connected_components
-from tablewash.operators.lookup import salted_join, sieve
+from tablewash.operators.lookup import grid_join, salted_join, sieve
 from tablewash.parallel import concurrently
 from tablewash.session import default_settings
 from tablewash.sources.scratch import frees_scratch, materialize, materialize_measured
@@ -31,6 +32,7 @@ from tablewash.sources.scratch import frees_scratch, materialize, materialize_me
 # Single partners are tried again while the classes leave more open pairs than this per posting.
 OPEN_PAIRS_PER_POSTING = 8
 
+_COHORT = ("ngram", "cohort")
 # The fragments are the one large shuffle. Its files can go as soon as their result is stored.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -90,7 +92,7 @@ def _single_partners(postings: DataFrame, preference: Column) -> DataFrame:
     postings = postings.where("reach >= size")
     leader = F.min(F.struct(preference.alias("preference"), "doc_id", "class", "size", "reach")).alias("leader")
     leaders = postings.groupBy("ngram").agg(leader, (F.min("class") < F.max("class")).alias("is_mixed"))
-    offers = postings.join(materialize(leaders.where("is_mixed"), "leaders"), "ngram")
+    offers = salted_join(postings, materialize(leaders.where("is_mixed"), "leaders"), ["ngram"])
     offers = offers.where("class <> leader.class AND size <= leader.reach AND leader.size <= reach")
     return offers.groupBy(F.col("doc_id").alias("b")).agg(F.min_by("leader.doc_id", "leader.preference").alias("a"))
 
@@ -106,15 +108,17 @@ def _cohorts(postings: DataFrame) -> DataFrame:
 
 def _all_partners(postings: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Every pair from different classes that may link. A class is opened only for a document that may link to it."""
-    probes = postings.join(cohorts, "ngram")
+    probes = salted_join(postings, cohorts, ["ngram"])
     probes = probes.where("class <> cohort AND least_size <= least(size, reach) AND size <= most_reach")
+    probes = materialize(probes.select(*_COHORT, "doc_id", "size", "reach"), "probes")
     smaller = postings.where("reach >= size")
     smaller = smaller.selectExpr("ngram", "class AS cohort", "doc_id AS a", "size AS a_size", "reach AS a_reach")
-    pairs = probes.join(smaller, ["ngram", "cohort"]).where("a_size <= reach AND size <= a_reach")
+    opened, _ = sieve(smaller, probes, _COHORT)
+    pairs = grid_join(probes, opened, _COHORT).where("a_size <= reach AND size <= a_reach")
     return pairs.where("a_size < size OR (a_size = size AND a < doc_id)").selectExpr("a", "doc_id AS b").distinct()
 
 
-def _verified(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that link, stored, with the sum of their partial overlaps and the size of their union."""
     pairs = materialize(pairs, "pairs")
 
@@ -122,37 +126,39 @@ def _verified(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
         wanted, _ = sieve(shared.withColumnRenamed("doc_id", side), pairs, [side])
         return wanted.selectExpr(side, f"size AS {side}_size", f"posexplode(segments) AS (fragment, {side}_ngrams)")
 
-    # The side that may be in many pairs comes last, so that its n-grams are shuffled once and not once per pair.
-    met = pairs.join(segments("b"), "b").join(segments("a"), ["a", "fragment"])
+    asked = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(similarity.fragments - 1))))
+    # Central partners come last, so that their n-grams are not shuffled once per pair.
+    half_met = salted_join(asked, segments("b"), ["b", "fragment"])
+    met = salted_join(half_met, segments("a"), ["a", "fragment"], key_source=asked)
     partial_overlap = F.size(F.array_intersect("a_ngrams", "b_ngrams"))
     summed = met.groupBy("a", "b", "a_size", "b_size").agg(F.sum(partial_overlap).alias("n_common"))
     sized = summed.selectExpr("a", "b", "n_common", "a_size + b_size - n_common AS n_union")
-    return materialize(sized.where(f"100 * n_common >= {percent} * n_union"), "links")
+    return materialize(sized.where(f"100 * n_common >= {similarity.percent} * n_union"), "links")
 
 
 def _connect(links: DataFrame) -> DataFrame:
     return connected_components(links.select("a", "b", F.col("a").alias("locality"))).toDF("doc_id", "class")
 
 
-def _spanning_links(shared: DataFrame, percent: int) -> DataFrame:
+def _spanning_links(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """Some of the links, which connect exactly the documents that all links connect."""
-    links = _verified(_single_partners(_postings(shared, percent), F.col("oddity")), shared, percent)
+    links = _verified(_single_partners(_postings(shared, similarity.percent), F.col("oddity")), shared, similarity)
     classes, open_before = links.selectExpr("b AS doc_id", "a AS class"), float("inf")
     for attempt in count():
-        postings = _postings(shared, percent, classes)
+        postings = _postings(shared, similarity.percent, classes)
         cohorts = materialize(_cohorts(postings), "cohorts")
         lists = cohorts.groupBy("ngram").agg(F.sum("n").alias("n"), F.sum(F.pow("n", 2)).alias("squares"))
         n_open, n_postings = lists.selectExpr("sum(pow(n, 2) - squares) / 2", "sum(n)").first()
         if not n_open or n_open <= OPEN_PAIRS_PER_POSTING * n_postings or n_open > 0.75 * open_before:
-            return links.unionByName(_verified(_all_partners(postings, cohorts), shared, percent))
+            return links.unionByName(_verified(_all_partners(postings, cohorts), shared, similarity))
         by_lot = F.xxhash64("doc_id", F.lit(attempt))
-        links = links.unionByName(_verified(_single_partners(postings, by_lot), shared, percent))
+        links = links.unionByName(_verified(_single_partners(postings, by_lot), shared, similarity))
         classes, open_before = materialize(_connect(links), "classes"), n_open
 
 
 def _classified_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members, shared = _prepare(docs, similarity)
-    classes = _connect(_spanning_links(shared, similarity.percent))
+    classes = _connect(_spanning_links(shared, similarity))
     named = salted_join(classes, classes.groupBy("class").agg(F.min("doc_id").alias("least")), ["class"])
     joined = salted_join(members, named.selectExpr("doc_id AS representative", "least"), ["representative"], "left")
     return joined.withColumn("component_id", F.coalesce("least", "representative"))
@@ -179,7 +185,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     members, shared = _prepare(docs, similarity)
     postings = _postings(shared, similarity.percent)
-    links = _verified(_all_partners(postings, _cohorts(postings)), shared, similarity.percent)
+    links = _verified(_all_partners(postings, _cohorts(postings)), shared, similarity)
     ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n_common", "n_union")
     return ordered, members.select("doc_id", "representative")
 
