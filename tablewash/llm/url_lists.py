@@ -84,11 +84,22 @@ def _probes(captures: DataFrame, most_labels: int, most_segments: int) -> DataFr
 
 
 def _daily_intervals(intervals: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each interval under the ``day`` on which it begins, and under each later day of it that some capture needs."""
+    """Each interval under the ``day`` on which it begins, and under each later day of it that some capture needs.
+
+    A rule's needed days and its overnight intervals, at most one a day, are merged in the order of time,
+    and each day takes the latest interval before it. So no day meets any interval but its own.
+    """
     first_day, last_day = F.to_date("valid_from"), F.to_date("valid_to")
     overnight = intervals.where(last_day.isNull() | (last_day > first_day))
-    carried = probes.select("pattern", "day").distinct().join(overnight, "pattern")
-    carried = carried.where((F.col("day") > first_day) & (last_day.isNull() | (F.col("day") <= last_day)))
+    interval = F.struct("action", "valid_from", "valid_to").alias("interval")
+    mornings = overnight.select(*_RULE, F.date_add(first_day, 1).alias("day"), interval)
+    needed = probes.select("pattern", "day").distinct().join(overnight.select(*_RULE).distinct(), "pattern")
+    timeline = mornings.unionByName(needed, allowMissingColumns=True).withColumn("is_needed", F.isnull("interval"))
+
+    so_far = Window.partitionBy(*_RULE).orderBy("day", "is_needed").rowsBetween(Window.unboundedPreceding, 0)
+    matched = timeline.withColumn("interval", F.last("interval", ignorenulls=True).over(so_far))
+    carried = matched.where("is_needed AND interval IS NOT NULL").select(*_RULE, "interval.*", "day")
+    carried = carried.where(last_day.isNull() | (F.col("day") <= last_day))
     return intervals.withColumn("day", first_day).unionByName(carried)
 
 

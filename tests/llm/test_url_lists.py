@@ -72,3 +72,13 @@ def test_odd_captures(spark):
     ]
     captures = frame(spark, f"{CAPTURES}, verdict string", cases * 2).withColumn("pattern", F.lit("clash"))
     assert_rows(judge_captures(captures, entries).select("capture_id", "url", "fetched_at", "verdict"), cases)
+
+
+def test_intervals_are_carried_over_midnights_and_quiet_days(spark):
+    history = [("p", "block", 23), ("p", "remove", 48), ("q", "allow", 24), ("q", "remove", 241), ("p", "block", 264)]
+    entries = [(name, "a.test", action, hour(n)) for name, action, n in history]
+    expected = {22: "unlisted", 24: "block", 47: "block", 48: "allow", 150: "allow", 240: "allow"}
+    expected |= {241: "unlisted", 263: "unlisted", 264: "block", 90_000: "block"}
+    captures = frame(spark, CAPTURES, [(n, "http://a.test", hour(n)) for n in expected])
+    judged = judge_captures(captures, frame(spark, ENTRIES, entries))
+    assert_rows(judged.select("capture_id", "verdict"), expected.items())
