@@ -7,32 +7,40 @@ The model learns from the whole corpus. Spark counts all words; then every task
 network on its own documents, and the copies are averaged. This is repeated on growing shares of the
 corpus, so that the copies start each long stretch from common ground.
 
-A softmax over the whole vocabulary would cost too much. A token's number is instead predicted digit
-by digit: each digit's softmax starts from the corpus counts, given the digits before it, and is moved
-by the context. The product is a proper distribution over the tokens.
+A softmax over all words would cost too much. The network instead predicts a word's class, digit by
+digit: each digit's softmax starts from the corpus counts and is moved by the context. Within its class,
+a word has the share that the counts give it. The product is a proper distribution over the words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.llm.arrays import offsets_of, ranges, run_sums
+from tablewash.llm.arrays import as_lists, offsets_of, run_sums
 from tablewash.llm.tasks import Scorer, per_worker, text_slices, texts_of
 from tablewash.llm.training import VECTOR_PARTS, Adam, Weights, random_layer, sum_vectors, vector_parts
-from tablewash.llm.words import NOT_SPACE, Words, as_lines, word_counts
-from tablewash.sources.scratch import frees_scratch, materialize_measured
+from tablewash.llm.vocabulary import (
+    BASE,
+    BOUNDARY,
+    CLASS_DIGITS,
+    RARE,
+    Vocabulary,
+    build_vocabulary,
+    count_words,
+    token_stream,
+)
+from tablewash.llm.words import Words
+from tablewash.operators.lookup import salted_join
+from tablewash.sources.scratch import frees_scratch, materialize
 
-BASE = 16
-# The token between documents, and the one that stands for all words outside the vocabulary.
-BOUNDARY, RARE = 0, 1
 # The copies are averaged after these sixteenths of each pass over the corpus.
 AVERAGED_AFTER = (1, 4, 16)
 SEED = 7
@@ -45,7 +53,7 @@ class NetworkSettings:
     """The shape of a ``MaskedWordModel`` and its training.
 
     Attributes:
-        digits: the vocabulary has ``BASE ** digits`` tokens.
+        digits: ``BASE ** digits`` tokens have an embedding and a class of their own.
         radius: the words on each side from which a word is predicted.
         embedding: the numbers that describe a word of the context.
         hidden: the units of the hidden layer.
@@ -65,28 +73,6 @@ class NetworkSettings:
     embedding_rate: float = 0.1
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The commonest words as tokens, with what the counts of all words say about them.
-
-    ``digit_priors`` is a tree of ``BASE`` branches, stored level by level: a row holds the probability
-    of each next digit. A rare word is the token ``RARE``, then an even choice among ``n_rare`` words.
-    """
-
-    hashes: pd.Index
-    digit_priors: np.ndarray
-    paths: np.ndarray
-    n_rare: int
-
-    def tokens(self, texts: pa.Array, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """The texts as one stream with ``radius`` boundaries around each, and their numbers of words."""
-        words = Words.folded(texts)
-        starts = offsets_of(words.counts + radius) + radius
-        stream = np.full(starts[-1], BOUNDARY)
-        stream[ranges(starts[:-1], words.counts)] = self.hashes.get_indexer(words.hashes()) + 2
-        return stream, words.counts
-
-
 class Prediction:
     """The network's pass over a window of the stream. It predicts all tokens but ``radius`` at each end."""
 
@@ -99,7 +85,7 @@ class Prediction:
         self._hidden = np.tanh(self._context @ weights["hidden"] + weights["hidden_bias"])
 
         targets = window[radius : radius + n]
-        self._is_word = targets != BOUNDARY
+        self._is_word, self._log_shares = targets != BOUNDARY, vocabulary.log_shares.take(targets)
         branches = vocabulary.paths.take(targets, axis=0).ravel()
         self._chosen = np.arange(0, BASE * len(branches), BASE) + (branches & BASE - 1)
         shifts = self._hidden @ weights["output"]
@@ -110,7 +96,7 @@ class Prediction:
     def log_probabilities(self) -> np.ndarray:
         """Of each predicted token given its neighbours; 0 for a boundary."""
         by_digit = np.log(self._odds.take(self._chosen) / self._totals).reshape(len(self._is_word), -1)
-        return by_digit @ np.ones(by_digit.shape[1], by_digit.dtype) * self._is_word
+        return (by_digit @ np.ones(CLASS_DIGITS, by_digit.dtype) + self._log_shares) * self._is_word
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
         """Of the summed negative log-probability: by the layers, and by the embedding at each place of the window."""
@@ -132,7 +118,9 @@ def _windows(stream: np.ndarray, radius: int, size: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class MaskedWordModel:
-    """A window network with its vocabulary. Apply it with ``add_scores``.
+    """A window network with its vocabulary. Apply it with ``score_documents``.
+
+    ``add_scores`` applies it without a shuffle, also to a stream, but takes all rare words to be equally likely.
 
     Tokens are lower-cased runs of letters and digits, and a lower perplexity means a more typical text.
     One that is null or has no token has the log-likelihood 0 and a null perplexity.
@@ -160,33 +148,79 @@ class MaskedWordModel:
                 np.add.at(weights["embedding"].ravel(), cells.ravel(), (rates[:, None] * by_embedding).ravel())
         return weights, n_words
 
+    def text_sums(self, stream: np.ndarray, counts: np.ndarray, rare_cost: float) -> np.ndarray:
+        """Per text, the summed log-probabilities of its tokens, less ``rare_cost`` for each that is ``RARE``."""
+        radius = self.settings.radius
+        windows, margin = _windows(stream, radius, _SCORED_AT_ONCE), np.zeros(radius)
+        passes = (Prediction(self.weights, self.vocabulary, radius, window) for window in windows)
+        by_token = np.concatenate([margin, *(one.log_probabilities() for one in passes), margin])
+        return run_sums(by_token - (stream == RARE) * rare_cost, offsets_of(counts + radius))
+
     def scorer(self) -> Scorer:
         """The function that scores an Arrow array of texts."""
-        radius, vocabulary = self.settings.radius, self.vocabulary
 
         def score(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-            stream, counts = vocabulary.tokens(texts, radius)
-            windows = _windows(stream, radius, _SCORED_AT_ONCE)
-            passes = (Prediction(self.weights, vocabulary, radius, window) for window in windows)
-            margin = np.zeros(radius)
-            by_token = np.concatenate([margin, *(one.log_probabilities() for one in passes), margin])
-            sums = run_sums(by_token - (stream == RARE) * np.log(vocabulary.n_rare), offsets_of(counts + radius))
+            stream, counts = self.vocabulary.tokens(texts, self.settings.radius)
+            sums = self.text_sums(stream, counts, math.log(self.vocabulary.n_rare))
             perplexity = pa.array(np.exp(-sums / np.maximum(counts, 1)), mask=counts == 0)
             return {"n_tokens": counts, "pseudo_log_likelihood": sums, "pseudo_perplexity": perplexity}
 
         return score
 
 
-def fit_masked_word_model(docs: DataFrame, settings: NetworkSettings = NetworkSettings()) -> MaskedWordModel:
-    """Learn from every word of every text. The weights depend a little on how the rows are partitioned."""
+def score_documents(docs: DataFrame, model: MaskedWordModel, counts: DataFrame) -> DataFrame:
+    """One row per input row: ``doc_id`` and the model's fields. Null and repeated ids are allowed.
+
+    ``counts`` is the ``count_words`` table that the model was fitted with. A join with it gives each rare
+    word its own share, however many words the corpus has; one that it lacks counts as seen once.
+    """
+    shipped = per_worker(docs.sparkSession, lambda: model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            current, words = shipped(), Words.folded(rows["text"])
+            hashes, vocabulary = words.hashes(), current.vocabulary
+            stream = token_stream(vocabulary.hashes, hashes, words.counts, current.settings.radius)
+            rare = np.flatnonzero(stream[stream != BOUNDARY] == RARE)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "n_tokens": words.counts,
+                    "if_seen_once": current.text_sums(stream, words.counts, math.log(vocabulary.rare_uses)),
+                    "rare_words": as_lists(hashes[rare].view(np.int64), rare.searchsorted(words.offsets)),
+                }
+            )
+
+    scored = texts_of(docs).mapInArrow(score, "doc_id long, n_tokens long, if_seen_once double, rare_words array<long>")
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    uses = salted_join(scored.select("row", F.explode("rare_words").alias("word")), counts.where("n > 1"), ["word"])
+    gains = uses.groupBy("row").agg(F.sum(F.log("n")).alias("gain"))
+    total = F.col("if_seen_once") + F.zeroifnull("gain")
+    return scored.join(gains, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        total.alias("pseudo_log_likelihood"),
+        F.exp(-F.try_divide(total, F.col("n_tokens"))).alias("pseudo_perplexity"),
+    )
+
+
+@frees_scratch
+def fit_masked_word_model(
+    docs: DataFrame, settings: NetworkSettings = NetworkSettings(), counts: DataFrame | None = None
+) -> MaskedWordModel:
+    """Learn from every word of every text. The weights depend a little on how the rows are partitioned.
+
+    ``counts`` is the documents' ``count_words`` table, if that is at hand.
+    """
+    vocabulary = build_vocabulary(docs, count_words(docs) if counts is None else counts, BASE**settings.digits)
     rng = np.random.default_rng(SEED)
     weights = {
         "embedding": rng.normal(0, 0.1, (BASE**settings.digits, settings.embedding)).astype(np.float32),
         "hidden": random_layer(rng, 2 * settings.radius * settings.embedding, settings.hidden),
         "hidden_bias": np.zeros(settings.hidden, np.float32),
-        "output": np.zeros((settings.hidden, BASE * settings.digits), np.float32),
+        "output": np.zeros((settings.hidden, BASE * CLASS_DIGITS), np.float32),
     }
-    model, texts = MaskedWordModel(settings, count_vocabulary(docs, settings.digits), weights), texts_of(docs)
+    model, texts = MaskedWordModel(settings, vocabulary, weights), texts_of(docs)
     for epoch in range(settings.epochs):
         share = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(AVERAGED_AFTER[-1]))
         for low, high in pairwise((0, *AVERAGED_AFTER)):
@@ -194,25 +228,6 @@ def fit_masked_word_model(docs: DataFrame, settings: NetworkSettings = NetworkSe
     return model
 
 
-@frees_scratch
-def count_vocabulary(docs: DataFrame, digits: int) -> Vocabulary:
-    """Count every word of every text. Of equally common words, the one that sorts first comes first."""
-    counts, totals = materialize_measured(word_counts(docs), "words", n_words=F.zeroifnull(F.sum("n")))
-    common = counts.orderBy(F.desc("n"), "word").limit(BASE**digits - 2).toArrow()
-    hashes = Words.split(*as_lines(common["word"].combine_chunks()), NOT_SPACE).hashes()
-
-    uses = np.zeros(BASE**digits)
-    uses[2 : 2 + len(common)] = common["n"].to_numpy()
-    # One count is set aside for words that the corpus does not hold at all.
-    uses[RARE] = totals["n_words"] - uses.sum() + 1
-    branches = np.concatenate([uses.reshape(BASE**level, BASE, -1).sum(axis=2) for level in range(digits)]) + 1e-9
-    priors = (branches / branches.sum(axis=1, keepdims=True)).astype(np.float32)
-
-    levels = np.arange(digits)
-    paths = BASE * offsets_of(BASE**levels)[:-1] + np.arange(BASE**digits)[:, None] // BASE ** levels[::-1]
-    return Vocabulary(pd.Index(hashes), priors, paths, totals["n_rows"] - len(common) + 1)
-
-
 def _trained_further(model: MaskedWordModel, texts: DataFrame) -> MaskedWordModel:
     """The mean of the tasks' copies, weighted by the words that each has read."""
     shipped = per_worker(texts.sparkSession, lambda: model)

@@ -10,11 +10,12 @@ from tablewash.llm.decontamination import contamination_report
 from tablewash.llm.jaccard import near_duplicate_classes
 from tablewash.llm.language import fit_language_model
 from tablewash.llm.licenses import BASE_NOTICES, scan_licenses
-from tablewash.llm.pseudo_likelihood import fit_masked_word_model
+from tablewash.llm.pseudo_likelihood import fit_masked_word_model, score_documents
 from tablewash.llm.quality import fit_quality_model
 from tablewash.llm.tasks import add_scores
 from tablewash.llm.top_k import quantized, top_inner_products
 from tablewash.llm.toxicity import fit_toxicity_model
+from tablewash.llm.vocabulary import count_words
 from tablewash.sources.tables import read_table
 
 # Embeddings become integers at this scale; one row in so many is a query; it finds so many neighbours.
@@ -39,7 +40,8 @@ def _predicted() -> Column:
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked word model on all documents, and score how typical of the corpus each one is."""
     docs = _documents(spark, data_dir)
-    return add_scores(docs, fit_masked_word_model(docs)).drop("text")
+    counts = count_words(docs)
+    return score_documents(docs, fit_masked_word_model(docs, counts=counts), counts)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

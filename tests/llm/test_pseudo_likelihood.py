@@ -2,14 +2,17 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablewash.llm.pseudo_likelihood import BASE, BOUNDARY, RARE, NetworkSettings, Prediction, fit_masked_word_model
+from tablewash.llm.pseudo_likelihood import NetworkSettings, Prediction, fit_masked_word_model, score_documents
 from tablewash.llm.tasks import add_scores
-from tests.llm.prose import ODD_TEXTS, documents
+from tablewash.llm.vocabulary import BASE, BOUNDARY, RARE, count_words
+from tests.helpers import frame
+from tests.llm.prose import ODD_TEXTS, SYLLABLES, Writer, documents
 
 SETTINGS = NetworkSettings(digits=2, batch_tokens=256)
 
@@ -79,3 +82,38 @@ def test_odd_texts(spark):
     for row in scored:
         assert -math.inf < row.pseudo_log_likelihood <= 1e-3
         assert (row.pseudo_perplexity is None) == (row.n_tokens == 0)
+
+
+def test_every_rare_word_is_priced_by_its_own_count(spark):
+    writer = Writer(5)
+    texts = [" ".join(writer.words(100)) for _ in range(150)]
+    docs, uses = documents(spark, texts), Counter(" ".join(texts).split())
+    model = fit_masked_word_model(docs, SETTINGS, counts := count_words(docs))
+
+    def rare_words(words: list[str]) -> list[str]:
+        stream, _ = model.vocabulary.tokens(pa.array([" ".join(words)]), 0)
+        return [word for word, token in zip(words, stream) if token == RARE]
+
+    rare_uses = 1 + sum(uses[word] for word in rare_words(list(uses)))
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (2, "unheardof"), (3, " ".join(texts)), (4, None), (5, "")]
+    asked = frame(spark, "doc_id long, text string", rows).selectExpr("*", "'clash' AS row", "0 AS word")
+    scored = score_documents(asked, model, counts).collect()
+    assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
+    for row in scored:
+        if text := dict(rows)[row.doc_id]:
+            shares = sum(math.log(max(uses[word], 1) / rare_uses) for word in rare_words(text.split()))
+            assert row.pseudo_log_likelihood == pytest.approx(by_token(model, text).sum() + shares, rel=1e-4)
+            assert row.pseudo_perplexity == pytest.approx(math.exp(-row.pseudo_log_likelihood / len(text.split())))
+        else:
+            assert row[1:] == (0, 0, None)
+
+
+def test_neighbours_tell_most_of_what_the_language_says_about_a_held_out_word(spark):
+    writers = [Writer(6, language) for language in SYLLABLES]
+    texts = [" ".join(writer.words(200)) for _ in range(800) for writer in writers]
+    model = fit_masked_word_model(documents(spark, texts[60:]).coalesce(2), NetworkSettings(batch_tokens=512))
+    uses = Counter(" ".join(texts[60:]).split())
+    held_out = [[word for word in text.split() if word in uses] for text in texts[:60]]
+    by_counts = np.log([uses[word] for words in held_out for word in words]) - math.log(uses.total())
+    by_network = np.concatenate([by_token(model, " ".join(words)) for words in held_out])
+    assert (by_network - by_counts).mean() > 0.7 * math.log(len(writers))
