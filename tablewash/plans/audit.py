@@ -217,7 +217,9 @@ def compare_declarations(
         F.zip_with("written_numbers", "suggested_numbers", lambda a, b: a.eqNullSafe(b) | (F.abs(a - b) <= 1e-9)),
         F.zip_with("written_texts", "suggested_texts", lambda a, b: a.eqNullSafe(b)),
     )
-    agreements = left.join(right, id_column).select(F.posexplode(is_same)).where("col").groupBy("pos").count()
+    # Spark sizes an array as if it had one element, so left to itself it broadcasts a whole wide table.
+    paired = left.join(right.hint("merge"), id_column)
+    agreements = paired.select(F.posexplode(is_same)).where("col").groupBy("pos").count()
     n_same = {(*numbers, *texts)[position]: n for position, n in agreements.collect()}
     rows = [(name, n_rows - n_same.get(name, 0), rows_written, rows_suggested) for name in written.columns]
     return literal_frame(spark, rows, "column_name string, n_differ long, rows_written long, rows_suggested long")

@@ -23,3 +23,19 @@ def test_two_declarations_are_compared_cell_by_cell(spark, tmp_path):
     found = compare_declarations(raw, written, suggested, "id", str(tmp_path))
     assert_rows(found, [("x", 1, 4, 2), ("flag", 0, 4, 2), ("c", 1, 4, 2), ("extra", 4, 4, 2)])
     assert_rows(spark.read.parquet(str(tmp_path)), [(1, 1.0, 0, "a"), (2, 2.0, 0, "a")])
+
+
+def test_neither_compared_table_is_broadcast(spark, tmp_path, monkeypatch, capsys):
+    raw = spark.range(50).selectExpr("id", "string(id % 7) AS x")
+    collect = type(raw).collect
+
+    def collect_and_explain(df):
+        rows = collect(df)
+        df.explain()
+        return rows
+
+    monkeypatch.setattr(type(raw), "collect", collect_and_explain)
+    found = compare_declarations(raw, CleaningSpec(["x"]), CleaningSpec(["x"]), "id", str(tmp_path))
+    [comparison] = [plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "zip_with" in plan]
+    assert "Broadcast" not in comparison
+    assert_rows(found, [("x", 0, 7, 7)])
