@@ -3,7 +3,7 @@
 Spark splits such a file at line ends, but a line end inside quotes ends no record, and a task cannot
 see whether its block opens inside quotes. So each line, and then each block, is described by its effect
 on that state. A running total over the few blocks of a file says how each one opens, and the lines are
-then numbered within their blocks.
+then numbered within their blocks. Only the lines of records that span several are shuffled.
 
 An effect has two parts. ``ends_quoted`` is the state, 1 or 0, after text that began outside quotes.
 ``resets`` says that text begun inside quotes ends in that same state, rather than in the other one.
@@ -14,10 +14,17 @@ with an unpaired quote, and each line after that one is a record.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewash.sources.scratch import materialize, materialize_measured
+from tablewash.operators.lookup import lookup_join, lookup_table
+from tablewash.sources.scratch import materialize
 
 # Whole fields, and then a quoted one that is still open. A quote inside an unquoted field is plain text.
 _ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
@@ -36,26 +43,56 @@ def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "has_text": ~line.rlike(r"^[ \t]*+\r?\z"),
         "has_unpaired": F.replace(line, F.lit('""'), F.lit("")).contains('"'),
     }
-    counted = lines.withColumns(effects).withColumn("n_texts", F.count_if("has_text").over(_in_block()))
-    marked = materialize(_with_earlier_effects(counted, _in_block()), "lines")
+    marked = materialize(_with_running_totals(lines.withColumns(effects)), "lines", compression="zstd")
+    openings, n_bytes = lookup_table(_block_openings(marked), "block-openings")
 
-    may_hold_header = F.col("records_before") <= 1
-    last_block = F.zeroifnull(F.max(F.when(may_hold_header, F.col("block"))))
-    openings, header = materialize_measured(_block_openings(marked), "block-openings", last_block=last_block)
-    opening_records = _records(marked.where(F.col("block") <= header["last_block"]), openings.where(may_hold_header))
-    return opening_records.where("record_no = 0"), _records(marked, openings)
+    def records(lines: DataFrame, openings: DataFrame) -> DataFrame:
+        return _records(lookup_join(lines, openings, ["path", "block"], "inner", n_bytes))
 
+    with_header = openings.where("records_before <= 1")
+    [last_block] = with_header.agg(F.zeroifnull(F.max("block"))).first()
+    opening_records = records(marked.where(F.col("block") <= last_block), with_header)
+    return opening_records.where("record_no = 0"), records(marked, openings)
 
-def _in_block() -> WindowSpec:
-    return Window.partitionBy("path", "block").orderBy("line_no")
 
+def _with_running_totals(lines: DataFrame) -> DataFrame:
+    """``_with_earlier_effects`` inside each block, and three counts up to and including the line.
 
-def _records(marked: DataFrame, openings: DataFrame) -> DataFrame:
-    """Number the lines of the blocks whose ``openings`` are given, and join those that belong to one record."""
+    These are ``n_texts``, the lines with text, and the records that start if the block opens outside or inside
+    quotes. The task that reads a block has its lines in order already; a window would shuffle and sort them all.
+    """
+    totals = "was_quoted long, was_reset boolean, n_texts long, starts_from_outside long, starts_from_inside long"
+    names = [*lines.columns, *(field.split()[0] for field in totals.split(","))]
+
+    def cut_at_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        is_new = pc.or_(*(pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("path", "block")))
+        edges = [0, *(np.flatnonzero(is_new) + 1), batch.num_rows]
+        return (batch[start:end] for start, end in pairwise(edges) if start < end)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        for part in (part for batch in batches for part in cut_at_blocks(batch)):
+            if (key := (part["path"][0].as_py(), part["block"][0].as_py())) != block:
+                # The states have one row for a block that opens outside quotes, and one for inside.
+                block, after, counts = key, np.array([[0], [1]]), np.zeros((3, 1), np.int64)
+            ends_quoted, resets, has_text = (np.asarray(part[name]) for name in ("ends_quoted", "resets", "has_text"))
+            opening, flips = after[:, -1:], np.cumsum(ends_quoted, dtype=np.int64)
+            forgotten = np.maximum.accumulate(np.where(resets, flips - ends_quoted, -1))
+            after = np.where(forgotten < 0, flips + opening, flips - forgotten) % 2
+            before = np.hstack([opening, after[:, :-1]])
+            counts = counts[:, -1:] + np.cumsum([has_text, *(has_text & (before == 0))], axis=1)
+            yield pa.record_batch([*part.columns, *map(pa.array, (before[0], before[0] == before[1], *counts))], names)
+
+    return lines.mapInArrow(run, ", ".join([*map(" ".join, lines.dtypes), totals]))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Number the lines, which carry the opening of their block, and join those that belong to one record."""
     is_continued = (_state(F.col("opens_quoted")) == 1) & F.expr("stray_line IS NULL OR line_no <= stray_line")
     starts_record = F.col("has_text") & ~is_continued
-    record_no = F.col("records_before") + F.count_if(starts_record).over(_in_block()) - 1
-    numbered = marked.join(openings, ["path", "block"]).withColumn("record_no", record_no)
+    starts = F.expr("if(opens_quoted = 1, starts_from_inside, starts_from_outside)")
+    starts_after_stray = F.expr("if(line_no > stray_line, n_texts - n_texts_to_unpaired, 0)")
+    numbered = lines.withColumn("record_no", F.col("records_before") + starts + starts_after_stray - 1)
 
     is_whole = starts_record & (F.col("ends_quoted") == 0)
     parts = numbered.where((starts_record | is_continued) & ~is_whole)
@@ -87,25 +124,27 @@ def _block_openings(marked: DataFrame) -> DataFrame:
     """Per block: whether it ``opens_quoted``, the number of ``records_before`` it, and its ``stray_line``.
 
     That is the line of a quote that never closes, -1 if it lies in an earlier block, and otherwise null.
+    ``n_texts_to_unpaired`` counts the block's lines with text up to its last unpaired quote.
     """
     state_after = F.expr("if(resets, ends_quoted, (was_quoted + ends_quoted) % 2)")
     blocks = marked.groupBy("path", "block").agg(
         F.max_by(state_after, "line_no").alias("ends_quoted"),
         F.some("resets").alias("resets"),
-        # The records that start in the block if it opens outside quotes, and if it opens inside.
-        F.array(*(F.count_if(F.col("has_text") & (_state(F.lit(state)) == 0)) for state in (0, 1))).alias("starts"),
+        F.array(F.max("starts_from_outside"), F.max("starts_from_inside")).alias("starts"),
         F.expr("max(line_no) FILTER (WHERE has_unpaired) AS last_unpaired"),
-        F.expr("max(n_texts) - zeroifnull(max(n_texts) FILTER (WHERE has_unpaired)) AS n_texts_after"),
+        F.expr("zeroifnull(max(n_texts) FILTER (WHERE has_unpaired)) AS n_texts_to_unpaired"),
+        F.max("n_texts").alias("n_texts"),
     )
     in_file = Window.partitionBy("path").orderBy("block")
     from_end = Window.partitionBy("path").orderBy(F.desc("block"))
     n_later_unpaired = F.count("last_unpaired").over(from_end.rowsBetween(Window.unboundedPreceding, -1))
     has_stray = (F.first(state_after).over(from_end) == 1) & (n_later_unpaired == 0)
     stray_line = F.when(has_stray, F.coalesce("last_unpaired", F.lit(-1)))
-    starts = F.expr("starts[was_quoted] + if(stray_line IS NULL, 0, n_texts_after)")
+    starts = F.expr("starts[was_quoted] + if(stray_line IS NULL, 0, n_texts - n_texts_to_unpaired)")
     return (
         _with_earlier_effects(blocks, in_file)
         .withColumn("stray_line", stray_line)
         .withColumn("records_before", F.sum(starts).over(in_file) - starts)
-        .select("path", "block", F.col("was_quoted").alias("opens_quoted"), "records_before", "stray_line")
+        .withColumnRenamed("was_quoted", "opens_quoted")
+        .select("path", "block", "opens_quoted", "records_before", "stray_line", "n_texts_to_unpaired")
     )
