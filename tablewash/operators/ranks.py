@@ -1,7 +1,8 @@
 """Running totals and ranks over groups of any size.
 
-A window over a group sorts the whole group in one task. Here the rows are cut into slices of similar
-size by range; totals run inside each slice, and start from the sum of the slices before it.
+A window over a group sorts the whole group in one task. Here the rows are cut into slices of bounded
+size by range; totals run inside each slice, and start from the sum of the slices before it. There are as
+many slices as the rows need, and each has a task to itself.
 """
 
 from __future__ import annotations
@@ -12,15 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.frames import col, cols, number_cells
-from tablewash.operators.frequencies import value_counts
-from tablewash.operators.lookup import lookup_join, null_safe_join
+from tablewash.operators.lookup import lookup_join
+from tablewash.parallel import tasks_for
 from tablewash.sources.scratch import materialize
 
 
 def sliced_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Store the counts of the non-null values, cut into ranges (``_slice``) of column and value."""
-    counts = value_counts(cells.where(F.col("value").isNotNull()), by)
-    sliced = counts.repartitionByRange("column_name", "value").withColumn("_slice", F.spark_partition_id())
+    keys = cols((*by, "column_name", "value"))
+    values = cells.where(F.col("value").isNotNull()).select(*keys)
+    n_tasks = tasks_for(values, values.count())
+    # Counting before the shuffle would hold all distinct values of an input split in memory. The split's number
+    # enters the hash instead, which shares out the cells of a frequent value.
+    task = F.pmod(F.hash(*keys, F.spark_partition_id()), F.lit(n_tasks))
+    pieces = values.withColumn("_task", task).repartitionById(n_tasks, "_task").groupBy("_task", *keys).count()
+    ranged = pieces.repartitionByRange(n_tasks, "column_name", "value").withColumn("_slice", F.spark_partition_id())
+    sliced = ranged.groupBy("_slice", *keys).agg(F.sum("count").alias("n"))
     # Range bounds come from a sample, so two reads of an unstored table could slice it differently.
     return materialize(sliced, "sliced-counts")
 
@@ -31,21 +39,24 @@ def running_counts(sliced: DataFrame, **groupings: Sequence[str]) -> DataFrame:
     Its fields count the cells of the row's column and group that are ``below`` the row's value, those
     ``up_to`` and including it, and all of them (``total``).
     """
-    counted = sliced
+    [last_slice] = sliced.agg(F.zeroifnull(F.max("_slice"))).first()
+    counted = sliced.repartitionById(last_slice + 1, "_slice")
+    for name, by in groupings.items():
+        ordered = Window.partitionBy("_slice", "column_name", *cols(by)).orderBy("value")
+        up_to = F.sum("n").over(ordered)
+        tied = F.sum("n").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+        counted = counted.withColumn(name, F.struct((up_to - tied).alias("below"), up_to.alias("up_to")))
+
     for name, by in groupings.items():
         keys = ["column_name", *by]
         group = Window.partitionBy(*cols(keys))
         per_slice = sliced.groupBy("_slice", *cols(keys)).agg(F.sum("n").alias("n"))
         start = F.sum("n").over(group.orderBy("_slice")) - F.col("n")
-        offsets = F.struct(start.alias("start"), F.sum("n").over(group).alias("total")).alias(name)
-        counted = null_safe_join(counted, per_slice.select("_slice", *cols(keys), offsets), ["_slice", *keys])
-
-    for name, by in groupings.items():
-        ordered = Window.partitionBy("_slice", "column_name", *cols(by)).orderBy("value")
-        up_to = F.col(f"{name}.start") + F.sum("n").over(ordered)
-        tied = F.sum("n").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
-        counts = F.struct((up_to - tied).alias("below"), up_to.alias("up_to"), F.col(f"{name}.total").alias("total"))
-        counted = counted.withColumn(name, counts)
+        offsets = per_slice.select("_slice", *cols(keys), start.alias("_start"), F.sum("n").over(group).alias("_total"))
+        edges = ((F.col("_start") + F.col(f"{name}.{edge}")).alias(edge) for edge in ("below", "up_to"))
+        counts = F.struct(*edges, F.col("_total").alias("total"))
+        counted = lookup_join(counted, offsets, ["_slice", *keys], "inner").withColumn(name, counts)
+        counted = counted.drop("_start", "_total")
     return counted.drop("_slice")
 
 
