@@ -3,7 +3,7 @@
 Two rows are linked if they differ in at most one column, and a cluster is everything joined by links.
 No pairs are compared. Rows that differ only in one column become equal when that column is blanked,
 so each such group is found by grouping and tied to its first row: links grow with the rows, not with
-their square.
+their square. Hashes of the blanked rows are compared first, so only those that may be equal are written out.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tablewash.frames import col, cols, quoted, require_columns, union_all
 from tablewash.operators.components import connected_components
 from tablewash.operators.dedup import drop_duplicates, possible_duplicates
 from tablewash.operators.lookup import lookup_join
+from tablewash.parallel import tasks_for
 from tablewash.sources.scratch import frees_scratch, materialize
 
 
@@ -46,6 +47,24 @@ def _suspects(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequenc
     return materialize(lookup_join(rows, shared, [id_column], "inner"), "suspects")
 
 
+def _dealt_out(stored: DataFrame, id_column: str) -> DataFrame:
+    """A stored table in parts that a task can group in memory, however well its files are compressed."""
+    return stored.repartition(tasks_for(stored, stored.count()), col(id_column))
+
+
+@frees_scratch
+def _blanked(distinct: DataFrame, id_column: str, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The rows with the column at ``_blank`` null, for each position of their half where that may make two equal."""
+    positions = f"explode(sequence(_half, {len(columns) - 1}, 2)) AS _blank"
+    repeated = _dealt_out(distinct, id_column).selectExpr("*", positions)
+    blanked = repeated.selectExpr(
+        *map(quoted, (id_column, *by, "_blank")),
+        *(f"if(_blank = {i}, NULL, {quoted(name)}) AS {quoted(name)}" for i, name in enumerate(columns)),
+    )
+    hashed = blanked.withColumn("_digest", F.xxhash64(*cols(("_blank", *by, *columns))))
+    return materialize(possible_duplicates(hashed, "_digest").drop("_digest"), "blanked-suspects")
+
+
 @frees_scratch
 def _links(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     def tie_to_first(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -54,14 +73,11 @@ def _links(df: DataFrame, id_column: str, columns: Sequence[str], by: Sequence[s
 
     # Exact copies are tied together first, so that only one of them is blanked in every position.
     suspects = _suspects(df, id_column, columns, by)
-    distinct = materialize(drop_duplicates(suspects, id_column, "_n"), "distinct-suspects")
+    distinct = materialize(drop_duplicates(_dealt_out(suspects, id_column), id_column, "_n"), "distinct-suspects")
     copies = tie_to_first(suspects.where("_half = 0"), distinct.where("_half = 0 AND _n > 1"))
 
-    blanked = distinct.selectExpr("*", f"explode(sequence(_half, {len(columns) - 1}, 2)) AS _blank").selectExpr(
-        *map(quoted, (id_column, *by, "_blank")),
-        *(f"if(_blank = {i}, NULL, {quoted(name)}) AS {quoted(name)}" for i, name in enumerate(columns)),
-    )
-    patterns = drop_duplicates(blanked, id_column, "_n").where("_n > 1")
+    blanked = _blanked(distinct, id_column, columns, by)
+    patterns = drop_duplicates(_dealt_out(blanked, id_column), id_column, "_n").where("_n > 1")
     edits = tie_to_first(blanked, patterns)
 
     links = union_all([copies, edits]).select(
