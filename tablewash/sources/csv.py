@@ -58,7 +58,7 @@ def read_csv(
         return null_na_tokens(_read_dialect(spark, path, order_as, options), tokens)
     listing = list_files(spark, path)
     columns = _first_header(listing)
-    parsed = deliveries.parse_files(listing, columns, tokens)
+    parsed = deliveries.parse_files(listing, columns, tokens, hash_all=False)
 
     reason = (
         F.when(F.col("width") != len(columns), deliveries.BAD_HEADER)

@@ -86,13 +86,17 @@ def read_deliveries(
 
 
 @frees_scratch
-def parse_files(listing: Listing, columns: Sequence[str], tokens: Collection[str], any_case: bool = False) -> DataFrame:
+def parse_files(
+    listing: Listing, columns: Sequence[str], tokens: Collection[str], any_case: bool = False, hash_all: bool = True
+) -> DataFrame:
     """``parse_deliveries`` of every listed file, stored, with each file's ``path``, ``size`` and ``md5``.
 
     A small file is parsed by the task that reads it, and a large one is shared out over many tasks. A
-    file with a hidden name is not parsed, but rejected as 'hidden_name'.
+    file with a hidden name is not parsed, but rejected as 'hidden_name'. An MD5 takes one task through the
+    whole file, so with ``hash_all`` off the files that are shared out or hidden get none.
     """
-    whole = parse_deliveries(read_files(listing, ~is_hidden() & ~is_read_by_lines()), columns, tokens, any_case)
+    files = read_files(listing, ~is_hidden() & ~is_read_by_lines(), hash_all)
+    whole = parse_deliveries(files, columns, tokens, any_case)
     hidden = {name: F.when(is_hidden(), HIDDEN_NAME).otherwise(F.col(name)) for name in ("status", "reason")}
     parsed = materialize(whole.withColumns(hidden), "parsed-files")
     if (lines := read_lines(listing)) is None:

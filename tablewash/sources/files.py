@@ -105,10 +105,11 @@ def list_files(spark: SparkSession, path: str) -> Listing:
     return Listing(root, union_all(levels), max(cores, math.ceil(work / TASK_BYTES)))
 
 
-def read_files(listing: Listing, is_wanted: Column) -> DataFrame:
+def read_files(listing: Listing, is_wanted: Column, hash_all: bool = True) -> DataFrame:
     """The ``path``, ``size`` and ``md5`` of every listed file, and the ``content`` of those that are wanted.
 
-    The files are dealt out over the tasks one by one. One that is not wanted is hashed as a stream.
+    The files are dealt out over the tasks one by one. One that is not wanted is hashed as a stream; with
+    ``hash_all`` off it is not opened, and has no ``md5``.
     """
     uri, batch_bytes = _arrow_uri(listing.files.sparkSession, listing.root), TASK_BYTES // 8
     schema = pa.schema({"path": pa.string(), "size": pa.int64(), "md5": pa.string(), "content": pa.binary()})
@@ -117,6 +118,9 @@ def read_files(listing: Listing, is_wanted: Column) -> DataFrame:
         fs, root = arrow_fs.FileSystem.from_uri(uri)
         held, n_bytes = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
+            if not (file["is_wanted"] or hash_all):
+                held.append(file)
+                continue
             with fs.open_input_stream(f"{root}/{file['path']}", compression=None) as stream:
                 content = stream.read() if file["is_wanted"] else None
                 digest = hashlib.file_digest(stream, "md5") if content is None else hashlib.md5(content)

@@ -5,6 +5,7 @@ from itertools import product
 import pytest
 
 from tablewash import read_csv, write_csv
+from tablewash.sources import deliveries
 from tablewash.sources.csv import read_written_csv
 from tests.helpers import assert_rows, frame, session_settings
 
@@ -77,3 +78,18 @@ def test_the_order_column_follows_files_and_lines(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
         rows = read_csv(spark, str(tmp_path), order_as="place").orderBy("place").collect()
     assert [int(row.n) for row in rows] == list(range(3_000))
+
+
+def test_no_task_hashes_a_large_file_that_is_only_read(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    digests, read_files = [], deliveries.read_files
+
+    def read_and_note(*args):
+        files = read_files(*args)
+        digests.extend(file.md5 for file in files.collect())
+        return files
+
+    monkeypatch.setattr(deliveries, "read_files", read_and_note)
+    monkeypatch.setattr("tablewash.sources.files.WHOLE_FILE_BYTES", 2)
+    assert_rows(read_csv(spark, str(tmp_path / "a.csv")), [("1", "2")])
+    assert digests == [None]
