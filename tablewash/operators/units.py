@@ -25,10 +25,12 @@ def _rescued(value: Column, power: Column, low: Column | float, high: Column | f
 
     The decimal point is moved in the number's text, so 163.7 becomes the very double that '1.637' is read as.
     """
-    text = value.cast("string")
-    exponent = F.zeroifnull(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")) + power
+    # Spark computes a repeated expression for every row, so the cells that need no rescue are null from the start.
+    text = F.when(power.isNotNull() & ~value.between(low, high), value.cast("string"))
+    # A cast that fails costs an exception, so only an exponent that is there is cast.
+    exponent = F.when(text.contains("E"), F.substring_index(text, "E", -1).cast("int")).otherwise(0) + power
     moved = F.concat(F.substring_index(text, "E", 1), F.lit("E"), exponent.cast("string")).try_cast("double")
-    return F.when(power.isNotNull() & ~value.between(low, high) & moved.between(low, high), moved)
+    return F.when(moved.between(low, high), moved)
 
 
 def unit_errors(
