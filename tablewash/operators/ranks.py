Rank values without rereading tables to learn their size

Symptom: measure_correlations read 29.6 M rows for a survey of 1.2 M.
Evidence: three passes only found a size: counting the cells (1.1 M rows), finding the last slice (3.9 M), and storing the ranks to choose a join (3.9 M written and read back).
Fix: hand on the row count and the number of slices, which are known already, and measure the value counts while they are stored. The ranks go straight into the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1895 -> 1506 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.07 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 7928 -> 5859 s, shuffle 29.72 -> 29.73 GB, spill 5.63 -> 5.63 GB, read 33.61 -> 29.73 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 1757 -> 1787 MB; with hot keys, at 1 GB of input CPU 1591 -> 1361 s, shuffle 5.37 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.07 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -8,21 +8,33 @@ many slices as the rows need, and each has a task to itself.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.frames import col, cols, number_cells
-from tablewash.operators.lookup import lookup_join
+from tablewash.operators.lookup import lookup_join, lookup_table
 from tablewash.parallel import tasks_for
-from tablewash.sources.scratch import materialize
 
 
-def sliced_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Store the counts of the non-null values, cut into ranges (``_slice``) of column and value."""
+@dataclass(frozen=True)
+class SlicedCounts:
+    """Stored ``counts`` of values, with the number of their slices and about how much memory their rows take."""
+
+    counts: DataFrame
+    n_slices: int
+    n_bytes: int
+
+
+def sliced_counts(cells: DataFrame, by: Sequence[str] = (), n_cells: int | None = None) -> SlicedCounts:
+    """Store the counts of the non-null values, cut into ranges (``_slice``) of column and value.
+
+    ``n_cells`` only sizes the tasks. Without it, the values are counted in a pass of their own.
+    """
     keys = cols((*by, "column_name", "value"))
     values = cells.where(F.col("value").isNotNull()).select(*keys)
-    n_tasks = tasks_for(values, values.count())
+    n_tasks = tasks_for(values, values.count() if n_cells is None else n_cells)
     # Counting before the shuffle would hold all distinct values of an input split in memory. The split's number
     # enters the hash instead, which shares out the cells of a frequent value.
     task = F.pmod(F.hash(*keys, F.spark_partition_id()), F.lit(n_tasks))
@@ -30,17 +42,17 @@ def sliced_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ranged = pieces.repartitionByRange(n_tasks, "column_name", "value").withColumn("_slice", F.spark_partition_id())
     sliced = ranged.groupBy("_slice", *keys).agg(F.sum("count").alias("n"))
     # Range bounds come from a sample, so two reads of an unstored table could slice it differently.
-    return materialize(sliced, "sliced-counts")
+    counts, n_bytes = lookup_table(sliced, "sliced-counts")
+    return SlicedCounts(counts, n_tasks, n_bytes)
 
 
-def running_counts(sliced: DataFrame, **groupings: Sequence[str]) -> DataFrame:
+def running_counts(sliced: SlicedCounts, **groupings: Sequence[str]) -> DataFrame:
     """Add to ``sliced_counts`` one struct column per grouping, under the grouping's name.
 
     Its fields count the cells of the row's column and group that are ``below`` the row's value, those
     ``up_to`` and including it, and all of them (``total``).
     """
-    [last_slice] = sliced.agg(F.zeroifnull(F.max("_slice"))).first()
-    counted = sliced.repartitionById(last_slice + 1, "_slice")
+    counted = sliced.counts.repartitionById(sliced.n_slices, "_slice")
     for name, by in groupings.items():
         ordered = Window.partitionBy("_slice", "column_name", *cols(by)).orderBy("value")
         up_to = F.sum("n").over(ordered)
@@ -50,7 +62,7 @@ def running_counts(sliced: DataFrame, **groupings: Sequence[str]) -> DataFrame:
     for name, by in groupings.items():
         keys = ["column_name", *by]
         group = Window.partitionBy(*cols(keys))
-        per_slice = sliced.groupBy("_slice", *cols(keys)).agg(F.sum("n").alias("n"))
+        per_slice = sliced.counts.groupBy("_slice", *cols(keys)).agg(F.sum("n").alias("n"))
         start = F.sum("n").over(group.orderBy("_slice")) - F.col("n")
         offsets = per_slice.select("_slice", *cols(keys), start.alias("_start"), F.sum("n").over(group).alias("_total"))
         edges = ((F.col("_start") + F.col(f"{name}.{edge}")).alias(edge) for edge in ("below", "up_to"))
@@ -60,17 +72,25 @@ def running_counts(sliced: DataFrame, **groupings: Sequence[str]) -> DataFrame:
     return counted.drop("_slice")
 
 
-def mean_ranks(cells: DataFrame) -> DataFrame:
-    """The ``rank``, from 1, of each distinct value in its column. Equal cells share the mean of their ranks."""
-    counted = running_counts(sliced_counts(cells), overall=[])
+def mean_ranks(cells: DataFrame, sliced: SlicedCounts | None = None) -> DataFrame:
+    """The ``rank``, from 1, of each distinct value in its column. Equal cells share the mean of their ranks.
+
+    Pass the cells' ``sliced_counts`` if they are stored already.
+    """
+    counted = running_counts(sliced or sliced_counts(cells), overall=[])
     return counted.selectExpr("column_name", "value", "(overall.below + overall.up_to + 1) / 2 AS rank")
 
 
-def as_ranks(df: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
-    """The unique ``id_column`` and the numeric columns, with each value replaced by its ``mean_ranks``."""
+def as_ranks(df: DataFrame, columns: Sequence[str], id_column: str, n_rows: int | None = None) -> DataFrame:
+    """The unique ``id_column`` and the numeric columns, with each value replaced by its ``mean_ranks``.
+
+    Giving the table's ``n_rows`` saves a pass over it.
+    """
     if not columns:
         return df.select(col(id_column))
     values = number_cells(df, columns, [id_column])
-    ranked = lookup_join(values, mean_ranks(values), ["column_name", "value"])
+    sliced = sliced_counts(values, n_cells=None if n_rows is None else n_rows * len(columns))
+    # There is one rank per count, in a narrower row, so the ranks need not be stored to be measured.
+    ranked = lookup_join(values, mean_ranks(values, sliced), ["column_name", "value"], table_bytes=sliced.n_bytes)
     rank_in = (F.max(F.when(F.col("column_name") == name, F.col("rank"))).alias(name) for name in columns)
     return ranked.groupBy(col(id_column)).agg(*rank_in)

@@ -25,11 +25,12 @@ def correlations(df: DataFrame, columns: Sequence[str], id_column: str) -> DataF
     if partly_missing := [summary.column_name for summary in summaries if 0 < summary.n < summary.n_rows]:
         raise ValueError(f"fill or drop the gaps in {partly_missing} before ranking")
     means = {summary.column_name: summary.mean for summary in summaries if summary.n}
-    middle_ranks = dict.fromkeys(means, (summaries[0].n_rows + 1) / 2)
+    n_rows = summaries[0].n_rows
+    middle_ranks = dict.fromkeys(means, (n_rows + 1) / 2)
     linear, monotone = concurrently(
         df.sparkSession,
         lambda: Moments.of(df, means),
-        lambda: Moments.of(as_ranks(df, list(means), id_column), middle_ranks),
+        lambda: Moments.of(as_ranks(df, list(means), id_column, n_rows), middle_ranks),
     )
 
     def correlate(a: str, b: str) -> tuple:

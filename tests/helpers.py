@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -56,6 +57,21 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of an action read from files, scratch tables included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Skipped stages are the first that a long session forgets.
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 
