@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.frames import col, cols, require_columns
@@ -98,20 +98,29 @@ class Cleaning:
         """The first of each group of equal filled rows. ``count_as`` adds the size of the group."""
         return drop_duplicates(self.filled, self.order_by, count_as)
 
-    def to_csv(self, folder: str, keep_order: bool = False) -> tuple[DataFrame, dict[str, Any]]:
+    def to_csv(self, folder: str, keep_order: bool = False, store: bool = True) -> tuple[DataFrame, dict[str, Any]]:
         """Write the clean rows, without ``order_by``, as CSV in place of earlier output.
 
         With ``keep_order`` they are range-sorted by that column, so the files follow each other by name.
         Returns the stored clean table, and a report of the fill values and of the rows before and after.
+        With ``store`` off only the CSV is written, and the returned table is computed anew if it is read.
         """
         if keep_order and not self.order_by:
             raise ValueError("rows can keep their order only by an order column")
-        rows_before = F.zeroifnull(F.sum("_copies"))
-        counted, sizes = materialize_measured(self.clean(count_as="_copies"), "clean", rows_before=rows_before)
-        table = counted.drop("_copies")
-        saved = table.orderBy(col(self.order_by)) if keep_order else table
-        saved = drop_columns(saved, [self.order_by] if self.order_by else [])
-        write_csv(saved, folder)
+        counted, rows_before = self.clean(count_as="_copies"), F.zeroifnull(F.sum("_copies"))
+        unsaved = ["_copies", self.order_by] if self.order_by else ["_copies"]
+
+        def arranged(rows: DataFrame) -> DataFrame:
+            return rows.orderBy(col(self.order_by)) if keep_order else rows
+
+        if store:
+            counted, sizes = materialize_measured(counted, "clean", rows_before=rows_before)
+            write_csv(drop_columns(arranged(counted), unsaved), folder)
+        else:
+            # Rows are counted after the sort, which reads its input twice: first to choose its ranges.
+            written, totals = Observation(), (F.count("*").alias("n_rows"), rows_before.alias("rows_before"))
+            write_csv(drop_columns(arranged(counted).observe(written, *totals), unsaved), folder)
+            sizes = written.get
         report = {
             "fill_values": dict(self.model.fills),
             "rows_before": sizes["rows_before"],
@@ -119,10 +128,10 @@ class Cleaning:
             "rows_after": sizes["n_rows"],
             # The rows are the keys of a grouping, so no two are equal.
             "duplicates_after": 0,
-            "n_cols": len(saved.columns),
+            "n_cols": len(counted.columns) - len(unsaved),
         }
         logger.info("cleaned into %s: %s", folder, report)
-        return table, report
+        return counted.drop("_copies"), report
 
 
 def clean(raw: DataFrame, spec: CleaningSpec, order_by: str | None = None) -> DataFrame:
@@ -135,10 +144,15 @@ def clean(raw: DataFrame, spec: CleaningSpec, order_by: str | None = None) -> Da
 
 @frees_scratch
 def clean_to_csv(
-    raw: DataFrame, spec: CleaningSpec, folder: str, order_by: str | None = None, keep_order: bool = False
+    raw: DataFrame,
+    spec: CleaningSpec,
+    folder: str,
+    order_by: str | None = None,
+    keep_order: bool = False,
+    store: bool = True,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Clean a raw table and write it; see ``Cleaning.to_csv``."""
-    return Cleaning.start(raw, spec, order_by).to_csv(folder, keep_order)
+    return Cleaning.start(raw, spec, order_by).to_csv(folder, keep_order, store)
 
 
 @frees_scratch

@@ -10,7 +10,7 @@ from tablewash.plans.cleaning import clean_to_csv
 from tablewash.sources.csv import read_csv, read_written_csv, read_written_in_order
 from tablewash.sources.deliveries import accepted_records, read_deliveries, rejected_records
 from tablewash.sources.files import file_manifest
-from tablewash.sources.filesystem import qualified, write_json
+from tablewash.sources.filesystem import exists, is_folder, qualified, write_json
 from tablewash.sources.scratch import frees_scratch
 from tablewash.sources.tables import write_table
 from tablewash.spec import CleaningSpec
@@ -33,8 +33,11 @@ def clean_file(spark: SparkSession, input_file: str, output_folder: str, spec: C
     """
     _check_apart(spark, input_file, output_folder)
     raw = read_csv(spark, input_file, spec.reader_tokens, order_as="_order")
+    if exists(spark, input_file) and not is_folder(spark, input_file):
+        # In one file the number alone gives the order. To find the least of a struct, Spark would sort whole rows.
+        raw = raw.withColumn("_order", F.col("_order.record_no"))
     respelled = spec.spelled_like(raw.columns)
-    table, report = clean_to_csv(raw, respelled, f"{output_folder}/clean", "_order", keep_order=True)
+    table, report = clean_to_csv(raw, respelled, f"{output_folder}/clean", "_order", keep_order=True, store=False)
     write_json(spark, f"{output_folder}/report.json", report)
     return read_written_in_order(spark, f"{output_folder}/clean", table.drop("_order").schema, "position")
 

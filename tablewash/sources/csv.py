@@ -60,12 +60,14 @@ def read_csv(
     columns = _first_header(listing)
     parsed = deliveries.parse_files(listing, columns, tokens, hash_all=False)
 
+    has_other_width = F.col("width") != len(columns)
+    is_too_short = F.lit(not pad_short) & (F.col("surplus_fields") < 0)
     reason = (
-        F.when(F.col("width") != len(columns), deliveries.BAD_HEADER)
-        .when(F.lit(not pad_short) & (F.col("surplus_fields") < 0), "too_few_fields")
-        .otherwise(F.col("reason"))
+        F.when(has_other_width, deliveries.BAD_HEADER).when(is_too_short, "too_few_fields").otherwise(F.col("reason"))
     )
-    faults = parsed.where(reason != deliveries.EMPTY).groupBy(reason)
+    # Parquet answers plain comparisons from its statistics, so stretches of sound records are not read.
+    is_suspect = has_other_width | is_too_short | F.col("reason").isNotNull()
+    faults = parsed.where(is_suspect & (reason != deliveries.EMPTY)).groupBy(reason)
     for fault, n, first in faults.agg(F.count("*"), F.min(F.struct("path", "record_no"))).collect():
         if fault != deliveries.HIDDEN_NAME:
             raise ValueError(f"{fault} in {n} records of {path}, first in record {first.record_no} of {first.path}")

@@ -51,7 +51,9 @@ def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     with_header = openings.where("records_before <= 1")
     [last_block] = with_header.agg(F.zeroifnull(F.max("block"))).first()
-    opening_records = records(marked.where(F.col("block") <= last_block), with_header)
+    # No record starts before a header, so Parquet can skip the pages after a block's first record.
+    is_early = (F.col("starts_from_outside") <= 1) | (F.col("starts_from_inside") <= 1)
+    opening_records = records(marked.where((F.col("block") <= last_block) & is_early), with_header)
     return opening_records.where("record_no = 0"), records(marked, openings)
 
 

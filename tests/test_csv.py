@@ -7,7 +7,7 @@ import pytest
 from tablewash import read_csv, write_csv
 from tablewash.sources import deliveries
 from tablewash.sources.csv import read_written_csv
-from tests.helpers import assert_rows, frame, session_settings
+from tests.helpers import assert_rows, frame, rows_read, session_settings
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 AWKWARD = ["", " ", "NA", "null", "\\", '"', ",", "\n", "\r", "\r\n", "\t", "#", "\0", "é", BYTE_ORDER_MARK]
@@ -72,6 +72,15 @@ def test_a_file_with_other_columns_fails_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path))
 
 
+def test_sound_records_are_not_read_again_in_search_of_faults(spark, tmp_path):
+    sound = "1,2\n3\n,\n" * 1_000
+    (tmp_path / "a.csv").write_text(f"a,b\n{sound}")
+    assert rows_read(spark, lambda: read_csv(spark, str(tmp_path))) < 100
+    (tmp_path / "b.csv").write_text(f"a,b\n{sound}1,2,3\n{sound}")
+    with pytest.raises(ValueError, match="too_many_fields in 1 records.*record 3001 of b.csv"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_the_order_column_follows_files_and_lines(spark, tmp_path):
     (tmp_path / "1.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(10)))
     (tmp_path / "2.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(10, 3_000)))

@@ -4,7 +4,7 @@ import re
 
 from tablewash.sources.files import list_files, read_lines
 from tablewash.sources.large_files import split_records
-from tests.helpers import assert_rows, session_settings
+from tests.helpers import assert_rows, rows_read, session_settings
 
 
 def test_only_records_of_several_lines_are_shuffled(spark, tmp_path, monkeypatch, capsys):
@@ -19,3 +19,11 @@ def test_only_records_of_several_lines_are_shuffled(spark, tmp_path, monkeypatch
     assert re.findall(r"Exchange hashpartitioning\(path#\d+, (\w+)", capsys.readouterr().out) == ["record_no"]
     assert_rows(headers, [("a.csv", 0, "a,b")])
     assert_rows(records.drop("path"), enumerate(expected))
+
+
+def test_a_header_is_found_without_reading_its_whole_block(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text('\n"a\n\nz",b\n' + '1,"x"\n' * 5_000)
+    monkeypatch.setattr("tablewash.sources.files.WHOLE_FILE_BYTES", 2)
+    with session_settings(spark, {"parquet.page.row.count.limit": "200"}):
+        headers, _ = split_records(read_lines(list_files(spark, str(tmp_path / "a.csv"))))
+    assert rows_read(spark, lambda: assert_rows(headers, [("a.csv", 0, '"a\n\nz",b')])) < 5_000
