Fingerprint a published table while it is written

Symptom: publish_clean_version read 23.9 M rows for a survey of 1.2 M.
Evidence: each of the three clean tables was stored and then read back for its fingerprint (2.7 M rows). The first was read once more for its CSV (0.5 M), although there was no version to compare it with.
Fix: table_fingerprint can take its totals in the pass that writes the rows. A first version goes straight to CSV, and a later one is fingerprinted while its scratch copy is made. Every run still cleans its own input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1659 -> 1447 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 7.79 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6786 -> 4988 s, shuffle 13.87 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 56.03 -> 46.60 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1601 -> 1614 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 7.79 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -42,9 +42,10 @@ def publish_clean_version(spark: SparkSession, data_dir: str, output_dir: str |
     inputs = [forms.where(before("received_at", HISTORY_ENDS)), forms, forms]
 
     def cleaned(raw: DataFrame) -> DataFrame:
-        return materialize(clean(raw.select(*FORM_COLUMNS), SURVEY), "clean-forms")
+        return clean(raw.select(*FORM_COLUMNS), SURVEY)
 
-    published = [store.publish(table) for table in concurrently(spark, *(partial(cleaned, raw) for raw in inputs))]
+    tables = concurrently(spark, *(partial(cleaned, raw) for raw in inputs))
+    published = [store.publish(table, read_once=True) for table in tables]
     n_rows = {version: store.read(version).count() for version in {done.version for done in published}}
     runs = [
         (run, done.version, done.is_new, n_rows[done.version], done.fingerprint)

@@ -2,37 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewash.frames import cols, require_columns
+from tablewash.frames import cols, literal_frame, require_columns
 from tablewash.functions.rowwise import row_text
 from tablewash.sources.commits import CommitLog
 from tablewash.sources.csv import read_written_csv, write_csv
 from tablewash.sources.files import file_manifest
 from tablewash.sources.filesystem import literal_glob
+from tablewash.sources.scratch import frees_scratch, materialize
 
 _MANIFEST_SCHEMA = "path string, size long, md5 string, hash string"
+_ROW_HASH = "_fingerprint_term"
 
 
 def _row_number(columns: Sequence[str]) -> Column:
     return F.conv(F.substring(F.md5(row_text(cols(columns))), 1, 15), 16, 10).cast("long")
 
 
-def table_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def table_fingerprint(
+    df: DataFrame, columns: Sequence[str] | None = None, writer: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
     """One row: ``n_rows`` and a ``fingerprint`` that depends on neither row order nor file layout.
 
     The fingerprint is the exact sum of a 60-bit hash of each row. A sum counts repeated rows, which
     would cancel under XOR. It detects change; it is no defence against deliberate tampering.
+
+    A ``writer`` is called with the rows at once, and must write them all as they are. The fingerprint is
+    then taken in its pass over the table, instead of in another.
     """
     columns = df.columns if columns is None else columns
     require_columns(df, columns)
-    fingerprint = F.zeroifnull(F.sum(_row_number(columns).cast("decimal(38,0)"))).cast("string")
-    return df.agg(F.count("*").alias("n_rows"), fingerprint.alias("fingerprint"))
+    # Each task sends an observed expression back with its total, so the long one is a column of its own.
+    hashed = df.select("*", _row_number(columns).alias(_ROW_HASH))
+    fingerprint = F.zeroifnull(F.sum(F.col(_ROW_HASH).cast("decimal(38,0)"))).cast("string")
+    totals = F.count("*").alias("n_rows"), fingerprint.alias("fingerprint")
+    if writer is None:
+        return hashed.agg(*totals)
+    written = Observation()
+    writer(hashed.observe(written, *totals).drop(_ROW_HASH))
+    found = written.get
+    return literal_frame(df.sparkSession, [(found["n_rows"], found["fingerprint"])], "n_rows long, fingerprint string")
 
 
 @dataclass(frozen=True)
@@ -55,21 +70,34 @@ class VersionStore:
         """The published versions, numbered from 1."""
         return self._log.numbers()
 
-    def publish(self, df: DataFrame) -> Publication:
+    @frees_scratch
+    def publish(self, df: DataFrame, read_once: bool = False) -> Publication:
         """Store the table as the next version, unless the latest one has the same columns and rows.
 
-        A new table is read twice, so it must not change meanwhile.
+        The first version is fingerprinted while it is written. A later one is read twice, so it must not
+        change meanwhile. For a table that is costly to compute, ``read_once`` keeps a scratch copy instead.
         """
-        n_rows, fingerprint = table_fingerprint(df).first()
-        identity = {"n_rows": n_rows, "fingerprint": fingerprint, "columns": df.schema.simpleString()}
         latest = max(self.versions(), default=0)
-        if latest and identity.items() <= self._log.read(latest).items():
-            return Publication(latest, False, fingerprint)
-
         version = latest + 1
         location = self._log.new_location(version)
         places = {"rows": f"{location}/rows", "manifest": f"{location}/manifest"}
-        write_csv(df, self._log.resolve(places["rows"]))
+        source = df
+
+        def write_version(rows: DataFrame) -> None:
+            write_csv(rows, self._log.resolve(places["rows"]))
+
+        def keep_copy(rows: DataFrame) -> None:
+            nonlocal source
+            source = materialize(rows, "next-version")
+
+        writer = write_version if not latest else keep_copy if read_once else None
+        n_rows, fingerprint = table_fingerprint(df, writer=writer).first()
+        identity = {"n_rows": n_rows, "fingerprint": fingerprint, "columns": df.schema.simpleString()}
+        if latest:
+            if identity.items() <= self._log.read(latest).items():
+                return Publication(latest, False, fingerprint)
+            write_version(source)
+
         file_manifest(self._spark, self._log.resolve(places["rows"])).write.json(self._log.resolve(places["manifest"]))
         self._log.publish(version, identity | places | {"schema": df.schema.jsonValue()})
         return Publication(version, True, fingerprint)

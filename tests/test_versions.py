@@ -11,8 +11,10 @@ from tablewash.jobs.inputs import ANSWERS
 from tablewash.plans.revising import CleanStore, RevisedTable, RowHistory
 from tablewash.sources.commits import CommitLog
 from tablewash.sources.incremental import IncrementalTable
+from tablewash.sources.scratch import materialize
+from tablewash.sources.versions import Publication
 from tests import plain
-from tests.helpers import Stopped, assert_rows, frame, records, session_settings, stopping_before_commit
+from tests.helpers import Stopped, assert_rows, frame, records, rows_read, session_settings, stopping_before_commit
 
 REVISION = "revision_id long, id long, change_kind string, revised_at timestamp_ntz, x string"
 
@@ -55,6 +57,26 @@ def test_a_stopped_publication_is_invisible_and_can_be_repeated(spark, tmp_path)
     assert_rows(store.manifest(1), file_manifest(spark, store.folder(1)).collect())
 
 
+def test_a_fingerprint_takes_no_pass_of_its_own_where_rows_are_written(spark, tmp_path):
+    store, n_rows = VersionStore(spark, str(tmp_path)), 1_000
+    old, new = (materialize(spark.range(start, start + n_rows), "numbers") for start in (0, 1))
+    assert rows_read(spark, lambda: store.publish(old)) // n_rows == 1
+    assert rows_read(spark, lambda: store.publish(new, read_once=True)) // n_rows == 2
+    assert rows_read(spark, lambda: store.publish(new, read_once=True)) // n_rows == 1
+    assert store.versions() == [1, 2]
+
+
+def test_null_repeated_and_no_rows_are_fingerprinted_alike_in_every_pass(spark, tmp_path):
+    store = VersionStore(spark, str(tmp_path))
+    odd = [(None, None), (None, None), (0.1 + 0.2, ""), (1e-7, "a\nb"), (1e-7, "a\nb")]
+    for version, rows in enumerate([odd, [], odd[1:]], start=1):
+        table = frame(spark, "x double, c string", rows)
+        fingerprint = table_fingerprint(table).first().fingerprint
+        assert store.publish(table, read_once=True) == Publication(version, True, fingerprint)
+        assert store.publish(table) == Publication(version, False, fingerprint)
+        assert_rows(store.read(version), rows, tolerance=0)
+
+
 def test_a_record_cannot_be_published_twice(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     log.publish(1, {"by": "first"})
